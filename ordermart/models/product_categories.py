@@ -40,7 +40,9 @@ def _predict_fold(products: DataFrame, fold: int) -> DataFrame:
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(labelled)
     model = NaiveBayes(modelType="gaussian").fit(indexer.transform(labelled))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    # Where the measures don't vary at all, the model can only guess and gives NaN.
+    best = F.array_max(vector_to_array(F.col("probability")))
+    confidence = F.nanvl(best, F.lit(1 / model.numClasses)).alias("confidence")
     return namer.transform(model.transform(held_out)).select(
         "product_id", "known_category", "predicted_category", confidence
     )

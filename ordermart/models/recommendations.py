@@ -38,8 +38,16 @@ def product_shelves(history: DataFrame) -> DataFrame:
     ranked = Ordering(["shelf"], [F.desc("buyers"), "product_id"]).add(
         listed, place=position(), shelf_buyers=group_sum(F.col("buyers"))
     )
-    pages = ranked.groupBy("shelf", F.expr(f"(place - 1) DIV {_PAGE} AS page")).agg(
-        F.expr("collect_list(struct(place, product_id, buyers / shelf_buyers AS share)) AS products")
+    product = F.struct(
+        "place",
+        "product_id",
+        F.expr("buyers / shelf_buyers AS shelf_share"),
+        (F.col("buyers") / history.agg(F.count("*")).scalar()).alias("overall_share"),
+    )
+    pages = (
+        ranked.select("shelf", F.expr(f"(place - 1) DIV {_PAGE} AS page"), product.alias("product"))
+        .groupBy("shelf", "page")
+        .agg(F.collect_list("product").alias("products"))
     )
     return scratch_table(pages, "shelves")
 
@@ -59,14 +67,15 @@ def recommend(
         PERSON,
         "shelf",
         f"owned + {count} AS depth",
-        f"if(shelf IS NULL, {1 - loyalty}D, {loyalty}D * owned / all_owned) AS weight",
+        "if(shelf IS NULL, 0, owned / all_owned) AS taste",
         f"explode(sequence(0, (owned + {count - 1}) DIV {_PAGE})) AS page",
     )
+    score = f"{loyalty}D * taste * shelf_share + {1 - loyalty}D * overall_share AS score"
     candidates = (
         join_groups(visits, shelves, ["shelf", "page"])
-        .selectExpr(PERSON, "depth", "weight", "inline(products)")
+        .selectExpr(PERSON, "depth", "taste", "inline(products)")
         .where("place <= depth")
-        .selectExpr(PERSON, "product_id", "weight * share AS score", "false AS is_owned")
+        .selectExpr(PERSON, "product_id", score, "false AS is_owned")
     )
     scores = (
         candidates.union(history.selectExpr(PERSON, "product_id", "0D", "true"))

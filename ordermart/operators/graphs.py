@@ -72,15 +72,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """Weighted PageRank of an undirected graph: ``node``, ``links`` and ``score``.
 
     ``edges`` has two ends and a positive weight, each edge once. The scores sum to 1, and each is
-    within ``tolerance`` of its exact value, relatively. That is certain once no node's residual
-    exceeds ``tolerance`` times its restart term, because the map that turns residuals into errors
-    is non-negative and turns the restart terms into the scores.
+    within ``tolerance`` of its exact value, relatively.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
-    arcs = scratch_table(
-        edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    )
+    both_ways = "stack(2, a, b, b, a) AS (node, target)"
+    arcs = scratch_table(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"), "arcs")
     nodes = arcs.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
     # Scores are scaled to a mean of 1 until the end.
     state = scratch_table(nodes.selectExpr("*", "1D AS score", "1D AS before"), "scores")
@@ -92,10 +89,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         for boost in islice(boosts, _STEPS_PER_WRITE):
             state = _pagerank_step(routes, state, damping, boost)
         state = scratch_table(state, "scores")
-        if state.where(F.col("residual") > tolerance * (1 - damping)).isEmpty():
+        if _relative_error_bound(state, damping) <= tolerance:
             return state.select("node", "links", (F.col("plain") / node_count).alias("score"))
 
 
+def _relative_error_bound(state: DataFrame, damping: float) -> float:
+    """A proven limit on the relative error of every single score.
+
+    Errors are a non-negative linear map of the residuals. That map turns a constant into a
+    multiple of the exact scores, and the nodes' strengths into a multiple of themselves. Each of
+    the two gives a limit, and the second is much the tighter where there are hubs.
+    """
+    by_strength = "max(residual / strength) * max(try_divide(strength, abs(plain)))"
+    bound = state.selectExpr(f"least(max(residual), {by_strength})").collect()[0][0]
+    return (bound or 0.0) / (1 - damping)
+
+
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """How far to overshoot each step. With a real spectrum this saves two steps in three."""
     yield 1.0

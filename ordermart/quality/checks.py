@@ -70,9 +70,9 @@ def run_checks(tables: CheckedTables, names: Sequence[str] = tuple(CHECKS)) -> D
     return union_all(contributions).groupBy("check_name").agg(affected)
 
 
-def quality_report(tables: CheckedTables) -> DataFrame:
+def quality_report(tables: CheckedTables, names: Sequence[str] = tuple(CHECKS)) -> DataFrame:
     """The checks that fail, by name. No rows means that all passed."""
-    return run_checks(tables).where("affected_count > 0").orderBy("check_name")
+    return run_checks(tables, names).where("affected_count > 0").orderBy("check_name")
 
 
 def bad_fact_rows(fact: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.store import Store
 
-STAGING_LAYER, WAREHOUSE_LAYER, REPORT_LAYER = "staging", "warehouse", "report"
-LAYERS = (STAGING_LAYER, WAREHOUSE_LAYER, REPORT_LAYER)
+STAGING_LAYER = "staging"
+WAREHOUSE_LAYER = "warehouse"
+LAYOUT_LAYER = "layout"
+REPORT_LAYER = "report"
+LAYERS = (STAGING_LAYER, WAREHOUSE_LAYER, LAYOUT_LAYER, REPORT_LAYER)
 
 
 class Catalog:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.csv_text import BYTE_ORDER_MARK, EXPORT_FORMATS, is_record, typed_value
@@ -48,18 +48,32 @@ def read_csv(
 
     # Spark's multi-line mode gives a whole file to one task, and in files whose lines end in
     # CRLF it also rewrites the line breaks inside values. It is used only where neither matters.
-    ends_in_crlf = first is not None and first.value.endswith("\r")
-    large_files = lines.where(F.col("_metadata.file_size") > max_unsplit_bytes)
-    if not ends_in_crlf and large_files.isEmpty():
-        texts = reader.csv(path, multiLine=True, lineSep="\n")
-    elif lines.where(f"{_ODD_QUOTES} = 1 OR value RLIKE r'(?s)\\r.'").isEmpty():
+    files = _inspect(lines)
+    if files.unclosed:
+        raise CsvFormatError(f"{files.unclosed}: a quote is not closed")
+    if not files.breaks_in_values:
         texts = reader.csv(path)
+    elif files.largest <= max_unsplit_bytes and not first.value.endswith("\r"):
+        texts = reader.csv(path, multiLine=True, lineSep="\n")
     else:
         records = _stitch_records(lines, first.value.removesuffix("\r"), path)
         texts = records.select(F.inline(F.array(F.from_csv("record", ddl, _STRICT))))
     return texts.selectExpr(*(_typed_column(table, name, names) for name in table.columns))
 
 
+def _inspect(lines: DataFrame) -> Row:
+    """The size of the largest file, whether any value spans lines, and a file left in a quote."""
+    files = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.expr(f"sum({_ODD_QUOTES}) AS odd_lines"),
+        F.expr("any(instr(value, chr(13)) BETWEEN 1 AND length(value) - 1) AS inner_returns"),
+    )
+    return files.selectExpr(
+        "max(file_size) AS largest",
+        "any(odd_lines > 0 OR inner_returns) AS breaks_in_values",
+        "min(file_path) FILTER (WHERE odd_lines % 2 = 1) AS unclosed",
+    ).collect()[0]
+
+
 def _header(line: str, path: str, table: Table) -> list[str]:
     names = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
     wrong = [name for name in names if name not in table.columns or names.count(name) > 1]

@@ -36,6 +36,7 @@ class StoredTable:
 
     ddl: str
     parts: list[str]
+    partition_by: list[str] = field(default_factory=list)
     merge_key: list[str] = field(default_factory=list)
 
 
@@ -98,14 +99,15 @@ class Draft(Version):
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table whole, and return it as stored."""
-        self.tables[name] = StoredTable(_ddl(rows), [self._write_part(name, rows, partition_by)])
+        part = self._write_part(name, rows, partition_by)
+        self.tables[name] = StoredTable(_ddl(rows), [part], list(partition_by))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         if name not in self.tables:
             return self.write(name, rows)
-        self._require_columns(name, rows)
+        self._require_fit(name, rows)
         return self._scan(_ddl(rows), [self._add_part(name, rows)])
 
     def merge(
@@ -118,7 +120,7 @@ class Draft(Version):
         """
         if name not in self.tables:
             return self.write(name, rows)
-        self._require_columns(name, rows)
+        self._require_fit(name, rows)
         if self.tables[name].merge_key not in ([], list(key)):
             self.compact(name)
         flagged = rows.selectExpr("*", f"true AS {_REPLACES}", f"false AS {_DELETED}")
@@ -146,7 +148,9 @@ class Draft(Version):
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
-    def _require_columns(self, name: str, rows: DataFrame) -> None:
+    def _require_fit(self, name: str, rows: DataFrame) -> None:
+        if self.tables[name].partition_by:
+            raise ValueError(f"{name} is partitioned and can only be written whole")
         if _ddl(rows) != self.tables[name].ddl:
             raise ValueError(f"{name} has columns ({self.tables[name].ddl}), not ({_ddl(rows)})")
 

@@ -14,11 +14,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermart import schemas
 from ordermart.schemas import Table
+from ordermart.session import session_settings
 
 SOURCE_TABLES = (
     *schemas.STAGING_TABLES,
@@ -102,9 +104,33 @@ def assert_rows(actual: DataFrame | list, expected: Iterable[Sequence], ordered:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str):
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool | None = None):
     """The result has the statement's columns and rows, in its order if it ends by sorting."""
     cursor = duck(data_dir).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
-    ordered = sql.rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
+    if ordered is None:
+        ordered = sql.rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
     assert_rows(result, cursor.fetchall(), ordered)
+
+
+def column(result: DataFrame, name: str) -> list:
+    return [row[0] for row in result.select(name).collect()]
+
+
+def assert_gapless(result: DataFrame, key: str, start: int = 1):
+    keys = sorted(column(result, key))
+    assert keys == list(range(start, start + len(keys)))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that Spark finally used."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        result.collect()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, except that a job dies as soon as it needs the named column."""
+    crash = F.when(F.col(name).isNotNull(), F.raise_error(F.lit("simulated crash")))
+    return rows.withColumn(name, crash.otherwise(F.col(name)))
