@@ -42,24 +42,29 @@ def is_record(text: str) -> str:
 
 def record_fields(text: str) -> str:
     """A record's fields, still quoted; null if the text is not one well-formed record."""
+    special = " OR ".join(f"contains({text}, chr({ord(mark)}))" for mark in '"\r\n')
     return f"""CASE
-        WHEN NOT {text} RLIKE r'["\\r\\n]' THEN split({text}, ',')
+        WHEN NOT ({special}) THEN split({text}, ',')
         WHEN {is_record(text)} THEN regexp_extract_all({text} || ',', r'({_FIELD}),', 1)
     END"""
 
 
 def header_names(text: str) -> str:
-    """A header's names; null unless it is a well-formed record of possible column names."""
+    """A header without its byte-order mark and quotes; null if it quotes anything but names."""
+    unmarked = f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
     well_formed = _is(text, f"{BYTE_ORDER_MARK}?{_NAME}(?:,{_NAME})*+")
-    bare = f"""replace(replace({text}, '"'), '{BYTE_ORDER_MARK}')"""
-    return f"CASE WHEN {well_formed} THEN split({bare}, ',') END"
+    return f"""CASE
+        WHEN NOT contains({text}, '"') THEN {unmarked}
+        WHEN {well_formed} THEN replace({unmarked}, '"')
+    END"""
 
 
 def field_text(field: str) -> str:
     """The text that a field stands for; null if it is empty, quoted or not."""
+    inside_quotes = f"substr({field}, 2, length({field}) - 2)"
     return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        WHEN {field} = '' OR {field} = '""' THEN NULL
+        WHEN startswith({field}, '"') THEN replace({inside_quotes}, '""', '"')
         ELSE {field}
     END"""
 

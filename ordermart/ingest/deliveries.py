@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.ingest.records import aimed_at, checked_once, typed_rows, with_record_key
+from ordermart.ingest.records import aimed_at, checked_once, sql_array, typed_rows, with_record_key
 from ordermart.operators.constraints import enforce
 from ordermart.operators.joins import matching
 from ordermart.schemas import BIGINT, STAGING_TABLES, Table
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 LOAD_REPORT = "load_report"
 APPEND_REPORT = "append_report"
 _FILE = ["delivery_id", "target_table"]
-_REQUIRED_FILES = f"array({', '.join(repr(table.name) for table in STAGING_TABLES)})"
+_REQUIRED_FILES = sql_array(table.name for table in STAGING_TABLES)
 
 
 def missing_files(records: DataFrame) -> DataFrame:

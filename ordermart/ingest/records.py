@@ -6,8 +6,9 @@ Parsing is a projection: it needs no shuffle and no Python, and works on streams
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def cell(table: Table, column: str) -> str:
     return f"cell_{table.columns.index(column)}"
 
 
+def sql_array(names: Iterable[str | None]) -> str:
+    """SQL for a constant array of table or column names."""
+    return f"array({', '.join('string(NULL)' if name is None else repr(name) for name in names)})"
+
+
 def per_table(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
     """SQL that picks an expression by the record's target; null for other targets."""
     branches = " ".join(f"WHEN '{table.name}' THEN {expression(table)}" for table in tables)
@@ -44,53 +50,55 @@ def check_records(records: DataFrame, tables: Sequence[Table] = STAGING_TABLES)
     (null for a valid record) and the offending ``column_name``. The first reason that applies
     is given: unknown_table, bad_header, malformed, bad_value, null_key.
     """
-    slots = range(max(len(table.columns) for table in tables))
-    split = records.selectExpr(
-        "*",
-        f"{per_table(tables, _declared_names)} AS _declared",
+    names_by_slot = list(zip_longest(*(table.columns for table in tables)))
+    slots = range(len(names_by_slot))
+    split = _step(
+        records,
+        f"int(array_position({sql_array(t.name for t in tables)}, target_table)) - 1 AS _table",
         f"{csv_text.header_names('header_text')} AS _names",
         f"{csv_text.record_fields('record_text')} AS _fields",
     )
-    arranged = split.selectExpr(
-        *records.columns,
-        """CASE
-            WHEN _declared IS NULL THEN 'unknown_table'
-            WHEN _names IS NULL OR size(array_intersect(_names, _declared)) < size(_names)
-                THEN 'bad_header'
-            WHEN _fields IS NULL OR size(_fields) <> size(_names) THEN 'malformed'
-        END AS _bad_shape""",
+    placed = _step(
+        split,
+        "octet_length(_names) - octet_length(replace(_names, ',')) + 1 AS _width",
         *(
-            f"get(_fields, int(array_position(_names, get(_declared, {at}))) - 1) AS _field_{at}"
-            for at in slots
+            f"find_in_set(get({sql_array(names)}, _table), _names) AS _place_{at}"
+            for at, names in enumerate(names_by_slot)
         ),
     )
-    cells = [f"cell_{at}" for at in slots]
-    judged = arranged.selectExpr(
-        *records.columns,
-        "_bad_shape",
-        *(f"{csv_text.field_text(f'_field_{at}')} AS cell_{at}" for at in slots),
-    ).selectExpr(
-        "*",
+    picked = _step(placed, *(f"get(_fields, _place_{at} - 1) AS _field_{at}" for at in slots))
+    texts = _step(picked, *(f"{csv_text.field_text(f'_field_{at}')} AS cell_{at}" for at in slots))
+    # A header has no unknown or repeated name if it holds as many columns as it has names.
+    columns_found = " + ".join(f"if(_place_{at} > 0, 1, 0)" for at in slots)
+    judged = _step(
+        texts,
+        f"""CASE
+            WHEN _table < 0 OR _table IS NULL THEN 'unknown_table'
+            WHEN _width IS DISTINCT FROM {columns_found} THEN 'bad_header'
+            WHEN _width IS DISTINCT FROM array_size(_fields) THEN 'malformed'
+        END AS _bad_shape""",
         f"{per_table(tables, _first_bad_value)} AS _bad_value",
         f"{per_table(tables, _first_null_key)} AS _null_key",
     )
-    # The one-row generator stops Spark from copying the whole parse into each later filter.
     return judged.selectExpr(
         *records.columns,
-        f"""inline(array(struct(
-            CASE
-                WHEN _bad_shape IS NOT NULL THEN _bad_shape
-                WHEN _bad_value IS NOT NULL THEN 'bad_value'
-                WHEN _null_key IS NOT NULL THEN 'null_key'
-            END AS reason,
-            CASE WHEN _bad_shape IS NULL THEN coalesce(_bad_value, _null_key) END AS column_name,
-            {", ".join(cells)}
-        )))""",
+        """CASE
+            WHEN _bad_shape IS NOT NULL THEN _bad_shape
+            WHEN _bad_value IS NOT NULL THEN 'bad_value'
+            WHEN _null_key IS NOT NULL THEN 'null_key'
+        END AS reason""",
+        "CASE WHEN _bad_shape IS NULL THEN coalesce(_bad_value, _null_key) END AS column_name",
+        *(f"cell_{at}" for at in slots),
     )
 
 
-def _declared_names(table: Table) -> str:
-    return f"array({', '.join(map(repr, table.columns))})"
+def _step(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add columns through a one-row generator rather than a plain projection.
+
+    Spark would copy a projection's parsing into each later filter, and compile all steps into one
+    method that is too long for the JVM to optimize.
+    """
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(columns)})))")
 
 
 def _first_offender(conditions: dict[str, str]) -> str:

@@ -22,22 +22,32 @@ BAD_VALUES = {
     "dq_negative_amounts": "price < 0 OR freight_value < 0",
     "dq_review_score_range": f"review_score NOT BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}",
 }
+_WRONG_FLAG = "is_late <> (delivered_date > estimated_delivery_date)"
+
+
+def _fact_rows(condition: str = "true") -> str:
+    return f"coalesce(sum(if({condition}, copies, 0)), 0)"
+
 
 # For each check, what each table adds to its count of affected rows.
 CHECKS = {
-    "dq_row_count_parity": {"order_items": "count(*)", "fact": "-count(*)"},
-    "dq_duplicate_grain": {"fact": "count(*) - count(DISTINCT struct(order_id, order_item_id))"},
-    **{name: {"fact": f"count_if({fault})"} for name, fault in BAD_VALUES.items()},
-    "dq_late_flag_consistency": {
-        "fact": "count_if(is_late <> (delivered_date > estimated_delivery_date))"
+    "dq_row_count_parity": {"order_items": "count(*)", "fact": f"-{_fact_rows()}"},
+    "dq_duplicate_grain": {
+        "fact": f"{_fact_rows()} - count(DISTINCT struct(order_id, order_item_id))"
     },
+    **{name: {"fact": _fact_rows(fault)} for name, fault in BAD_VALUES.items()},
+    "dq_late_flag_consistency": {"fact": _fact_rows(_WRONG_FLAG)},
     "dq_null_category": {"dim_product": "count_if(category_english IS NULL)"},
     "dq_duplicate_customer": {"dim_customer": "count(*) - count(DISTINCT customer_id)"},
 }
 
 
 class CheckedTables(NamedTuple):
-    """The tables that the checks look at."""
+    """The tables that the checks look at.
+
+    ``fact`` may have a column ``copies`` that says how many equal rows each row stands for. A join
+    suspected of fanning out can so be checked without producing the rows that it would multiply.
+    """
 
     order_items: DataFrame
     fact: DataFrame
@@ -60,6 +70,8 @@ class CheckedTables(NamedTuple):
 
 def run_checks(tables: CheckedTables, names: Sequence[str] = tuple(CHECKS)) -> DataFrame:
     """The ``affected_count`` of each named check, 0 if it passes. Each table is scanned once."""
+    if "copies" not in tables.fact.columns:
+        tables = tables._replace(fact=tables.fact.selectExpr("*", "1 AS copies"))
     contributions = []
     for table, rows in tables._asdict().items():
         counts = [f"'{name}', {CHECKS[name][table]}" for name in names if table in CHECKS[name]]

@@ -14,6 +14,7 @@ from ordermart.functions.money import or_zero, percent, ratio, total
 from ordermart.functions.orders import DELIVERED_STATUS, month_of
 from ordermart.operators.timelines import fill_days
 from ordermart.schemas import TOTAL
+from ordermart.session import materialize
 from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar
 from ordermart.warehouse.star import Star
 
@@ -84,13 +85,12 @@ def delivered_category_revenue(star: Star, status: str = DELIVERED_STATUS) -> Da
 
 def category_revenue_share(star: Star) -> DataFrame:
     """Each category's revenue and its share of all revenue, best category first."""
-    categories = (
+    categories = materialize(
         star.sales()
         .items("category_english", "price")
         .groupBy("category_english")
         .agg(total("price").alias("category_revenue"))
     )
-    # The subquery reuses the shuffle of the categories, so the items are read once.
     overall = categories.agg(F.sum("category_revenue")).scalar()
     share = percent(F.col("category_revenue"), overall, 2)
     return categories.withColumn("pct_of_total_revenue", share).orderBy(
