@@ -40,7 +40,8 @@ def product_families(star: Star, min_orders: int = MIN_SHARED_ORDERS) -> DataFra
     members = product_baskets(star)
     roots = component_roots(shared_pairs(members, min_orders).select("item_a", "item_b"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
-    linked = join_groups(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    founders = sizes.withColumn("node", F.col("root"))
+    linked = join_groups(roots, sizes, ["root"]).unionByName(founders)
     products = members.selectExpr("item AS node").distinct()
     return products.join(linked, "node", "left").selectExpr(
         "node AS product_id",

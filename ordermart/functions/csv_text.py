@@ -35,17 +35,13 @@ def _is(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def is_record(text: str) -> str:
-    """Whether the text is exactly one well-formed record."""
-    return _is(text, f"{_FIELD}(?:,{_FIELD})*+")
-
-
 def record_fields(text: str) -> str:
     """A record's fields, still quoted; null if the text is not one well-formed record."""
     special = " OR ".join(f"contains({text}, chr({ord(mark)}))" for mark in '"\r\n')
+    well_formed = _is(text, f"{_FIELD}(?:,{_FIELD})*+")
     return f"""CASE
         WHEN NOT ({special}) THEN split({text}, ',')
-        WHEN {is_record(text)} THEN regexp_extract_all({text} || ',', r'({_FIELD}),', 1)
+        WHEN {well_formed} THEN regexp_extract_all({text} || ',', r'({_FIELD}),', 1)
     END"""
 
 

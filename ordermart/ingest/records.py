@@ -171,7 +171,8 @@ def append_records(
             *EXTRACT_RECORDS.columns, "reason", "column_name"
         )
         concurrently(records.sparkSession, lambda name: draft.append(name, outputs[name]), outputs)
-    log.info("Records by outcome: %s", outcomes)
+    refused = sum(outcomes.values()) - outcomes.get(ACCEPTED, 0)
+    log.log(logging.WARNING if refused else logging.INFO, "%d refused: %s", refused, outcomes)
     earlier = draft.notes.get("records", {})
     draft.notes["records"] = {
         outcome: earlier.get(outcome, 0) + outcomes.get(outcome, 0)

@@ -59,7 +59,8 @@ def rows_per_order(staging: Staging) -> DataFrame:
     """Each order with a customer: its person, and its number of items, payments and reviews."""
     details = {"item_rows": ORDER_ITEMS, "payment_rows": PAYMENTS, "review_rows": REVIEWS}
     tagged = union_all(
-        staging[table].selectExpr("order_id", f"'{name}' AS kind") for name, table in details.items()
+        staging[table].selectExpr("order_id", f"'{name}' AS kind")
+        for name, table in details.items()
     )
     counts = tagged.groupBy("order_id").agg(
         *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in details)

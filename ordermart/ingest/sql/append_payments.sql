@@ -1,6 +1,7 @@
 -- The staged payments and those of every delivered file that keeps the key.
 WITH landed AS (
-    SELECT *, count(*) FILTER (reason IS NULL) OVER (PARTITION BY key_id, key_no ORDER BY delivery_id)
+    SELECT *, count(*) FILTER (reason IS NULL)
+        OVER (PARTITION BY key_id, key_no ORDER BY delivery_id)
         AS uses_so_far
     FROM checked_records
     WHERE target_table = 'raw_order_payments'

@@ -42,7 +42,8 @@ WITH texts AS (
 )
 SELECT record_id, delivery_id, target_table, cells, key_id, key_no,
        CASE WHEN declared IS NULL THEN 'unknown_table'
-            WHEN names IS NULL OR list_unique(names) < len(names) OR NOT list_has_all(declared, names)
+            WHEN names IS NULL OR list_unique(names) < len(names)
+                OR NOT list_has_all(declared, names)
                 THEN 'bad_header'
             WHEN len(fields) IS DISTINCT FROM len(names) THEN 'malformed'
             WHEN misfit IS NOT NULL THEN 'bad_value'

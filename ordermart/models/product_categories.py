@@ -39,7 +39,9 @@ def _predict_fold(products: DataFrame, fold: int) -> DataFrame:
         )
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(labelled)
     model = NaiveBayes(modelType="gaussian").fit(indexer.transform(labelled))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    namer = IndexToString(
+        inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+    )
     # Where the measures don't vary at all, the model can only guess and gives NaN.
     best = F.array_max(vector_to_array(F.col("probability")))
     confidence = F.nanvl(best, F.lit(1 / model.numClasses)).alias("confidence")
@@ -71,7 +73,10 @@ def suggest_categories(
     per_category = (
         stored.where("known_category IS NOT NULL")
         .groupBy("known_category")
-        .agg(F.count("*").alias("size"), F.expr("count_if(predicted_category = known_category) hits"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(predicted_category = known_category) AS hits"),
+        )
     )
     scores = per_category.selectExpr(
         "sum(hits) / sum(size) AS accuracy", "max(size) / sum(size) AS commonest_category_share"

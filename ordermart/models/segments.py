@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -34,7 +36,7 @@ def fit_segments(buyers: DataFrame, dest: str, segments: int = 4, restarts: int
     """
     spark = buyers.sparkSession
     buyers = buyers.where(_PLACEABLE)
-    moments = (f"struct('{axis}', avg({value}), stddev_pop({value}))" for axis, value in AXES.items())
+    moments = (f"struct('{axis}', avg({sql}), stddev_pop({sql}))" for axis, sql in AXES.items())
     count, *scaling = buyers.selectExpr("count(*)", *moments).collect()[0]
 
     centres, unexplained = [], None
@@ -47,7 +49,7 @@ def fit_segments(buyers: DataFrame, dest: str, segments: int = 4, restarts: int
             range(restarts),
         )
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+        centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=itemgetter(-1))
         spread = count * sum(1 for _, _, deviation in scaling if deviation)
         unexplained = best.summary.trainingCost / spread if spread else 0.0
 

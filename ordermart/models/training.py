@@ -47,7 +47,8 @@ def publish_with_metrics(draft: Draft, **metrics: float | None) -> Version:
     """Log a model's figures, and publish them as the table ``metrics`` with its other outputs."""
     log.info("Metrics of %s: %s", draft.store.folder.location, metrics)
     rows = [(name, None if value is None else float(value)) for name, value in metrics.items()]
-    draft.write(METRICS, small_table(draft.store.spark, rows, "metric string, value double").coalesce(1))
+    table = small_table(draft.store.spark, rows, "metric string, value double")
+    draft.write(METRICS, table.coalesce(1))
     return draft.publish()
 
 
@@ -58,7 +59,7 @@ def positive_probability() -> Column:
 
 def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float | None:
     """The area under the ROC curve over rows with a known outcome; None without both outcomes."""
-    known = scored.where(F.isnotnull(outcome)).selectExpr(f"double({outcome}) AS label", probability)
+    known = scored.selectExpr(f"double({outcome}) AS label", probability).dropna(subset="label")
     if known.select("label").distinct().count() < 2:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(known)

@@ -55,7 +55,7 @@ def with_ntiles(rows: DataFrame, sort_keys: Mapping[str, Column], buckets: int)
     size = end // len(sort_keys)
     smaller, larger_buckets = divmod(size, buckets)
     starts = [bucket * smaller + min(bucket, larger_buckets) for bucket in range(1, buckets)]
-    wanted = [ranking * size + at for ranking in range(len(sort_keys)) for at in starts if at < size]
+    wanted = [index * size + at for index in range(len(sort_keys)) for at in starts if at < size]
     openings = ranked.where(F.col("position").isin(wanted)).collect()
     key_type = stacked.schema["key"].dataType.toNullable()
 

@@ -75,7 +75,8 @@ def empty_required_fields(records: DataFrame) -> DataFrame:
     """For each required column, how many well-formed landed records leave it empty."""
 
     def verdicts(table: Table) -> str:
-        pairs = (f"'{name}', {landed.cell(table, name)} IS NULL" for name in REQUIRED_COLUMNS[table])
+        required = REQUIRED_COLUMNS[table]
+        pairs = (f"'{name}', {landed.cell(table, name)} IS NULL" for name in required)
         return f"map({', '.join(pairs)})"
 
     checked = landed.check_records(landed.aimed_at(records, *KEYED_TABLES))
@@ -141,7 +142,8 @@ def dropped_items(staging: Staging) -> DataFrame:
 
 def unreconciled_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders whose payments differ from their prices and freight, or that lack either side."""
-    charges = items.select("order_id", (or_zero("price") + or_zero("freight_value")).alias("billed"))
+    charged = or_zero("price") + or_zero("freight_value")
+    charges = items.select("order_id", charged.alias("billed"))
     receipts = payments.select("order_id", or_zero("payment_value").alias("paid"))
     accounts = (
         charges.unionByName(receipts, allowMissingColumns=True)

@@ -28,7 +28,8 @@ def dq_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_bad_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows behind the amount and review-score findings of the quality report."""
     star = LiveStar.open(spark, data_dir)
-    return checks.bad_fact_rows(star.items(*ORDER_ITEMS.key, "price", "freight_value", "review_score"))
+    fact = star.items(*ORDER_ITEMS.key, "price", "freight_value", "review_score")
+    return checks.bad_fact_rows(fact)
 
 
 def dq_dropped_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'raw_order_items', order_id, order_item_id, true FROM raw_order_items
     UNION ALL SELECT 'raw_products', product_id, NULL, true FROM raw_products
     UNION ALL SELECT 'raw_sellers', seller_id, NULL, true FROM raw_sellers
-    UNION ALL SELECT 'raw_order_payments', order_id, payment_sequential, true FROM raw_order_payments
+    UNION ALL SELECT 'raw_order_payments', order_id, payment_sequential, true
+    FROM raw_order_payments
     UNION ALL SELECT 'raw_category_translation', product_category_name, NULL, true
     FROM raw_category_translation
 )

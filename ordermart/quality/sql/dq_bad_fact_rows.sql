@@ -1,7 +1,8 @@
 -- Each fact row once per amount or score check that it fails.
 SELECT * EXCLUDE (fails)
 FROM (
-    SELECT unnest(['dq_null_amounts', 'dq_negative_amounts', 'dq_review_score_range']) AS check_name,
+    SELECT unnest(['dq_null_amounts', 'dq_negative_amounts', 'dq_review_score_range'])
+               AS check_name,
            unnest([
                price + freight_value IS NULL,
                least(price, freight_value) < 0,

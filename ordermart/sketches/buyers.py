@@ -49,7 +49,8 @@ def month_overlap(sketches: DataFrame) -> DataFrame:
         "sketch AS earlier_sketch",
         "explode(sequence(1, int(months_between(last_month, month)))) AS gap",
     )
-    pairs = earlier.withColumn("month", F.add_months("earlier_month", "gap")).join(sketches, "month")
+    later_month = F.add_months("earlier_month", "gap")
+    pairs = earlier.withColumn("month", later_month).join(sketches, "month")
     shared = F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "sketch"))
     return pairs.select(
         "earlier_month", F.col("month").alias("later_month"), shared.alias("shared_buyers")

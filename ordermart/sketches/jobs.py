@@ -11,7 +11,9 @@ from ordermart.sources.store import Store
 from ordermart.warehouse.star import LiveStar
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Store a buyer sketch per month and category, and estimate every subtotal from those."""
     store = Store(spark, dest or scratch_folder(spark, "sketches"))
     sketches = buyers.buyer_count_sketches(LiveStar.open(spark, data_dir))

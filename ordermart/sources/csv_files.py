@@ -7,7 +7,7 @@ import csv
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_text import BYTE_ORDER_MARK, EXPORT_FORMATS, is_record, typed_value
+from ordermart.functions import csv_text
 from ordermart.operators.ordering import Ordering, position, running_sum
 from ordermart.schemas import TEXT, Table
 
@@ -16,7 +16,12 @@ MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
 # A record longer than this is taken for a quote that was never closed, and fails the load.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
-_RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_RFC_4180 = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _STRICT = {**_RFC_4180, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 _ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
@@ -56,8 +61,7 @@ def read_csv(
     elif files.largest <= max_unsplit_bytes and not first.value.endswith("\r"):
         texts = reader.csv(path, multiLine=True, lineSep="\n")
     else:
-        records = _stitch_records(lines, first.value.removesuffix("\r"), path)
-        texts = records.select(F.inline(F.array(F.from_csv("record", ddl, _STRICT))))
+        texts = _split_records(_stitch_records(lines, path), names, path)
     return texts.selectExpr(*(_typed_column(table, name, names) for name in table.columns))
 
 
@@ -75,7 +79,7 @@ def _inspect(lines: DataFrame) -> Row:
 
 
 def _header(line: str, path: str, table: Table) -> list[str]:
-    names = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
+    names = next(csv.reader([line.removeprefix(csv_text.BYTE_ORDER_MARK)]))
     wrong = [name for name in names if name not in table.columns or names.count(name) > 1]
     if wrong or not names:
         raise CsvFormatError(f"{path}: header has unknown or repeated {table.name} columns {wrong}")
@@ -89,11 +93,11 @@ def _typed_column(table: Table, name: str, header: list[str]) -> str:
     if kind == TEXT:
         return name
     refusal = f"raise_error('{table.name}.{name} is no {kind.simpleString()}: ' || {name})"
-    value = typed_value(name, kind, EXPORT_FORMATS)
+    value = csv_text.typed_value(name, kind, csv_text.EXPORT_FORMATS)
     return f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, {refusal}) END AS {name}"
 
 
-def _stitch_records(lines: DataFrame, header: str, path: str) -> DataFrame:
+def _stitch_records(lines: DataFrame, path: str) -> DataFrame:
     """Join lines back into records, in parallel across the splits of a file.
 
     A line with an odd number of quotes opens or closes a value that spans lines. So a running
@@ -117,15 +121,23 @@ def _stitch_records(lines: DataFrame, header: str, path: str) -> DataFrame:
 
     pieces = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
     joined = by_record.agg(F.min("line").alias("line"), F.array_join(pieces, "\n").alias("value"))
-    records = (
+    return (
         counted.where(~inside_record)
         .select("line", "value")
         .unionByName(joined.select("line", "value"))
         .select("line", F.regexp_replace("value", r"\r\z", "").alias("record"))
     )
-    is_header = (F.col("line") == 1) & (F.col("record") == header)
+
+
+def _split_records(records: DataFrame, names: list[str], path: str) -> DataFrame:
+    """One text column per name, without blank lines and each file's header."""
+    is_header = f"line = 1 AND {csv_text.header_names('record')} <=> '{','.join(names)}'"
+    split = records.where(f"record <> '' AND NOT ({is_header})").selectExpr(
+        "line", f"{csv_text.record_fields('record')} AS fields"
+    )
     refusal = F.raise_error(F.concat(F.lit(f"{path}: bad header or record on line "), "line"))
-    checked = F.when(F.expr(f"line > 1 AND {is_record('record')}"), F.col("record"))
-    return records.where(~is_header & (F.col("record") != "")).select(
-        checked.otherwise(refusal).alias("record")
+    fits = F.expr(f"line > 1 AND array_size(fields) = {len(names)}")
+    checked = split.select(F.when(fits, F.col("fields")).otherwise(refusal).alias("fields"))
+    return checked.selectExpr(
+        *(f"{csv_text.field_text(f'fields[{at}]')} AS {name}" for at, name in enumerate(names))
     )

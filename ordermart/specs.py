@@ -15,7 +15,8 @@ from pathlib import Path
 @cache
 def statements() -> dict[str, str]:
     """All statements by name."""
-    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text("utf-8") for path in files}
 
 
 def _used_by(text: str) -> list[str]:

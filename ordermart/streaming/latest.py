@@ -18,7 +18,9 @@ from ordermart.warehouse.order_changes import APPLIED_UPDATES, apply_changes, la
 LATEST_REVIEWS = "latest_reviews"
 
 
-def stream_orders(updates: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
+def stream_orders(
+    updates: DataFrame, dest: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the orders that `store_orders` put at ``dest`` current from the change feed.
 
     An older update that arrives later neither overwrites a newer one nor revives a deleted order.
@@ -29,13 +31,15 @@ def stream_orders(updates: DataFrame, dest: str, every: str | None = None) -> St
             raise RuntimeError(f"{dest} holds merged updates that this stream has not seen")
         apply_changes(draft, draft.merge(APPLIED_UPDATES, batch, ORDERS.key))
 
-    return start_into_store(last_updates(updates), dest, merge, every)
+    return start_into_store(last_updates(updates), dest, merge, every, state_partitions)
 
 
-def stream_latest_reviews(reviews: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
+def stream_latest_reviews(
+    reviews: DataFrame, dest: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep each order's most recent review in the table ``latest_reviews``."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         draft.merge(LATEST_REVIEWS, batch, ["order_id"])
 
-    return start_into_store(latest_reviews(reviews), dest, merge, every)
+    return start_into_store(latest_reviews(reviews), dest, merge, every, state_partitions)

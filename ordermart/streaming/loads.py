@@ -27,7 +27,9 @@ def stream_records(records: DataFrame, dest: str, every: str | None = None) -> S
     return start_into_store(records, dest, append_records, every)
 
 
-def publish_dimensions(staging: Staging, dest: str, calendar: Calendar = DEFAULT_CALENDAR) -> Version:
+def publish_dimensions(
+    staging: Staging, dest: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> Version:
     """Publish the dimensions of a warehouse whose fact `stream_fact` will fill.
 
     Only a repeated id is refused, since it would multiply fact rows. An unknown person does not
@@ -53,7 +55,8 @@ def stream_fact(
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        rows = with_new_keys(draft, FACT.name, "fact_key", fact_rows_of_items(staging, batch, draft))
+        rows = fact_rows_of_items(staging, batch, draft)
+        rows = with_new_keys(draft, FACT.name, "fact_key", rows)
         unmatched = batch.count() - draft.append(FACT.name, rows).count()
         log.info("%d items of this batch found no match", unmatched)
         draft.notes["unmatched_items"] = draft.notes.get("unmatched_items", 0) + unmatched

@@ -33,12 +33,14 @@ def start_into_store(
     dest: str,
     apply_batch: Callable[[Draft, DataFrame], object],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Apply each batch to a draft of the store at ``dest`` and publish it, exactly once.
 
     The batch number is published in the same step as the tables, so a batch that Spark replays
     after a crash is recognised and skipped. The query stops when it has caught up, unless
-    ``every`` gives an interval such as "1 minute". Starting it again resumes it.
+    ``every`` gives an interval such as "1 minute". Starting it again resumes it. A stream's
+    state is divided for good at its first start: in ``state_partitions``, else as for a shuffle.
     """
     spark = stream.sparkSession
 
@@ -60,5 +62,7 @@ def start_into_store(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
     chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    if state_partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, chosen):
         return writer.start(checkpointLocation=f"{dest}/_checkpoint")

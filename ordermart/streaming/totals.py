@@ -49,7 +49,8 @@ def stream_monthly_category_revenue(
     """Keep the stored monthly category aggregate current as items arrive."""
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        effect = monthly_category_revenue(LiveStar(narrowed_to_items(staging, batch)), ordered=False)
+        star = LiveStar(narrowed_to_items(staging, batch))
+        effect = monthly_category_revenue(star, ordered=False)
         draft.write(SNAPSHOT, _added_to_stored(draft, SNAPSHOT, effect, SNAPSHOT_KEY))
 
     return start_into_store(items, dest, add, every)

@@ -51,7 +51,8 @@ class BuildResult:
 def publish_if_sound(draft: Draft, violations: Sequence[Violation]) -> BuildResult:
     """Publish a draft unless it breaks a constraint; readers then keep the last good version."""
     if violations:
-        log.warning("Not publishing %s: %s", draft.store.folder.location, ConstraintError(violations))
+        reasons = ConstraintError(violations)
+        log.warning("Not publishing %s: %s", draft.store.folder.location, reasons)
         return BuildResult(draft, violations)
     return BuildResult(draft.publish())
 

@@ -110,7 +110,8 @@ def fact_merge_actions(before: Version, after: Version) -> DataFrame:
         .when(F.isnotnull("update_id"), "updated")
         .otherwise("kept")
     )
-    return fact.join(applied, "order_id", "left").select(*FACT.columns, action.alias("merge_action"))
+    marked = fact.join(applied, "order_id", "left")
+    return marked.select(*FACT.columns, action.alias("merge_action"))
 
 
 def merge_products(staging: Staging, delivered: DataFrame, dest: str) -> DataFrame:

@@ -230,7 +230,9 @@ def orders_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -
     return order_changes.merge_orders(staging[schemas.ORDER_UPDATES], dest).read(ORDERS.name)
 
 
-def fact_incremental_merge(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def fact_incremental_merge(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Build the warehouse, then apply the change feed to its fact without a rebuild."""
     staging = Staging.open(spark, data_dir)
     start = build_warehouse(staging, dest or scratch_folder(spark, "star"))
@@ -265,7 +267,10 @@ def order_status_history(spark: SparkSession, data_dir: str, dest: str | None =
     return Store(spark, dest or scratch_folder(spark, "history")).put("order_status_history", rows)
 
 
-def person_address_history(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def person_address_history(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
     """Store where each buyer had orders sent, and when."""
     rows = history.address_periods(Staging.open(spark, data_dir))
-    return Store(spark, dest or scratch_folder(spark, "history")).put("person_address_history", rows)
+    store = Store(spark, dest or scratch_folder(spark, "history"))
+    return store.put("person_address_history", rows)

@@ -22,7 +22,7 @@ def next_key(version: Version, table: str, key: str) -> int:
 
 
 def with_new_keys(draft: Draft, table: str, key: str, rows: DataFrame) -> DataFrame:
-    """Put unused keys of ``table`` in front of ``rows``, and note in the draft that they are used."""
+    """Put unused keys of ``table`` in front of ``rows``, and note them as used in the draft."""
     numbered = number_rows(rows, key, start=next_key(draft, table, key))
     draft.notes[f"next_{key}"] = numbered.next_number
     return numbered.rows

@@ -1,5 +1,6 @@
 -- The fact after the change feed, without its surrogate key.
-SELECT order_id, order_item_id, o.order_purchase_timestamp::DATE AS date_key, o.order_status, i.price,
+SELECT order_id, order_item_id, o.order_purchase_timestamp::DATE AS date_key,
+       o.order_status, i.price,
        o.order_delivered_customer_date::DATE AS delivered_date,
        o.order_estimated_delivery_date::DATE AS estimated_delivery_date,
        o.order_delivered_customer_date::DATE > o.order_estimated_delivery_date::DATE AS is_late,

@@ -1,6 +1,7 @@
 -- Runs of consecutive updates with one status.
 WITH events AS (
-    SELECT DISTINCT order_id, changed_at, update_id, if(is_deleted, 'deleted', order_status) AS status
+    SELECT DISTINCT order_id, changed_at, update_id,
+           if(is_deleted, 'deleted', order_status) AS status
     FROM order_updates
     WHERE order_id IS NOT NULL AND changed_at IS NOT NULL
 ), openings AS (

@@ -12,6 +12,7 @@ WITH attempts AS (
 SELECT attempt, null_person_rows, off_calendar_rows, published,
        last_value(if(published, last_day - DATE '2015-12-31', NULL) IGNORE NULLS) OVER so_far
            AS visible_calendar_days,
-       if(bool_or(published) OVER so_far, (SELECT count(*) FROM fact_rows), NULL) AS visible_fact_rows
+       if(bool_or(published) OVER so_far, (SELECT count(*) FROM fact_rows), NULL)
+           AS visible_fact_rows
 FROM judged
 WINDOW so_far AS (ORDER BY attempt)

@@ -127,7 +127,8 @@ class _MessyShop:
         return self.random.choice([0, 0.01, 0.05, 10, 10, -10, 19.99, 99999999.99])
 
     def row(self, table: Table, **fixed) -> dict:
-        return {field.name: self.value(field.name, field.dataType) for field in table.schema} | fixed
+        values = {field.name: self.value(field.name, field.dataType) for field in table.schema}
+        return values | fixed
 
     def record(self, table: Table, header: list[str], faulty: bool, serial: int) -> str | None:
         values = self.row(table)

@@ -131,7 +131,8 @@ def test_the_aggregate_is_stale_until_refreshed_and_old_readers_keep_theirs(spar
 
     snapshot.refresh_snapshot(LiveStar(small), dest)
     assert_rows(reader, old_rows)
-    assert_rows(snapshot.read_snapshot(spark, dest), rows_of(monthly_category_revenue(LiveStar(small))))
+    live = monthly_category_revenue(LiveStar(small))
+    assert_rows(snapshot.read_snapshot(spark, dest), rows_of(live))
 
 
 def test_only_months_that_orders_leave_or_enter_are_rewritten(spark, small, dest):

@@ -16,8 +16,8 @@ from ordermart.schemas import ORDERS, PAYMENTS, REVIEWS, SELLERS, STAGING_TABLES
 from ordermart.session import session_settings
 from ordermart.sources import csv_files
 from ordermart.sources.csv_files import MAX_UNSPLIT_BYTES, CsvFormatError, read_csv, write_csv
-from tests.shops import ODD_TEXTS
-from tests.support import assert_rows, column, rows_of
+from tests.shops import ODD_TEXTS, row
+from tests.support import assert_rows, column, frame, rows_of
 
 both_readers = pytest.mark.parametrize("unsplit_bytes", [MAX_UNSPLIT_BYTES, 0])
 
@@ -41,10 +41,23 @@ def extracts(tmp_path):
 def test_export_and_load_preserve_everything_but_empty_text(spark, data_dir, dest, unsplit_bytes):
     reviews = Staging.open(spark, data_dir)[REVIEWS]
     write_csv(reviews.select(*reversed(reviews.columns)), dest)
-    expected = [[None if value == "" else value for value in row] for row in rows_of(reviews)]
+    expected = [[None if value == "" else value for value in one] for one in rows_of(reviews)]
     assert_rows(read_csv(spark, dest, REVIEWS, unsplit_bytes), expected)
 
 
+@both_readers
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
+def test_control_characters_survive_export_and_load(spark, dest, unsplit_bytes, breaks):
+    generator = random.Random(4)
+    alphabet = f"a ,\"'\\#\t\x00\x01\x1a\x85\u2028\uffff{BYTE_ORDER_MARK}{breaks}"
+    rows = [
+        ["".join(generator.choices(alphabet, k=generator.randint(1, 3))) for _ in range(4)]
+        for _ in range(3000)
+    ]
+    write_csv(frame(spark, SELLERS, [row(SELLERS, *values) for values in rows]), dest)
+    assert_rows(read_csv(spark, dest, SELLERS, unsplit_bytes), rows)
+
+
 @both_readers
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("breaks", [[], ["\n", "\n\n", "\r\n", "\r"]])
@@ -57,7 +70,7 @@ def test_text_survives_wherever_a_file_is_split(spark, tmp_path, unsplit_bytes,
         csv.writer(file, lineterminator=line_end).writerows([SELLERS.columns, *rows])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         loaded = read_csv(spark, str(path), SELLERS, unsplit_bytes)
-        assert_rows(loaded, [[value or None for value in row] for row in rows])
+        assert_rows(loaded, [[value or None for value in values] for values in rows])
 
 
 @both_readers

@@ -41,7 +41,8 @@ def test_undefined_ratios_are_null(spark):
 
 def test_great_circle_distances(spark):
     points = [(5.0, 5.0, 5.0, 5.0), (0.0, 0.0, 90.0, 0.0), (8.0, 0.0, -8.0, 180.0)]
-    table = small_table(spark, [*points, (None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double")
+    points.append((None, 0.0, 1.0, 1.0))
+    table = small_table(spark, points, "a double, b double, c double, d double")
     *distances, unknown = (row[0] for row in table.select(great_circle_km(*"abcd")).collect())
     assert distances == pytest.approx([0, math.pi / 2 * EARTH_RADIUS_KM, math.pi * EARTH_RADIUS_KM])
     assert unknown is None

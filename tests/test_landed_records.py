@@ -48,7 +48,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         (PAYMENTS.name, PAID, 'a"b,1,1', "malformed", None),
         (PAYMENTS.name, PAID, '"a" ,1,1', "malformed", None),
         (PAYMENTS.name, PAID, "a,1,1\r", "malformed", None),
-        (PAYMENTS.name, "payment_value,payment_sequential", "x,x", "bad_value", "payment_sequential"),
+        (ORDER_ITEMS.name, "freight_value,price", "x,x", "bad_value", "price"),
         (PAYMENTS.name, PAID, "a,2147483648,1", "bad_value", "payment_sequential"),
         (PAYMENTS.name, PAID, 'a,"1\n",1', "bad_value", "payment_sequential"),
         (PAYMENTS.name, PAID, "a,1,99999999.995", "bad_value", "payment_value"),
@@ -84,7 +84,7 @@ def parsed_sellers(spark, rows):
     return [row[2:] for row in rows_of(typed)]
 
 
-_TEXTS = st.text(st.sampled_from(',"\\\r\n\t  \x85\x00') | st.characters(codec="utf-8"))
+_TEXTS = st.text(st.sampled_from(',"\\\r\n\t \u2028\x85\x00') | st.characters(codec="utf-8"))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -118,7 +118,13 @@ def test_a_delivery_holds_only_its_files_before_the_first_failure(spark, dest):
     )
     assert_rows(
         report.groupBy("delivery_id", "outcome").count(),
-        [(1, "loaded", 8), (2, "loaded", 2), (2, "failed", 1), (2, "skipped", 5), (3, "incomplete", 7)],
+        [
+            (1, "loaded", 8),
+            (2, "loaded", 2),
+            (2, "failed", 1),
+            (2, "skipped", 5),
+            (3, "incomplete", 7),
+        ],
     )
     for delivery, expected in [(1, [1, 1, 1]), (2, [1, 0, 0]), (3, [0, 0, 0])]:
         area = deliveries.open_delivery(spark, dest, delivery)

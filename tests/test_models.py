@@ -62,7 +62,7 @@ def test_delivery_days(spark, shop, dest):
     scored = rows_of(jobs.delivery_days_model(spark, data_dir, dest))
     assert_rows([row[:2] for row in scored], later_orders(data_dir, "delivered_date - date_key"))
     assert all(0 <= row[2] < math.inf for row in scored)
-    error = np.mean([abs(actual - predicted) for _, actual, predicted in scored if actual is not None])
+    error = np.mean([abs(actual - guess) for _, actual, guess in scored if actual is not None])
     reported = metrics(spark, dest)
     assert reported["mean_absolute_error"] == pytest.approx(error)
     assert not learnable or error <= 0.9 * reported["baseline_mean_absolute_error"]
@@ -147,7 +147,8 @@ def test_recommendations_beat_the_most_bought_products(spark, large, dest):
     judged = later.keys() & owned.keys()
     hits = baseline_hits = 0
     for person in judged:
-        eligible = [one for one in most_bought[: 10 + len(owned[person])] if one not in owned[person]]
+        leaders = most_bought[: 10 + len(owned[person])]
+        eligible = [one for one in leaders if one not in owned[person]]
         baseline_hits += bool(later[person] & set(eligible[:10]))
         hits += bool(later[person] & suggested[person])
     assert hits > baseline_hits
@@ -178,7 +179,8 @@ def test_recommendations_equal_scoring_every_product(spark):
     for person, products in owned.items():
         taste = Counter(category[one] for one in products)
         scores = {
-            one: buyers[one] * (0.75 / len(bought) + 0.25 * taste[kind] / len(products) / shelf[kind])
+            one: 0.75 * buyers[one] / len(bought)
+            + 0.25 * taste[kind] / len(products) * buyers[one] / shelf[kind]
             for one, kind in category.items()
             if one not in products
         }
@@ -190,7 +192,8 @@ def test_recommendations_equal_scoring_every_product(spark):
 def test_product_categories(spark, shop, dest):
     data_dir, learnable = shop
     predicted = rows_of(jobs.product_category_model(spark, data_dir, dest))
-    assert_rows([row[:1] for row in predicted], sql_rows(data_dir, "SELECT product_id FROM raw_products"))
+    products = sql_rows(data_dir, "SELECT product_id FROM raw_products")
+    assert_rows([row[:1] for row in predicted], products)
     known = Counter(row[1] for row in predicted if row[1] is not None)
     assert all(row[2] in known and 0 <= row[3] <= 1 for row in predicted)
     accuracy = sum(row[1] == row[2] for row in predicted) / known.total()
@@ -201,7 +204,8 @@ def test_product_categories(spark, shop, dest):
 
 @pytest.mark.parametrize("count", [1, 2, 12])
 def test_a_product_is_never_predicted_from_its_own_label(spark, small, dest, count):
-    products = frame(spark, PRODUCTS, [row(PRODUCTS, f"p{n}", f"only{n}", n + 1) for n in range(count)])
+    loners = [row(PRODUCTS, f"p{n}", f"only{n}", n + 1) for n in range(count)]
+    products = frame(spark, PRODUCTS, loners)
     for _, known, predicted, confidence in rows_of(
         suggest_categories(products, small[TRANSLATIONS], dest)
     ):
@@ -231,7 +235,8 @@ def test_steady_growth_is_continued(spark, small, dest):
     start = date(2018, 1, 1)
     days = [str(start + timedelta(weeks=week)) for week in range(10)]
     orders = frame(spark, ORDERS, [row(ORDERS, day, "c1", "delivered", day) for day in days])
-    items = [row(ORDER_ITEMS, day, n, "p1", "s1") for at, day in enumerate(days) for n in range(at + 1)]
-    staging = small.replacing(ORDERS, orders).replacing(ORDER_ITEMS, frame(spark, ORDER_ITEMS, items))
+    units = [(day, n) for week, day in enumerate(days) for n in range(week + 1)]
+    items = frame(spark, ORDER_ITEMS, [row(ORDER_ITEMS, *unit, "p1", "s1") for unit in units])
+    staging = small.replacing(ORDERS, orders).replacing(ORDER_ITEMS, items)
     forecast = demand.forecast_demand(LiveStar(staging), dest, start + timedelta(weeks=10), 2)
     assert column(forecast.orderBy("week_start"), "forecast_items") == pytest.approx([11, 12])

@@ -102,7 +102,8 @@ def test_shared_pairs_equal_brute_force(spark, min_shared, tile_side):
     uses = Counter(item for _, item in members)
     pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
     found = shared_pairs(small_table(spark, members, "basket int, item int"), min_shared, tile_side)
-    assert_rows(found, [(a, b, n, uses[a], uses[b]) for (a, b), n in pairs.items() if n >= min_shared])
+    expected = [(a, b, n, uses[a], uses[b]) for (a, b), n in pairs.items() if n >= min_shared]
+    assert_rows(found, expected)
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
@@ -114,7 +115,8 @@ def test_a_giant_basket_is_never_paired_up(spark):
 
 def test_ancestors_with_a_cycle_a_diamond_and_nulls(spark):
     links = [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("x", "y"), ("y", "x"), ("r", None)]
-    table = small_table(spark, [*links, *links, (None, "q"), (None, None)], "node string, parent string")
+    links += [*links, (None, "q"), (None, None)]
+    table = small_table(spark, links, "node string, parent string")
     reach = defaultdict(str)
     for node, ancestor in sorted(rows_of(graphs.ancestors(table))):
         reach[node] += ancestor
@@ -125,7 +127,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (7000, 7000)]
     roots = graphs.component_roots(small_table(spark, edges + edges[:9], "a int, b int"))
-    expected = [(node, 0) for node in range(1, 300)] + [(n, 1000) for n in [*range(1001, 1200), 1500]]
+    expected = [(node, 0) for node in range(1, 300)]
+    expected += [(node, 1000) for node in [*range(1001, 1200), 1500]]
     assert_rows(roots, expected)
 
 

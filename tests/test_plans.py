@@ -10,7 +10,15 @@ from ordermart.operators.joins import join_groups
 from ordermart.plans.full_run import STANDARD_REPORTS
 from ordermart.quality.audits import dropped_items
 from ordermart.reports import customers, products, revenue
-from ordermart.schemas import CUSTOMERS, EXTRACT_RECORDS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from ordermart.schemas import (
+    CUSTOMERS,
+    EXTRACT_RECORDS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    STAGING_TABLES,
+)
 from ordermart.session import session_settings
 from ordermart.warehouse.dimensions import keyed_dimension
 from ordermart.warehouse.fact import fact_rows
@@ -36,7 +44,7 @@ def nothing_is_small(spark):
 
 
 @pytest.fixture
-def lopsided(spark, small):
+def lopsided(spark):
     """A shop where one order, product, seller and customer each have a third of the rows."""
 
     def skewed(name):
@@ -50,12 +58,11 @@ def lopsided(spark, small):
         ORDERS: ["string(id) AS order_id", skewed("customer_id"), "'delivered' AS order_status"],
         **{table: [f"string(id) AS {table.key[0]}"] for table in (CUSTOMERS, PRODUCTS, SELLERS)},
     }
-    staging = small
+    frames = {table: frame(spark, table, []) for table in STAGING_TABLES}
     for table, columns in contents.items():
         rows = spark.range(ROWS, numPartitions=8).selectExpr(*columns)
-        complete = rows.unionByName(frame(spark, table, []), allowMissingColumns=True)
-        staging = staging.replacing(table, complete)
-    return staging
+        frames[table] = frames[table].unionByName(rows, allowMissingColumns=True)
+    return Staging.of_frames(spark, frames)
 
 
 def split_join_keys(result):
@@ -72,7 +79,8 @@ def split_join_keys(result):
     ids=["live star", "fact", "dropped items"],
 )
 def test_every_join_on_a_hot_key_is_split(lopsided, nothing_is_small, query):
-    assert split_join_keys(query(lopsided)) == {"order_id", "customer_id", "product_id", "seller_id"}
+    hot_keys = {"order_id", "customer_id", "product_id", "seller_id"}
+    assert split_join_keys(query(lopsided)) == hot_keys
 
 
 def test_joining_an_aggregate_back_splits_its_hot_group(lopsided, nothing_is_small):

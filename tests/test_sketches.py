@@ -26,7 +26,8 @@ class GivenItems(Star):
 def test_distinct_buyers_at_every_level(spark, data_dir):
     exact = """SELECT grouping(month, category_english), month, category_english,
         count(*), count(DISTINCT customer_unique_id)
-        FROM sale_rows WHERE customer_unique_id IS NOT NULL GROUP BY CUBE (month, category_english)"""
+        FROM sale_rows WHERE customer_unique_id IS NOT NULL
+        GROUP BY CUBE (month, category_english)"""
     expected = {row[:4]: row[4] for row in sql_rows(data_dir, expand(exact))}
     found = {row[:4]: row[4] for row in rows_of(jobs.approx_distinct_buyers(spark, data_dir))}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
@@ -79,7 +80,8 @@ def test_delay_percentiles_are_delays_at_nearly_the_right_rank(spark, data_dir):
         for quantile, days in zip((0.5, 0.9, 0.99), estimates):
             below, up_to = bisect_left(delays[state], days), bisect_right(delays[state], days)
             assert below < up_to
-            assert below - 1 <= (quantile + 0.005) * count and up_to + 1 >= (quantile - 0.005) * count
+            assert below - 1 <= (quantile + 0.005) * count
+            assert up_to + 1 >= (quantile - 0.005) * count
 
 
 def assert_best_sellers(found, exact, units):

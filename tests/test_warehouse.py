@@ -19,7 +19,8 @@ from tests.support import assert_rows, column, executed_plan, failing, rows_of,
 def test_a_refused_build_names_every_fault_and_keeps_the_old_warehouse(spark, small, dest):
     good = build_warehouse(small, dest).or_raise()
     nameless = small[CUSTOMERS].replace("u3", None, "customer_unique_id")
-    broken = small.replacing(CUSTOMERS, nameless).replacing(SELLERS, small[SELLERS].union(small[SELLERS]))
+    doubled = small[SELLERS].union(small[SELLERS])
+    broken = small.replacing(CUSTOMERS, nameless).replacing(SELLERS, doubled)
     refused = build_warehouse(broken, dest, Calendar(last=date(2018, 3, 31)))
     assert set(refused.violations) == {
         ("dim_customer", "required(customer_unique_id)", 1),
@@ -83,13 +84,21 @@ def copying(condition):
         ("fact", lambda rows: rows, {}),
         ("fact", lambda rows: rows.where("order_id <> 'o2'"), {"dq_row_count_parity": 1}),
         ("fact", copying("order_id = 'o2'"), {"dq_duplicate_grain": 1, "dq_row_count_parity": 1}),
-        ("fact", changing("price = 60", price="NULL", freight_value="NULL"), {"dq_null_amounts": 1}),
+        (
+            "fact",
+            changing("price = 60", price="NULL", freight_value="NULL"),
+            {"dq_null_amounts": 1},
+        ),
         ("fact", changing("price = 60", freight_value=-1), {"dq_negative_amounts": 1}),
         ("fact", changing("price = 60", freight_value=0), {}),
         ("fact", changing("order_id = 'o1'", review_score=6), {"dq_review_score_range": 2}),
         ("fact", changing("order_id = 'o1'", is_late=True), {"dq_late_flag_consistency": 2}),
         ("fact", changing("order_id = 'o2'", is_late="NULL"), {}),
-        ("dim_product", changing("product_id = 'p7'", category_english="NULL"), {"dq_null_category": 1}),
+        (
+            "dim_product",
+            changing("product_id = 'p7'", category_english="NULL"),
+            {"dq_null_category": 1},
+        ),
         ("dim_customer", copying("customer_id < 'c3'"), {"dq_duplicate_customer": 2}),
     ],
 )
