@@ -47,25 +47,31 @@ _PLACES = ["customer_state", "seller_state"]
 
 def order_features(star: LiveStar, locations: DataFrame | None = None) -> DataFrame:
     """One row per dated order: its features and the labels ``is_late`` and ``actual_days``."""
-    order = ["order_id", "date_key", "delivered_date", "estimated_delivery_date", "customer_state"]
-    zip_prefixes = ["seller_zip_code_prefix", "customer_zip_code_prefix"]
-    items = star.items(
-        *order, *zip_prefixes, "order_item_id", "seller_state", "freight_value", "weight_g"
+    order = ["date_key", "delivered_date", "estimated_delivery_date", "is_late", "customer_state"]
+    shipments = star.orders(
+        *order,
+        "customer_zip_code_prefix",
+        "seller_zip_code_prefix",
+        "seller_state",
+        items=F.count("*"),
+        first_item=F.min("order_item_id"),
+        top_freight=F.max("freight_value"),
+        top_weight_g=F.max("weight_g"),
+        using=["weight_g"],
     ).where("date_key IS NOT NULL")
     if locations is None:
-        items = items.selectExpr("*", "double(NULL) AS distance_km")
+        shipments = shipments.selectExpr("*", "double(NULL) AS distance_km")
     else:
-        items = with_distance(items, locations)
-    return items.groupBy(*order).agg(
-        F.expr("delivered_date > estimated_delivery_date AS is_late"),
+        shipments = with_distance(shipments, locations)
+    return shipments.groupBy("order_id", *order).agg(
         F.expr("datediff(delivered_date, date_key) AS actual_days"),
         F.expr("datediff(estimated_delivery_date, date_key) AS promised_days"),
-        F.expr("min_by(seller_state, order_item_id) AS seller_state"),
+        F.expr("min_by(seller_state, first_item) AS seller_state"),
         F.expr("any(seller_state <> customer_state) AS from_other_state"),
         F.expr("max(distance_km) AS distance_km"),
-        F.expr("count(*) AS items"),
-        F.expr("max(freight_value) AS top_freight"),
-        F.expr("max(weight_g) AS top_weight_g"),
+        F.expr("sum(items) AS items"),
+        F.expr("max(top_freight) AS top_freight"),
+        F.expr("max(top_weight_g) AS top_weight_g"),
     )
 
 

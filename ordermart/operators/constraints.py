@@ -54,16 +54,19 @@ def find_violations(
     and the rows sharing a key with them are examined, and the rest is never shuffled.
     """
     new_rows = rows if changed is None else changed
+
+    def relevant(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        return stored if changed is None else matching(stored, changed, key)
+
     counters = []
     if table.required:
         nulls = (f"count_if({name} IS NULL) AS `required({name})`" for name in table.required)
         counters.append(new_rows.selectExpr(*nulls))
     for key in table.unique_keys:
-        rivals = rows if changed is None else matching(rows, changed, key)
         surplus = f"sum(count - 1) AS `unique({', '.join(key)})`"
-        counters.append(repeated_keys(rivals, key).selectExpr(surplus))
+        counters.append(repeated_keys(relevant(rows, key), key).selectExpr(surplus))
     for column, parent in table.parents.items():
-        unmatched = orphans(new_rows, read_parent(parent), column)
+        unmatched = orphans(new_rows, relevant(read_parent(parent), [column]), column)
         counters.append(unmatched.selectExpr(f"sum(count) AS `foreign_key({column})`"))
 
     results = concurrently(rows.sparkSession, lambda one: one.collect()[0].asDict(), counters)

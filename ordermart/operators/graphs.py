@@ -5,16 +5,13 @@ Intermediate results are written to the shared folder, so a lost executor costs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_groups
 from ordermart.session import scratch_table
 
-_STEPS_PER_WRITE = 7
+_STEPS_PER_WRITE = 6
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -78,16 +75,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
     both_ways = "stack(2, a, b, b, a) AS (node, target)"
     arcs = scratch_table(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"), "arcs")
-    nodes = arcs.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
     # Scores are scaled to a mean of 1 until the end.
-    state = scratch_table(nodes.selectExpr("*", "1D AS score", "1D AS before"), "scores")
+    start = nodes.selectExpr("*", "1D AS score", "1D AS before", "1D AS boost")
+    state = scratch_table(start, "scores")
     # A weightless arc to itself carries a node's state through the same join as its messages.
     routes = arcs.union(state.selectExpr("node", "node", "NULL"))
     node_count = state.count()
-    boosts = _chebyshev_weights(damping)
     while True:
-        for boost in islice(boosts, _STEPS_PER_WRITE):
-            state = _pagerank_step(routes, state, damping, boost)
+        for _ in range(_STEPS_PER_WRITE):
+            state = _pagerank_step(routes, state, damping)
         state = scratch_table(state, "scores")
         if _relative_error_bound(state, damping) <= tolerance:
             return state.select("node", "links", (F.col("plain") / node_count).alias("score"))
@@ -105,28 +102,29 @@ def _relative_error_bound(state: DataFrame, damping: float) -> float:
     return (bound or 0.0) / (1 - damping)
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """How far to overshoot each step. With a real spectrum this saves two steps in three."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
+def _pagerank_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """One power iteration, ``plain``, overshot by the Chebyshev weight ``boost``.
 
-def _pagerank_step(routes: DataFrame, state: DataFrame, damping: float, boost: float) -> DataFrame:
+    An undirected graph has a real spectrum, for which this saves about two steps in three.
+    """
     own = (
         F.expr(f"max(if(weight IS NULL, {name}, NULL)) AS {name}")
-        for name in ("links", "strength", "score", "before")
+        for name in ("score", "before", "boost")
+    )
+    messages = join_groups(routes, state, ["node"])
+    received = messages.groupBy(F.col("target").alias("node")).agg(
+        F.expr("count(weight) AS links"),
+        F.expr("sum(weight) AS strength"),
+        F.expr(f"{1 - damping}D + {damping}D * sum(score * weight / strength) AS plain"),
+        *own,
     )
-    plain = F.expr(f"{1 - damping}D + {damping}D * sum(score * weight / strength) AS plain")
-    received = join_groups(routes, state, ["node"]).groupBy("target").agg(plain, *own)
     return received.selectExpr(
-        "target AS node",
+        "node",
         "links",
         "strength",
         "plain",
         "abs(plain - score) AS residual",
-        f"before + {boost}D * (plain - before) AS score",
+        "before + boost * (plain - before) AS score",
         "score AS before",
+        f"1 / (1 - {damping**2}D * if(boost = 1, 2, boost) / 4) AS boost",
     )

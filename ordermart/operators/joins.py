@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join figures computed per group back to the group's rows. Null is a group like any other.
+    """Join one row per group to the group's rows, such that a hot group can be split over tasks.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. A plain join would reuse the aggregate's partitioning and leave the hot group to
-    one task; the null-safe condition gives the small side a shuffle of its own.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and the
+    next step does not rely on the join's partitioning. A plain join breaks that whenever it
+    follows or precedes an aggregation on its key. A null-safe join shares its partitioning with
+    neither, and it makes null a group like any other.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -24,8 +25,8 @@ def join_groups(
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``."""
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    """The stored rows whose key occurs in ``batch``, however often."""
+    return join_groups(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ working after the next is published. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
@@ -23,6 +24,7 @@ from ordermart.sources.files import Folder
 
 # Flags on merged rows: the row voids older rows with its key; the row only records a delete.
 _REPLACES, _DELETED = "_replaces", "_deleted"
+_PART_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
 MAX_PARTS = 16
 
 
@@ -195,10 +197,11 @@ class Store:
 
     def current(self) -> Version:
         """The newest published version; number 0, with no tables, if there is none."""
-        number = self._newest_number()
-        if number == 0:
-            return Version(self, 0, {}, {})
-        return self.load(_version_file(number), number)
+        return self.version(self._newest_number())
+
+    def version(self, number: int) -> Version:
+        """The tables as they were in one published version."""
+        return self.load(_version_file(number), number) if number else Version(self, 0, {}, {})
 
     def read(self, name: str) -> DataFrame:
         """Open a table as published now. Later versions don't affect the DataFrame."""
@@ -210,6 +213,28 @@ class Store:
         draft.write(name, rows)
         return draft.publish().read(name)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the newest versions needs, for an operator to expire.
+
+        Folders of a draft that may still be published are not listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version is always needed")
+        newest = self._newest_number()
+        needed = set()
+        for number in range(max(newest - keep_versions, 0) + 1, newest + 1):
+            version = self.version(number)
+            needed.update(part for table in version.tables.values() for part in table.parts)
+            needed.update(note for note in version.notes.values() if isinstance(note, str))
+        return [
+            self.folder.path(f"{name}/{part}")
+            for name in self.folder.names()
+            for part in Folder(self.spark, self.folder.path(name)).names()
+            if (written_for := _PART_NAME.fullmatch(part))
+            and int(written_for[1]) <= newest
+            and f"{name}/{part}" not in needed
+        ]
+
     def load(self, file: str, number: int) -> Version:
         """The version described by a file that holds `Draft.to_json`."""
         content = json.loads(self.folder.read_text(file))

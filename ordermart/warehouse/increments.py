@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import enforce, find_violations
-from ordermart.operators.joins import matching
+from ordermart.operators.joins import join_groups, matching
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -48,7 +48,7 @@ def narrowed_to_items(staging: Staging, items: DataFrame) -> Staging:
         if table is CUSTOMERS:
             return matching(staging[CUSTOMERS], read(ORDERS), CUSTOMERS.key)
         if table in (PAYMENTS, REVIEWS):
-            return staging[table].join(read(ORDERS), "order_id", "left_semi")
+            return join_groups(staging[table], read(ORDERS), ORDERS.key, "left_semi")
         if table in (PRODUCTS, SELLERS):
             return matching(staging[table], items, table.key)
         return staging[table]

@@ -14,6 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermart.functions.orders import is_sale
+from ordermart.operators.joins import join_groups
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -84,7 +85,8 @@ class LiveStar(Star):
         return cls(Staging.open(spark, location))
 
     def items(self, *columns: str) -> DataFrame:
-        return self._items(columns).join(self._orders(columns), "order_id").select(*columns)
+        fact = join_groups(self._items(columns), self._orders(columns), ["order_id"])
+        return fact.select(*columns)
 
     def orders(self, *columns: str, using: Sequence[str] = (), **measures: Column) -> DataFrame:
         items = self._items([*columns, *using])
@@ -99,7 +101,7 @@ class LiveStar(Star):
         if "category_english" in wanted:
             products = with_category(products, self.staging[TRANSLATIONS])
         items = self.staging[ORDER_ITEMS].join(self.staging[SELLERS], "seller_id")
-        return items.join(products, "product_id")
+        return join_groups(items.where("product_id IS NOT NULL"), products, ["product_id"])
 
     def _orders(self, wanted: Sequence[str]) -> DataFrame:
         orders = order_values(

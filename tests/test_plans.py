@@ -72,11 +72,13 @@ def split_join_keys(result):
 @pytest.mark.parametrize(
     "query",
     [
-        lambda staging: LiveStar(staging).items("order_id", "order_item_id"),
+        lambda staging: LiveStar(staging).items(*ORDER_ITEMS.key),
+        lambda staging: LiveStar(staging).items(*ORDER_ITEMS.key).groupBy("order_id").max(),
+        lambda staging: LiveStar(staging).orders("product_id"),
         lambda staging: fact_rows(staging, lambda table: keyed_dimension(staging, table)),
         dropped_items,
     ],
-    ids=["live star", "fact", "dropped items"],
+    ids=["items", "items per order", "baskets", "fact", "dropped items"],
 )
 def test_every_join_on_a_hot_key_is_split(lopsided, nothing_is_small, query):
     hot_keys = {"order_id", "customer_id", "product_id", "seller_id"}

@@ -87,6 +87,16 @@ def test_merges_appends_and_deletes_survive_folding(spark, dest, monkeypatch):
     assert_rows(draft.publish().read("rows"), expected)
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, dest):
+    store = Store(spark, dest)
+    store.put("constant", spark.range(1))
+    for size in (1, 2, 3):
+        store.put("changing", spark.range(size))
+    store.current().draft().write("changing", spark.range(4))
+    [oldest] = store.version(2).tables["changing"].parts
+    assert store.unused_folders(keep_versions=2) == [f"{dest}/{oldest}"]
+
+
 def test_catalog_opens_tables_by_layer_and_name(spark, dest):
     catalog = Catalog(spark, dest)
     rows = spark.sql("SELECT 1.50BD AS amount, TIMESTAMP_NTZ'2017-10-15 00:30:00' AS at")
