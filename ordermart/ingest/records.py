@@ -171,8 +171,8 @@ def append_records(
             *EXTRACT_RECORDS.columns, "reason", "column_name"
         )
         concurrently(records.sparkSession, lambda name: draft.append(name, outputs[name]), outputs)
-    refused = sum(outcomes.values()) - outcomes.get(ACCEPTED, 0)
-    log.log(logging.WARNING if refused else logging.INFO, "%d refused: %s", refused, outcomes)
+    if refused := {reason: count for reason, count in outcomes.items() if reason != ACCEPTED}:
+        log.warning("%d refused records: %s", sum(refused.values()), refused)
     earlier = draft.notes.get("records", {})
     draft.notes["records"] = {
         outcome: earlier.get(outcome, 0) + outcomes.get(outcome, 0)

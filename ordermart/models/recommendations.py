@@ -70,9 +70,12 @@ def recommend(
         "if(shelf IS NULL, 0, owned / all_owned) AS taste",
         f"explode(sequence(0, (owned + {count - 1}) DIV {_PAGE})) AS page",
     )
+    visits = scratch_table(visits, "visits")
+    # Nearly everyone reads only first pages. Stored alone, those are small enough to broadcast.
+    pages = scratch_table(matching(shelves, visits, ["shelf", "page"]), "pages")
     score = f"{loyalty}D * taste * shelf_share + {1 - loyalty}D * overall_share AS score"
     candidates = (
-        join_groups(visits, shelves, ["shelf", "page"])
+        join_groups(visits, pages, ["shelf", "page"])
         .selectExpr(PERSON, "depth", "taste", "inline(products)")
         .where("place <= depth")
         .selectExpr(PERSON, "product_id", score, "false AS is_owned")

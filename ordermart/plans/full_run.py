@@ -43,7 +43,9 @@ class RunResult:
     def row_counts(self) -> DataFrame:
         """One row per output of the run, counted on what was stored."""
         spark = self.layers[STAGING_LAYER].store.spark
-        outputs = [(layer, name) for layer in self.layers for name in self.layers[layer].tables]
+        outputs = [
+            (layer, name) for layer, stored in self.layers.items() for name in sorted(stored.tables)
+        ]
 
         def counted(output: tuple[str, str]) -> tuple[str, str, int]:
             layer, name = output

@@ -100,12 +100,13 @@ def rfm_scores(buyers: DataFrame, buckets: int = 4) -> DataFrame:
 
     def worst_first(value: Column, null_is_best: bool = False) -> Column:
         goes_last = value.isNull() if null_is_best else F.lit(False)
-        return F.struct(goes_last.alias("goes_last"), value.cast(TOTAL).alias("value"), PERSON)
+        return F.struct(goes_last.alias("goes_last"), value.cast("bigint").alias("value"), PERSON)
 
+    # Spend is ranked in whole cents, which sort faster than wide decimals.
     rankings = {
         "recency_score": worst_first(-F.col("recency_days")),
         "frequency_score": worst_first(F.col("frequency")),
-        "monetary_score": worst_first(F.col("monetary"), null_is_best=True),
+        "monetary_score": worst_first(F.col("monetary") * 100, null_is_best=True),
     }
     scored = with_ntiles(buyers, rankings, buckets)
     return scored.selectExpr("*", f"{' + '.join(rankings)} AS rfm_total")

@@ -100,6 +100,11 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.payment_mix(staging[ORDERS], staging[PAYMENTS])
 
 
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payment total shared among its items, exact to the cent."""
+    return orders.payment_allocation(LiveStar.open(spark, data_dir))
+
+
 def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late rate and mean delay of delivered items by customer state."""
     return delivery.late_delivery_by_state(LiveStar.open(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import percent, total
+from ordermart.functions.money import or_zero, percent, ratio, total
 from ordermart.functions.orders import day_of, is_sale, month_of
+from ordermart.operators.ordering import Ordering, group_sum, position, running_sum
+from ordermart.schemas import TOTAL
+from ordermart.session import materialize
 from ordermart.warehouse.star import Star
 
 
@@ -41,3 +44,35 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     month_total = F.sum("paid").over(Window.partitionBy("month"))
     return mix.withColumn("pct_of_month", percent(F.col("paid"), month_total, 2))
+
+
+def payment_allocation(star: Star) -> DataFrame:
+    """Each order's payment total shared among its items, so that it adds up over any of them.
+
+    Items share by price plus freight, or equally if none was charged anything. Each takes the
+    step between two running shares, which makes an order's parts add up to the cent.
+    """
+    items = star.items("order_id", "order_item_id", "price", "freight_value", "order_payment_total")
+    charged = F.greatest(or_zero("price") + or_zero("freight_value"), F.lit(0))
+    items = materialize(items.withColumn("cents", (charged * 100).cast("bigint")))
+    cents = F.col("cents")
+    placed = Ordering.fitted_to(items, ["order_id"], ["order_item_id"]).add(
+        items,
+        cents_so_far=running_sum(cents),
+        all_cents=group_sum(cents),
+        place=position(),
+        all_items=group_sum(F.lit(1)),
+    )
+    weighted = placed.selectExpr(
+        "*",
+        "if(all_cents > 0, cents, 1) AS weight",
+        "if(all_cents > 0, cents_so_far, place) AS weight_so_far",
+        "if(all_cents > 0, all_cents, all_items) AS all_weight",
+    )
+
+    def paid_for(weight: Column) -> Column:
+        return ratio(F.col("order_payment_total") * weight, F.col("all_weight"), 2)
+
+    so_far = F.col("weight_so_far")
+    share = (paid_for(so_far) - paid_for(so_far - F.col("weight"))).cast(TOTAL)
+    return weighted.select("order_id", "order_item_id", share.alias("allocated_payment"))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -63,11 +65,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or urlparse(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ordermart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
     return context.getCheckpointDir()
 
 

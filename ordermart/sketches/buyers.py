@@ -43,15 +43,14 @@ def monthly_buyer_sketches(star: Star, precision: int = 16) -> DataFrame:
 
 def month_overlap(sketches: DataFrame) -> DataFrame:
     """The buyers that each month shares with each later month."""
-    months = sketches.withColumn("last_month", sketches.agg(F.max("month")).scalar())
-    earlier = months.where("month < last_month").selectExpr(
-        "month AS earlier_month",
-        "sketch AS earlier_sketch",
-        "explode(sequence(1, int(months_between(last_month, month)))) AS gap",
-    )
-    later_month = F.add_months("earlier_month", "gap")
-    pairs = earlier.withColumn("month", later_month).join(sketches, "month")
-    shared = F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "sketch"))
-    return pairs.select(
-        "earlier_month", F.col("month").alias("later_month"), shared.alias("shared_buyers")
+    # The list of months is bounded by the calendar. Sketches are joined only to finished pairs.
+    pairs = (
+        sketches.selectExpr("sort_array(collect_list(month)) AS months")
+        .selectExpr("months", "posexplode(months) AS (at, later_month)")
+        .selectExpr("explode(slice(months, 1, at)) AS earlier_month", "later_month")
     )
+    for side in ("earlier", "later"):
+        named = sketches.selectExpr(f"month AS {side}_month", f"sketch AS {side}_buyers")
+        pairs = pairs.join(named, f"{side}_month")
+    shared = F.theta_sketch_estimate(F.theta_intersection("earlier_buyers", "later_buyers"))
+    return pairs.select("earlier_month", "later_month", shared.alias("shared_buyers"))

@@ -12,7 +12,7 @@ from ordermart.operators.ordering import Ordering, position, running_sum
 from ordermart.schemas import TEXT, Table
 
 # The largest file that one task may read on its own.
-MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
+MAX_UNSPLIT_BYTES = 512 * 1024 * 1024
 # A record longer than this is taken for a quote that was never closed, and fails the load.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
@@ -51,11 +51,11 @@ def read_csv(
     ddl = ", ".join(f"{name} STRING" for name in names)
     reader = spark.read.schema(ddl).options(**_STRICT, header=True, enforceSchema=False)
 
-    # Spark's multi-line mode gives a whole file to one task, and in files whose lines end in
-    # CRLF it also rewrites the line breaks inside values. It is used only where neither matters.
     files = _inspect(lines)
     if files.unclosed:
         raise CsvFormatError(f"{files.unclosed}: a quote is not closed")
+    # Spark's multi-line mode gives a whole file to one task, and in files whose lines end in
+    # CRLF it also rewrites the line breaks inside values. It is used only where neither matters.
     if not files.breaks_in_values:
         texts = reader.csv(path)
     elif files.largest <= max_unsplit_bytes and not first.value.endswith("\r"):

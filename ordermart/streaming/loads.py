@@ -58,7 +58,8 @@ def stream_fact(
         rows = fact_rows_of_items(staging, batch, draft)
         rows = with_new_keys(draft, FACT.name, "fact_key", rows)
         unmatched = batch.count() - draft.append(FACT.name, rows).count()
-        log.info("%d items of this batch found no match", unmatched)
+        if unmatched:
+            log.warning("%d items of this batch found no match", unmatched)
         draft.notes["unmatched_items"] = draft.notes.get("unmatched_items", 0) + unmatched
 
     return start_into_store(items, dest, load, every)

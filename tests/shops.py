@@ -106,7 +106,7 @@ class _MessyShop:
             "prefix": ["01001", "1001", "20000", "30000"],
             "lat": [-23.5, 0.0, -0.0, 12.25, -90.0, 91.0, float("nan")],
             "lng": [-46.5, 0.0, 180.0, -3.125, 181.0, float("inf")],
-            "review_score": [5, 4, 3, 2, 1, 0, 6],
+            "review_score": [5, 4, 3, 2, 1, 0, 6, -(2**31)],
             "is_deleted": [False, False, True],
         }
 
@@ -116,9 +116,11 @@ class _MessyShop:
         pool = next((pool for suffix, pool in self.pools.items() if name.endswith(suffix)), None)
         if pool:
             return pool[0] if self.random.random() < 0.33 else self.random.choice(pool)
+        if kind == schemas.TIMESTAMP and self.random.random() < 0.03:
+            return self.random.choice([datetime(1, 1, 2), datetime(9999, 12, 31, 23, 59, 59)])
         if kind == schemas.TIMESTAMP:
             days = self.random.choice([-700, -30, -1, 0, 0, 1, 17, 92, 167, 243, 330, 442, 443])
-            seconds = self.random.choice([0, 0, 1800, 86399])
+            seconds = self.random.choice([0, 0, 0.25, 1800, 86399])
             return datetime(2017, 10, 15) + timedelta(days=days, seconds=seconds)
         if kind == schemas.TEXT:
             return self.random.choice(ODD_TEXTS)

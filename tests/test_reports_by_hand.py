@@ -6,8 +6,11 @@ Each runs both live on staging and on the stored warehouse.
 from datetime import date
 from decimal import Decimal
 
+from ordermart import LiveStar
 from ordermart.reports import customers, delivery, orders, products, revenue
-from tests.support import rows_of
+from ordermart.schemas import ORDER_ITEMS
+from tests import shops
+from tests.support import frame, rows_of
 
 NOV, DEC, FEB, MAR = date(2017, 11, 1), date(2017, 12, 1), date(2018, 2, 1), date(2018, 3, 1)
 
@@ -97,3 +100,15 @@ def test_order_summary_counts_each_payment_once(small_star):
     assert sum(row.order_payment_total or 0 for row in summary.values()) == 285
     assert tuple(summary["o1"])[4:] == (2, 1, 200, 20, 220, 5, False)
     assert [summary[order].review_score for order in ("o2", "o3", "o4")] == [1, 4, None]
+
+
+def test_allocated_payments_lose_no_cent(spark, small):
+    charges = {"o1": [10, 10, 10, -5], "o2": [None, 0]}
+    items = [
+        shops.row(ORDER_ITEMS, order, place, "p1", "s1", None, price)
+        for order, prices in charges.items()
+        for place, price in enumerate(prices)
+    ]
+    star = LiveStar(small.replacing(ORDER_ITEMS, frame(spark, ORDER_ITEMS, items)))
+    shares = [str(share) for _, _, share in sorted(rows_of(orders.payment_allocation(star)))]
+    assert shares == ["73.33", "73.34", "73.33", "0.00", "32.50", "32.50"]
