@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, percent, ratio, total
-from ordermart.functions.orders import is_sale, month_of, months_apart
+from ordermart.functions.orders import is_sale, months_apart
 from ordermart.operators.numbering import with_ntiles
 from ordermart.operators.ordering import Ordering, position, previous, running_sum
 from ordermart.schemas import TOTAL
@@ -28,7 +28,7 @@ def _cohort_activity(orders: DataFrame, *amounts: str) -> DataFrame:
     sums = [total(name).alias(name) for name in amounts]
     active_months = (
         orders.where(F.isnotnull(PERSON))
-        .groupBy(PERSON, month_of().alias("month"))
+        .groupBy(PERSON, "month")
         .agg(F.count("*").alias("orders"), *sums)
     )
     cells = (
@@ -48,7 +48,7 @@ def cohort_retention(star: Star) -> DataFrame:
     """
     retained = percent(F.col("active_customers"), F.col("cohort_customers"), 1, digits=4)
     return (
-        _cohort_activity(star.sales().orders(PERSON, "date_key"))
+        _cohort_activity(star.sales().orders(PERSON, "month"))
         .withColumn("retention_pct", retained)
         .orderBy("cohort_month", F.asc_nulls_last("month_offset"))
     )
@@ -56,10 +56,10 @@ def cohort_retention(star: Star) -> DataFrame:
 
 def cohort_lifetime_value(star: Star) -> DataFrame:
     """Cumulative revenue per buyer of each first-purchase cohort as it ages."""
-    orders = star.sales().orders(PERSON, "date_key", revenue=or_zero(total("price")))
+    orders = star.sales().orders(PERSON, "month", revenue=or_zero(total("price")))
     ageing = Window.partitionBy("cohort_month").orderBy("month_offset")
     so_far = F.sum("revenue").over(ageing).cast(TOTAL)
-    return _cohort_activity(orders.where("date_key IS NOT NULL"), "revenue").select(
+    return _cohort_activity(orders.where("month IS NOT NULL"), "revenue").select(
         "cohort_month",
         "month_offset",
         "cohort_customers",

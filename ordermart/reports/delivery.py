@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import percent, ratio
-from ordermart.functions.orders import (
-    day_of,
-    delay_days,
-    has_valid_score,
-    is_sale,
-    month_of,
-    order_dates,
-)
+from ordermart.functions.orders import day_of, has_valid_score, is_sale, month_of, order_dates
 from ordermart.operators.ranks import values_at
 from ordermart.operators.timelines import fill_days
 from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar
@@ -31,26 +24,18 @@ STAGES = {
 }
 
 
-def item_delays(star: Star) -> DataFrame:
-    """The customer's ``state`` and the ``delay`` in days of each delivered item, of any status."""
-    items = star.items("customer_state", "delivered_date", "estimated_delivery_date")
-    delays = items.select(F.col("customer_state").alias("state"), delay_days().alias("delay"))
-    return delays.where("delay IS NOT NULL")
-
-
 def late_delivery_by_state(star: Star, min_items: int = MIN_STATE_ITEMS) -> DataFrame:
-    """The late rate and mean delay of items by customer state, worst state first."""
-    late = F.col("delay") > 0
-    items, late_items = F.count("*"), F.count_if(late)
-    days_late = F.sum(F.when(late, F.col("delay")))
+    """The late rate and mean delay of delivered items of any status, worst state first."""
+    delays = star.where(F.isnotnull("delay")).totals("customer_state", "delay", items=F.lit(1))
+    items, late_items = F.sum("items"), F.expr("sum(if(delay > 0, items, 0))")
+    days, days_late = F.expr("sum(items * delay)"), F.expr("sum(items * greatest(delay, 0))")
     return (
-        item_delays(star)
-        .groupBy("state")
+        delays.groupBy(F.col("customer_state").alias("state"))
         .agg(
             items.alias("delivered_items"),
             late_items.alias("late_items"),
             percent(late_items, items, 1, digits=4).alias("pct_late"),
-            ratio(F.sum("delay"), items, 1, digits=10).alias("avg_days_vs_estimate"),
+            ratio(days, items, 1, digits=10).alias("avg_days_vs_estimate"),
             ratio(days_late, late_items, 1, digits=10).alias("avg_days_late_when_late"),
         )
         .where(F.col("delivered_items") >= min_items)
@@ -62,8 +47,8 @@ def review_score_by_delay(star: Star) -> DataFrame:
     """The mean review score of orders for each number of days that they came early or late."""
     score = F.when(has_valid_score(), F.col("review_score"))
     return (
-        star.orders("delivered_date", "estimated_delivery_date", "review_score")
-        .groupBy(delay_days().alias("days_vs_estimate"))
+        star.orders("delay", "review_score")
+        .groupBy(F.col("delay").alias("days_vs_estimate"))
         .agg(
             F.count("*").alias("order_count"),
             F.count(score).alias("scored_orders"),

@@ -16,11 +16,8 @@ from ordermart.warehouse.star import LiveStar, Star
 
 def top_products_by_category(star: Star, top: int = 3) -> DataFrame:
     """The products in the best ``top`` revenue ranks of each category. Ties share a rank."""
-    products = (
-        star.sales()
-        .items("category_english", "product_id", "price")
-        .groupBy("category_english", "product_id")
-        .agg(total("price").alias("total_revenue"), F.count("*").alias("units_sold"))
+    products = star.sales().totals(
+        "category_english", "product_id", total_revenue=F.col("price"), units_sold=F.lit(1)
     )
     best = with_dense_rank(products, ["category_english"], "total_revenue", "rank_in_category", top)
     return best.orderBy("category_english", "rank_in_category", "product_id")
@@ -28,12 +25,7 @@ def top_products_by_category(star: Star, top: int = 3) -> DataFrame:
 
 def product_revenue_pareto(star: Star) -> DataFrame:
     """All products ranked by revenue, with the running share of the total."""
-    products = (
-        star.sales()
-        .items("product_id", "price")
-        .groupBy("product_id")
-        .agg(or_zero(total("price")).alias("revenue"))
-    )
+    products = star.sales().totals("product_id", revenue=F.coalesce("price", F.lit(0)))
     revenue = F.col("revenue")
     ranked = Ordering(group_by=[], order_by=[revenue.desc(), "product_id"]).add(
         products, revenue_rank=position(), so_far=running_sum(revenue), overall=group_sum(revenue)
@@ -77,15 +69,10 @@ def category_tree_revenue(star: LiveStar, tree: DataFrame) -> DataFrame:
 
     The hierarchy is kept by hand, so repeated links, second parents and cycles are all allowed.
     """
-    sales = (
-        star.sales()
-        .items("product_category_name", "price")
-        .groupBy(F.col("product_category_name").alias("node"))
-        .agg(F.count("*").alias("items"), total("price").alias("amount"))
-    )
+    sales = star.sales().totals("product_category_name", items=F.lit(1), amount=F.col("price"))
     return (
         ancestors(tree.selectExpr("category_name AS node", "parent_name AS parent"))
-        .join(sales, "node", "left")
+        .join(sales.withColumnRenamed("product_category_name", "node"), "node", "left")
         .groupBy(F.col("ancestor").alias("category_name"))
         .agg(
             F.count("*").alias("covered_nodes"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, percent, ratio, total
-from ordermart.functions.orders import DELIVERED_STATUS, month_of
+from ordermart.functions.orders import DELIVERED_STATUS
 from ordermart.operators.timelines import fill_days
 from ordermart.schemas import TOTAL
 from ordermart.session import materialize
@@ -20,9 +20,7 @@ from ordermart.warehouse.star import Star
 
 
 def _monthly_charges(star: Star) -> DataFrame:
-    items = star.sales().items("date_key", "price", "freight_value")
-    charged = total(F.col("price") + F.col("freight_value"))
-    return items.groupBy(month_of().alias("month")).agg(charged.alias("revenue"))
+    return star.sales().totals("month", revenue=F.col("price") + F.col("freight_value"))
 
 
 def _undated_last() -> Column:
@@ -63,11 +61,8 @@ def cumulative_revenue(star: Star) -> DataFrame:
 
 def monthly_category_revenue(star: Star, ordered: bool = True) -> DataFrame:
     """Revenue and items sold by month and category."""
-    groups = (
-        star.sales()
-        .items("date_key", "category_english", "price")
-        .groupBy(month_of().alias("month"), "category_english")
-        .agg(total("price").alias("revenue"), F.count("*").alias("items_sold"))
+    groups = star.sales().totals(
+        "month", "category_english", revenue=F.col("price"), items_sold=F.lit(1)
     )
     return groups.orderBy(_undated_last(), "category_english") if ordered else groups
 
@@ -75,22 +70,16 @@ def monthly_category_revenue(star: Star, ordered: bool = True) -> DataFrame:
 def delivered_category_revenue(star: Star, status: str = DELIVERED_STATUS) -> DataFrame:
     """Items and revenue per category for the orders in one status, best category first."""
     return (
-        star.items("order_status", "category_english", "price")
-        .where(F.col("order_status") == status)
-        .groupBy("category_english")
-        .agg(F.count("*").alias("items_sold"), total("price").alias("revenue"))
+        star.where(F.col("order_status") == status)
+        .totals("category_english", items_sold=F.lit(1), revenue=F.col("price"))
         .orderBy(F.desc_nulls_first("revenue"), "category_english")
     )
 
 
 def category_revenue_share(star: Star) -> DataFrame:
     """Each category's revenue and its share of all revenue, best category first."""
-    categories = materialize(
-        star.sales()
-        .items("category_english", "price")
-        .groupBy("category_english")
-        .agg(total("price").alias("category_revenue"))
-    )
+    sales = star.sales()
+    categories = materialize(sales.totals("category_english", category_revenue=F.col("price")))
     overall = categories.agg(F.sum("category_revenue")).scalar()
     share = percent(F.col("category_revenue"), overall, 2)
     return categories.withColumn("pct_of_total_revenue", share).orderBy(
@@ -102,10 +91,9 @@ def daily_revenue_calendar(star: Star, calendar: Calendar = DEFAULT_CALENDAR) ->
     """Revenue per category for every calendar day, with trailing-week and year-to-date totals."""
     sales_days = (
         star.sales()
-        .items("date_key", "category_english", "price")
         .where(calendar.contains())
-        .groupBy("category_english", F.col("date_key").alias("sold_on"))
-        .agg(F.count("*").alias("items"), total("price").alias("amount"))
+        .totals("category_english", "date_key", items=F.lit(1), amount=F.col("price"))
+        .withColumnRenamed("date_key", "sold_on")
     )
     had_sales = F.col("date_key") == F.col("sold_on")
     days = fill_days(sales_days, "category_english", "sold_on", calendar.first, calendar.last)
@@ -132,11 +120,11 @@ def revenue_cube(star: Star) -> DataFrame:
     counted only with and without the category, and the eightfold cube is taken of those sums.
     """
     lines = star.sales().orders(
-        "date_key", "customer_state", "category_english", amount=total("price"), items=F.count("*")
+        "month", "customer_state", "category_english", amount=total("price"), items=F.count("*")
     )
     order = ["order_id", "month", "state"]
     per_order = (
-        lines.withColumns({"month": month_of(), "state": F.col("customer_state")})
+        lines.withColumnRenamed("customer_state", "state")
         .groupingSets([[*order, "category_english"], order], *order, "category_english")
         .agg(
             F.grouping("category_english").alias("all_categories"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.orders import month_of
 from ordermart.reports.customers import PERSON
 from ordermart.warehouse.star import Star
 
@@ -15,8 +14,8 @@ def buyer_count_sketches(star: Star, precision: int = 14) -> DataFrame:
 
     A sketch takes at most ``2 ** precision`` bytes; the default has a standard error of 0.8%.
     """
-    items = star.sales().items(PERSON, "date_key", "category_english").where(F.isnotnull(PERSON))
-    return items.groupBy(month_of().alias("month"), "category_english").agg(
+    items = star.sales().items(PERSON, "month", "category_english").where(F.isnotnull(PERSON))
+    return items.groupBy("month", "category_english").agg(
         F.count("*").alias("items_sold"), F.hll_sketch_agg(PERSON, precision).alias("sketch")
     )
 
@@ -36,9 +35,9 @@ def monthly_buyer_sketches(star: Star, precision: int = 16) -> DataFrame:
 
     Unlike HyperLogLog, theta sketches intersect well even when few buyers return.
     """
-    items = star.sales().items(PERSON, "date_key").dropna()
+    items = star.sales().items(PERSON, "month").dropna()
     sketch = F.theta_sketch_agg(PERSON, precision).alias("sketch")
-    return items.groupBy(month_of().alias("month")).agg(sketch)
+    return items.groupBy("month").agg(sketch)
 
 
 def month_overlap(sketches: DataFrame) -> DataFrame:

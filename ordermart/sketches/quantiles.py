@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.reports.delivery import MIN_STATE_ITEMS, item_delays
+from ordermart.reports.delivery import MIN_STATE_ITEMS
 from ordermart.warehouse.star import Star
 
 # A quantile's rank is off by at most one part in this many.
@@ -42,8 +42,9 @@ def cutoff_scores(buyers: DataFrame, buckets: int = 4) -> DataFrame:
 def delay_percentiles(star: Star, min_items: int = MIN_STATE_ITEMS) -> DataFrame:
     """The median and tail of the delivery delay of items, by customer state."""
     states = (
-        item_delays(star)
-        .groupBy("state")
+        star.where(F.isnotnull("delay"))
+        .items("customer_state", "delay")
+        .groupBy(F.col("customer_state").alias("state"))
         .agg(
             F.count("*").alias("delivered_items"),
             F.percentile_approx("delay", list(DELAY_QUANTILES.values()), ACCURACY).alias("days"),

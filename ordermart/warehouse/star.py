@@ -12,8 +12,11 @@ from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from ordermart.functions.orders import is_sale
+from ordermart.functions.money import total
+from ordermart.functions.orders import delay_days, is_sale, month_of
 from ordermart.operators.joins import join_groups
 from ordermart.schemas import (
     CUSTOMERS,
@@ -32,20 +35,26 @@ from ordermart.sources.store import Store, Version
 from ordermart.warehouse.dimensions import PRODUCT_MEASURES, with_category
 from ordermart.warehouse.fact import order_values
 
+_AMOUNT_COLUMNS = ("price", "freight_value")
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Star(ABC):
     """Fact rows with the attributes of their customer, product and seller.
 
-    Columns have their warehouse names, except that city and state are prefixed with
-    ``customer_`` or ``seller_``.
+    Columns have their warehouse names, except that city and state are prefixed with ``customer_``
+    or ``seller_``. There are also the purchase ``month`` and the delivery's ``delay`` in days.
     """
 
-    sales_only: bool = field(default=False, kw_only=True)
+    conditions: tuple[Column, ...] = field(default=(), kw_only=True)
+
+    def where(self, condition: Column) -> Self:
+        """The same star for the orders whose status or dates meet a condition."""
+        return replace(self, conditions=(*self.conditions, condition))
 
     def sales(self) -> Self:
         """The same star without canceled, unavailable and status-less orders."""
-        return replace(self, sales_only=True)
+        return self.where(is_sale())
 
     @abstractmethod
     def items(self, *columns: str) -> DataFrame:
@@ -55,13 +64,27 @@ class Star(ABC):
     def orders(self, *columns: str, using: Sequence[str] = (), **measures: Column) -> DataFrame:
         """Fact rows reduced to one row per ``order_id`` and combination of ``columns``.
 
-        ``measures`` aggregate the items' ``price`` and ``freight_value``, and any product or
-        seller columns named in ``using``. Items are reduced before customers are joined, so a
-        bulk order costs that join no more than a single item does.
+        ``measures`` aggregate the items' own columns, and any product or seller columns named in
+        ``using``. Items are reduced before customers are joined, so a bulk order costs that join
+        no more than a single item does.
         """
 
-    def _restricted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(is_sale()) if self.sales_only else rows
+    def totals(self, *by: str, **amounts: Column) -> DataFrame:
+        """Sums of ``amounts``, expressions of price and freight, per combination of ``by``."""
+        parts = self._subtotals(by, amounts)
+        is_money = {name: isinstance(parts.schema[name].dataType, DecimalType) for name in amounts}
+        sums = {name: total(name) if is_money[name] else F.sum(name) for name in amounts}
+        return _reduce(parts, by, sums)
+
+    def _subtotals(self, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        """Rows that add up to the totals. Subclasses sum before their last join where they can."""
+        return self.items(*by, *_AMOUNT_COLUMNS).withColumns(amounts)
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"month": month_of(), "delay": delay_days()})
+        for condition in self.conditions:
+            rows = rows.where(condition)
+        return rows
 
 
 def _reduce(rows: DataFrame, grain: Sequence[str], measures: dict[str, Column]) -> DataFrame:
@@ -70,7 +93,11 @@ def _reduce(rows: DataFrame, grain: Sequence[str], measures: dict[str, Column])
     return rows.groupBy(*grain).agg(*(value.alias(name) for name, value in measures.items()))
 
 
-@dataclass(frozen=True)
+def _summed(amounts: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.sum(amount) for name, amount in amounts.items()}
+
+
+@dataclass(frozen=True, eq=False)
 class LiveStar(Star):
     """The star as a view of staging.
 
@@ -94,23 +121,39 @@ class LiveStar(Star):
         reduced = _reduce(items, grain, measures).join(self._orders(columns), "order_id")
         return reduced.select("order_id", *columns, *measures)
 
+    def _subtotals(self, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        of_product = {*PRODUCTS.columns, *DIM_PRODUCT.columns}
+        if of_product.issuperset(by):
+            sold = self._items_of_known_sellers().join(self._orders(by), "order_id")
+            per_product = _reduce(sold, ["product_id"], _summed(amounts))
+            return per_product.join(self._products(by), "product_id")
+        if {*of_product, *SELLERS.columns, *ORDER_ITEMS.columns}.isdisjoint(by):
+            return self.orders(*by, **_summed(amounts))
+        return super()._subtotals(by, amounts)
+
+    def _items_of_known_sellers(self) -> DataFrame:
+        items = self.staging[ORDER_ITEMS].where("product_id IS NOT NULL")
+        return items.join(self.staging[SELLERS], "seller_id")
+
     def _items(self, wanted: Sequence[str]) -> DataFrame:
+        return join_groups(self._items_of_known_sellers(), self._products(wanted), ["product_id"])
+
+    def _products(self, wanted: Sequence[str]) -> DataFrame:
         products = self.staging[PRODUCTS].withColumnsRenamed(
             {f"product_{name}": name for name in PRODUCT_MEASURES}
         )
         if "category_english" in wanted:
-            products = with_category(products, self.staging[TRANSLATIONS])
-        items = self.staging[ORDER_ITEMS].join(self.staging[SELLERS], "seller_id")
-        return join_groups(items.where("product_id IS NOT NULL"), products, ["product_id"])
+            return with_category(products, self.staging[TRANSLATIONS])
+        return products
 
     def _orders(self, wanted: Sequence[str]) -> DataFrame:
         orders = order_values(
             self.staging, payments="order_payment_total" in wanted, reviews="review_score" in wanted
         )
-        return self._restricted(orders).join(self.staging[CUSTOMERS], "customer_id")
+        return self._chosen(orders).join(self.staging[CUSTOMERS], "customer_id")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StoredStar(Star):
     """The star as stored. A dimension is joined only if one of its attributes is asked for."""
 
@@ -129,8 +172,14 @@ class StoredStar(Star):
         reduced = self._join(_reduce(items, grain, measures), DIM_CUSTOMER, columns)
         return reduced.select("order_id", *columns, *measures)
 
+    def _subtotals(self, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        if set(by) <= set(DIM_PRODUCT.columns):
+            per_product = _reduce(self._items(()), DIM_PRODUCT.key, _summed(amounts))
+            return self._join(per_product, DIM_PRODUCT, by)
+        return super()._subtotals(by, amounts)
+
     def _items(self, wanted: Sequence[str]) -> DataFrame:
-        fact = self._restricted(self.warehouse.read(FACT.name))
+        fact = self._chosen(self.warehouse.read(FACT.name))
         return self._join(self._join(fact, DIM_SELLER, wanted), DIM_PRODUCT, wanted)
 
     def _join(self, rows: DataFrame, dimension: Table, wanted: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
@@ -77,7 +78,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return duck(data_dir).execute(sql).fetchall()
+    return duck(data_dir).cursor().execute(sql).fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -106,7 +107,7 @@ def assert_rows(actual: DataFrame | list, expected: Iterable[Sequence], ordered:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool | None = None):
     """The result has the statement's columns and rows, in its order if it ends by sorting."""
-    cursor = duck(data_dir).execute(sql)
+    cursor = duck(data_dir).cursor().execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     if ordered is None:
         ordered = sql.rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
@@ -134,3 +135,14 @@ def failing(rows: DataFrame, name: str) -> DataFrame:
     """The same rows, except that a job dies as soon as it needs the named column."""
     crash = F.when(F.col(name).isNotNull(), F.raise_error(F.lit("simulated crash")))
     return rows.withColumn(name, crash.otherwise(F.col(name)))
+
+
+def side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run a check for the ``name`` of each selected test that uses the requesting fixture.
+
+    Jobs on small tables mostly wait on Spark, so a few at a time finish much sooner.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}

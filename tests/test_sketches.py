@@ -12,7 +12,7 @@ from ordermart.warehouse.star import Star
 from tests.support import assert_rows, rows_of, sql_rows
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class GivenItems(Star):
     rows: DataFrame
 
@@ -46,7 +46,7 @@ def test_full_buyer_sketches_stay_small_and_close(spark):
     star = GivenItems(
         spark.range(2_000_000).selectExpr(
             "string(if(id < 1000000, id, id - 50000)) AS customer_unique_id",
-            "if(id < 1000000, DATE'2018-01-31', DATE'2018-03-01') AS date_key",
+            "if(id < 1000000, DATE'2018-01-01', DATE'2018-03-01') AS month",
             "'all' AS category_english",
         )
     )
