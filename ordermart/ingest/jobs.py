@@ -8,6 +8,7 @@ from ordermart.ingest import deliveries, records, sampling
 from ordermart.schemas import EXTRACT_RECORDS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, Table
 from ordermart.session import scratch_folder
 from ordermart.sources.staging import Staging
+from ordermart.sources.store import Store
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +59,11 @@ def ingest_load_report(spark: SparkSession, data_dir: str, dest: str | None = No
 
 
 def append_payments(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Store the staged payments and append every delivered payment file that keeps the key."""
+    """Append to the stored payments every delivered file that keeps their key intact."""
     staging = Staging.open(spark, data_dir)
     dest = dest or scratch_folder(spark, "payments")
-    deliveries.start_appendable(staging[PAYMENTS], PAYMENTS, dest)
+    if PAYMENTS.name not in Store(spark, dest).current():
+        deliveries.start_appendable(staging[PAYMENTS], PAYMENTS, dest)
     return deliveries.append_files(staging[EXTRACT_RECORDS], PAYMENTS, dest).read(PAYMENTS.name)
 
 

@@ -60,9 +60,9 @@ def publish_if_sound(draft: Draft, violations: Sequence[Violation]) -> BuildResu
 class WarehouseBuild:
     """One build into ``dest``, which records each table as it is completed.
 
-    The record is tied to the staged data, the calendar and the warehouse being replaced. A build
-    started again with all three unchanged keeps the completed tables and their keys. Anything
-    else starts afresh, so stale dimensions can never be paired with a newer fact.
+    The record is tied to the staged data and the warehouse being replaced. A build started again
+    with both unchanged keeps the completed tables and their keys, even under a corrected calendar.
+    Anything else starts afresh, so stale dimensions can never be paired with a newer fact.
     """
 
     def __init__(self, staging: Staging, dest: str, calendar: Calendar = DEFAULT_CALENDAR):
@@ -70,7 +70,7 @@ class WarehouseBuild:
         self.calendar = calendar
         self.store = Store(staging.spark, dest)
         self.draft = self.store.current().draft(keep=())
-        inputs = f"{staging.fingerprint() or uuid.uuid4()} {calendar} {self.draft.number}"
+        inputs = f"{staging.fingerprint() or uuid.uuid4()} {self.draft.number}"
         self._progress = f"_builds/{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
 
     def store_dimensions(self) -> None:
@@ -91,9 +91,10 @@ class WarehouseBuild:
     def _completed(self, table: Table) -> DataFrame:
         if table.name in self.draft:
             return self.draft.read(table.name)
-        record = f"{self._progress}/{table.name}.json"
+        days = f"-{self.calendar.first}-{self.calendar.last}" if table is DIM_DATE else ""
+        record = f"{self._progress}/{table.name}{days}.json"
         if self.store.folder.exists(record):
-            log.info("Keeping %s from the interrupted build", table.name)
+            log.info("Keeping %s from the unpublished build", table.name)
             self.draft.tables.update(self.store.load(record, self.draft.number).tables)
             return self.draft.read(table.name)
         stored = self.draft.write(table.name, self._contents(table))

@@ -19,7 +19,7 @@ from ordermart.sources.catalog import WAREHOUSE_LAYER, Catalog
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Store
 from ordermart.warehouse import fact, geography, history, increments, keys, layout, order_changes
-from ordermart.warehouse.build import WarehouseBuild, build_warehouse
+from ordermart.warehouse.build import BuildResult, WarehouseBuild, build_warehouse
 from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar, customer_rows
 from ordermart.warehouse.snapshot import read_snapshot, refresh_snapshot
 from ordermart.warehouse.star import LiveStar, StoredStar
@@ -223,19 +223,22 @@ def surrogate_keys(spark: SparkSession, data_dir: str, dest: str | None = None)
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Store the staged orders and merge the change feed's inserts, updates and deletes."""
+    """Merge the change feed into the stored orders, which start as the staged ones."""
     staging = Staging.open(spark, data_dir)
     dest = dest or scratch_folder(spark, "orders")
-    order_changes.store_orders(staging[ORDERS], dest)
+    if ORDERS.name not in Store(spark, dest).current():
+        order_changes.store_orders(staging[ORDERS], dest)
     return order_changes.merge_orders(staging[schemas.ORDER_UPDATES], dest).read(ORDERS.name)
 
 
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
-    """Build the warehouse, then apply the change feed to its fact without a rebuild."""
+    """Apply the change feed to the stored fact, building the warehouse only if there is none."""
     staging = Staging.open(spark, data_dir)
-    start = build_warehouse(staging, dest or scratch_folder(spark, "star"))
+    dest = dest or scratch_folder(spark, "star")
+    current = Store(spark, dest).current()
+    start = BuildResult(current) if FACT.name in current else build_warehouse(staging, dest)
     merged = increments.merge_fact_changes(start, staging, staging[schemas.ORDER_UPDATES])
     return increments.fact_merge_actions(start.tables, merged.tables).select(
         "fact_key",
@@ -251,10 +254,11 @@ def fact_incremental_merge(
 
 
 def dim_product_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Store the product dimension and merge the landed product records, keeping existing keys."""
+    """Merge the landed product records into the stored dimension, keeping existing keys."""
     staging = Staging.open(spark, data_dir)
     dest = dest or scratch_folder(spark, DIM_PRODUCT.name)
-    WarehouseBuild(staging, dest).finish([DIM_PRODUCT]).or_raise()
+    if DIM_PRODUCT.name not in Store(spark, dest).current():
+        WarehouseBuild(staging, dest).finish([DIM_PRODUCT]).or_raise()
     landed = records.aimed_at(staging[schemas.EXTRACT_RECORDS], schemas.PRODUCTS)
     checked = records.check_records(landed, [schemas.PRODUCTS])
     delivered = records.typed_rows(checked, schemas.PRODUCTS, "record_id")

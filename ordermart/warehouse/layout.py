@@ -29,7 +29,8 @@ LOOKUP_COLUMNS = {
     "customer": "customer_id",
 }
 DEFAULT_LOOKUPS = ("seller", "product", "person")
-DEFAULT_BUCKETS = 16
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 50_000_000
 
 
 class Layouts:
@@ -59,9 +60,13 @@ class Layouts:
         fact: DataFrame,
         customers: DataFrame,
         lookups: Sequence[str] = DEFAULT_LOOKUPS,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ) -> None:
-        """Write one copy of the fact per kind of lookup, and the customers by person."""
+        """Write one copy of the fact per kind of lookup, and the customers by person.
+
+        Unless given, the number of buckets grows with the fact, so that a lookup's cost does not.
+        """
+        buckets = buckets or max(MIN_BUCKETS, fact.count() // ROWS_PER_BUCKET)
         draft = self.store.current().draft()
         copies = {f"fact_by_{kind}": (fact, LOOKUP_COLUMNS[kind], FACT) for kind in lookups}
         copies[CUSTOMERS_BY_PERSON] = (customers, LOOKUP_COLUMNS["person"], DIM_CUSTOMER)
@@ -90,7 +95,7 @@ class Layouts:
         return rows.where((F.col("bucket") == bucket) & (F.col(column) == wanted_id)).drop("bucket")
 
 
-def arrange_warehouse(star: StoredStar, dest: str, buckets: int = DEFAULT_BUCKETS) -> Layouts:
+def arrange_warehouse(star: StoredStar, dest: str, buckets: int | None = None) -> Layouts:
     """Write every arranged copy of a published warehouse's fact."""
     fact = star.items(*FACT.columns, *LOOKUP_COLUMNS.values())
     layouts = Layouts(fact.sparkSession, dest)

@@ -5,11 +5,14 @@ from datetime import date
 import pytest
 
 from ordermart import LiveStar, Store, StoredStar, build_warehouse
+from ordermart.ingest.deliveries import APPEND_REPORT
+from ordermart.ingest.jobs import append_payments
 from ordermart.reports.revenue import monthly_category_revenue
 from ordermart.schemas import DIM_PRODUCT, FACT, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
 from ordermart.session import small_table
 from ordermart.warehouse import increments, snapshot
 from ordermart.warehouse.build import WarehouseBuild
+from ordermart.warehouse.jobs import dim_product_upsert, orders_upsert
 from ordermart.warehouse.keys import register_ids
 from ordermart.warehouse.order_changes import merge_orders, store_orders
 from tests.support import assert_rows, column, failing, frame, rows_of
@@ -148,3 +151,15 @@ def test_only_months_that_orders_leave_or_enter_are_rewritten(spark, small, dest
     assert set(column(written, "month")) == {None, date(2018, 2, 1)}
     snapshot.refresh_changed_months(small, updates, dest)
     assert Store(spark, dest).current().number == version.number
+
+
+@pytest.mark.parametrize("job", [orders_upsert, dim_product_upsert, append_payments])
+def test_a_job_continues_from_its_destination_and_a_rerun_changes_no_row(spark, folders, dest, job):
+    def run():
+        rows = rows_of(job(spark, folders["messy"], dest).drop("merge_action"))
+        tables = Store(spark, dest).current().tables
+        return rows, {name: tables[name].parts[0] for name in tables.keys() - {APPEND_REPORT}}
+
+    (rows, first_writes), (rows_again, first_writes_again) = run(), run()
+    assert_rows(rows_again, rows)
+    assert first_writes_again == first_writes

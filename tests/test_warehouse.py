@@ -48,6 +48,13 @@ def test_a_crashed_build_resumes_with_its_dimensions(spark, small, dest):
     assert_rows(control_totals(StoredStar(resumed)), rows_of(control_totals(LiveStar(small))))
 
 
+def test_a_build_refused_for_its_calendar_redoes_only_the_calendar(small, dest):
+    refused = build_warehouse(small, dest, Calendar(last=date(2017, 12, 31)))
+    corrected = build_warehouse(small, dest).or_raise()
+    redone = {name for name, at in corrected.tables.items() if at != refused.tables.tables[name]}
+    assert not refused.published and redone == {"dim_date"}
+
+
 def test_a_stopped_build_is_not_resumed_over_changed_staging(spark, tmp_path, dest):
     tables = shops.small_shop()
     folder = write_tables(tmp_path / "staging", tables)
