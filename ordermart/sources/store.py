@@ -12,14 +12,14 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_groups, union_all
+from ordermart.operators.joins import join_groups, matching, union_all
 from ordermart.sources.files import Folder
 
 # Flags on merged rows: the row voids older rows with its key; the row only records a delete.
@@ -27,6 +27,12 @@ _REPLACES, _DELETED = "_replaces", "_deleted"
 _PART_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
 MAX_PARTS = 16
 
+Picker = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class UnknownTableError(LookupError):
     """Raised for a table that has not been published."""
@@ -55,19 +61,19 @@ class Version:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            known = ", ".join(sorted(self.tables)) or "none"
-            raise UnknownTableError(
-                f"No table {name!r} in {self.store.folder.location} (tables there: {known})"
-            )
-        table = self.tables[name]
-        if not table.merge_key:
-            return self._scan(table.ddl, table.parts)
-        changes, replaced = self._changes(table, table.parts[1:])
-        first_write = self._scan(table.ddl, table.parts[:1])
-        untouched = join_groups(first_write, replaced, table.merge_key, "left_anti")
-        live_changes = changes.where(f"{_DELETED} IS NOT TRUE").drop(_REPLACES, _DELETED)
-        return untouched.unionByName(live_changes)
+        """A table's rows, with all its merges applied."""
+        return self._resolve(self._table(name), _everything)
+
+    def lookup(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a table whose ``key`` occurs in ``batch``.
+
+        For the key that the table is merged by, rows are picked before merges are applied to
+        them. A small batch then costs a scan, however many changes have piled up.
+        """
+        table = self._table(name)
+        if table.merge_key != list(key):
+            return matching(self.read(name), batch, key)
+        return self._resolve(table, lambda rows: matching(rows, batch, key))
 
     def draft(self, keep: Iterable[str] | None = None) -> Draft:
         """Start the next version from all tables of this one, or from those named in ``keep``."""
@@ -75,16 +81,36 @@ class Version:
         notes = dict(self.notes) if keep is None else {}
         return Draft(self.store, self.number, {name: self.tables[name] for name in names}, notes)
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            known = ", ".join(sorted(self.tables)) or "none"
+            raise UnknownTableError(
+                f"No table {name!r} in {self.store.folder.location} (tables there: {known})"
+            )
+        return self.tables[name]
+
     def _scan(self, ddl: str, parts: Sequence[str]) -> DataFrame:
         return self.store.spark.read.schema(ddl).parquet(*map(self.store.folder.path, parts))
 
-    def _changes(self, table: StoredTable, parts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def _resolve(self, table: StoredTable, pick: Picker) -> DataFrame:
+        if not table.merge_key:
+            return pick(self._scan(table.ddl, table.parts))
+        changes, replaced = self._changes(table, table.parts[1:], pick)
+        first_write = pick(self._scan(table.ddl, table.parts[:1]))
+        untouched = join_groups(first_write, replaced, table.merge_key, "left_anti")
+        live_changes = changes.where(f"{_DELETED} IS NOT TRUE").drop(_REPLACES, _DELETED)
+        return untouched.unionByName(live_changes)
+
+    def _changes(
+        self, table: StoredTable, parts: Sequence[str], pick: Picker = _everything
+    ) -> tuple[DataFrame, DataFrame]:
         """The flagged rows of ``parts`` that no later part voids, and the keys they replace."""
         ddl = f"{table.ddl}, {_REPLACES} BOOLEAN, {_DELETED} BOOLEAN"
-        rows = union_all(
+        aged = (
             self._scan(ddl, [part]).selectExpr("*", f"{age} AS _part")
             for age, part in enumerate(parts)
         )
+        rows = pick(union_all(aged))
         newest = F.max("_part").alias("_replaced_in")
         replaced = rows.where(_REPLACES).groupBy(*table.merge_key).agg(newest)
         if len(parts) > 1:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.orders import order_dates
-from ordermart.operators.joins import matching
 from ordermart.session import concurrently, scratch_table
 from ordermart.sources.store import Draft
 from ordermart.streaming.runner import start_into_store
@@ -42,7 +41,7 @@ def stream_review_matches(
             _SEEN_ORDERS, batch.where(F.isnotnull(_PURCHASED)).select(*_ORDER_COLUMNS)
         )
         new_reviews = batch.where(F.isnotnull(_ANSWERED)).select(*_REVIEW_COLUMNS)
-        their_orders = matching(draft.read(_SEEN_ORDERS), new_reviews, ["order_id"])
+        their_orders = draft.lookup(_SEEN_ORDERS, new_reviews, ["order_id"])
         pairs = looked_up = scratch_table(new_reviews.join(their_orders, "order_id", "left"))
         if _EARLY_REVIEWS in draft:
             pairs = pairs.unionByName(draft.read(_EARLY_REVIEWS).join(new_orders, "order_id"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.money import total
 from ordermart.functions.orders import day_of, order_dates, update_status
-from ordermart.operators.joins import absent_from, matching, union_all
+from ordermart.operators.joins import absent_from, union_all
 from ordermart.reports.customers import PERSON
 from ordermart.reports.revenue import monthly_category_revenue
 from ordermart.schemas import CUSTOMERS, ORDERS
@@ -72,7 +72,7 @@ def stream_buyer_totals(
         parts = []
         if BUYER_TOTALS in draft:
             unseen = absent_from(orders, draft.read(_COUNTED_ORDERS), ORDERS.key)
-            parts.append(matching(draft.read(BUYER_TOTALS), orders, [PERSON]))
+            parts.append(draft.lookup(BUYER_TOTALS, orders, [PERSON]))
         counted = draft.append(_COUNTED_ORDERS, unseen.select("order_id", PERSON))
         columns = (PERSON, "last_purchase_date", "frequency", "monetary")
         parts.append(orders.selectExpr(PERSON, "date_key", "0", "amount").toDF(*columns))
@@ -152,7 +152,7 @@ def stream_late_counts(
 
     def add(draft: Draft, batch: DataFrame) -> None:
         changes = accept_updates(draft, batch)
-        old_rows = draft.read(ORDERS.name).join(changes, "order_id", "left_semi")
+        old_rows = draft.lookup(ORDERS.name, changes, ORDERS.key)
         new_rows = apply_changes(draft, changes)
         moves = scratch_table(_deliveries(old_rows, -1).union(_deliveries(new_rows, 1)), "moves")
         effect = _late_counts(moves, staging[CUSTOMERS])

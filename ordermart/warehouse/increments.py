@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import enforce, find_violations
-from ordermart.operators.joins import join_groups, matching
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
     DIM_PRODUCT,
+    DIM_SELLER,
+    DIMENSIONS,
     FACT,
     ORDER_ITEMS,
     ORDERS,
@@ -31,40 +32,51 @@ from ordermart.warehouse.fact import fact_rows
 from ordermart.warehouse.keys import next_key, with_new_keys
 from ordermart.warehouse.order_changes import APPLIED_UPDATES, accept_updates, surviving_orders
 
-
-def narrowed_to_items(staging: Staging, items: DataFrame) -> Staging:
-    """A staging layer of some items and only the rows that they lead to.
-
-    Spark can broadcast the items' keys when it sees that they are few. The large tables are then
-    scanned and filtered in place, and only what remains of them is shuffled.
+# The most items whose ids are broadcast; about 50 MB per kind of id.
+MAX_BROADCAST_ITEMS = 500_000
+# For each table that the fact draws on: the table whose rows lead to it, and by which id.
+_REACHED_FROM = {
+    ORDERS: (ORDER_ITEMS, "order_id"),
+    PAYMENTS: (ORDERS, "order_id"),
+    REVIEWS: (ORDERS, "order_id"),
+    CUSTOMERS: (ORDERS, "customer_id"),
+    DIM_CUSTOMER: (ORDERS, "customer_id"),
+    PRODUCTS: (ORDER_ITEMS, "product_id"),
+    DIM_PRODUCT: (ORDER_ITEMS, "product_id"),
+    SELLERS: (ORDER_ITEMS, "seller_id"),
+    DIM_SELLER: (ORDER_ITEMS, "seller_id"),
+}
+
+
+def narrowed_to_items(tables: Staging, items: DataFrame) -> Staging:
+    """The tables with only some items, and if those are few, only the rows that they lead to.
+
+    The ids of a few items are broadcast, so the large tables are filtered as they are scanned and
+    only what remains is shuffled. Many items, as in a backfill, are joined like a full build.
     """
+    whole = tables.replacing(ORDER_ITEMS, items)
+    if items.count() > MAX_BROADCAST_ITEMS:
+        return whole
 
     @cache
     def read(table: Table) -> DataFrame:
-        if table is ORDER_ITEMS:
-            return items
-        if table is ORDERS:
-            return scratch_table(matching(staging[ORDERS], items, ORDERS.key), "orders")
-        if table is CUSTOMERS:
-            return matching(staging[CUSTOMERS], read(ORDERS), CUSTOMERS.key)
-        if table in (PAYMENTS, REVIEWS):
-            return join_groups(staging[table], read(ORDERS), ORDERS.key, "left_semi")
-        if table in (PRODUCTS, SELLERS):
-            return matching(staging[table], items, table.key)
-        return staging[table]
+        if table not in _REACHED_FROM:
+            return whole[table]
+        source, key = _REACHED_FROM[table]
+        rows = whole[table].join(F.broadcast(read(source).select(key)), key, "left_semi")
+        return materialize(rows) if table is ORDERS else rows
 
-    return Staging(staging.spark, read)
+    return Staging(tables.spark, read)
 
 
 def fact_rows_of_items(staging: Staging, items: DataFrame, warehouse: Version) -> DataFrame:
     """The fact rows of some items, with the keys of the stored dimensions."""
-    narrowed = narrowed_to_items(staging, items)
 
-    def dimension(table: Table) -> DataFrame:
-        users = narrowed[ORDERS] if table is DIM_CUSTOMER else items
-        return matching(warehouse.read(table.name), users, table.natural_key)
+    def read(table: Table) -> DataFrame:
+        return warehouse.read(table.name) if table in DIMENSIONS else staging[table]
 
-    return fact_rows(narrowed, dimension)
+    narrowed = narrowed_to_items(Staging(staging.spark, read), items)
+    return fact_rows(narrowed, narrowed.opener)
 
 
 def _fill_keys(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def merge_fact_changes(start: BuildResult, staging: Staging, updates: DataFrame)
     rows = fact_rows_of_items(staging.replacing(ORDERS, orders), items, draft)
 
     grain = list(FACT.natural_key)
-    old_keys = draft.read(FACT.name).join(items, grain, "left_semi").select("fact_key", *grain)
+    old_keys = draft.lookup(FACT.name, changes, ORDERS.key).select("fact_key", *grain)
     keyed = _fill_keys(draft, FACT, rows.join(old_keys, grain, "left"))
     written = draft.merge(FACT.name, keyed, ORDERS.key, clear=changes)
     violations = find_violations(FACT, draft.read(FACT.name), draft.read, changed=written)
@@ -127,7 +139,7 @@ def merge_products(staging: Staging, delivered: DataFrame, dest: str) -> DataFra
     incoming = scratch_table(product_rows(staging.replacing(PRODUCTS, latest)), "products")
 
     attributes = F.struct(*DIM_PRODUCT.columns[2:])
-    stored = draft.read(DIM_PRODUCT.name).join(incoming, "product_id", "left_semi")
+    stored = draft.lookup(DIM_PRODUCT.name, incoming, DIM_PRODUCT.natural_key)
     differing = incoming.join(
         stored.select("product_key", "product_id", attributes.alias("stored")), "product_id", "left"
     ).where(~attributes.eqNullSafe(F.col("stored")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import enforce
-from ordermart.operators.joins import matching
 from ordermart.schemas import ORDERS
 from ordermart.sources.store import Draft, Store, Version
 
@@ -37,7 +36,7 @@ def accept_updates(draft: Draft, updates: DataFrame) -> DataFrame:
     """Record and return each order's last update, if it is newer than the one in force."""
     newer = last_updates(updates)
     if APPLIED_UPDATES in draft:
-        in_force = matching(draft.read(APPLIED_UPDATES), updates, ORDERS.key).selectExpr(
+        in_force = draft.lookup(APPLIED_UPDATES, updates, ORDERS.key).selectExpr(
             "order_id", f"{_SEQUENCE} AS in_force"
         )
         newer = (

@@ -53,7 +53,7 @@ def refresh_changed_months(staging: Staging, updates: DataFrame, dest: str) -> D
         return current.read(SNAPSHOT)
 
     month = month_of(day_of("order_purchase_timestamp")).alias("month")
-    left = current.read(ORDERS.name).join(changes, "order_id", "left_semi").select(month)
+    left = current.lookup(ORDERS.name, changes, ORDERS.key).select(month)
     entered = apply_changes(draft, changes).select(month)
     touched = left.union(entered).distinct().collect()
     log.info("Recomputing %d months", len(touched))

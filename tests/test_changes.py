@@ -56,7 +56,9 @@ def test_a_crashed_merge_changes_nothing_and_can_be_rerun(spark, small, dest):
     assert merge_orders(updates, dest).read(ORDERS.name).count() == 9
 
 
-def test_fact_merge_keeps_keys_and_writes_only_changed_orders(spark, small, dest):
+@pytest.mark.parametrize("few_items", [increments.MAX_BROADCAST_ITEMS, 0])
+def test_fact_merge_keeps_keys_and_writes_only_changes(spark, small, dest, monkeypatch, few_items):
+    monkeypatch.setattr(increments, "MAX_BROADCAST_ITEMS", few_items)
     without_o3 = small.replacing(ORDERS, small[ORDERS].where("order_id <> 'o3'"))
     start = build_warehouse(without_o3, dest)
     updates = feed(

@@ -22,6 +22,7 @@ from ordermart.schemas import (
 from ordermart.session import session_settings
 from ordermart.warehouse.dimensions import keyed_dimension
 from ordermart.warehouse.fact import fact_rows
+from ordermart.warehouse.increments import narrowed_to_items
 from tests.support import executed_plan, frame
 
 ROWS = 30_000
@@ -109,6 +110,13 @@ def test_the_trend_reads_four_fact_columns_and_no_dimension(small_warehouse):
     assert "PushedFilters: [Not(In(order_status" in plan
 
 
+def test_a_small_batch_filters_the_large_tables_without_shuffling_them(small, nothing_is_small):
+    narrowed = narrowed_to_items(small, small[ORDER_ITEMS].where("order_id = 'o3'"))
+    for table in (CUSTOMERS, PRODUCTS, SELLERS):
+        assert narrowed[table].count() == 1
+        assert "hashpartitioning" not in executed_plan(narrowed[table])
+
+
 def test_records_are_parsed_once_without_a_shuffle(spark, folders):
     checked = check_records(Staging.open(spark, folders["messy"])[EXTRACT_RECORDS])
     plan = executed_plan(checked.where("reason IS NULL"))

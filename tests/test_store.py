@@ -80,6 +80,8 @@ def test_merges_appends_and_deletes_survive_folding(spark, dest, monkeypatch):
             expected = [row for row in expected if row[0] not in {cleared, *dict(new)}]
         expected += new
         assert_rows(draft.read("rows"), expected)
+        found = draft.lookup("rows", small_table(spark, zip(keys[:4]), "key string"), ["key"])
+        assert_rows(found, [row for row in expected if row[0] in keys[:4]])
 
     assert len(draft.tables["rows"].parts) <= 4
     assert draft.tables["rows"].parts[0] == first_write

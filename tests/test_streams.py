@@ -13,6 +13,7 @@ from ordermart import Staging, Store, StoredStar
 from ordermart.ingest.records import QUARANTINE
 from ordermart.plans.streams import STREAMS, start_stream
 from ordermart.schemas import FACT, ORDER_ITEMS, ORDER_UPDATES, ORDERS, REVIEWS
+from ordermart.sources import store
 from ordermart.sources.store import Draft
 from ordermart.specs import expand, spec
 from ordermart.streaming import latest, review_matches, totals
@@ -36,8 +37,9 @@ class Arrivals:
             rows = pq.read_table(Path(self.data_dir, f"{table.name}.parquet"))
             shuffled = random.Random(table.name).sample(range(len(rows)), len(rows))
             (self.landing / table.name).mkdir(parents=True, exist_ok=True)
-            path = self.landing / table.name / f"{wave}.parquet"
-            pq.write_table(rows.take(shuffled[wave::WAVES]), path)
+            hidden = self.landing / table.name / f"_{wave}.parquet"
+            pq.write_table(rows.take(shuffled[wave::WAVES]), hidden)
+            hidden.rename(hidden.with_name(f"{wave}.parquet"))
 
     def catch_up(self, name):
         dest = self.store.folder.location
@@ -134,6 +136,23 @@ def test_reviews_meet_their_order_whichever_comes_first(arrivals):
     assert_rows(arrivals.replay("review_matches").read(review_matches.MATCHES), expected)
 
 
+def test_a_running_stream_publishes_each_batch_and_folds_its_parts(arrivals, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    name, dest = "latest_reviews", arrivals.store.folder.location
+    arrivals.land(name, 0)
+    query = start_stream(name, arrivals.staging, str(arrivals.landing), dest, "100 milliseconds")
+    try:
+        for wave in range(1, WAVES):
+            query.processAllAvailable()
+            assert arrivals.store.current().number == wave
+            arrivals.land(name, wave)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(arrivals.store.current().tables[name].parts) <= 2
+    arrivals.assert_equals(arrivals.store.read(name), "latest_review")
+
+
 @pytest.mark.parametrize(
     ("notes", "message"), [({"stream_id": "other"}, "another stream"), ({}, "was rebuilt")]
 )
