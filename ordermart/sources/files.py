@@ -43,13 +43,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises if the name is taken."""
         if self.exists(name):
             raise FileExistsError(self.path(name))
         pending = self._handle(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(pending, self._handle(name)):
