@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart import schemas
 from ordermart.operators.constraints import ConstraintError, Violation, find_violations
 from ordermart.operators.joins import union_all
 from ordermart.schemas import STAGING_TABLES, TEXT, Table
 from ordermart.session import concurrently
-from ordermart.sources.csv_files import read_csv
+from ordermart.sources.csv_files import CsvFormatError, read_csv
 from ordermart.sources.files import Folder
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Store
+from ordermart.sources.store import Store, UnknownTableError
 
-# The word that tells, in a file's name, which table it holds.
-FILE_KEYWORDS = {
-    schemas.CUSTOMERS: "customers",
-    schemas.ORDERS: "orders",
-    schemas.ORDER_ITEMS: "order_items",
-    schemas.PRODUCTS: "products",
-    schemas.SELLERS: "sellers",
-    schemas.PAYMENTS: "order_payments",
-    schemas.REVIEWS: "order_reviews",
-    schemas.TRANSLATIONS: "translation",
-}
+# The endings of the files that Spark reads, plain or compressed.
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".csv.deflate", ".csv.lz4", ".csv.snappy", ".csv.zst")
 
 
 class MissingFilesError(FileNotFoundError):
@@ -37,35 +27,42 @@ class MissingFilesError(FileNotFoundError):
         super().__init__(f"Missing extracts in {folder}: {', '.join(self.names)}")
 
 
-def find_extracts(spark: SparkSession, source: str) -> dict[Table, str]:
-    """The path of each table's extract: ``<table>.csv``, or the one CSV named by its keyword.
+def find_extracts(
+    spark: SparkSession, source: str, file_names: Mapping[str, str] | None = None
+) -> dict[Table, str]:
+    """The path of each table's extract, which is a file or a folder of part files.
 
-    An extract is a file, possibly compressed, or a folder of part files.
+    It is called ``<table>.csv``, with or without a compression suffix, unless ``file_names`` maps
+    the table's name to another. Nothing else in the folder can stand in for a missing extract.
     """
-    folder = Folder(spark, source)
-    names = [name for name in folder.names() if ".csv" in name and not name.startswith((".", "_"))]
-    found, missing = {}, []
-    for table, keyword in FILE_KEYWORDS.items():
-        exact = f"{table.name}.csv"
-        candidates = [exact] if exact in names else [name for name in names if keyword in name]
+    folder, file_names = Folder(spark, source), file_names or {}
+    if unknown := file_names.keys() - {table.name for table in STAGING_TABLES}:
+        raise UnknownTableError(f"No staging table is called {min(unknown)!r}")
+    present, found, missing = folder.names(), {}, []
+    for table in STAGING_TABLES:
+        usual = [table.name + ending for ending in CSV_ENDINGS]
+        accepted = [file_names[table.name]] if table.name in file_names else usual
+        candidates = [name for name in accepted if name in present]
         if len(candidates) > 1:
-            raise ValueError(f"Several files in {source} could hold {table.name}: {candidates}")
+            raise CsvFormatError(f"Several files in {source} could hold {table.name}: {candidates}")
         if candidates:
             found[table] = folder.path(candidates[0])
         else:
-            missing.append(exact)
+            missing.append(accepted[0])
     if missing:
         raise MissingFilesError(source, missing)
     return found
 
 
-def load_staging(spark: SparkSession, source: str, dest: str) -> Staging:
+def load_staging(
+    spark: SparkSession, source: str, dest: str, file_names: Mapping[str, str] | None = None
+) -> Staging:
     """Load all eight extracts and replace the staging layer at ``dest`` with them.
 
     A missing file, a value that does not parse, or a null or repeated key fails the load, and
     readers keep the earlier layer.
     """
-    extracts = find_extracts(spark, source)
+    extracts = find_extracts(spark, source, file_names)
     draft = Store(spark, dest).current().draft(keep=())
 
     def load(table: Table) -> list[Violation]:

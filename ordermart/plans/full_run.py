@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,11 @@ def publish_reports(catalog: Catalog, staging: Staging, warehouse: Version) -> V
 
 
 def run_all(
-    spark: SparkSession, csv_dir: str, root: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    csv_dir: str,
+    root: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    file_names: Mapping[str, str] | None = None,
 ) -> RunResult:
     """Replace every layer under ``root`` from the extracts in ``csv_dir``.
 
@@ -79,7 +83,7 @@ def run_all(
     after staging, and the earlier warehouse and reports stay in force.
     """
     catalog = Catalog(spark, root)
-    staging = load_staging(spark, csv_dir, catalog.location(STAGING_LAYER))
+    staging = load_staging(spark, csv_dir, catalog.location(STAGING_LAYER), file_names)
     layers = {STAGING_LAYER: catalog.store(STAGING_LAYER).current()}
     build = build_warehouse(staging, catalog.location(WAREHOUSE_LAYER), calendar)
     if build.published:

@@ -1,18 +1,21 @@
-"""Headed CSV files to typed DataFrames and back, with every character of text preserved."""
+"""Headed CSV files to typed DataFrames and back, with every character of text preserved.
+
+Every record is parsed by the one grammar in `csv_text`, whatever the size of its file and wherever
+that is split. Spark's own reader is not used: it repairs broken quoting silently, and it gives a
+whole file to one task as soon as values may span lines.
+"""
 
 from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import csv_text
 from ordermart.operators.ordering import Ordering, position, running_sum
 from ordermart.schemas import TEXT, Table
 
-# The largest file that one task may read on its own.
-MAX_UNSPLIT_BYTES = 512 * 1024 * 1024
 # A record longer than this is taken for a quote that was never closed, and fails the load.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
@@ -22,8 +25,9 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_STRICT = {**_RFC_4180, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+_FILE = "xxhash64(_metadata.file_path)"
 _ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+_RECORD = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
 
 
 class CsvFormatError(ValueError):
@@ -37,47 +41,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(
-    spark: SparkSession, path: str, table: Table, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as ``table``.
 
-    Columns are matched by name, and those that the header leaves out are null. Empty text is
-    null and nothing else is cleaned. A record or value that does not parse fails the job.
+    Columns are matched by name, and those that the header leaves out are null. Any record may end
+    in LF or CRLF, and blank lines are skipped. Empty text is null and nothing else is cleaned. A
+    record or value that does not parse fails the job; so does a quote within an unquoted field.
     """
     lines = spark.read.text(path, lineSep="\n")
     first = lines.head()
     names = _header(first.value, path, table) if first else table.columns
-    ddl = ", ".join(f"{name} STRING" for name in names)
-    reader = spark.read.schema(ddl).options(**_STRICT, header=True, enforceSchema=False)
-
-    files = _inspect(lines)
-    if files.unclosed:
-        raise CsvFormatError(f"{files.unclosed}: a quote is not closed")
-    # Spark's multi-line mode gives a whole file to one task, and in files whose lines end in
-    # CRLF it also rewrites the line breaks inside values. It is used only where neither matters.
-    if not files.breaks_in_values:
-        texts = reader.csv(path)
-    elif files.largest <= max_unsplit_bytes and not first.value.endswith("\r"):
-        texts = reader.csv(path, multiLine=True, lineSep="\n")
-    else:
-        texts = _split_records(_stitch_records(lines, path), names, path)
+    is_header = _is_header(names)
+    irregular = _irregular_files(lines, is_header)
+    is_irregular = f"{_FILE} IN ({', '.join(map(str, irregular))})" if irregular else "false"
+    records = lines.where(f"NOT ({is_irregular}) AND NOT ({is_header})")
+    if irregular:
+        records = records.union(_stitch_records(lines.where(is_irregular), path))
+    texts = _split_records(records, names, path)
     return texts.selectExpr(*(_typed_column(table, name, names) for name in table.columns))
 
 
-def _inspect(lines: DataFrame) -> Row:
-    """The size of the largest file, whether any value spans lines, and a file left in a quote."""
-    files = lines.groupBy("_metadata.file_path", "_metadata.file_size").agg(
-        F.expr(f"sum({_ODD_QUOTES}) AS odd_lines"),
-        F.expr("any(instr(value, chr(13)) BETWEEN 1 AND length(value) - 1) AS inner_returns"),
-    )
-    return files.selectExpr(
-        "max(file_size) AS largest",
-        "any(odd_lines > 0 OR inner_returns) AS breaks_in_values",
-        "min(file_path) FILTER (WHERE odd_lines % 2 = 1) AS unclosed",
-    ).collect()[0]
-
-
 def _header(line: str, path: str, table: Table) -> list[str]:
     names = next(csv.reader([line.removeprefix(csv_text.BYTE_ORDER_MARK)]))
     wrong = [name for name in names if name not in table.columns or names.count(name) > 1]
@@ -86,32 +69,52 @@ def _header(line: str, path: str, table: Table) -> list[str]:
     return names
 
 
-def _typed_column(table: Table, name: str, header: list[str]) -> str:
-    kind = table.schema[name].dataType
-    if name not in header:
-        return f"CAST(NULL AS {kind.simpleString()}) AS {name}"
-    if kind == TEXT:
-        return name
-    refusal = f"raise_error('{table.name}.{name} is no {kind.simpleString()}: ' || {name})"
-    value = csv_text.typed_value(name, kind, csv_text.EXPORT_FORMATS)
-    return f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, {refusal}) END AS {name}"
+def _is_header(names: list[str]) -> str:
+    """SQL for whether a line reads as the header. The cheap first test settles nearly all lines."""
+    same_names = f"{csv_text.header_names(_RECORD)} <=> '{','.join(names)}'"
+    return f"contains(value, '{names[0]}') AND {same_names}"
 
 
-def _stitch_records(lines: DataFrame, path: str) -> DataFrame:
-    """Join lines back into records, in parallel across the splits of a file.
-
-    A line with an odd number of quotes opens or closes a value that spans lines. So a running
-    count of such lines tells which record any line belongs to, wherever the file was split.
-    """
-    located = lines.selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
+def _located(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "_metadata.file_path AS path",
+        f"{_FILE} AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         f"{_ODD_QUOTES} AS odd",
         "value",
     )
+
+
+def _irregular_files(lines: DataFrame, is_header: str) -> list[int]:
+    """The files whose lines can't be judged singly: values span lines, or data reads as the header.
+
+    Raises for a file that lacks the header or ends within a quote.
+    """
+    first_line = "min(place) FILTER (WHERE split = 0)"
+    first_header = f"min(place) FILTER (WHERE split = 0 AND {is_header})"
+    fault = f"""CASE
+        WHEN {first_line} IS DISTINCT FROM {first_header} THEN 'it starts with another header'
+        WHEN sum(odd) % 2 = 1 THEN 'a quote is not closed'
+        WHEN max(octet_length(value)) > {MAX_RECORD_BYTES} THEN 'a record is too long'
+    END AS fault"""
+    irregular = f"sum(odd) > 0 OR count_if({is_header}) > 1 AS irregular"
+    files = _located(lines).groupBy("path", "file").agg(F.expr(fault), F.expr(irregular))
+    found = files.where("irregular OR fault IS NOT NULL").collect()
+    for file in found:
+        if file.fault:
+            raise CsvFormatError(f"{file.path}: {file.fault}")
+    return [file.file for file in found]
+
+
+def _stitch_records(lines: DataFrame, path: str) -> DataFrame:
+    """The records after each header, joined from lines in parallel across the splits of a file.
+
+    A line with an odd number of quotes opens or closes a value that spans lines. So a running
+    count of such lines tells which record any line belongs to, wherever the file was split.
+    """
     counted = Ordering(["file"], ["split", "place"]).add(
-        located, line=position(), odd_lines=running_sum(F.col("odd"))
+        _located(lines).drop("path"), line=position(), odd_lines=running_sum(F.col("odd"))
     )
     inside_record = F.expr("odd = 1 OR odd_lines % 2 = 1")
     by_record = counted.where(inside_record).groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
@@ -120,24 +123,31 @@ def _stitch_records(lines: DataFrame, path: str) -> DataFrame:
         raise CsvFormatError(f"{path}: a quote is not closed within {MAX_RECORD_BYTES} bytes")
 
     pieces = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    joined = by_record.agg(F.min("line").alias("line"), F.array_join(pieces, "\n").alias("value"))
-    return (
-        counted.where(~inside_record)
-        .select("line", "value")
-        .unionByName(joined.select("line", "value"))
-        .select("line", F.regexp_replace("value", r"\r\z", "").alias("record"))
-    )
+    joined = by_record.agg(F.array_join(pieces, "\n").alias("value")).select("value")
+    return counted.where(~inside_record & (F.col("line") > 1)).select("value").union(joined)
 
 
 def _split_records(records: DataFrame, names: list[str], path: str) -> DataFrame:
-    """One text column per name, without blank lines and each file's header."""
-    is_header = f"line = 1 AND {csv_text.header_names('record')} <=> '{','.join(names)}'"
-    split = records.where(f"record <> '' AND NOT ({is_header})").selectExpr(
-        "line", f"{csv_text.record_fields('record')} AS fields"
+    """One text column per name, without blank lines."""
+    split = (
+        records.selectExpr(f"{_RECORD} AS record")
+        .where("record <> ''")
+        .selectExpr("record", f"{csv_text.record_fields('record')} AS fields")
     )
-    refusal = F.raise_error(F.concat(F.lit(f"{path}: bad header or record on line "), "line"))
-    fits = F.expr(f"line > 1 AND array_size(fields) = {len(names)}")
+    refusal = F.raise_error(F.concat(F.lit(f"{path}: bad record: "), F.left("record", F.lit(200))))
+    fits = F.array_size("fields") == len(names)
     checked = split.select(F.when(fits, F.col("fields")).otherwise(refusal).alias("fields"))
     return checked.selectExpr(
         *(f"{csv_text.field_text(f'fields[{at}]')} AS {name}" for at, name in enumerate(names))
     )
+
+
+def _typed_column(table: Table, name: str, header: list[str]) -> str:
+    kind = table.schema[name].dataType
+    if name not in header:
+        return f"CAST(NULL AS {kind.simpleString()}) AS {name}"
+    if kind == TEXT:
+        return name
+    refusal = f"raise_error('{table.name}.{name} is no {kind.simpleString()}: ' || {name})"
+    value = csv_text.typed_value(name, kind, csv_text.EXPORT_FORMATS)
+    return f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, {refusal}) END AS {name}"

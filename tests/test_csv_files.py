@@ -10,17 +10,15 @@ import pytest
 
 from ordermart import Staging, load_staging
 from ordermart.functions.csv_text import BYTE_ORDER_MARK
-from ordermart.ingest.extracts import FILE_KEYWORDS, MissingFilesError, profile_staging
+from ordermart.ingest.extracts import MissingFilesError, profile_staging
 from ordermart.operators.constraints import ConstraintError
 from ordermart.schemas import ORDERS, PAYMENTS, REVIEWS, SELLERS, STAGING_TABLES
 from ordermart.session import session_settings
 from ordermart.sources import csv_files
-from ordermart.sources.csv_files import MAX_UNSPLIT_BYTES, CsvFormatError, read_csv, write_csv
+from ordermart.sources.csv_files import CsvFormatError, read_csv, write_csv
 from tests.shops import ODD_TEXTS, row
 from tests.support import assert_rows, column, frame, rows_of
 
-both_readers = pytest.mark.parametrize("unsplit_bytes", [MAX_UNSPLIT_BYTES, 0])
-
 
 def file_with(tmp_path, text, name="table.csv"):
     (tmp_path / name).write_bytes(text.encode())
@@ -37,17 +35,15 @@ def extracts(tmp_path):
     return folder
 
 
-@both_readers
-def test_export_and_load_preserve_everything_but_empty_text(spark, data_dir, dest, unsplit_bytes):
+def test_export_and_load_preserve_everything_but_empty_text(spark, data_dir, dest):
     reviews = Staging.open(spark, data_dir)[REVIEWS]
     write_csv(reviews.select(*reversed(reviews.columns)), dest)
     expected = [[None if value == "" else value for value in one] for one in rows_of(reviews)]
-    assert_rows(read_csv(spark, dest, REVIEWS, unsplit_bytes), expected)
+    assert_rows(read_csv(spark, dest, REVIEWS), expected)
 
 
-@both_readers
 @pytest.mark.parametrize("breaks", ["", "\r", "\r\n"])
-def test_control_characters_survive_export_and_load(spark, dest, unsplit_bytes, breaks):
+def test_control_characters_survive_export_and_load(spark, dest, breaks):
     generator = random.Random(4)
     alphabet = f"a ,\"'\\#\t\x00\x01\x1a\x85\u2028\uffff{BYTE_ORDER_MARK}{breaks}"
     rows = [
@@ -55,13 +51,12 @@ def test_control_characters_survive_export_and_load(spark, dest, unsplit_bytes,
         for _ in range(3000)
     ]
     write_csv(frame(spark, SELLERS, [row(SELLERS, *values) for values in rows]), dest)
-    assert_rows(read_csv(spark, dest, SELLERS, unsplit_bytes), rows)
+    assert_rows(read_csv(spark, dest, SELLERS), rows)
 
 
-@both_readers
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("breaks", [[], ["\n", "\n\n", "\r\n", "\r"]])
-def test_text_survives_wherever_a_file_is_split(spark, tmp_path, unsplit_bytes, line_end, breaks):
+def test_text_survives_wherever_a_file_is_split(spark, tmp_path, line_end, breaks):
     generator = random.Random(1)
     pieces = [text for text in ODD_TEXTS if "\n" not in text] + ["#", "\t", *breaks]
     rows = [["".join(generator.choices(pieces, k=3)) for _ in range(4)] for _ in range(300)]
@@ -69,14 +64,42 @@ def test_text_survives_wherever_a_file_is_split(spark, tmp_path, unsplit_bytes,
     with path.open("w", encoding="utf-8-sig", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([SELLERS.columns, *rows])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loaded = read_csv(spark, str(path), SELLERS, unsplit_bytes)
+        loaded = read_csv(spark, str(path), SELLERS)
         assert_rows(loaded, [[value or None for value in values] for values in rows])
 
 
-@both_readers
-def test_columns_are_matched_by_name(spark, tmp_path, unsplit_bytes):
+@pytest.mark.parametrize("split_bytes", ["20", "128m"])
+@pytest.mark.parametrize("other", ["z,plain", 'z,"two\nlines"'])
+def test_a_record_has_one_outcome_in_any_file(spark, tmp_path, split_bytes, other):
+    def cities(records):
+        path = file_with(tmp_path, f"seller_id,seller_city\n{other}\n{records}")
+        return column(read_csv(spark, path, SELLERS).where("seller_id <> 'z'"), "seller_city")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert cities("b,town\r\n") == ["town"]
+        assert cities("seller_id,seller_city\n\n") == ["seller_city"]
+        for stray_quotes in ('b,the "old" town\n', 'a,5" x\nb,6" y\n'):
+            with pytest.raises(Exception, match="bad record"):
+                cities(stray_quotes)
+
+
+def test_only_files_with_values_that_span_lines_are_stitched(spark, tmp_path, monkeypatch):
+    stitch, stitched = csv_files._stitch_records, []
+
+    def watched(lines, path):
+        stitched.extend(column(lines, "value"))
+        return stitch(lines, path)
+
+    monkeypatch.setattr(csv_files, "_stitch_records", watched)
+    file_with(tmp_path, 'seller_id\n"x\ny"\n', "1.csv")
+    file_with(tmp_path, '"seller_id"\r\nplain\r\n', "2.csv")
+    assert sorted(column(read_csv(spark, str(tmp_path), SELLERS), "seller_id")) == ["plain", "x\ny"]
+    assert stitched == ["seller_id", '"x', 'y"']
+
+
+def test_columns_are_matched_by_name(spark, tmp_path):
     path = file_with(tmp_path, f'{BYTE_ORDER_MARK}"seller_zip_code_prefix",seller_id\n01001,NA')
-    assert rows_of(read_csv(spark, path, SELLERS, unsplit_bytes)) == [("NA", "01001", None, None)]
+    assert rows_of(read_csv(spark, path, SELLERS)) == [("NA", "01001", None, None)]
 
 
 def test_values_get_their_declared_types(spark, tmp_path):
@@ -91,26 +114,26 @@ def test_values_get_their_declared_types(spark, tmp_path):
     assert column(paid, "payment_value") == [Decimal("-1.01")]
 
 
-@both_readers
 @pytest.mark.parametrize("record", ["a,abc", "a,100000000.00", "a, 1", "a,1,2", "a", '"a,1\nb,2'])
-def test_a_record_that_does_not_parse_fails_the_read(spark, tmp_path, unsplit_bytes, record):
+def test_a_record_that_does_not_parse_fails_the_read(spark, tmp_path, record):
     path = file_with(tmp_path, f"order_id,payment_value\n{record}\n")
-    with pytest.raises(Exception, match="is no decimal|FAILED_READ_FILE|not closed"):
-        read_csv(spark, path, PAYMENTS, unsplit_bytes).collect()
+    with pytest.raises(Exception, match="is no decimal|bad record|not closed"):
+        read_csv(spark, path, PAYMENTS).collect()
 
 
-@both_readers
-def test_an_unclosed_quote_in_the_last_column_swallows_no_rows(spark, tmp_path, unsplit_bytes):
+def test_an_unclosed_quote_in_the_last_column_swallows_no_rows(spark, tmp_path):
     path = file_with(tmp_path, 'seller_id,seller_city\na,"open\nb,town\n')
     with pytest.raises(CsvFormatError, match="not closed"):
-        read_csv(spark, path, SELLERS, unsplit_bytes).collect()
+        read_csv(spark, path, SELLERS).collect()
 
 
 def test_a_runaway_quote_is_not_gathered_into_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
     path = file_with(tmp_path, 'seller_id\n"open\n' + "line\n" * 100 + 'shut"\n')
     with pytest.raises(CsvFormatError, match="not closed"):
-        read_csv(spark, path, SELLERS, max_unsplit_bytes=0)
+        read_csv(spark, path, SELLERS)
+    with pytest.raises(CsvFormatError, match="too long"):
+        read_csv(spark, file_with(tmp_path, "seller_id\n" + "x" * 101), SELLERS)
 
 
 @pytest.mark.parametrize("header", ["seller_id,note", "seller_id,seller_id", "Seller_id"])
@@ -119,12 +142,11 @@ def test_a_header_must_name_columns_of_the_table_once(spark, tmp_path, header):
         read_csv(spark, file_with(tmp_path, f"{header}\n"), SELLERS)
 
 
-@both_readers
-def test_part_files_must_share_one_header(spark, tmp_path, unsplit_bytes):
+def test_part_files_must_share_one_header(spark, tmp_path):
     file_with(tmp_path, 'seller_id,seller_city\na,"x\ny"\n', "1.csv")
     file_with(tmp_path, "seller_city,seller_id\nx,b\n", "2.csv")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
-        read_csv(spark, str(tmp_path), SELLERS, unsplit_bytes).collect()
+    with pytest.raises(CsvFormatError, match="header"):
+        read_csv(spark, str(tmp_path), SELLERS).collect()
 
 
 def test_all_missing_files_are_named_before_anything_is_written(spark, tmp_path):
@@ -136,10 +158,18 @@ def test_all_missing_files_are_named_before_anything_is_written(spark, tmp_path)
     assert not (tmp_path / "staging").exists()
 
 
-def test_extracts_are_found_by_keyword(spark, tmp_path, dest):
-    for table, keyword in FILE_KEYWORDS.items():
-        file_with(tmp_path, ",".join(table.columns[:2]) + "\nx,1\n", f"shop_{keyword}_2018.csv")
-    assert column(profile_staging(load_staging(spark, str(tmp_path), dest)), "row_count") == [1] * 8
+def test_only_a_compressed_or_named_file_stands_in_for_an_extract(spark, extracts, dest):
+    source, orders, sellers = str(extracts), "raw_orders.csv", extracts / "raw_sellers.csv"
+    (extracts / orders).rename(extracts / "cancelled_orders.csv.bak")
+    file_with(extracts, "order_id\no1\n", "march_orders.csv")
+    sellers.write_bytes(gzip.compress(sellers.read_bytes()))
+    sellers.rename(f"{sellers}.gz")
+    with pytest.raises(MissingFilesError) as error:
+        load_staging(spark, source, dest)
+    assert error.value.names == [orders]
+
+    loaded = load_staging(spark, source, dest, {ORDERS.name: "march_orders.csv"})
+    assert column(loaded[ORDERS], "order_id") == ["o1"] and loaded[SELLERS].count() == 1
 
 
 def test_a_load_replaces_the_layer_unless_it_breaks_a_key(spark, extracts, dest):
