@@ -22,20 +22,14 @@ from ordermart.warehouse.geography import with_distance
 from ordermart.warehouse.star import LiveStar
 
 PREDICTIONS = "predictions"
-# Mistyped dates give spans of years. Spans are clipped to this many days before learning.
-LONGEST_SPAN_DAYS = 120
 
-
-def _clipped(days: str) -> str:
-    return f"least(greatest({days}, 0), {LONGEST_SPAN_DAYS})"
-
-
-# least() and greatest() skip nulls, so a missing number counts as 0, with a flag where it matters.
+# greatest() skips nulls, so a missing number counts as 0, with a flag where it matters. Mistyped
+# dates give spans of years, which the logarithm keeps from swamping the rest.
 _NUMBERS = {
-    "promise": _clipped("promised_days"),
+    "log_promise": "log1p(greatest(promised_days, 0))",
     "no_promise": "promised_days IS NULL",
-    "distance": "least(greatest(distance_km, 0), 5000) / 1000",
-    "root_distance": "sqrt(least(greatest(distance_km, 0), 5000))",
+    "distance": "greatest(distance_km, 0) / 1000",
+    "log_distance": "log1p(greatest(distance_km, 0))",
     "no_distance": "distance_km IS NULL",
     "crosses_border": "from_other_state IS TRUE",
     "log_items": "ln(greatest(items, 1))",
@@ -104,14 +98,15 @@ def predict_lateness(star: LiveStar, dest: str, cutoff: date = DEFAULT_CUTOFF) -
 
 
 def predict_delivery_days(
-    star: LiveStar, locations: DataFrame, dest: str, cutoff: date = DEFAULT_CUTOFF
+    star: LiveStar, locations: DataFrame | None, dest: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from orders before ``cutoff`` and predict the days that each later one will take."""
     orders = scratch_table(order_features(star, locations), "features")
     draft = Store(orders.sparkSession, dest).current().draft(keep=())
     past = orders.where(f"date_key < '{cutoff}' AND actual_days IS NOT NULL")
-    labelled = past.selectExpr("*", f"double({_clipped('actual_days')}) AS label")
-    learner = LinearRegression(solver="normal", regParam=0.02)
+    labelled = past.selectExpr("*", "double(actual_days) AS label")
+    # Huber's loss learns from long deliveries as they are, and a mistyped year can't pull it away.
+    learner = LinearRegression(loss="huber", regParam=0.001, maxIter=60, tol=1e-5)
     model = training.fit_and_store(draft, [*_feature_stages(), learner], labelled, [0])
     later = model.transform(orders.where(f"date_key >= '{cutoff}'"))
     scored = draft.write(
