@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.orders import HIGHEST_SCORE, LOWEST_SCORE
@@ -26,7 +26,7 @@ _WRONG_FLAG = "is_late <> (delivered_date > estimated_delivery_date)"
 
 
 def _fact_rows(condition: str = "true") -> str:
-    return f"coalesce(sum(if({condition}, copies, 0)), 0)"
+    return f"coalesce(sum(if({condition}, _weight, 0)), 0)"
 
 
 # For each check, what each table adds to its count of affected rows.
@@ -45,14 +45,15 @@ CHECKS = {
 class CheckedTables(NamedTuple):
     """The tables that the checks look at.
 
-    ``fact`` may have a column ``copies`` that says how many equal rows each row stands for. A join
-    suspected of fanning out can so be checked without producing the rows that it would multiply.
+    ``fact_weight`` says how many equal rows each fact row stands for; by default, one. A join that
+    is suspected of fanning out can so be checked without producing the rows that it would multiply.
     """
 
     order_items: DataFrame
     fact: DataFrame
     dim_product: DataFrame
     dim_customer: DataFrame
+    fact_weight: Column | int = 1
 
     @classmethod
     def stored(cls, staging: Staging, warehouse: Version) -> CheckedTables:
@@ -70,8 +71,7 @@ class CheckedTables(NamedTuple):
 
 def run_checks(tables: CheckedTables, names: Sequence[str] = tuple(CHECKS)) -> DataFrame:
     """The ``affected_count`` of each named check, 0 if it passes. Each table is scanned once."""
-    if "copies" not in tables.fact.columns:
-        tables = tables._replace(fact=tables.fact.selectExpr("*", "1 AS copies"))
+    tables = tables._replace(fact=tables.fact.withColumn("_weight", F.lit(tables.fact_weight)))
     contributions = []
     for table, rows in tables._asdict().items():
         counts = [f"'{name}', {CHECKS[name][table]}" for name in names if table in CHECKS[name]]

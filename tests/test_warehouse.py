@@ -115,6 +115,17 @@ def test_each_check_catches_its_fault(small, small_warehouse, table, damage, fin
     assert rows_of(quality_report(damaged)) == list(findings.items())
 
 
+def test_a_weight_counts_like_copies_and_only_when_asked_for(small, small_warehouse):
+    sound = CheckedTables.stored(small, small_warehouse)
+    fact = changing("order_id = 'o1'", price=-1)(sound.fact)
+    fact = fact.withColumn("copies", F.expr("if(order_id = 'o1', 3, 1)"))
+    weighted = sound._replace(fact=fact, fact_weight=F.col("copies"))
+    multiplied = sound._replace(fact=fact.selectExpr("*", "explode(sequence(1, copies))"))
+    findings = [("dq_duplicate_grain", 4), ("dq_negative_amounts", 6), ("dq_row_count_parity", 4)]
+    assert rows_of(quality_report(weighted)) == rows_of(quality_report(multiplied)) == findings
+    assert rows_of(quality_report(sound._replace(fact=fact))) == [("dq_negative_amounts", 2)]
+
+
 @pytest.fixture(scope="module")
 def arranged(spark, folders, tmp_path_factory):
     root = tmp_path_factory.mktemp("arranged")
