@@ -47,6 +47,7 @@ def month_overlap(sketches: DataFrame) -> DataFrame:
         sketches.selectExpr("sort_array(collect_list(month)) AS months")
         .selectExpr("months", "posexplode(months) AS (at, later_month)")
         .selectExpr("explode(slice(months, 1, at)) AS earlier_month", "later_month")
+        .repartition(sketches.sparkSession.sparkContext.defaultParallelism)
     )
     for side in ("earlier", "later"):
         named = sketches.selectExpr(f"month AS {side}_month", f"sketch AS {side}_buyers")
