@@ -48,7 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each ``doc_id`` with ``n_tokens``, ``token_ids`` and whether they decode to its text."""
     vocabulary = bpe.Vocabulary.load(spark, VOCABULARY_FILE)
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    tokens = bpe.encode(docs.select("doc_id", "text"), vocabulary, ["token_ids", "decoded"])
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

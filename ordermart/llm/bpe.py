@@ -10,6 +10,7 @@ import base64
 import heapq
 import os
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 from urllib.parse import urlparse
@@ -34,7 +35,15 @@ from ordermart.llm.workers import sliced_udf
 from ordermart.sources.files import Folder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-_SLICE_BYTES = 1 << 20
+# What encoding can add: the ids; the byte of the text at which each token starts; the ids as
+# little-endian unsigned 32-bit integers; and the bytes that the ids decode to, as a check.
+OUTPUTS = {
+    "token_ids": "array<int>",
+    "token_offsets": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "binary",
+}
+_SLICE_BYTES = 1 << 19
 _CACHED_PIECES = 1 << 18
 # Up to this length a piece is cached, and searching all its pairs beats keeping them in a heap.
 _SHORT_PIECE = 48
@@ -131,11 +140,13 @@ class Vocabulary:
 class Encoder:
     """Encodes batches of texts, and remembers the ids of a bounded number of recent pieces."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, outputs: Sequence[str] = tuple(OUTPUTS)):
         self.vocabulary = vocabulary
+        self.outputs = outputs
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """A struct of the wanted `OUTPUTS` for each text."""
         data, text_bounds = binary_parts(texts)
         bounds = piece_bounds(data, text_bounds)
         pieces = binary_array(data, bounds).dictionary_encode()
@@ -146,12 +157,17 @@ class Encoder:
         codes = pieces.indices.to_numpy()
         ids = known_ids[ranges(offsets(counts)[codes], counts[codes])]
         n_tokens = np.diff(offsets(counts[codes])[np.searchsorted(bounds, text_bounds)])
-        starts = offsets(self.vocabulary.token_sizes[ids])[:-1]
-        starts -= np.repeat(text_bounds[:-1], n_tokens)
-        return struct_array(
-            token_ids=list_array(n_tokens, ids),
-            token_offsets=list_array(n_tokens, starts.astype(np.int32)),
-        )
+        return struct_array(**{name: self._output(name, ids, n_tokens) for name in self.outputs})
+
+    def _output(self, name: str, ids: np.ndarray, n_tokens: np.ndarray) -> pa.Array:
+        if name == "token_offsets":
+            starts = offsets(self.vocabulary.token_sizes[ids])
+            text_starts = np.repeat(starts[offsets(n_tokens)[:-1]], n_tokens)
+            return list_array(n_tokens, starts[:-1] - text_starts)
+        if name == "packed_ids":
+            return binary_array(ids.astype("<u4"), 4 * offsets(n_tokens))
+        lists = list_array(n_tokens, ids)
+        return self.vocabulary.decode(lists) if name == "decoded" else lists
 
     def _learn(self, piece: bytes) -> bytes:
         packed = array("i", self.vocabulary.merge(piece)).tobytes()
@@ -162,13 +178,16 @@ class Encoder:
         return packed
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, and ``token_offsets``: the byte of the text at which each token starts.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, outputs: Sequence[str] = ("token_ids", "token_offsets")
+) -> DataFrame:
+    """Add the named `OUTPUTS`, all computed in one pass by one Python worker.
 
     There are no special tokens; their names are ordinary text. A null or empty text has no tokens.
     """
-    encoded = "token_ids array<int>, token_offsets array<int>"
-    tokens = sliced_udf(docs.sparkSession, Encoder(vocabulary).encode, encoded, _SLICE_BYTES)
+    fields = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
+    encoder = Encoder(vocabulary, outputs)
+    tokens = sliced_udf(docs.sparkSession, encoder.encode, fields, _SLICE_BYTES)
     return with_fields(docs, tokens(readable_text()))
 
 

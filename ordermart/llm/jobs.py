@@ -7,9 +7,6 @@ which two runs or two systems can be compared.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ from ordermart.llm.personal_data import DETECTORS, mark_personal_data
 from ordermart.llm.repeated_passages import remove_repeated_passages
 from ordermart.llm.simhash import mark_near_copies
 from ordermart.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls, rule_table
-from ordermart.llm.workers import sliced_udf
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 MAX_QUALITY_EXAMPLES = 200_000
@@ -135,11 +131,11 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(spark, VOCABULARY_FILE)
-    tokens = bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary)
+    tokens = bpe.encode(_texts(spark, data_dir), vocabulary, ["packed_ids", "decoded"])
     return tokens.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sliced_udf(spark, _digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -174,8 +170,3 @@ def _listed(spans: Column, *tags: str) -> Column:
     fields = (*tags, "start", "end")
     written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
     return F.array_join(written, ",")
-
-
-def _digest_ids(lists: pa.Array) -> list[str]:
-    """The SHA-256 of each list, written as little-endian 32-bit integers."""
-    return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
