@@ -11,6 +11,7 @@ the different segments around a very common phrase are scattered window by windo
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,11 +35,12 @@ from ordermart.llm.arrays import (
 from ordermart.llm.documents import document_key, spare_name, text_bytes, with_fields
 from ordermart.llm.segments import LAST_ID, OWNER, cut, fold, merge_ranges, repeated_spans, scatter
 from ordermart.llm.workers import SLICE_BYTES, ship_library, sliced_udf, slices
-from ordermart.session import scratch_table
+from ordermart.session import scratch_table, session_settings
 
 _PARCEL = "shard int, count int, numbers binary, text binary"
 _SPAN = "doc_id long, variant long, start long, end long"
 _RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS_PER_SHARD = 64
 _SAMPLED_SHARE = 0.02
 # Bounds a broadcast at 4 MB. An anchor that is left out only costs balance, never a match.
@@ -109,7 +111,9 @@ def _find_spans(texts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     deal = partial(_deal, length=length, sharding=sharding, n_shards=n_shards, crowded=crowded)
     shards = texts.mapInArrow(deal, _PARCEL).repartitionById(n_shards, "shard")
     spans = shards.mapInArrow(partial(_search_shard, length=length, sharding=sharding), _SPAN)
-    return scratch_table(spans, "spans")
+    # Once the spans are stored, the segments' shuffle files can make room for those of the texts.
+    with session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        return scratch_table(spans, "spans")
 
 
 def _crowded_anchors(texts: DataFrame, length: int, sharding: Sharding) -> np.ndarray:
@@ -178,24 +182,41 @@ def _deal(
 def _search_shard(
     batches: Iterator[pa.RecordBatch], length: int, sharding: Sharding
 ) -> Iterator[pa.RecordBatch]:
-    # A segment that is everywhere arrives once from every batch, so folding goes on here.
-    held, held_bytes, limit = [], 0, 8 * sharding.shard_bytes
-    for parcel in (row for batch in batches for row in batch.to_pylist()):
-        rows = _unpack(parcel)
-        if parcel["text"] is None:
+    """Sort arriving segments into blocks, a few parcels at a time, then search each block."""
+    blocks: defaultdict[int, list[pa.Table]] = defaultdict(list)
+    limits = defaultdict(lambda: sharding.shard_bytes)
+    for rows in _arrivals(batches, 2 * sharding.batch_bytes):
+        if "text" not in rows.column_names:
             yield from rows.to_batches()
             continue
-        held.append(rows)
-        held_bytes += rows.nbytes
-        if held_bytes > limit:
-            rows, settled = fold(pa.concat_tables(held))
-            yield from settled.to_batches()
-            held, held_bytes, limit = [rows], rows.nbytes, max(limit, 2 * rows.nbytes)
+        for number, segments in _grouped(rows.drop("block"), rows["block"].to_numpy()):
+            blocks[number].append(segments)
+            # A segment that is everywhere arrives once from every batch, so folding goes on here.
+            if sum(held.nbytes for held in blocks[number]) > limits[number]:
+                segments, settled = fold(pa.concat_tables(blocks[number]))
+                yield from settled.to_batches()
+                blocks[number] = [segments]
+                limits[number] = max(limits[number], 2 * segments.nbytes)
+    while blocks:
+        yield from repeated_spans(pa.concat_tables(blocks.popitem()[1]), length).to_batches()
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Unpacked spans as they come, and segments in tables of about ``limit`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        for at in range(len(batch)):
+            rows = _unpack(batch[at : at + 1].to_pylist()[0])
+            if "text" not in rows.column_names:
+                yield rows
+                continue
+            held.append(rows)
+            held_bytes += rows.nbytes
+            if held_bytes > limit:
+                yield pa.concat_tables(held)
+                held, held_bytes = [], 0
     if held:
-        segments = pa.concat_tables(held).combine_chunks()
-        held.clear()
-        for _, block in _grouped(segments, segments["block"].to_numpy()):
-            yield from repeated_spans(block, length).to_batches()
+        yield pa.concat_tables(held)
 
 
 def _grouped(rows: pa.Table, keys: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
