@@ -68,8 +68,8 @@ def test_delivery_days(spark, shop, dest):
     assert not learnable or error <= 0.9 * reported["baseline_mean_absolute_error"]
 
 
-def test_what_happens_after_purchase_moves_no_prediction(spark, folders, dest):
-    staging = Staging.open(spark, folders["supplied"])
+def test_what_happens_after_purchase_moves_no_prediction(spark, dest):
+    staging = Staging.open(spark, supplied("sf0.01"))
     original = delivery.predict_lateness(LiveStar(staging), dest)
     hindsight = [name for name in ORDERS.columns[2:-1] if name != "order_purchase_timestamp"]
     blanked = staging[ORDERS].withColumns(
@@ -84,10 +84,15 @@ def test_what_happens_after_purchase_moves_no_prediction(spark, folders, dest):
 def test_low_scores(spark, shop, dest):
     data_dir, learnable = shop
     scored = rows_of(jobs.low_review_model(spark, data_dir, dest))
-    assert scored and len(dict(row[:2] for row in scored)) == len(scored)
     later = """SELECT order_id, if(review_score BETWEEN 1 AND 5, review_score < 3, NULL)
-        FROM latest_review WHERE review_creation_date >= '2018-06-01'"""
-    assert {row[:2] for row in scored} <= set(sql_rows(data_dir, expand(later)))
+        FROM raw_order_reviews WHERE order_id IS NOT NULL
+        QUALIFY review_creation_date >= '2018-06-01' AND review_comment_message IS NOT NULL
+        AND 1 = row_number() OVER (PARTITION BY order_id ORDER BY
+            review_creation_date DESC NULLS FIRST, review_answer_timestamp DESC NULLS LAST,
+            review_id NULLS LAST, review_score NULLS LAST,
+            review_comment_title NULLS FIRST, review_comment_message NULLS FIRST)"""
+    assert scored
+    assert_rows([row[:2] for row in scored], sql_rows(data_dir, later))
     assert all(0 <= row[2] <= 1 for row in scored)
     assert not learnable or area_under_roc(scored) >= 0.68
 
@@ -108,6 +113,29 @@ def test_topics_separate_two_planted_themes(spark, small):
     assert {word[:-1] for word in unhappy.top_words} <= set(themes["o2", 1].split())
 
 
+def test_a_theme_in_a_third_of_the_comments_comes_first_and_all_are_counted(spark, small):
+    # The comments are made up for the test.
+    generator = random.Random(1)
+    praise = [f"{word}{n}" for word in ("great", "lovely", "sturdy", "bargain") for n in range(9)]
+    comments = [(1, "parcel never arrived")] * 300 + [(1, "?!"), (2, "")]
+    comments += [(5, " ".join(generator.sample(praise, 4))) for _ in range(599)] + [(5, "unique")]
+    reviews = [row(REVIEWS, str(n), "o1", c[0], None, c[1]) for n, c in enumerate(comments)]
+    found = review_text.review_topics(frame(spark, REVIEWS, reviews), small[ORDERS]).collect()
+    assert set(found[0].top_words[:3]) == {"parcel", "never", "arrived"}
+    assert found[0].review_count >= 300 and found[0].low_score_share > 0.75
+    assert (found[-1].topic, found[-1].review_count) == (None, 2)
+    assert sum(topic.review_count for topic in found) == len(comments)
+
+
+def test_long_deliveries_are_learned_in_full_despite_a_mistyped_year(spark, dest):
+    staging = Staging.open(spark, supplied("sf0.01"))
+    days = "if(pmod(hash(order_id), 50) = 0, 9000, 198 + pmod(hash(order_id), 5))"
+    delivered = F.expr(f"timestampadd(DAY, {days}, order_purchase_timestamp)")
+    slow = staging[ORDERS].withColumn("order_delivered_customer_date", delivered)
+    scored = delivery.predict_delivery_days(LiveStar(staging.replacing(ORDERS, slow)), None, dest)
+    assert np.median(column(scored, "predicted_days")) == pytest.approx(200, abs=3)
+
+
 def test_segments(spark, shop, dest):
     data_dir, learnable = shop
     assigned = rows_of(jobs.rfm_clusters(spark, data_dir, dest))
