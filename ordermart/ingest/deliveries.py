@@ -12,6 +12,7 @@ from ordermart.operators.constraints import enforce
 from ordermart.operators.joins import matching
 from ordermart.schemas import BIGINT, STAGING_TABLES, Table
 from ordermart.session import concurrently
+from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Store, Version
 
@@ -70,7 +71,7 @@ def load_deliveries(records: DataFrame, dest: str) -> DataFrame:
     folder for each would end in millions of tiny files. `open_delivery` gives one back.
     """
     spark = records.sparkSession
-    draft = Store(spark, dest).current().draft(keep=())
+    draft = Store(spark, dest).current().draft()
     with checked_once(aimed_at(records, *STAGING_TABLES)) as checked:
         loaded = draft.write(LOAD_REPORT, file_outcomes(checked)).where("outcome = 'loaded'")
 
@@ -97,9 +98,9 @@ def open_delivery(spark: SparkSession, dest: str, delivery_id: int) -> Staging:
 
 def start_appendable(rows: DataFrame, table: Table, dest: str) -> None:
     """Store a keyed table that `append_files` will add to. Its own rows have no delivery."""
-    draft = Store(rows.sparkSession, dest).current().draft(keep=())
+    draft = Store(rows.sparkSession, dest).current().draft()
     undelivered = rows.select(*table.columns, F.lit(None).cast(BIGINT).alias("delivery_id"))
-    enforce(table, draft.write(table.name, undelivered))
+    enforce(table, draft.write(table.name, undelivered, table.layout, rows.count()))
     draft.publish()
 
 
@@ -115,7 +116,7 @@ def append_files(records: DataFrame, table: Table, dest: str) -> Version:
     draft = Store(records.sparkSession, dest).current().draft()
     with checked_once(aimed_at(records, table), [table]) as checked:
         valid = typed_rows(checked, table, "delivery_id").select(*table.columns, "delivery_id")
-        stored = matching(draft.read(table.name), valid, key)
+        stored = matching(draft.lookup(table.name, Keys(valid, key[0])), valid, key)
         claims = stored.selectExpr(*key, "struct(false AS is_new, delivery_id) AS claim").union(
             valid.selectExpr(*key, "struct(true AS is_new, delivery_id) AS claim")
         )

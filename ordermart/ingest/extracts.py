@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.constraints import ConstraintError, Violation, find_violations
+from ordermart.operators.constraints import ConstraintError, find_violations
 from ordermart.operators.joins import union_all
 from ordermart.schemas import STAGING_TABLES, TEXT, Table
 from ordermart.session import concurrently
@@ -60,17 +60,16 @@ def load_staging(
     """Load all eight extracts and replace the staging layer at ``dest`` with them.
 
     A missing file, a value that does not parse, or a null or repeated key fails the load, and
-    readers keep the earlier layer.
+    readers keep the earlier layer. Tables are stored in buckets of their ids, for later merges.
     """
     extracts = find_extracts(spark, source, file_names)
     draft = Store(spark, dest).current().draft(keep=())
 
-    def load(table: Table) -> list[Violation]:
-        stored = draft.write(table.name, read_csv(spark, extracts[table], table))
-        return find_violations(table, stored)
+    def load(table: Table) -> DataFrame:
+        return draft.write(table.name, read_csv(spark, extracts[table], table), table.layout)
 
-    violations = [one for found in concurrently(spark, load, STAGING_TABLES) for one in found]
-    if violations:
+    stored = dict(zip(STAGING_TABLES, concurrently(spark, load, STAGING_TABLES)))
+    if violations := find_violations(stored):
         raise ConstraintError(violations)
     return Staging.of_version(draft.publish())
 

@@ -1,4 +1,4 @@
-"""Ingestion jobs over a folder of source tables. Without ``dest`` they write to scratch space."""
+"""Ingestion jobs over a folder of source tables. Without ``dest`` they use the shared folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.ingest import deliveries, records, sampling
 from ordermart.schemas import EXTRACT_RECORDS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, Table
-from ordermart.session import scratch_folder
+from ordermart.session import result_folder
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Store
 
@@ -17,7 +17,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_table(spark: SparkSession, data_dir: str, dest: str | None, table: Table) -> DataFrame:
     wanted = records.aimed_at(_landed(spark, data_dir), table)
-    stored = records.ingest_records(wanted, dest or scratch_folder(spark, "ingest"), [table])
+    stored = records.ingest_records(wanted, dest or result_folder(spark, "ingest"), [table])
     return stored.read(table.name)
 
 
@@ -44,7 +44,7 @@ def ingest_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Sort all landed records into typed tables and a quarantine; list the refused ones."""
     stored = records.ingest_records(
-        _landed(spark, data_dir), dest or scratch_folder(spark, "ingest")
+        _landed(spark, data_dir), dest or result_folder(spark, "ingest")
     )
     return stored.read(records.QUARANTINE).select(
         "record_id", "delivery_id", "target_table", "reason", "column_name"
@@ -54,14 +54,14 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, dest: str | None = Non
 def ingest_load_report(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Load each delivery strictly, every file whole or not at all; report the outcome per file."""
     return deliveries.load_deliveries(
-        _landed(spark, data_dir), dest or scratch_folder(spark, "deliveries")
+        _landed(spark, data_dir), dest or result_folder(spark, "deliveries")
     )
 
 
 def append_payments(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Append to the stored payments every delivered file that keeps their key intact."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "payments")
+    dest = dest or result_folder(spark, "payments")
     if PAYMENTS.name not in Store(spark, dest).current():
         deliveries.start_appendable(staging[PAYMENTS], PAYMENTS, dest)
     return deliveries.append_files(staging[EXTRACT_RECORDS], PAYMENTS, dest).read(PAYMENTS.name)
@@ -72,6 +72,6 @@ def buyer_sample(
 ) -> DataFrame:
     """Write a repeatable sample of buyers as a staging layer; count its rows per order."""
     sample = sampling.sample_buyers(
-        Staging.open(spark, data_dir), dest or scratch_folder(spark, "sample"), fraction
+        Staging.open(spark, data_dir), dest or result_folder(spark, "sample"), fraction
     )
     return sampling.rows_per_order(sample)

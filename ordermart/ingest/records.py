@@ -146,6 +146,17 @@ def typed_rows(checked: DataFrame, table: Table, *extra: str) -> DataFrame:
     return aimed_at(checked, table).where("reason IS NULL").selectExpr(*extra, *values)
 
 
+def valid_records(records: DataFrame, table: Table) -> DataFrame:
+    """The ``record_id`` and typed columns of the landed records that are valid for one table."""
+    return typed_rows(check_records(aimed_at(records, table), [table]), table, "record_id")
+
+
+def refused_records(checked: DataFrame) -> DataFrame:
+    """The invalid records as they landed, with their ``reason`` and ``column_name``."""
+    refused = checked.where("reason IS NOT NULL")
+    return refused.select(*EXTRACT_RECORDS.columns, "reason", "column_name")
+
+
 def with_record_key(checked: DataFrame) -> DataFrame:
     """Add a valid record's key in one form for all tables: ``key_id`` and, if any, ``key_no``."""
 
@@ -167,9 +178,7 @@ def append_records(
     with checked_once(records, tables) as checked:
         outcomes = dict(checked.groupBy(F.coalesce("reason", F.lit(ACCEPTED))).count().collect())
         outputs = {table.name: typed_rows(checked, table, "record_id") for table in tables}
-        outputs[QUARANTINE] = checked.where("reason IS NOT NULL").select(
-            *EXTRACT_RECORDS.columns, "reason", "column_name"
-        )
+        outputs[QUARANTINE] = refused_records(checked)
         concurrently(records.sparkSession, lambda name: draft.append(name, outputs[name]), outputs)
     if refused := {reason: count for reason, count in outcomes.items() if reason != ACCEPTED}:
         log.warning("%d refused records: %s", sum(refused.values()), refused)
@@ -183,8 +192,15 @@ def append_records(
 def ingest_records(
     records: DataFrame, dest: str, tables: Sequence[Table] = STAGING_TABLES
 ) -> Version:
-    """Replace the typed tables and the quarantine at ``dest`` with the given records."""
-    draft = Store(records.sparkSession, dest).current().draft(keep=())
+    """Replace some typed tables at ``dest``, and their share of the quarantine, by the records."""
+    draft = Store(records.sparkSession, dest).current().draft()
+    draft.notes.pop("records", None)
+    draft.drop(*(table.name for table in tables))
+    if QUARANTINE in draft:
+        refused_before = draft.read(QUARANTINE)
+        of_others = ~F.col("target_table").isin([table.name for table in tables])
+        others = refused_before.where(of_others).join(records, "record_id", "left_anti")
+        draft.write(QUARANTINE, others)
     append_records(draft, records, tables)
     return draft.publish()
 

@@ -82,7 +82,7 @@ def _feature_stages() -> list:
 def predict_lateness(star: LiveStar, dest: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from orders before ``cutoff`` and give each later one its chance of being late."""
     orders = scratch_table(order_features(star), "features")
-    draft = Store(orders.sparkSession, dest).current().draft(keep=())
+    draft = Store(orders.sparkSession, dest).current().draft()
     past = orders.where(f"date_key < '{cutoff}' AND is_late IS NOT NULL")
     learner = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4)
     model = training.fit_and_store(
@@ -102,7 +102,7 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Learn from orders before ``cutoff`` and predict the days that each later one will take."""
     orders = scratch_table(order_features(star, locations), "features")
-    draft = Store(orders.sparkSession, dest).current().draft(keep=())
+    draft = Store(orders.sparkSession, dest).current().draft()
     past = orders.where(f"date_key < '{cutoff}' AND actual_days IS NOT NULL")
     labelled = past.selectExpr("*", "double(actual_days) AS label")
     # Huber's loss learns from long deliveries as they are, and a mistyped year can't pull it away.

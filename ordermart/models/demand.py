@@ -71,7 +71,7 @@ def forecast_demand(
         (F.col("share") * shop_units).alias("forecast_items"),
         "baseline_items",
     )
-    draft = Store(weekly.sparkSession, dest).current().draft(keep=())
+    draft = Store(weekly.sparkSession, dest).current().draft()
     stored = draft.write(FORECAST, forecast)
     errors = stored.selectExpr(
         "sum(abs(actual_items - forecast_items)) AS total_absolute_error",

@@ -108,7 +108,7 @@ def recommend_and_judge(
     )
     history = firsts.where(F.col("day") < cutoff)
     shelves = product_shelves(history)
-    draft = Store(firsts.sparkSession, dest).current().draft(keep=())
+    draft = Store(firsts.sparkSession, dest).current().draft()
     stored = draft.write(RECOMMENDATIONS, recommend(history, shelves, count, loyalty))
 
     later = scratch_table(matching(firsts.where(F.col("day") >= cutoff), history, [PERSON]))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import matching
-from ordermart.schemas import Table
-from ordermart.session import concurrently
+from ordermart.operators.joins import union_all
+from ordermart.schemas import DATE, TEXT, Table
 
 
 class Violation(NamedTuple):
@@ -31,11 +30,6 @@ class ConstraintError(ValueError):
         )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``count``. Null equals null."""
-    return rows.groupBy(*key).count().where("count > 1")
-
-
 def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that the parent lacks, with their ``count`` of rows."""
     used = child.where(F.col(column).isNotNull()).groupBy(column).count()
@@ -43,48 +37,79 @@ def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
 
 
 def find_violations(
-    table: Table,
-    rows: DataFrame,
-    read_parent: Callable[[str], DataFrame] | None = None,
-    changed: DataFrame | None = None,
+    checked: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame] | None = None
 ) -> list[Violation]:
-    """Check every constraint of ``table`` on ``rows`` and list those that are broken.
+    """Check every constraint of some tables, scanning each once, and list those that are broken.
 
-    After a merge into a table that was sound, pass the rows written as ``changed``. Only they
-    and the rows sharing a key with them are examined, and the rest is never shuffled.
+    A foreign key must be found in a checked table or in one of ``parents``, which are not checked
+    themselves. Every row states the key values that it holds and those that it needs, and a single
+    aggregation finds the values that are held twice, or needed and not held. A null in a required
+    column is a need that nothing meets.
     """
-    new_rows = rows if changed is None else changed
-
-    def relevant(stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        return stored if changed is None else matching(stored, changed, key)
-
-    counters = []
-    if table.required:
-        nulls = (f"count_if({name} IS NULL) AS `required({name})`" for name in table.required)
-        counters.append(new_rows.selectExpr(*nulls))
-    for key in table.unique_keys:
-        surplus = f"sum(count - 1) AS `unique({', '.join(key)})`"
-        counters.append(repeated_keys(relevant(rows, key), key).selectExpr(surplus))
-    for column, parent in table.parents.items():
-        unmatched = orphans(new_rows, relevant(read_parent(parent), [column]), column)
-        counters.append(unmatched.selectExpr(f"sum(count) AS `foreign_key({column})`"))
-
-    results = concurrently(rows.sparkSession, lambda one: one.collect()[0].asDict(), counters)
-    return [
-        Violation(table.name, constraint, count)
-        for result in results
-        for constraint, count in result.items()
-        if count
-    ]
-
-
-def enforce(table: Table, rows: DataFrame, changed: DataFrame | None = None) -> None:
+    rules: list[tuple[str, str]] = []
+    statements: dict[str, list[str]] = {}
+
+    def rule(table: Table, kind: str, columns: Sequence[str]) -> int:
+        rules.append((table.name, f"{kind}({', '.join(columns)})"))
+        return len(rules) - 1
+
+    def state(name: str, number: int, value: str, holds="false", needs="false") -> None:
+        statement = f"struct({number} AS rule, {value}, {holds} AS holds, {needs} AS needs)"
+        statements.setdefault(name, []).append(statement)
+
+    for table in checked:
+        for column in table.required:
+            number = rule(table, "required", [column])
+            state(table.name, number, _value(table, ()), needs=f"{column} IS NULL")
+        for key in table.unique_keys:
+            state(table.name, rule(table, "unique", key), _value(table, key), holds="true")
+        for column, parent in table.parents.items():
+            number, value = rule(table, "foreign_key", [column]), _value(table, [column])
+            state(table.name, number, value, needs=f"{column} IS NOT NULL")
+            state(parent, number, value, holds="true")
+    if not rules:
+        return []
+
+    rows_of = {table.name: rows for table, rows in {**(parents or {}), **checked}.items()}
+    stated = (
+        rows_of[name].selectExpr(f"inline(array({', '.join(per_row)}))")
+        for name, per_row in statements.items()
+    )
+    faults = (
+        union_all(stated)
+        .where("holds OR needs")
+        .groupBy("rule", "text", "number")
+        .agg(F.count_if("holds").alias("holders"), F.count_if("needs").alias("needers"))
+        .where("holders <> 1")
+        .groupBy("rule")
+        .agg(F.expr("sum(greatest(holders - 1, 0))"), F.expr("sum(if(holders = 0, needers, 0))"))
+    )
+    found = (
+        Violation(*rules[number], surplus if rules[number][1].startswith("unique") else unmet)
+        for number, surplus, unmet in sorted(faults.collect())
+    )
+    return [violation for violation in found if violation.rows]
+
+
+def _value(table: Table, columns: Sequence[str]) -> str:
+    """SQL for a key in the one form that all keys fit: at most one text and one whole number."""
+    fields = {"text": "string(NULL)", "number": "bigint(NULL)"}
+    for name in columns:
+        kind = table.schema[name].dataType
+        slot = "text" if kind == TEXT else "number"
+        if not fields[slot].endswith("(NULL)"):
+            raise ValueError(f"A key of {table.name} has more than one {slot} column")
+        fields[slot] = {TEXT: name, DATE: f"bigint(unix_date({name}))"}.get(kind, f"bigint({name})")
+    return ", ".join(f"{value} AS {slot}" for slot, value in fields.items())
+
+
+def enforce(table: Table, rows: DataFrame) -> None:
     """Raise `ConstraintError` unless the keys of ``table`` are filled and unique in ``rows``."""
-    if violations := find_violations(table, rows, changed=changed):
+    if violations := find_violations({table: rows}):
         raise ConstraintError(violations)
 
 
 def enforce_unique(name: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Raise `ConstraintError` if ``key``, whose columns may be null, repeats in ``rows``."""
-    if surplus := repeated_keys(rows, key).selectExpr("sum(count - 1)").collect()[0][0]:
+    if surplus := rows.groupBy(*key).count().selectExpr("sum(count - 1)").collect()[0][0]:
         raise ConstraintError([Violation(name, f"unique({', '.join(key)})", surplus)])

@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins. Each runs until it is done, not for a set number of steps.
 
 Intermediate results are written to the shared folder, so a lost executor costs only one step.
+Each is removed once the next one is complete.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_groups
-from ordermart.session import scratch_table
+from ordermart.session import Iteration, scratch_table
 
 _STEPS_PER_WRITE = 6
 
@@ -20,7 +21,8 @@ def ancestors(links: DataFrame) -> DataFrame:
     Path lengths double with each pass. Cycles and several parents are fine, and either end of a
     link may be null.
     """
-    reach = scratch_table(
+    passes = Iteration("reach")
+    reach = passes.advance(
         links.selectExpr("stack(3, node, node, parent, parent, node, parent) AS (node, ancestor)")
         .dropna()
         .distinct()
@@ -28,7 +30,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     known, found = 0, reach.count()
     while found > known:
         lower, upper = reach.toDF("node", "via"), reach.toDF("via", "ancestor")
-        reach = scratch_table(lower.join(upper, "via").select("node", "ancestor").distinct())
+        reach = passes.advance(lower.join(upper, "via").select("node", "ancestor").distinct())
         known, found = found, reach.count()
     return reach
 
@@ -41,7 +43,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = ", ".join(edges.columns)
     oriented = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
-    links = scratch_table(oriented.where("node <> root"), "links")
+    passes = Iteration("links")
+    links = passes.advance(oriented.where("node <> root"))
     while not _only_stars(links):
         onward = _smallest_roots(links).toDF("root", "smallest")
         lifted = join_groups(links, onward, ["root"], "left").selectExpr(
@@ -50,7 +53,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         merged = join_groups(lifted, _smallest_roots(lifted), ["node"]).selectExpr(
             "if(root = smallest, node, root) AS node", "smallest AS root"
         )
-        links = scratch_table(merged.distinct(), "links")
+        links = passes.advance(merged.distinct())
     return links
 
 
@@ -81,11 +84,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     state = scratch_table(start, "scores")
     # A weightless arc to itself carries a node's state through the same join as its messages.
     routes = arcs.union(state.selectExpr("node", "node", "NULL"))
-    node_count = state.count()
+    node_count, passes = state.count(), Iteration("scores")
     while True:
         for _ in range(_STEPS_PER_WRITE):
             state = _pagerank_step(routes, state, damping)
-        state = scratch_table(state, "scores")
+        state = passes.advance(state)
         if _relative_error_bound(state, damping) <= tolerance:
             return state.select("node", "links", (F.col("plain") / node_count).alias("score"))
 

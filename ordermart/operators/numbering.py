@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import materialize
+from ordermart.session import scratch_table
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_BITS = 33
@@ -28,11 +28,11 @@ class Numbered(NamedTuple):
 def number_rows(rows: DataFrame, name: str, start: int = 1) -> Numbered:
     """Put a column in front that counts up from ``start`` in the rows' present order.
 
-    The rows are not shuffled. They are checkpointed with their place in their partition, so a
+    The rows are not shuffled. They are stored with their place in their partition, so a
     retried task cannot renumber them, and then shifted by the sizes of the partitions before.
-    Only those sizes are collected.
+    Counting those reads one column, and only they are collected.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    placed = scratch_table(rows.withColumn("_place", F.monotonically_increasing_id()), "numbered")
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))

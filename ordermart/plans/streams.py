@@ -12,6 +12,7 @@ from ordermart.sources.staging import Staging
 from ordermart.sources.store import Store
 from ordermart.streaming import latest, loads, review_matches, totals
 from ordermart.streaming.runner import read_landing
+from ordermart.warehouse.build import build_warehouse
 from ordermart.warehouse.order_changes import store_orders
 
 
@@ -26,11 +27,18 @@ def _store_orders(staging: Staging, dest: str) -> None:
     store_orders(staging[ORDERS], dest)
 
 
+def _build(staging: Staging, dest: str) -> None:
+    build_warehouse(staging, dest).or_raise()
+
+
 STREAMS = {
     "records": StreamPlan(loads.stream_records, (EXTRACT_RECORDS,)),
     "fact": StreamPlan(
         loads.stream_fact, (ORDER_ITEMS,), joins_staging=True, prepare=loads.publish_dimensions
     ),
+    "checked_items": StreamPlan(
+        loads.stream_checked_items, (EXTRACT_RECORDS,), joins_staging=True, prepare=_build
+    ),
     "monthly_category_revenue": StreamPlan(
         totals.stream_monthly_category_revenue, (ORDER_ITEMS,), joins_staging=True
     ),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, total
-from ordermart.functions.orders import day_of
+from ordermart.functions.orders import day_of, month_of
 from ordermart.ingest import records as landed
 from ordermart.operators.constraints import orphans
 from ordermart.operators.joins import union_all
@@ -183,3 +183,14 @@ def control_totals(star: Star) -> DataFrame:
             total("price").alias("price_total"),
         )
     )
+
+
+def monthly_control_totals(fact: DataFrame) -> DataFrame:
+    """Counts and sums per month, which show if a fact row is lost, doubled or renumbered."""
+    return fact.groupBy(month_of().alias("month")).agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("order_id").alias("order_count"),
+        total("price").alias("price_total"),
+        total("freight_value").alias("freight_total"),
+        F.sum(F.col("fact_key").cast("decimal(38,0)")).alias("key_total"),
+    )

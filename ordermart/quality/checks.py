@@ -14,6 +14,7 @@ from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT, ORDER_ITEMS
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Version
 from ordermart.warehouse.dimensions import customer_rows, product_rows
+from ordermart.warehouse.order_changes import APPLIED_UPDATES
 from ordermart.warehouse.star import LiveStar
 
 # Faults in the source data that show on a single fact row.
@@ -57,9 +58,13 @@ class CheckedTables(NamedTuple):
 
     @classmethod
     def stored(cls, staging: Staging, warehouse: Version) -> CheckedTables:
-        """A warehouse as it was written."""
+        """A warehouse as it was written. Items of orders that it has deleted are not missed."""
+        items = staging[ORDER_ITEMS]
+        if APPLIED_UPDATES in warehouse:
+            deleted = warehouse.read(APPLIED_UPDATES).where("is_deleted")
+            items = items.join(deleted, "order_id", "left_anti")
         stored = (warehouse.read(table.name) for table in (FACT, DIM_PRODUCT, DIM_CUSTOMER))
-        return cls(staging[ORDER_ITEMS], *stored)
+        return cls(items, *stored)
 
     @classmethod
     def preview(cls, staging: Staging) -> CheckedTables:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.quality import audits, checks
 from ordermart.schemas import EXTRACT_RECORDS, ORDER_ITEMS, PAYMENTS
-from ordermart.session import scratch_folder
+from ordermart.session import result_folder
 from ordermart.sources.staging import Staging
 from ordermart.warehouse.build import build_warehouse
 from ordermart.warehouse.star import LiveStar
@@ -15,7 +15,7 @@ from ordermart.warehouse.star import LiveStar
 def dq_report(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Build the warehouse, run the eight checks on what was stored and list those that fail."""
     staging = Staging.open(spark, data_dir)
-    built = build_warehouse(staging, dest or scratch_folder(spark, "star"))
+    built = build_warehouse(staging, dest or result_folder(spark, "star"))
     return checks.quality_report(checks.CheckedTables.stored(staging, built.tables))
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+from ordermart.sources.buckets import Layout
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -25,6 +27,7 @@ class Table:
 
     Parquet enforces no constraint, so jobs check them before they publish a table.
     ``parents`` maps a column to the table that must hold its value under the same name.
+    ``layout`` is how the table is stored, so that a change reads only the buckets of its ids.
     """
 
     name: str
@@ -33,6 +36,7 @@ class Table:
     natural_key: tuple[str, ...] = ()
     also_required: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +55,7 @@ def _columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+_BY_ORDER = Layout("order_id")
 _ORDER_COLUMNS = {
     "order_id": TEXT,
     "customer_id": TEXT,
@@ -72,8 +77,9 @@ CUSTOMERS = Table(
         customer_state=TEXT,
     ),
     key=("customer_id",),
+    layout=Layout("customer_id"),
 )
-ORDERS = Table("raw_orders", _columns(**_ORDER_COLUMNS), key=("order_id",))
+ORDERS = Table("raw_orders", _columns(**_ORDER_COLUMNS), key=("order_id",), layout=_BY_ORDER)
 ORDER_ITEMS = Table(
     "raw_order_items",
     _columns(
@@ -86,6 +92,7 @@ ORDER_ITEMS = Table(
         freight_value=AMOUNT,
     ),
     key=("order_id", "order_item_id"),
+    layout=_BY_ORDER,
 )
 PRODUCTS = Table(
     "raw_products",
@@ -102,11 +109,13 @@ PRODUCTS = Table(
         product_width_cm=MEASURE,
     ),
     key=("product_id",),
+    layout=Layout("product_id"),
 )
 SELLERS = Table(
     "raw_sellers",
     _columns(seller_id=TEXT, seller_zip_code_prefix=TEXT, seller_city=TEXT, seller_state=TEXT),
     key=("seller_id",),
+    layout=Layout("seller_id"),
 )
 PAYMENTS = Table(
     "raw_order_payments",
@@ -118,6 +127,7 @@ PAYMENTS = Table(
         payment_value=AMOUNT,
     ),
     key=("order_id", "payment_sequential"),
+    layout=_BY_ORDER,
 )
 REVIEWS = Table(
     "raw_order_reviews",
@@ -130,6 +140,7 @@ REVIEWS = Table(
         review_creation_date=TIMESTAMP,
         review_answer_timestamp=TIMESTAMP,
     ),
+    layout=_BY_ORDER,
 )
 TRANSLATIONS = Table(
     "raw_category_translation",
@@ -171,6 +182,17 @@ ORDER_UPDATES = Table(
         received_at=TIMESTAMP,
     ),
 )
+
+
+def _change_feed(name: str, table: Table) -> Table:
+    """Whole rows of ``table`` after a change. A later change has a greater ``update_id``."""
+    columns = {column.name: column.dataType for column in table.schema}
+    return Table(name, _columns(update_id=BIGINT, **columns, received_at=TIMESTAMP))
+
+
+CUSTOMER_UPDATES = _change_feed("customer_updates", CUSTOMERS)
+PRODUCT_UPDATES = _change_feed("product_updates", PRODUCTS)
+SELLER_UPDATES = _change_feed("seller_updates", SELLERS)
 ZIP_POINTS = Table(
     "zip_points", _columns(zip_code_prefix=TEXT, lat=DOUBLE, lng=DOUBLE, city=TEXT, state=TEXT)
 )
@@ -199,6 +221,7 @@ DIM_CUSTOMER = Table(
     key=("customer_key",),
     natural_key=("customer_id",),
     also_required=("customer_unique_id",),
+    layout=CUSTOMERS.layout,
 )
 DIM_PRODUCT = Table(
     "dim_product",
@@ -213,12 +236,14 @@ DIM_PRODUCT = Table(
     ),
     key=("product_key",),
     natural_key=("product_id",),
+    layout=PRODUCTS.layout,
 )
 DIM_SELLER = Table(
     "dim_seller",
     _columns(seller_key=BIGINT, seller_id=TEXT, city=TEXT, state=TEXT),
     key=("seller_key",),
     natural_key=("seller_id",),
+    layout=SELLERS.layout,
 )
 FACT = Table(
     "fact_order_items",
@@ -247,7 +272,21 @@ FACT = Table(
         "product_key": DIM_PRODUCT.name,
         "seller_key": DIM_SELLER.name,
     },
+    layout=Layout("order_id", sort_by=("order_status", "date_key")),
+)
+# Staged items that are not in the fact: their order's customer, and which parents they are missing.
+WAITING_ITEMS = Table(
+    "waiting_items",
+    T.StructType([*ORDER_ITEMS.schema, *_columns(customer_id=TEXT, missing=TEXT)]),
+    layout=_BY_ORDER,
 )
 
-DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER)
+DIMENSION_SOURCES = {DIM_CUSTOMER: CUSTOMERS, DIM_PRODUCT: PRODUCTS, DIM_SELLER: SELLERS}
+DIMENSION_FEEDS = {
+    DIM_CUSTOMER: CUSTOMER_UPDATES,
+    DIM_PRODUCT: PRODUCT_UPDATES,
+    DIM_SELLER: SELLER_UPDATES,
+}
+KEYED_DIMENSIONS = tuple(DIMENSION_SOURCES)
+DIMENSIONS = (DIM_DATE, *KEYED_DIMENSIONS)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT)

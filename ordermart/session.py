@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermart.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_temporary: ContextVar[ExitStack | None] = ContextVar("temporary_scratch", default=None)
 
 # No result depends on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
@@ -76,9 +80,47 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def result_folder(spark: SparkSession, label: str) -> str:
+    """A new path for the output of a job that was given no destination, apart from all scratch."""
+    return f"{shared_folder(spark)}/results/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path for intermediate data."""
+    folder = Folder(spark, f"{shared_folder(spark)}/scratch")
+    name = folder.reserve(label)
+    if (made_in_block := _temporary.get()) is not None:
+        made_in_block.callback(folder.discard, name)
+    return folder.path(name)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[ExitStack]:
+    """Remove the scratch data that is made inside the block when the block ends.
+
+    To keep it for longer, take it over with ``pop_all()`` on what the block yields.
+    """
+    with ExitStack() as made_in_block:
+        token = _temporary.set(made_in_block)
+        try:
+            yield made_in_block
+        finally:
+            _temporary.reset(token)
+
+
+class Iteration:
+    """The state of a loop as a scratch table. Writing the next state removes the one before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._previous = ExitStack()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        with temporary_scratch() as made:
+            state, previous = scratch_table(rows, self._label), self._previous
+            self._previous = made.pop_all()
+        previous.close()
+        return state
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -103,7 +145,10 @@ def concurrently(
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.reports.customers import rfm_measures
-from ordermart.session import scratch_folder
+from ordermart.session import result_folder
 from ordermart.sketches import best_sellers, buyers, quantiles
 from ordermart.sources.store import Store
 from ordermart.warehouse.star import LiveStar
@@ -15,14 +15,14 @@ def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, dest: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per month and category, and estimate every subtotal from those."""
-    store = Store(spark, dest or scratch_folder(spark, "sketches"))
+    store = Store(spark, dest or result_folder(spark, "sketches"))
     sketches = buyers.buyer_count_sketches(LiveStar.open(spark, data_dir))
     return buyers.distinct_buyers(store.put("buyer_count_sketches", sketches))
 
 
 def approx_month_overlap(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Store a buyer sketch per month, and estimate the buyers that each two months share."""
-    store = Store(spark, dest or scratch_folder(spark, "sketches"))
+    store = Store(spark, dest or result_folder(spark, "sketches"))
     sketches = buyers.monthly_buyer_sketches(LiveStar.open(spark, data_dir))
     return buyers.month_overlap(store.put("monthly_buyer_sketches", sketches))
 

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.sources.store import Store
+from ordermart.sources.store import Store, Version
 
 STAGING_LAYER = "staging"
 WAREHOUSE_LAYER = "warehouse"
-LAYOUT_LAYER = "layout"
 REPORT_LAYER = "report"
-LAYERS = (STAGING_LAYER, WAREHOUSE_LAYER, LAYOUT_LAYER, REPORT_LAYER)
+LAYERS = (STAGING_LAYER, WAREHOUSE_LAYER, REPORT_LAYER)
 
 
 class Catalog:
-    """A root folder with one store per layer."""
+    """A root folder with one store per layer.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A layer shows its newest published version, unless a keyword of its name pins another, such as
+    an older one or a refused build.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **pinned: Version):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._pinned = pinned
 
     def location(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -26,15 +30,18 @@ class Catalog:
     def store(self, layer: str) -> Store:
         return Store(self.spark, self.location(layer))
 
+    def version(self, layer: str) -> Version:
+        return self._pinned.get(layer) or self.store(layer).current()
+
     def table(self, layer: str, name: str) -> DataFrame:
-        """Open a published table with its stored types; an unknown name is an error."""
-        return self.store(layer).read(name)
+        """Open a table with its stored types; an unknown name is an error."""
+        return self.version(layer).read(name)
 
     def register(self, *layers: str) -> list[str]:
-        """Make the layers' published tables temporary views of their names, and list them."""
+        """Make the layers' tables temporary views of their names, and list them."""
         names = []
         for layer in layers or LAYERS:
-            version = self.store(layer).current()
+            version = self.version(layer)
             for name in version.tables:
                 version.read(name).createOrReplaceTempView(name)
                 names.append(name)

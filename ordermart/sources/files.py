@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The paths that this run has invented for itself. Nothing else is ever removed.
+_reserved: set[str] = set()
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. Names are relative to it."""
@@ -32,6 +35,23 @@ class Folder:
         """Bytes in a file, or in everything below a folder."""
         return self._files.getContentSummary(self._handle(name)).getLength()
 
+    def file_count(self, name: str) -> int:
+        return self._files.getContentSummary(self._handle(name)).getFileCount()
+
+    def reserve(self, prefix: str) -> str:
+        """A new name, for a folder that this run will write and may `discard` again."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _reserved.add(self.path(name))
+        return name
+
+    def discard(self, name: str) -> bool:
+        """Remove a folder if this very run has reserved its name, and say whether it has."""
+        if self.path(name) not in _reserved:
+            return False
+        self._files.delete(self._handle(name), True)
+        _reserved.discard(self.path(name))
+        return True
+
     def modified(self, name: str) -> int:
         return self._files.getFileStatus(self._handle(name)).getModificationTime()
 

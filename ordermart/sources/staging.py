@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.schemas import STAGING_TABLES, Table
-from ordermart.sources.store import Store, UnknownTableError, Version
+from ordermart.session import concurrently
+from ordermart.sources.buckets import Keys
+from ordermart.sources.store import Draft, Store, UnknownTableError, Version
 
 
 @dataclass(frozen=True)
 class Staging:
     """Source tables, opened when first asked for: ``staging[ORDERS]``.
 
-    ``fingerprint`` gives a text that changes whenever the stored tables do, or None if that
-    can't be known. A stopped build is resumed only for an equal fingerprint.
+    ``fingerprint`` gives a text that changes whenever the stored tables do, or None if that can't
+    be known. Earlier work is reused only for an equal fingerprint. ``finder`` looks rows up by key
+    where that can be done better than by a scan.
     """
 
     spark: SparkSession
     opener: Callable[[Table], DataFrame]
     fingerprint: Callable[[], str | None] = lambda: None
+    finder: Callable[[Table, Keys], DataFrame] | None = None
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self.opener(table)
@@ -46,11 +50,12 @@ class Staging:
 
     @classmethod
     def of_version(cls, version: Version) -> Staging:
-        """The staging tables of one stored version."""
+        """The tables of one stored version."""
         return cls(
             version.store.spark,
             lambda table: version.read(table.name).select(*table.columns),
             lambda: f"{version.store.folder.location} {sorted(version.tables.items())}",
+            lambda table, keys: version.lookup(table.name, keys).select(*table.columns),
         )
 
     @classmethod
@@ -64,7 +69,48 @@ class Staging:
 
         return cls(spark, pick)
 
+    def lookup(self, table: Table, keys: Keys) -> DataFrame:
+        """The rows of a table that have one of the keys."""
+        return self.finder(table, keys) if self.finder else keys.pick(self[table])
+
     def replacing(self, table: Table, rows: DataFrame) -> Staging:
         """The same layer with other rows in one table."""
-        rows = rows.select(*table.columns)
-        return Staging(self.spark, lambda wanted: rows if wanted is table else self[wanted])
+        frames = {table: rows.select(*table.columns)}
+        return self.taking(frames, self.of_frames(self.spark, frames))
+
+    def taking(self, tables: Collection[Table], other: Staging) -> Staging:
+        """The same layer with some tables taken from another."""
+
+        def source(table: Table) -> Staging:
+            return other if table in tables else self
+
+        def find(table: Table, keys: Keys) -> DataFrame:
+            return source(table).lookup(table, keys)
+
+        finder = find if self.finder or other.finder else None
+        return Staging(self.spark, lambda table: source(table)[table], finder=finder)
+
+    def copy_into(self, draft: Draft, tables: Iterable[Table] = STAGING_TABLES) -> None:
+        """Write tables into a draft, each in its layout."""
+
+        def copy(table: Table) -> None:
+            draft.write(table.name, self[table], table.layout, table.layout and self[table].count())
+
+        concurrently(self.spark, copy, tables)
+
+    def arranged_for(self, dest: str, tables: Collection[Table]) -> Staging:
+        """The same layer, in which a job that writes to ``dest`` can look up ``tables`` by key.
+
+        A loaded layer is arranged already. Plain tables are copied into buckets below ``dest``,
+        once; the copy serves later runs for as long as the fingerprint stays the same.
+        """
+        if self.finder:
+            return self
+        copy, fingerprint = Store(self.spark, f"{dest}/_sources").current(), self.fingerprint()
+        is_current = fingerprint and copy.notes.get("fingerprint") == fingerprint
+        draft = copy.draft(keep=copy.tables if is_current else ())
+        if lacking := [table for table in tables if table.name not in draft]:
+            self.copy_into(draft, lacking)
+            draft.notes["fingerprint"] = fingerprint
+            copy = draft.publish()
+        return self.taking(tables, self.of_version(copy))

@@ -2,50 +2,63 @@
 
 Overwriting Parquet in place breaks running readers and leaves a mess when a job dies. So every
 write goes to a new folder, and a small numbered JSON file, written last, says which folders make
-up which table. Nothing is ever changed or removed: a DataFrame opened on one version keeps
-working after the next is published. A store has one writer at a time.
+up which table. No file is ever changed: a DataFrame opened on one version keeps working after the
+next is published, until its version is expired. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_groups, matching, union_all
+from ordermart.operators.joins import join_groups, union_all
+from ordermart.sources.buckets import BUCKET, Keys, Layout, bucket_count, bucket_of
 from ordermart.sources.files import Folder
 
 # Flags on merged rows: the row voids older rows with its key; the row only records a delete.
 _REPLACES, _DELETED = "_replaces", "_deleted"
 _PART_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
 MAX_PARTS = 16
-
-Picker = Callable[[DataFrame], DataFrame]
-
-
-def _everything(rows: DataFrame) -> DataFrame:
-    return rows
+# Rows that take no more than this stay in one folder, so that a small batch is a few files.
+MAX_UNBUCKETED_BYTES = 512 * 1024
+# Parquet skips whole pages by their minimum and maximum, so sorted files get short ones.
+_SORTED_FILES = {"parquet.page.row.count.limit": "1024"}
 
 
 class UnknownTableError(LookupError):
     """Raised for a table that has not been published."""
 
 
+class DestinationInUseError(ValueError):
+    """Raised in place of a write that would make other published tables wrong."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie: a full write, then any appends and merges, oldest first."""
+    """Where a table's rows lie: a full write, then any appends and merges, oldest first.
+
+    All parts follow the table's ``layout``. ``buckets`` says how many each has, if more than one.
+    """
 
     ddl: str
     parts: list[str]
     partition_by: list[str] = field(default_factory=list)
     merge_key: list[str] = field(default_factory=list)
+    layout: Layout | None = None
+    buckets: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, fields: dict) -> StoredTable:
+        layout = fields.get("layout")
+        return cls(**{**fields, "layout": layout and Layout(layout[0], tuple(layout[1]))})
 
 
 @dataclass
@@ -62,21 +75,21 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, with all its merges applied."""
-        return self._resolve(self._table(name), _everything)
+        return self._resolve(self._table(name), None)
 
-    def lookup(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of a table whose ``key`` occurs in ``batch``.
+    def lookup(self, name: str, keys: Keys) -> DataFrame:
+        """The rows of a table that have one of the keys.
 
-        For the key that the table is merged by, rows are picked before merges are applied to
-        them. A small batch then costs a scan, however many changes have piled up.
+        If the table is bucketed by their column, only their buckets are read, in every part, and
+        rows are picked before merges are applied to them.
         """
         table = self._table(name)
-        if table.merge_key != list(key):
-            return matching(self.read(name), batch, key)
-        return self._resolve(table, lambda rows: matching(rows, batch, key))
+        if table.merge_key and keys.column not in table.merge_key:
+            return keys.pick(self.read(name))
+        return self._resolve(table, keys)
 
     def draft(self, keep: Iterable[str] | None = None) -> Draft:
-        """Start the next version from all tables of this one, or from those named in ``keep``."""
+        """Start the next version from all of this one, or from just the tables in ``keep``."""
         names = self.tables if keep is None else keep
         notes = dict(self.notes) if keep is None else {}
         return Draft(self.store, self.number, {name: self.tables[name] for name in names}, notes)
@@ -89,28 +102,38 @@ class Version:
             )
         return self.tables[name]
 
-    def _scan(self, ddl: str, parts: Sequence[str]) -> DataFrame:
-        return self.store.spark.read.schema(ddl).parquet(*map(self.store.folder.path, parts))
-
-    def _resolve(self, table: StoredTable, pick: Picker) -> DataFrame:
+    def _scan(
+        self, table: StoredTable, parts: list[str], keys: Keys | None = None, flags: bool = False
+    ) -> DataFrame:
+        ddl = f"{table.ddl}, {_REPLACES} BOOLEAN, {_DELETED} BOOLEAN" if flags else table.ddl
+        spark, path = self.store.spark, self.store.folder.path
+        plain = [path(part) for part in parts if part not in table.buckets]
+        scans = [spark.read.schema(ddl).parquet(*plain)] if plain else []
+        for part in (part for part in parts if part in table.buckets):
+            rows = _open_buckets(spark, ddl, path(part))
+            if keys and keys.column == table.layout.bucket_by:
+                wanted = ", ".join(map(str, keys.buckets(table.buckets[part])))
+                rows = rows.where(f"{BUCKET} IN ({wanted or 'NULL'})")
+            scans.append(rows.drop(BUCKET))
+        return union_all(scans)
+
+    def _resolve(self, table: StoredTable, keys: Keys | None) -> DataFrame:
         if not table.merge_key:
-            return pick(self._scan(table.ddl, table.parts))
-        changes, replaced = self._changes(table, table.parts[1:], pick)
-        first_write = pick(self._scan(table.ddl, table.parts[:1]))
+            return _picked(self._scan(table, table.parts, keys), keys)
+        changes, replaced = self._changes(table, table.parts[1:], keys)
+        first_write = _picked(self._scan(table, table.parts[:1], keys), keys)
         untouched = join_groups(first_write, replaced, table.merge_key, "left_anti")
-        live_changes = changes.where(f"{_DELETED} IS NOT TRUE").drop(_REPLACES, _DELETED)
-        return untouched.unionByName(live_changes)
+        return untouched.unionByName(_live(changes))
 
     def _changes(
-        self, table: StoredTable, parts: Sequence[str], pick: Picker = _everything
+        self, table: StoredTable, parts: list[str], keys: Keys | None = None
     ) -> tuple[DataFrame, DataFrame]:
         """The flagged rows of ``parts`` that no later part voids, and the keys they replace."""
-        ddl = f"{table.ddl}, {_REPLACES} BOOLEAN, {_DELETED} BOOLEAN"
         aged = (
-            self._scan(ddl, [part]).selectExpr("*", f"{age} AS _part")
+            self._scan(table, [part], keys, flags=True).selectExpr("*", f"{age} AS _part")
             for age, part in enumerate(parts)
         )
-        rows = pick(union_all(aged))
+        rows = _picked(union_all(aged), keys)
         newest = F.max("_part").alias("_replaced_in")
         replaced = rows.where(_REPLACES).groupBy(*table.merge_key).agg(newest)
         if len(parts) > 1:
@@ -125,18 +148,31 @@ class Draft(Version):
     ``number`` is that of the version it started from until it is published.
     """
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table whole, and return it as stored."""
-        part = self._write_part(name, rows, partition_by)
-        self.tables[name] = StoredTable(_ddl(rows), [part], list(partition_by))
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        n_rows: int | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace a table whole, and return it as stored.
+
+        A ``layout`` lasts through appends and merges. Pass ``n_rows`` with it if that is known; it
+        saves a pass. A table with folders of the caller's own choice can only be written whole.
+        """
+        empty = StoredTable(_ddl(rows), [], list(partition_by), layout=layout)
+        self.tables[name] = self._with_part(name, empty, rows, n_rows)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return the added rows as stored."""
+    def append(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, n_rows: int | None = None
+    ) -> DataFrame:
+        """Add rows to a table, which is created if need be, and return the added rows as stored."""
         if name not in self.tables:
-            return self.write(name, rows)
+            return self.write(name, rows, layout, n_rows)
         self._require_fit(name, rows)
-        return self._scan(_ddl(rows), [self._add_part(name, rows)])
+        return self._add_part(name, self.tables[name], rows, n_rows)
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
@@ -144,10 +180,11 @@ class Draft(Version):
         """Replace all stored rows that share a ``key`` with ``rows``; return the new ones.
 
         Keys in ``clear`` lose their stored rows even if ``rows`` brings none for them. Only the
-        change is written, and it is applied when the table is read.
+        change is written, and it is applied when the table is read. A new table is bucketed by the
+        key's first column.
         """
         if name not in self.tables:
-            return self.write(name, rows)
+            return self.write(name, rows, Layout(key[0]))
         self._require_fit(name, rows)
         if self.tables[name].merge_key not in ([], list(key)):
             self.compact(name)
@@ -155,12 +192,25 @@ class Draft(Version):
         if clear is not None:
             deletes = clear.selectExpr(*key, f"true AS {_REPLACES}", f"true AS {_DELETED}")
             flagged = flagged.unionByName(deletes, allowMissingColumns=True)
-        part = self._add_part(name, flagged, merge_key=list(key))
-        return self._scan(_ddl(flagged), [part]).where(f"NOT {_DELETED}").drop(_REPLACES, _DELETED)
+        return self._add_part(name, replace(self.tables[name], merge_key=list(key)), flagged)
+
+    def add_column(self, name: str, column: str, kind: str) -> None:
+        """Give a table a last column, unless it has it. No file changes; old rows read as null."""
+        table = self._table(name)
+        if f"`{column}`" not in table.ddl:
+            self.tables[name] = replace(table, ddl=f"{table.ddl}, `{column}` {kind}")
+
+    def drop(self, *names: str) -> None:
+        """Leave these tables, if there are any, out of this version."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one plain Parquet folder."""
-        self.write(name, self.read(name))
+        """Rewrite a table as one part in its layout, without the rows that merges have voided."""
+        table = self._table(name)
+        at_most = self._scan(table, table.parts).count() if table.layout else None
+        rows = self.read(name) if table.layout else self.read(name).hint("rebalance")
+        self.write(name, rows, table.layout, at_most, table.partition_by)
 
     def publish(self) -> Version:
         """Show this draft to new readers. Fails if another version was published meanwhile."""
@@ -170,7 +220,7 @@ class Draft(Version):
 
     def new_part(self, name: str) -> str:
         """An unused folder, relative to the store, for files that belong to this draft."""
-        return f"{name}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        return self.store.folder.reserve(f"{name}/{self.number + 1:06d}")
 
     def to_json(self) -> str:
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
@@ -182,18 +232,38 @@ class Draft(Version):
         if _ddl(rows) != self.tables[name].ddl:
             raise ValueError(f"{name} has columns ({self.tables[name].ddl}), not ({_ddl(rows)})")
 
-    def _write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = self.new_part(name)
-        rows.write.partitionBy(*partition_by).parquet(self.store.folder.path(part))
-        return part
-
-    def _add_part(self, name: str, rows: DataFrame, **changes: list[str]) -> str:
-        part = self._write_part(name, rows)
-        table = self.tables[name]
-        self.tables[name] = replace(table, parts=[*table.parts, part], **changes)
-        if len(table.parts) >= MAX_PARTS:
+    def _with_part(
+        self, name: str, table: StoredTable, rows: DataFrame, n_rows: int | None = None
+    ) -> StoredTable:
+        """Write ``rows`` in the table's layout, and return the table with that part added."""
+        part, folder, layout = self.new_part(name), self.store.folder, table.layout
+        extended = replace(table, parts=[*table.parts, part])
+        if not layout:
+            rows.write.partitionBy(*table.partition_by).parquet(folder.path(part))
+        elif (n_buckets := bucket_count(n_rows or 0)) > 1:
+            # Rebalancing gathers each bucket in a task, but splits one that a hot key has bloated.
+            rows = rows.withColumn(BUCKET, bucket_of(layout.bucket_by, n_buckets))
+            rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *layout.order)
+            rows.write.options(**_SORTED_FILES).partitionBy(BUCKET).parquet(folder.path(part))
+            extended = replace(extended, buckets={**table.buckets, part: n_buckets})
+        else:
+            rows = rows.sortWithinPartitions(*layout.order)
+            rows.write.options(**_SORTED_FILES).parquet(folder.path(part))
+            if n_rows is None and folder.size(part) > MAX_UNBUCKETED_BYTES:
+                written = self.store.spark.read.schema(rows.schema).parquet(folder.path(part))
+                extended = self._with_part(name, table, written, written.count())
+                folder.discard(part)
+        return extended
+
+    def _add_part(
+        self, name: str, table: StoredTable, rows: DataFrame, n_rows: int | None = None
+    ) -> DataFrame:
+        table = self.tables[name] = self._with_part(name, table, rows, n_rows)
+        if len(table.parts) > MAX_PARTS:
             self._fold_newest_parts(name)
-        return part
+        if table.merge_key:
+            return _live(self._scan(table, table.parts[-1:], flags=True))
+        return self._scan(table, table.parts[-1:])
 
     def _fold_newest_parts(self, name: str) -> None:
         """Keep reads cheap by rewriting the newest parts as one.
@@ -208,10 +278,11 @@ class Draft(Version):
         if start == 0:
             self.compact(name)
             return
-        newest = table.parts[start:]
-        rows = self._changes(table, newest)[0] if table.merge_key else self._scan(table.ddl, newest)
-        folded = self._write_part(name, rows.hint("rebalance"))
-        self.tables[name] = replace(table, parts=[*table.parts[:start], folded])
+        newest, older = table.parts[start:], table.parts[:start]
+        rows = self._changes(table, newest)[0] if table.merge_key else self._scan(table, newest)
+        buckets = {part: count for part, count in table.buckets.items() if part in older}
+        rest = replace(table, parts=older, buckets=buckets)
+        self.tables[name] = self._with_part(name, rest, rows.hint("rebalance"))
 
 
 class Store:
@@ -239,8 +310,8 @@ class Store:
         draft.write(name, rows)
         return draft.publish().read(name)
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders that none of the newest versions needs, for an operator to expire.
+    def unused_parts(self, keep_versions: int = 2) -> list[str]:
+        """The folders, relative to the store, that none of the newest versions needs.
 
         Folders of a draft that may still be published are not listed.
         """
@@ -253,7 +324,7 @@ class Store:
             needed.update(part for table in version.tables.values() for part in table.parts)
             needed.update(note for note in version.notes.values() if isinstance(note, str))
         return [
-            self.folder.path(f"{name}/{part}")
+            f"{name}/{part}"
             for name in self.folder.names()
             for part in Folder(self.spark, self.folder.path(name)).names()
             if (written_for := _PART_NAME.fullmatch(part))
@@ -261,10 +332,18 @@ class Store:
             and f"{name}/{part}" not in needed
         ]
 
+    def expire(self, keep_versions: int = 2) -> list[str]:
+        """Remove the unused parts that this run wrote, and return the paths of all other ones.
+
+        What an earlier run wrote is never removed here. That is left to the store's operator.
+        """
+        unused = self.unused_parts(keep_versions)
+        return [self.folder.path(part) for part in unused if not self.folder.discard(part)]
+
     def load(self, file: str, number: int) -> Version:
         """The version described by a file that holds `Draft.to_json`."""
         content = json.loads(self.folder.read_text(file))
-        tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
+        tables = {name: StoredTable.from_json(table) for name, table in content["tables"].items()}
         return Version(self, number, tables, content["notes"])
 
     def _newest_number(self) -> int:
@@ -278,6 +357,20 @@ class Store:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
 
 
+@lru_cache(maxsize=64)
+def _open_buckets(spark: SparkSession, ddl: str, path: str) -> DataFrame:
+    """A part never changes, so its many folders are listed once and not for every batch."""
+    return spark.read.schema(f"{ddl}, {BUCKET} INT").parquet(path)
+
+
+def _picked(rows: DataFrame, keys: Keys | None) -> DataFrame:
+    return keys.pick(rows) if keys else rows
+
+
+def _live(flagged: DataFrame) -> DataFrame:
+    return flagged.where(f"{_DELETED} IS NOT TRUE").drop(_REPLACES, _DELETED)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:06d}.json"
 

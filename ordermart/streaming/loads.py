@@ -5,22 +5,44 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.ingest.records import append_records
-from ordermart.operators.constraints import enforce_unique
-from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT
-from ordermart.session import concurrently
+from ordermart.ingest.records import append_records, valid_records
+from ordermart.operators.constraints import ConstraintError, enforce_unique
+from ordermart.operators.joins import join_groups
+from ordermart.schemas import (
+    DIMENSION_SOURCES,
+    FACT,
+    KEYED_DIMENSIONS,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    REVIEWS,
+    Table,
+)
+from ordermart.session import concurrently, scratch_table, temporary_scratch
+from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Draft, Version
 from ordermart.streaming.runner import start_into_store
 from ordermart.warehouse.build import WarehouseBuild
 from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar
-from ordermart.warehouse.increments import fact_rows_of_items
-from ordermart.warehouse.keys import with_new_keys
+from ordermart.warehouse.increments import (
+    DUPLICATE,
+    INSERTED,
+    OFF_CALENDAR,
+    UNMATCHED,
+    insert_items,
+)
+from ordermart.warehouse.upserts import latest_rows, merge_dimension, usable_rows
 
 log = logging.getLogger(__name__)
 
+REFUSED_ITEMS = "refused_items"
+INSERTED_RECORDS = "inserted_item_records"
+_OFF_CALENDAR_RULE = "foreign_key(date_key)"
+
 
 def stream_records(records: DataFrame, dest: str, every: str | None = None) -> StreamingQuery:
     """Append valid records to the eight typed tables, and the others to the quarantine."""
@@ -36,11 +58,12 @@ def publish_dimensions(
     hold up a live load.
     """
     build = WarehouseBuild(staging, dest, calendar)
+    build.require_no_fact()
     build.store_dimensions()
     concurrently(
         staging.spark,
         lambda table: enforce_unique(table.name, build.draft.read(table.name), table.natural_key),
-        (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER),
+        KEYED_DIMENSIONS,
     )
     return build.draft.publish()
 
@@ -50,16 +73,93 @@ def stream_fact(
 ) -> StreamingQuery:
     """Append arriving items to the fact of the warehouse at ``dest``, with new fact keys.
 
-    Orders, payments and reviews come from ``staging``. Items that find no order, customer,
-    product or seller are counted in the note ``unmatched_items``.
+    Orders, payments and reviews come from ``staging``. Items that find no match, or that the fact
+    has already, go to ``refused_items``. Purchases outside the calendar are kept and reported. The
+    notes ``unmatched_items``, ``duplicate_items`` and ``off_calendar_items`` count them all.
     """
+    sources = staging.arranged_for(dest, [ORDERS, PAYMENTS, REVIEWS])
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        rows = fact_rows_of_items(staging, batch, draft)
-        rows = with_new_keys(draft, FACT.name, "fact_key", rows)
-        unmatched = batch.count() - draft.append(FACT.name, rows).count()
-        if unmatched:
-            log.warning("%d items of this batch found no match", unmatched)
-        draft.notes["unmatched_items"] = draft.notes.get("unmatched_items", 0) + unmatched
+        _insert(draft, sources, batch, keep_off_calendar=True)
 
     return start_into_store(items, dest, load, every)
+
+
+def admit_new_parents(warehouse: Version, staging: Staging, landed: DataFrame) -> Version:
+    """Publish a warehouse with the landed orders, customers, products and sellers that it lacks.
+
+    Of several valid records for a new id the first counts, and no known row changes. The orders,
+    old and new, are kept with the warehouse for `stream_checked_items`. As in `publish_dimensions`,
+    faults that the warehouse has already don't hold up a live load.
+    """
+    draft = warehouse.draft()
+    if ORDERS.name not in draft:
+        staging.copy_into(draft, [ORDERS])
+
+    def admit(target: Table) -> None:
+        source = DIMENSION_SOURCES.get(target, target)
+        records = valid_records(landed, source).withColumn("earliness", -F.col("record_id"))
+        records = records if target is ORDERS else usable_rows(records, target)
+        firsts = scratch_table(latest_rows(records, source, "earliness"), source.name)
+        known = draft.lookup(target.name, Keys(firsts, source.key[0]))
+        new = firsts.join(known, list(source.key), "left_anti").select(*source.columns)
+        if target is ORDERS:
+            draft.append(ORDERS.name, new)
+        elif (change := merge_dimension(draft, target, staging.replacing(source, new))) is not None:
+            if change.violations:
+                raise ConstraintError(change.violations)
+
+    with temporary_scratch():
+        concurrently(staging.spark, admit, [ORDERS, *KEYED_DIMENSIONS])
+    return draft.publish()
+
+
+def stream_checked_items(
+    records: DataFrame, staging: Staging, dest: str, every: str | None = None
+) -> StreamingQuery:
+    """Insert the valid item records into the fact at ``dest``, each only if no constraint forbids.
+
+    Within a batch, records count in order of ``record_id``. A record that is unmatched, outside the
+    calendar or a duplicate goes to ``refused_items`` with that outcome, and changes nothing else.
+    """
+    sources = staging.arranged_for(dest, [ORDERS, PAYMENTS, REVIEWS])
+
+    def load(draft: Draft, batch: DataFrame) -> None:
+        own = [ORDERS] if ORDERS.name in draft else []
+        items = scratch_table(valid_records(batch, ORDER_ITEMS), "items")
+        judged = _insert(draft, sources.taking(own, Staging.of_version(draft)), items)
+        inserted = judged.where(F.col("outcome") == INSERTED)
+        draft.append(INSERTED_RECORDS, inserted.select("record_id", *FACT.natural_key, "outcome"))
+
+    return start_into_store(records, dest, load, every)
+
+
+def insert_outcomes(warehouse: Version) -> DataFrame:
+    """Each record that `stream_checked_items` has seen, beside what the fact holds for its item."""
+    grain, inserted = list(FACT.natural_key), warehouse.read(INSERTED_RECORDS)
+    records = inserted.union(warehouse.read(REFUSED_ITEMS).select(*inserted.columns))
+    stored = (
+        warehouse.lookup(FACT.name, Keys(records, "order_id"))
+        .groupBy(*grain)
+        .agg(F.count("*").alias("stored_rows"), F.max("price").alias("stored_price"))
+    )
+    return join_groups(records, stored, grain, "left").fillna(0, "stored_rows")
+
+
+def _insert(
+    draft: Draft, sources: Staging, items: DataFrame, keep_off_calendar: bool = False
+) -> DataFrame:
+    """Insert a batch, store its refused items, count its outcomes, and return them per item."""
+    judged, counts, violations = insert_items(draft, sources, items, keep_off_calendar)
+    for violation in violations:
+        if not keep_off_calendar or violation.constraint != _OFF_CALENDAR_RULE:
+            raise ConstraintError(violations)
+        counts[OFF_CALENDAR] = violation.rows
+    refused = judged.where(F.col("outcome") != INSERTED)
+    draft.append(REFUSED_ITEMS, refused.select(*items.columns, "outcome", "missing"))
+    for outcome in (UNMATCHED, DUPLICATE, OFF_CALENDAR):
+        note, count = f"{outcome}_items", counts.get(outcome, 0)
+        draft.notes[note] = draft.notes.get(note, 0) + count
+        if count:
+            log.warning("%d items of this batch are %s", count, outcome)
+    return judged

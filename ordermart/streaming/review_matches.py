@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.orders import order_dates
-from ordermart.session import concurrently, scratch_table
+from ordermart.schemas import ORDERS
+from ordermart.session import scratch_table
+from ordermart.sources.buckets import Keys
 from ordermart.sources.store import Draft
 from ordermart.streaming.runner import start_into_store
 
 MATCHES = "order_review_matches"
 _SEEN_ORDERS = "seen_orders"
-_EARLY_REVIEWS = "reviews_before_their_order"
+WAITING_REVIEWS = "reviews_before_their_order"
 _PURCHASED, _ANSWERED = "order_purchase_timestamp", "review_answer_timestamp"
 _ORDER_COLUMNS = ("order_id", _PURCHASED, "is_late")
 _REVIEW_COLUMNS = ("order_id", "review_id", "review_score", _ANSWERED)
+_MATCH_COLUMNS = ("order_id", "review_id", "review_score", _PURCHASED, _ANSWERED, "is_late")
 
 
 def stream_review_matches(
@@ -27,7 +30,8 @@ def stream_review_matches(
     With no limit on lateness, Spark's stream-to-stream join would hold every row of both sides in
     executor state for good, and all reviews of one order in one task. Here the orders, and only
     those reviews that overtook theirs, wait in stored tables. Each batch then adds two disjoint
-    sets of pairs: new reviews with any order, and waiting reviews with new orders.
+    sets of pairs: new reviews with any order, and waiting reviews with new orders, which ends
+    their wait. Both tables are bucketed by order, so a batch reads only where its orders can be.
     """
     order_side = orders.withColumns(order_dates()).select(*_ORDER_COLUMNS)
     arrivals = order_side.dropna(subset=["order_id", _PURCHASED]).unionByName(
@@ -37,20 +41,18 @@ def stream_review_matches(
     in_time = f"{_ANSWERED} BETWEEN {_PURCHASED} AND {_PURCHASED} + INTERVAL {days} DAYS"
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        new_orders = draft.append(
-            _SEEN_ORDERS, batch.where(F.isnotnull(_PURCHASED)).select(*_ORDER_COLUMNS)
-        )
+        new_orders = batch.where(F.isnotnull(_PURCHASED)).select(*_ORDER_COLUMNS)
+        new_orders = draft.append(_SEEN_ORDERS, new_orders, ORDERS.layout)
         new_reviews = batch.where(F.isnotnull(_ANSWERED)).select(*_REVIEW_COLUMNS)
-        their_orders = draft.lookup(_SEEN_ORDERS, new_reviews, ["order_id"])
-        pairs = looked_up = scratch_table(new_reviews.join(their_orders, "order_id", "left"))
-        if _EARLY_REVIEWS in draft:
-            pairs = pairs.unionByName(draft.read(_EARLY_REVIEWS).join(new_orders, "order_id"))
-        outputs = {
-            MATCHES: pairs.where(in_time).select(
-                "order_id", "review_id", "review_score", _PURCHASED, _ANSWERED, "is_late"
-            ),
-            _EARLY_REVIEWS: looked_up.where(F.isnull(_PURCHASED)).select(*_REVIEW_COLUMNS),
-        }
-        concurrently(batch.sparkSession, lambda name: draft.append(name, outputs[name]), outputs)
+        their_orders = draft.lookup(_SEEN_ORDERS, Keys(new_reviews, "order_id"))
+        pairs = scratch_table(new_reviews.join(their_orders, "order_id", "left"))
+        early = pairs.where(F.isnull(_PURCHASED)).select(*_REVIEW_COLUMNS)
+        if WAITING_REVIEWS in draft:
+            waited = draft.lookup(WAITING_REVIEWS, Keys(new_orders, "order_id"))
+            met = scratch_table(waited.join(new_orders, "order_id"))
+            draft.merge(WAITING_REVIEWS, early.limit(0), ["order_id"], clear=met)
+            pairs = pairs.unionByName(met)
+        draft.append(MATCHES, pairs.where(in_time).select(*_MATCH_COLUMNS))
+        draft.append(WAITING_REVIEWS, early, ORDERS.layout)
 
     return start_into_store(arrivals, dest, match, every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.schemas import Table
-from ordermart.session import session_settings
+from ordermart.session import session_settings, temporary_scratch
 from ordermart.sources.store import Draft, Store
 
 # State per order outgrows the heap, so it goes to disk unless the session has chosen otherwise.
@@ -28,6 +28,12 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def forget_stream(draft: Draft) -> None:
+    """Drop the record of the stream that filled a store, which then refuses to resume into it."""
+    for note in ("stream_id", "batch_id"):
+        draft.notes.pop(note, None)
+
+
 def start_into_store(
     stream: DataFrame,
     dest: str,
@@ -41,6 +47,7 @@ def start_into_store(
     after a crash is recognised and skipped. The query stops when it has caught up, unless
     ``every`` gives an interval such as "1 minute". Starting it again resumes it. A stream's
     state is divided for good at its first start: in ``state_partitions``, else as for a shuffle.
+    A batch's scratch tables are removed when it ends.
     """
     spark = stream.sparkSession
 
@@ -55,7 +62,8 @@ def start_into_store(
             return
         if batch_id > 0 and "stream_id" not in draft.notes:
             raise RuntimeError(f"{dest} was rebuilt under this stream; stream into a new folder")
-        apply_batch(draft, batch)
+        with temporary_scratch():
+            apply_batch(draft, batch)
         draft.notes.update(stream_id=stream_id, batch_id=batch_id)
         draft.publish()
 

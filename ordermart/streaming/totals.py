@@ -2,7 +2,8 @@
 
 Each batch is reduced to its effect on the totals, and that is added to what is stored. The joins
 run inside the batch rather than before a streaming aggregation, where Spark would turn off
-adaptive execution and with it the splitting of hot keys.
+adaptive execution and with it the splitting of hot keys. Static tables are put into buckets before
+the stream starts, so that a batch reads only those of its own ids.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from ordermart.functions.money import total
 from ordermart.functions.orders import day_of, order_dates, update_status
 from ordermart.operators.joins import absent_from, union_all
 from ordermart.reports.customers import PERSON
-from ordermart.reports.revenue import monthly_category_revenue
-from ordermart.schemas import CUSTOMERS, ORDERS
+from ordermart.schemas import CUSTOMERS, ORDERS, PRODUCTS, SELLERS
 from ordermart.session import scratch_table
+from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
 from ordermart.sources.store import Draft, Store, Version
 from ordermart.streaming.runner import start_into_store
-from ordermart.warehouse.increments import narrowed_to_items
+from ordermart.warehouse.matching import narrowed_to_items
 from ordermart.warehouse.order_changes import accept_updates, apply_changes, write_orders
-from ordermart.warehouse.snapshot import SNAPSHOT, SNAPSHOT_KEY
+from ordermart.warehouse.snapshot import SNAPSHOT, SNAPSHOT_KEY, snapshot_rows
 from ordermart.warehouse.star import LiveStar
 
 BUYER_TOTALS = "buyer_totals"
@@ -33,6 +34,7 @@ STATUS_COUNTS = "daily_status_counts"
 LATE_COUNTS = "late_orders_by_state"
 _COUNTED_ORDERS = "counted_orders"
 _COUNTED_UPDATES = "counted_updates"
+_PARENTS_OF_ITEMS = (ORDERS, CUSTOMERS, PRODUCTS, SELLERS)
 
 
 def _added_to_stored(draft: Draft, name: str, effect: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,10 +49,10 @@ def stream_monthly_category_revenue(
     items: DataFrame, staging: Staging, dest: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored monthly category aggregate current as items arrive."""
+    sources = staging.arranged_for(dest, _PARENTS_OF_ITEMS)
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        star = LiveStar(narrowed_to_items(staging, batch))
-        effect = monthly_category_revenue(star, ordered=False)
+        effect = snapshot_rows(LiveStar(narrowed_to_items(sources, batch)))
         draft.write(SNAPSHOT, _added_to_stored(draft, SNAPSHOT, effect, SNAPSHOT_KEY))
 
     return start_into_store(items, dest, add, every)
@@ -64,16 +66,18 @@ def stream_buyer_totals(
     Orders are remembered once counted, because their items can arrive in different batches. Only
     the buyers in a batch are rewritten.
     """
+    sources = staging.arranged_for(dest, _PARENTS_OF_ITEMS)
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        sales = LiveStar(narrowed_to_items(staging, batch)).sales()
+        sales = LiveStar(narrowed_to_items(sources, batch)).sales()
         orders = sales.orders(PERSON, "date_key", amount=total("price")).where(F.isnotnull(PERSON))
         orders = unseen = scratch_table(orders, "orders")
         parts = []
         if BUYER_TOTALS in draft:
-            unseen = absent_from(orders, draft.read(_COUNTED_ORDERS), ORDERS.key)
-            parts.append(draft.lookup(BUYER_TOTALS, orders, [PERSON]))
-        counted = draft.append(_COUNTED_ORDERS, unseen.select("order_id", PERSON))
+            seen = draft.lookup(_COUNTED_ORDERS, Keys(orders, "order_id"))
+            unseen = orders.join(seen, "order_id", "left_anti")
+            parts.append(draft.lookup(BUYER_TOTALS, Keys(orders, PERSON)))
+        counted = draft.append(_COUNTED_ORDERS, unseen.select("order_id", PERSON), ORDERS.layout)
         columns = (PERSON, "last_purchase_date", "frequency", "monetary")
         parts.append(orders.selectExpr(PERSON, "date_key", "0", "amount").toDF(*columns))
         parts.append(counted.selectExpr(PERSON, "NULL", "1", "NULL").toDF(*columns))
@@ -135,7 +139,7 @@ def _late_counts(deliveries: DataFrame, customers: DataFrame) -> DataFrame:
 
 def publish_late_counts(staging: Staging, dest: str) -> Version:
     """Publish the staged orders and their late counts, where `stream_late_counts` starts from."""
-    draft = Store(staging.spark, dest).current().draft(keep=())
+    draft = Store(staging.spark, dest).current().draft()
     orders = write_orders(draft, staging[ORDERS])
     draft.write(LATE_COUNTS, _late_counts(_deliveries(orders, 1), staging[CUSTOMERS]))
     return draft.publish()
@@ -149,13 +153,14 @@ def stream_late_counts(
     A changed order's old row is counted out and its new row counted in, so corrections and
     deletes take back what they undo.
     """
+    sources = staging.arranged_for(dest, [CUSTOMERS])
 
     def add(draft: Draft, batch: DataFrame) -> None:
         changes = accept_updates(draft, batch)
-        old_rows = draft.lookup(ORDERS.name, changes, ORDERS.key)
+        old_rows = draft.lookup(ORDERS.name, Keys(changes, "order_id"))
         new_rows = apply_changes(draft, changes)
         moves = scratch_table(_deliveries(old_rows, -1).union(_deliveries(new_rows, 1)), "moves")
-        effect = _late_counts(moves, staging[CUSTOMERS])
+        effect = _late_counts(moves, sources.lookup(CUSTOMERS, Keys(moves, "customer_id")))
         counts = _added_to_stored(draft, LATE_COUNTS, effect, ["state"])
         draft.write(LATE_COUNTS, counts.where("delivered_orders > 0"))
 

@@ -5,19 +5,25 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from ordermart.operators.constraints import ConstraintError, Violation, find_violations
 from ordermart.operators.numbering import number_rows
-from ordermart.schemas import DIM_DATE, DIMENSIONS, FACT, WAREHOUSE_TABLES, Table
-from ordermart.session import concurrently
+from ordermart.schemas import DIM_DATE, DIMENSIONS, FACT, WAITING_ITEMS, WAREHOUSE_TABLES, Table
+from ordermart.session import concurrently, temporary_scratch
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Draft, Store, Version
-from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar, keyed_dimension
+from ordermart.sources.store import DestinationInUseError, Draft, Store, Version
+from ordermart.streaming.runner import forget_stream
+from ordermart.warehouse import layout
+from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar, dimension_rows
 from ordermart.warehouse.fact import fact_rows
+from ordermart.warehouse.keys import next_key_note
+from ordermart.warehouse.order_changes import with_applied_updates
+from ordermart.warehouse.snapshot import SNAPSHOT
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +53,24 @@ class BuildResult:
             raise ConstraintError(self.violations)
         return self.tables
 
+    def changed_by(self, change: Callable[[Draft], Sequence[Violation]]) -> BuildResult:
+        """Make a change, which checks its own rows, and publish it if the warehouse is then sound.
+
+        A warehouse that was refused is checked whole again, since the change may have mended it.
+        """
+        draft = self.tables.draft()
+        with temporary_scratch():
+            violations = change(draft)
+        if draft.tables == self.tables.tables:
+            return self
+        return publish_if_sound(draft, check_warehouse(draft) if self.violations else violations)
+
+
+def check_warehouse(warehouse: Version) -> list[Violation]:
+    """Check every constraint of the dimensions and the fact, as far as a version has them."""
+    present = (table for table in WAREHOUSE_TABLES if table.name in warehouse)
+    return find_violations({table: warehouse.read(table.name) for table in present})
+
 
 def publish_if_sound(draft: Draft, violations: Sequence[Violation]) -> BuildResult:
     """Publish a draft unless it breaks a constraint; readers then keep the last good version."""
@@ -60,57 +84,127 @@ def publish_if_sound(draft: Draft, violations: Sequence[Violation]) -> BuildResu
 class WarehouseBuild:
     """One build into ``dest``, which records each table as it is completed.
 
-    The record is tied to the staged data and the warehouse being replaced. A build started again
-    with both unchanged keeps the completed tables and their keys, even under a corrected calendar.
-    Anything else starts afresh, so stale dimensions can never be paired with a newer fact.
+    A build that was stopped before its verdict is resumed, with its tables and their keys, if the
+    staged data, the calendar and the warehouse being replaced are all unchanged. After a verdict,
+    either way, and with ``fresh``, everything is built anew.
     """
 
-    def __init__(self, staging: Staging, dest: str, calendar: Calendar = DEFAULT_CALENDAR):
-        self.staging = staging
+    def __init__(
+        self,
+        staging: Staging,
+        dest: str,
+        calendar: Calendar = DEFAULT_CALENDAR,
+        fresh: bool = False,
+    ):
         self.calendar = calendar
         self.store = Store(staging.spark, dest)
-        self.draft = self.store.current().draft(keep=())
-        inputs = f"{staging.fingerprint() or uuid.uuid4()} {self.draft.number}"
-        self._progress = f"_builds/{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+        self.replaced = self.store.current()
+        self.staging = with_applied_updates(staging, self.replaced)
+        self.draft = self.replaced.draft()
+        self._complete: set[Table] = set()
+        inputs = f"{staging.fingerprint() or uuid.uuid4()} {calendar} {self.draft.number}"
+        self._inputs = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+        self._progress = self._open_attempt()
+        if fresh:
+            self._close_attempt()
+            self._progress = self._open_attempt()
+
+    def require_no_fact(self) -> None:
+        """Refuse to go on if new dimension keys would leave a published fact pointing astray."""
+        if FACT.name in self.replaced:
+            raise DestinationInUseError(
+                f"The fact in {self.store.folder.location} uses the keys of its dimensions; "
+                "merge into them or rebuild the whole warehouse"
+            )
+
+    def adopt_dimensions(self) -> None:
+        """Take over, keys and all, whichever dimensions are published at the destination."""
+        self._complete.update(table for table in DIMENSIONS if table.name in self.replaced)
 
     def store_dimensions(self) -> None:
         """Complete the four dimensions, which fixes the keys that the fact will use."""
         concurrently(self.staging.spark, self._completed, DIMENSIONS)
 
-    def finish(self, tables: Sequence[Table] = WAREHOUSE_TABLES) -> BuildResult:
-        """Complete and check the tables, and publish them together if all constraints hold."""
-        if FACT in tables:
-            self.store_dimensions()
-
-        def check(table: Table) -> list[Violation]:
-            return find_violations(table, self._completed(table), self.draft.read)
-
-        found = concurrently(self.staging.spark, check, tables)
-        return publish_if_sound(self.draft, [one for per_table in found for one in per_table])
+    def publish_dimension(self, table: Table) -> BuildResult:
+        """Complete one dimension, and publish it beside the other tables if it is sound."""
+        self.require_no_fact()
+        return self._decide(find_violations({table: self._completed(table)}))
+
+    def finish(self, lookups: bool = False) -> BuildResult:
+        """Complete and check the star, and publish it whole if all constraints hold.
+
+        What was derived from the earlier fact goes with it, and a stream that fed it has to start
+        over. Lookup copies are written if asked for, or if the earlier warehouse had them.
+        """
+        self.store_dimensions()
+        self._completed(FACT)
+        self.draft.drop(SNAPSHOT, WAITING_ITEMS.name)
+        forget_stream(self.draft)
+        if lookups or layout.has_lookup_copies(self.replaced):
+            layout.write_lookup_copies(self.draft)
+        return self._decide(check_warehouse(self.draft))
+
+    def _decide(self, violations: Sequence[Violation]) -> BuildResult:
+        result = publish_if_sound(self.draft, violations)
+        self._close_attempt()
+        return result
+
+    def _open_attempt(self) -> str:
+        attempts = (f"_builds/{self._inputs}/{number}" for number in count(1))
+        return next(one for one in attempts if not self.store.folder.exists(f"{one}/closed"))
+
+    def _close_attempt(self) -> None:
+        self.store.folder.create_text(f"{self._progress}/closed", "")
 
     def _completed(self, table: Table) -> DataFrame:
-        if table.name in self.draft:
-            return self.draft.read(table.name)
-        days = f"-{self.calendar.first}-{self.calendar.last}" if table is DIM_DATE else ""
-        record = f"{self._progress}/{table.name}{days}.json"
-        if self.store.folder.exists(record):
-            log.info("Keeping %s from the unpublished build", table.name)
-            self.draft.tables.update(self.store.load(record, self.draft.number).tables)
-            return self.draft.read(table.name)
-        stored = self.draft.write(table.name, self._contents(table))
-        self.store.folder.create_text(record, self.draft.draft(keep=[table.name]).to_json())
-        return stored
-
-    def _contents(self, table: Table) -> DataFrame:
+        if table not in self._complete:
+            record = f"{self._progress}/{table.name}.json"
+            if self.store.folder.exists(record):
+                log.info("Keeping %s from the stopped build", table.name)
+                stored = self.store.load(record, self.draft.number)
+            else:
+                stored = self._store(table)
+                self.store.folder.create_text(record, stored.to_json())
+            self.draft.tables.update(stored.tables)
+            self.draft.notes.update(stored.notes)
+            self._complete.add(table)
+        return self.draft.read(table.name)
+
+    def _store(self, table: Table) -> Draft:
+        """A draft with just this table and the note of its next key."""
+        alone = self.draft.draft(keep=())
         if table is DIM_DATE:
-            return self.calendar.days(self.staging.spark)
+            alone.write(table.name, self.calendar.days(self.staging.spark))
+            return alone
         if table is FACT:
-            return number_rows(fact_rows(self.staging, self._completed), "fact_key").rows
-        return keyed_dimension(self.staging, table)
+            rows = fact_rows(self.staging, self._completed)
+        else:
+            rows = dimension_rows(self.staging, table)
+        with temporary_scratch():
+            keyed, next_key = number_rows(rows, table.key[0])
+            alone.write(table.name, keyed, table.layout, n_rows=next_key - 1)
+        alone.notes[next_key_note(table.key[0])] = next_key
+        return alone
 
 
 def build_warehouse(
-    staging: Staging, dest: str, calendar: Calendar = DEFAULT_CALENDAR
+    staging: Staging,
+    dest: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    fresh: bool = False,
+    lookups: bool = False,
 ) -> BuildResult:
-    """Rebuild the four dimensions and the fact, replacing everything published at ``dest``."""
-    return WarehouseBuild(staging, dest, calendar).finish()
+    """Rebuild the dimensions and the fact at ``dest``, under the order updates merged there."""
+    return WarehouseBuild(staging, dest, calendar, fresh).finish(lookups)
+
+
+def ensure_warehouse(staging: Staging, dest: str, lookups: bool = False) -> BuildResult:
+    """The warehouse at ``dest``. A missing fact is built, on any dimensions found there."""
+    build = WarehouseBuild(staging, dest)
+    if FACT.name not in build.replaced:
+        build.adopt_dimensions()
+        return build.finish(lookups)
+    if lookups and not layout.has_lookup_copies(build.replaced):
+        layout.write_lookup_copies(build.draft)
+        return BuildResult(build.draft.publish())
+    return BuildResult(build.replaced)

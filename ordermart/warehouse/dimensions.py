@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.numbering import number_rows
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -89,6 +88,6 @@ def seller_rows(staging: Staging) -> DataFrame:
 _CONTENTS = {DIM_CUSTOMER: customer_rows, DIM_PRODUCT: product_rows, DIM_SELLER: seller_rows}
 
 
-def keyed_dimension(staging: Staging, dimension: Table) -> DataFrame:
-    """The customer, product or seller dimension, with surrogate keys from 1."""
-    return number_rows(_CONTENTS[dimension](staging), dimension.key[0]).rows
+def dimension_rows(staging: Staging, dimension: Table) -> DataFrame:
+    """The customer, product or seller dimension, but for its surrogate key."""
+    return _CONTENTS[dimension](staging)

@@ -1,116 +1,72 @@
-"""Changing the stored fact and product dimension at a cost set by the change, not the table."""
+"""Changing the stored fact without a rebuild.
+
+Each step reads the buckets that hold its orders, customers, products and sellers, and writes only
+the rows that change. That holds for staging too if it is a loaded layer or `Staging.arranged_for`.
+"""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.constraints import enforce, find_violations
-from ordermart.schemas import (
-    CUSTOMERS,
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_SELLER,
-    DIMENSIONS,
-    FACT,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    REVIEWS,
-    SELLERS,
-    Table,
-)
-from ordermart.session import materialize, scratch_table
+from ordermart.operators.constraints import Violation
+from ordermart.operators.joins import join_groups
+from ordermart.schemas import DIM_DATE, FACT, ORDER_ITEMS, WAITING_ITEMS, Table
+from ordermart.session import concurrently, scratch_table
+from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Draft, Store, Version
-from ordermart.warehouse.build import BuildResult, publish_if_sound
-from ordermart.warehouse.dimensions import product_rows
-from ordermart.warehouse.fact import fact_rows
+from ordermart.sources.store import Draft, Version
+from ordermart.warehouse.build import BuildResult
 from ordermart.warehouse.keys import next_key, with_new_keys
-from ordermart.warehouse.order_changes import APPLIED_UPDATES, accept_updates, surviving_orders
-
-# The most items whose ids are broadcast; about 50 MB per kind of id.
-MAX_BROADCAST_ITEMS = 500_000
-# For each table that the fact draws on: the table whose rows lead to it, and by which id.
-_REACHED_FROM = {
-    ORDERS: (ORDER_ITEMS, "order_id"),
-    PAYMENTS: (ORDERS, "order_id"),
-    REVIEWS: (ORDERS, "order_id"),
-    CUSTOMERS: (ORDERS, "customer_id"),
-    DIM_CUSTOMER: (ORDERS, "customer_id"),
-    PRODUCTS: (ORDER_ITEMS, "product_id"),
-    DIM_PRODUCT: (ORDER_ITEMS, "product_id"),
-    SELLERS: (ORDER_ITEMS, "seller_id"),
-    DIM_SELLER: (ORDER_ITEMS, "seller_id"),
-}
-
-
-def narrowed_to_items(tables: Staging, items: DataFrame) -> Staging:
-    """The tables with only some items, and if those are few, only the rows that they lead to.
-
-    The ids of a few items are broadcast, so the large tables are filtered as they are scanned and
-    only what remains is shuffled. Many items, as in a backfill, are joined like a full build.
-    """
-    whole = tables.replacing(ORDER_ITEMS, items)
-    if items.count() > MAX_BROADCAST_ITEMS:
-        return whole
-
-    @cache
-    def read(table: Table) -> DataFrame:
-        if table not in _REACHED_FROM:
-            return whole[table]
-        source, key = _REACHED_FROM[table]
-        rows = whole[table].join(F.broadcast(read(source).select(key)), key, "left_semi")
-        return materialize(rows) if table is ORDERS else rows
+from ordermart.warehouse.layout import append_rows
+from ordermart.warehouse.matching import ItemBatch
+from ordermart.warehouse.order_changes import APPLIED_UPDATES, accept_updates
+from ordermart.warehouse.upserts import Change, merge_load, upsert
 
-    return Staging(tables.spark, read)
+INSERTED, UNMATCHED, OFF_CALENDAR, DUPLICATE = "inserted", "unmatched", "off_calendar", "duplicate"
+_GRAIN = list(FACT.natural_key)
 
 
-def fact_rows_of_items(staging: Staging, items: DataFrame, warehouse: Version) -> DataFrame:
-    """The fact rows of some items, with the keys of the stored dimensions."""
+class Insertion(NamedTuple):
+    """Items with their ``outcome``, the number per outcome, and what the new rows break."""
 
-    def read(table: Table) -> DataFrame:
-        return warehouse.read(table.name) if table in DIMENSIONS else staging[table]
+    items: DataFrame
+    counts: dict[str, int]
+    violations: list[Violation]
 
-    narrowed = narrowed_to_items(Staging(staging.spark, read), items)
-    return fact_rows(narrowed, narrowed.opener)
 
-
-def _fill_keys(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Give new surrogate keys to the rows that have none."""
-    key = table.key[0]
-    rows = materialize(rows.select(*table.columns))
-    added = with_new_keys(draft, table.name, key, rows.where(F.isnull(key)).drop(key))
-    return rows.where(F.isnotnull(key)).unionByName(added)
+def restate_orders(draft: Draft, staging: Staging, orders: Keys) -> Change | None:
+    """Make the fact rows of some orders what a rebuild would; None if they are that already."""
+    batch = ItemBatch(staging, draft, scratch_table(staging.lookup(ORDER_ITEMS, orders), "items"))
+    matched = scratch_table(batch.matched(), "matched")
+    if WAITING_ITEMS.name in draft:
+        _restate_waiting(draft, matched, draft.lookup(WAITING_ITEMS.name, orders))
+    change = upsert(draft, FACT, matched.where("missing IS NULL"), draft.lookup(FACT.name, orders))
+    if change:
+        change.violations.extend(batch.violations(change.new_rows))
+    return change
 
 
 def merge_fact_changes(start: BuildResult, staging: Staging, updates: DataFrame) -> BuildResult:
     """Bring the fact up to date with changed, late and deleted orders.
 
-    Only the items of orders with a newer update are recomputed and written. Items that stay keep
-    their ``fact_key``. The result is published if ``start`` was and the new rows are sound.
+    Only the items of orders with a newer update are recomputed, and those that stay keep their
+    ``fact_key``. The updates are kept with the warehouse, so a later rebuild applies them too.
     """
-    draft = start.tables.draft()
-    changes = accept_updates(draft, updates)
-    if changes.isEmpty():
-        return start
-    orders = surviving_orders(changes)
-    items = scratch_table(staging[ORDER_ITEMS].join(orders, "order_id", "left_semi"), "items")
-    rows = fact_rows_of_items(staging.replacing(ORDERS, orders), items, draft)
-
-    grain = list(FACT.natural_key)
-    old_keys = draft.lookup(FACT.name, changes, ORDERS.key).select("fact_key", *grain)
-    keyed = _fill_keys(draft, FACT, rows.join(old_keys, grain, "left"))
-    written = draft.merge(FACT.name, keyed, ORDERS.key, clear=changes)
-    violations = find_violations(FACT, draft.read(FACT.name), draft.read, changed=written)
-    return publish_if_sound(draft, [*start.violations, *violations])
+
+    def merge(draft: Draft) -> list[Violation]:
+        changed = Keys(accept_updates(draft, updates), "order_id")
+        change = None if changed.is_empty else restate_orders(draft, staging, changed)
+        return change.violations if change else []
+
+    return start.changed_by(merge)
 
 
 def fact_merge_actions(before: Version, after: Version) -> DataFrame:
-    """The fact of ``after``, each row marked 'inserted', 'updated' or 'kept' since ``before``."""
+    """The fact of ``after``: rows are 'inserted', 'updated' if their order was, or else 'kept'."""
     fact = after.read(FACT.name)
     if APPLIED_UPDATES not in after:
         return fact.withColumn("merge_action", F.lit("kept"))
@@ -126,32 +82,84 @@ def fact_merge_actions(before: Version, after: Version) -> DataFrame:
     return marked.select(*FACT.columns, action.alias("merge_action"))
 
 
-def merge_products(staging: Staging, delivered: DataFrame, dest: str) -> DataFrame:
-    """Merge delivered product records into the stored dimension; the last ``record_id`` wins.
+def insert_items(
+    draft: Draft, staging: Staging, items: DataFrame, keep_off_calendar: bool = False
+) -> Insertion:
+    """Append the items that the fact's constraints admit. No stored row changes.
 
-    Existing products keep their keys, and only new or changed ones are written. Returns the whole
-    dimension with a ``merge_action`` of 'inserted', 'updated' or 'kept'.
+    The first outcome that applies is given: 'unmatched', 'off_calendar', 'duplicate' if the fact or
+    an earlier inserted item has its order and position, else 'inserted'. Items count as arriving
+    in order of ``record_id`` if they have one, and otherwise in any order.
     """
-    draft = Store(staging.spark, dest).current().draft()
-    first_new_key = next_key(draft, DIM_PRODUCT.name, "product_key")
-    last_record = F.max_by(F.struct(*PRODUCTS.columns[1:]), "record_id").alias("last")
-    latest = delivered.groupBy("product_id").agg(last_record).select("product_id", "last.*")
-    incoming = scratch_table(product_rows(staging.replacing(PRODUCTS, latest)), "products")
-
-    attributes = F.struct(*DIM_PRODUCT.columns[2:])
-    stored = draft.lookup(DIM_PRODUCT.name, incoming, DIM_PRODUCT.natural_key)
-    differing = incoming.join(
-        stored.select("product_key", "product_id", attributes.alias("stored")), "product_id", "left"
-    ).where(~attributes.eqNullSafe(F.col("stored")))
-    written = draft.merge(
-        DIM_PRODUCT.name, _fill_keys(draft, DIM_PRODUCT, differing), DIM_PRODUCT.natural_key
+    batch = ItemBatch(staging, draft, items)
+    days = draft.read(DIM_DATE.name).selectExpr("date_key", "true AS on_calendar")
+    known = batch.matched().join(days, "date_key", "left")
+    if FACT.name in draft:
+        known = known.join(batch.stored().select(*_GRAIN, "fact_key"), _GRAIN, "left")
+    off_calendar = F.isnotnull("date_key") & F.isnull("on_calendar")
+    refusal = (
+        F.when(F.isnotnull("missing"), UNMATCHED)
+        .when(off_calendar & F.lit(not keep_off_calendar), OFF_CALENDAR)
+        .when(F.isnotnull("fact_key") if FACT.name in draft else F.lit(False), DUPLICATE)
     )
-    merged = draft.read(DIM_PRODUCT.name)
-    if not written.isEmpty():
-        enforce(DIM_PRODUCT, merged, changed=written)
-        draft.publish()
+    is_numbered = "record_id" in items.columns
+    arrival = F.col("record_id") if is_numbered else F.monotonically_increasing_id()
+    known = scratch_table(known.withColumns({"outcome": refusal, "arrival": arrival}), "items")
+    firsts = known.where("outcome IS NULL").groupBy(*_GRAIN).agg(F.min("arrival").alias("first"))
+    outcome = f"coalesce(outcome, if(arrival = first, '{INSERTED}', '{DUPLICATE}'))"
+    judged = join_groups(known, firsts, _GRAIN, "left").withColumn("outcome", F.expr(outcome))
+    judged = scratch_table(judged, "outcomes")
+
+    counts = dict(judged.groupBy("outcome").count().collect())
+    if INSERTED not in counts and FACT.name in draft:
+        return Insertion(judged, counts, [])
+    admitted = judged.where(F.col("outcome") == INSERTED).select(*FACT.columns[1:])
+    rows = with_new_keys(draft, FACT.name, "fact_key", admitted)
+    written = append_rows(draft, FACT, rows, counts.get(INSERTED, 0))
+    return Insertion(judged, counts, batch.violations(written))
+
+
+def store_waiting_items(draft: Draft, staging: Staging) -> None:
+    """Store the staged items that the fact lacks, unless that was done before.
+
+    Finding them compares the two whole tables, once. From then on every change keeps them current.
+    """
+    if WAITING_ITEMS.name not in draft:
+        absent = staging[ORDER_ITEMS].join(draft.read(FACT.name), _GRAIN, "left_anti")
+        waiting = ItemBatch(staging, draft, scratch_table(absent, "items")).matched()
+        waiting = waiting.select(*WAITING_ITEMS.columns)
+        draft.write(WAITING_ITEMS.name, waiting, WAITING_ITEMS.layout)
 
-    actions = written.selectExpr(
-        "product_key", f"if(product_key < {first_new_key}, 'updated', 'inserted') AS merge_action"
-    )
-    return merged.join(actions, "product_key", "left").fillna("kept", "merge_action")
+
+def retry_waiting_items(
+    start: BuildResult, staging: Staging, arrivals: Mapping[Table, DataFrame]
+) -> BuildResult:
+    """Merge each dimension's feed of ``arrivals``, then add the waiting items that match now.
+
+    In a feed, the greatest ``update_id`` of an id wins. Existing fact rows are not touched, and
+    items that still find no match go on waiting, with what they are missing.
+    """
+
+    def retry(draft: Draft) -> list[Violation]:
+        store_waiting_items(draft, staging)
+        merged = concurrently(
+            staging.spark,
+            lambda table: merge_load(draft, staging, table, arrivals[table], "update_id"),
+            arrivals,
+        )
+        waiting = draft.read(WAITING_ITEMS.name)
+        items = waiting.select(*ORDER_ITEMS.columns)
+        retried = insert_items(draft, staging, items, keep_off_calendar=True)
+        _restate_waiting(draft, retried.items, waiting)
+        return [one for found in [*merged, retried.violations] for one in found]
+
+    return start.changed_by(retry)
+
+
+def _restate_waiting(draft: Draft, matched: DataFrame, waited: DataFrame) -> None:
+    """Replace the items that have ``waited`` by those of ``matched`` that miss something."""
+    waiting = matched.where("missing IS NOT NULL").select(*WAITING_ITEMS.columns)
+    unpaired = waiting.union(waited).groupBy(*WAITING_ITEMS.columns).count().where("count = 1")
+    changed = scratch_table(unpaired.select(*_GRAIN), "waiting")
+    if not changed.isEmpty():
+        draft.merge(WAITING_ITEMS.name, waiting.join(changed, _GRAIN, "left_semi"), _GRAIN, changed)

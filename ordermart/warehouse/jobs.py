@@ -1,26 +1,38 @@
-"""Warehouse jobs over a folder of source tables. Without ``dest`` they write to scratch space."""
+"""Warehouse jobs over a folder of source tables. Without ``dest`` they use the shared folder."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.functions.orders import DELIVERED_STATUS
-from ordermart.ingest import records
+from ordermart.ingest.records import valid_records
 from ordermart.operators.joins import union_all
-from ordermart.operators.numbering import number_rows
 from ordermart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT, ORDERS, Table
-from ordermart.session import concurrently, scratch_folder, scratch_table, small_table
-from ordermart.sources.catalog import WAREHOUSE_LAYER, Catalog
+from ordermart.session import concurrently, result_folder, scratch_table, small_table
+from ordermart.sources.catalog import STAGING_LAYER, WAREHOUSE_LAYER, Catalog
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Store
-from ordermart.warehouse import fact, geography, history, increments, keys, layout, order_changes
-from ordermart.warehouse.build import BuildResult, WarehouseBuild, build_warehouse
-from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar, customer_rows
+from ordermart.sources.store import Store, Version
+from ordermart.warehouse import (
+    comparison,
+    fact,
+    geography,
+    history,
+    increments,
+    keys,
+    layout,
+    lookups,
+    order_changes,
+    upserts,
+)
+from ordermart.warehouse.build import BuildResult, WarehouseBuild, build_warehouse, ensure_warehouse
+from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar
+from ordermart.warehouse.incremental_load import load_increment
 from ordermart.warehouse.snapshot import read_snapshot, refresh_snapshot
 from ordermart.warehouse.star import LiveStar, StoredStar
 
@@ -36,7 +48,7 @@ SELLER_STATE_QUARTERS = """
 """
 
 _NATURAL_IDS = ("customer_id", "product_id", "seller_id")
-_ARRANGED_COLUMNS = (
+_EXTRACTED_COLUMNS = (
     *FACT.natural_key,
     "date_key",
     *_NATURAL_IDS,
@@ -48,11 +60,40 @@ _ARRANGED_COLUMNS = (
     "estimated_delivery_date",
     "is_late",
 )
+_ORDER_DETAILS = (schemas.ORDER_ITEMS, ORDERS, schemas.PAYMENTS, schemas.REVIEWS)
 
 
 def _dimension(spark: SparkSession, data_dir: str, dest: str | None, table: Table) -> DataFrame:
-    build = WarehouseBuild(Staging.open(spark, data_dir), dest or scratch_folder(spark, table.name))
-    return build.finish([table]).tables.read(table.name)
+    build = WarehouseBuild(Staging.open(spark, data_dir), dest or result_folder(spark, table.name))
+    return build.publish_dimension(table).tables.read(table.name)
+
+
+def _described_fact(warehouse: Version) -> DataFrame:
+    """The fact with ids in place of its keys, and its customer's, product's and seller's group."""
+    values = FACT.columns[FACT.columns.index("order_status") :]
+    groups = ("customer_state", "category_english", "seller_state")
+    return StoredStar(warehouse).items(
+        "fact_key", *FACT.natural_key, "date_key", *_NATURAL_IDS, *values, *groups
+    )
+
+
+def _merge_feed(start: BuildResult, staging: Staging, dest: str) -> BuildResult:
+    sources = staging.arranged_for(dest, _ORDER_DETAILS)
+    return increments.merge_fact_changes(start, sources, staging[schemas.ORDER_UPDATES])
+
+
+def _merge_loads(
+    staging: Staging, dest: str | None, dimension: Table, **loads: DataFrame
+) -> DataFrame:
+    """Merge loads, each under the name of its sequence column, into a dimension in turn."""
+    dest = dest or result_folder(staging.spark, dimension.name)
+    merged = start = BuildResult(Store(staging.spark, dest).current())
+    if dimension.name not in start.tables:
+        merged = start = WarehouseBuild(staging, dest).publish_dimension(dimension)
+    for sequence, load in loads.items():
+        options = {"staging": staging, "dimension": dimension, "load": load, "sequence": sequence}
+        merged = merged.changed_by(partial(upserts.merge_load, **options))
+    return upserts.with_merge_actions(dimension, start.tables, merged.tables)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -73,7 +114,7 @@ def dim_seller(spark: SparkSession, data_dir: str, dest: str | None = None) -> D
 def dim_geography(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Store one location per zip prefix, reduced from noisy geocoded addresses."""
     locations = geography.zip_locations(Staging.open(spark, data_dir)[schemas.ZIP_POINTS])
-    return Store(spark, dest or scratch_folder(spark, "geography")).put("dim_geography", locations)
+    return Store(spark, dest or result_folder(spark, "geography")).put("dim_geography", locations)
 
 
 def calendar_order_counts(
@@ -102,9 +143,14 @@ def late_delivery_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_items(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Build the warehouse and return the stored fact, with the ids that its keys lead to."""
-    built = build_warehouse(Staging.open(spark, data_dir), dest or scratch_folder(spark, "star"))
-    return StoredStar(built.tables).items(*FACT.columns, *_NATURAL_IDS)
+    """Build the warehouse and return the stored fact, with the ids that its keys lead to.
+
+    Dimensions that wait at ``dest`` for their first fact keep their keys.
+    """
+    build = WarehouseBuild(Staging.open(spark, data_dir), dest or result_folder(spark, "star"))
+    if FACT.name not in build.replaced:
+        build.adopt_dimensions()
+    return StoredStar(build.finish().tables).items(*FACT.columns, *_NATURAL_IDS)
 
 
 def warehouse_rebuild(
@@ -115,7 +161,7 @@ def warehouse_rebuild(
 ) -> DataFrame:
     """Build the warehouse, then replace it by a rebuild; report each table's rows and faults."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "star")
+    dest = dest or result_folder(spark, "star")
     build_warehouse(staging, dest, calendar)
     rebuilt = build_warehouse(staging, dest, calendar)
     return union_all(
@@ -137,7 +183,7 @@ def warehouse_publish_gate(
 ) -> DataFrame:
     """Try one build per calendar; report which are refused and what readers see after each."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "star")
+    dest = dest or result_folder(spark, "star")
     attempts = []
     for attempt, end in enumerate(calendar_ends, start=1):
         built = build_warehouse(staging, dest, Calendar(last=end))
@@ -157,15 +203,11 @@ def warehouse_publish_gate(
 def ad_hoc_query(
     spark: SparkSession, data_dir: str, dest: str | None = None, text: str = SELLER_STATE_QUARTERS
 ) -> DataFrame:
-    """Store the fact rows, calendar and sellers, and answer query text that names them."""
-    staging = Staging.open(spark, data_dir)
-    catalog = Catalog(spark, dest or scratch_folder(spark, "catalog"))
-    build = WarehouseBuild(staging, catalog.location(WAREHOUSE_LAYER))
-    sellers = build.finish([DIM_DATE, DIM_SELLER]).or_raise().read(DIM_SELLER.name)
-    items = LiveStar(staging).items(*_ARRANGED_COLUMNS)
-    keyed = items.join(sellers.select("seller_key", "seller_id"), "seller_id")
-    catalog.store(WAREHOUSE_LAYER).put(FACT.name, number_rows(keyed, "fact_key").rows)
-    return catalog.sql(text, WAREHOUSE_LAYER)
+    """Answer query text over the warehouse under ``dest``, which is built only if there is none."""
+    root = dest or result_folder(spark, "catalog")
+    location = Catalog(spark, root).location(WAREHOUSE_LAYER)
+    warehouse = ensure_warehouse(Staging.open(spark, data_dir), location).tables
+    return Catalog(spark, root, warehouse=warehouse).sql(text, WAREHOUSE_LAYER)
 
 
 def layout_pruned_scan(
@@ -177,37 +219,60 @@ def layout_pruned_scan(
     last: date = date(2018, 3, 31),
 ) -> DataFrame:
     """Rewrite the fact by status and date, then read one status and date range from it."""
-    stored = scratch_table(LiveStar.open(spark, data_dir).items(*_ARRANGED_COLUMNS), "fact")
-    layouts = layout.Layouts(spark, dest or scratch_folder(spark, "layout"))
-    layouts.arrange_by_date(stored)
-    return layouts.items_between(status, first, last).select(
+    items = LiveStar.open(spark, data_dir).items(*_EXTRACTED_COLUMNS)
+    extract = layout.extract_by_month(items, dest or result_folder(spark, "extract"))
+    return layout.extracted_between(extract, status, first, last).select(
         *FACT.natural_key, "date_key", *_NATURAL_IDS, "price", "freight_value"
     )
 
 
 def layout_key_lookups(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Rewrite the fact by seller, product and person, then look up the busiest of each."""
-    staging = Staging.open(spark, data_dir)
-    stored = scratch_table(LiveStar(staging).items(*_ARRANGED_COLUMNS), "fact")
-    layouts = layout.Layouts(spark, dest or scratch_folder(spark, "layout"))
-    layouts.arrange_by_key(stored, customer_rows(staging))
+    """Arrange the warehouse for lookups, then look up its busiest seller, product and person."""
+    dest = dest or result_folder(spark, "star")
+    warehouse = ensure_warehouse(Staging.open(spark, data_dir), dest, lookups=True).tables
 
     def look_up(kind: str) -> DataFrame:
-        return layouts.items_of(kind, layout.busiest_id(stored, kind)).selectExpr(
+        return lookups.items_of(warehouse, kind, lookups.busiest_id(warehouse, kind)).selectExpr(
             f"'{kind}' AS lookup",
-            f"{layout.LOOKUP_COLUMNS[kind]} AS lookup_id",
+            f"{lookups.LOOKUP_IDS[kind][1]} AS lookup_id",
             *FACT.natural_key,
             "date_key",
             "order_status",
             "price",
         )
 
-    return union_all(concurrently(spark, look_up, layout.DEFAULT_LOOKUPS))
+    return union_all(concurrently(spark, look_up, ["seller", "product", "person"]))
+
+
+def warehouse_current_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    dest: str | None = None,
+    status: str = "shipped",
+    first: date = date(2018, 1, 15),
+    last: date = date(2018, 3, 31),
+) -> DataFrame:
+    """Merge the change feed, then at once look up a date range, a status and the busiest ids."""
+    staging, dest = Staging.open(spark, data_dir), dest or result_folder(spark, "star")
+    start = ensure_warehouse(staging, dest, lookups=True)
+    merged = _merge_feed(start, staging, dest).tables
+
+    def look_up(kind: str) -> DataFrame:
+        if kind == "date":
+            found = lookups.items_between(merged, first, last)
+        elif kind == "status":
+            found = lookups.items_with_status(merged, status)
+        else:
+            found = lookups.items_of(merged, kind, lookups.busiest_id(start.tables, kind))
+        columns = (*FACT.natural_key, "date_key", "order_status", *lookups.ID_COLUMNS, "price")
+        return found.select(F.lit(kind).alias("lookup"), *columns)
+
+    return union_all(concurrently(spark, look_up, ["date", "status", *lookups.LOOKUP_IDS]))
 
 
 def snapshot_create(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Store monthly revenue by category, and return it as a new reader finds it."""
-    dest = dest or scratch_folder(spark, "snapshot")
+    dest = dest or result_folder(spark, "snapshot")
     refresh_snapshot(LiveStar.open(spark, data_dir), dest)
     return read_snapshot(spark, dest)
 
@@ -215,7 +280,7 @@ def snapshot_create(spark: SparkSession, data_dir: str, dest: str | None = None)
 def surrogate_keys(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Key the staged orders, then those of the change feed; retry that load, to no effect."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "keys")
+    dest = dest or result_folder(spark, "keys")
     keys.register_ids(staging[ORDERS].select("order_id"), "order_key", 1, dest)
     feed_ids = staging[schemas.ORDER_UPDATES].select("order_id")
     keys.register_ids(feed_ids, "order_key", 2, dest)
@@ -225,7 +290,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str, dest: str | None = None)
 def orders_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Merge the change feed into the stored orders, which start as the staged ones."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "orders")
+    dest = dest or result_folder(spark, "orders")
     if ORDERS.name not in Store(spark, dest).current():
         order_changes.store_orders(staging[ORDERS], dest)
     return order_changes.merge_orders(staging[schemas.ORDER_UPDATES], dest).read(ORDERS.name)
@@ -236,10 +301,9 @@ def fact_incremental_merge(
 ) -> DataFrame:
     """Apply the change feed to the stored fact, building the warehouse only if there is none."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, "star")
-    current = Store(spark, dest).current()
-    start = BuildResult(current) if FACT.name in current else build_warehouse(staging, dest)
-    merged = increments.merge_fact_changes(start, staging, staging[schemas.ORDER_UPDATES])
+    dest = dest or result_folder(spark, "star")
+    start = ensure_warehouse(staging, dest)
+    merged = _merge_feed(start, staging, dest)
     return increments.fact_merge_actions(start.tables, merged.tables).select(
         "fact_key",
         *FACT.natural_key,
@@ -256,19 +320,74 @@ def fact_incremental_merge(
 def dim_product_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Merge the landed product records into the stored dimension, keeping existing keys."""
     staging = Staging.open(spark, data_dir)
-    dest = dest or scratch_folder(spark, DIM_PRODUCT.name)
-    if DIM_PRODUCT.name not in Store(spark, dest).current():
-        WarehouseBuild(staging, dest).finish([DIM_PRODUCT]).or_raise()
-    landed = records.aimed_at(staging[schemas.EXTRACT_RECORDS], schemas.PRODUCTS)
-    checked = records.check_records(landed, [schemas.PRODUCTS])
-    delivered = records.typed_rows(checked, schemas.PRODUCTS, "record_id")
-    return increments.merge_products(staging, delivered, dest)
+    landed = scratch_table(valid_records(staging[schemas.EXTRACT_RECORDS], schemas.PRODUCTS))
+    return _merge_loads(staging, dest, DIM_PRODUCT, record_id=landed)
+
+
+def dim_customer_upsert(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Merge the landed customer records, then their corrections, into the stored dimension."""
+    staging = Staging.open(spark, data_dir)
+    landed = scratch_table(valid_records(staging[schemas.EXTRACT_RECORDS], schemas.CUSTOMERS))
+    corrections = staging[schemas.CUSTOMER_UPDATES]
+    return _merge_loads(staging, dest, DIM_CUSTOMER, record_id=landed, update_id=corrections)
+
+
+def fact_reprocess_unmatched(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
+    """Merge the dimensions' feeds, and add to the fact the items that were waiting for them."""
+    staging, dest = Staging.open(spark, data_dir), dest or result_folder(spark, "star")
+    start = ensure_warehouse(staging, dest)
+    feeds = {dimension: staging[feed] for dimension, feed in schemas.DIMENSION_FEEDS.items()}
+    sources = staging.arranged_for(dest, _ORDER_DETAILS[1:])
+    retried = increments.retry_waiting_items(start, sources, feeds)
+    is_new = F.col("fact_key") >= keys.next_key(start.tables, FACT.name, "fact_key")
+    action = F.when(is_new, "inserted").otherwise("kept")
+    return _described_fact(retried.tables).withColumn("merge_action", action)
+
+
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, dest: str | None = None
+) -> DataFrame:
+    """Carry the landed records into the staging layer and warehouse under ``dest``; give the fact.
+
+    Where there are none yet, they are first stored from the folder's staged tables.
+    """
+    source = Staging.open(spark, data_dir)
+    catalog = Catalog(spark, dest or result_folder(spark, "catalog"))
+    staged = catalog.store(STAGING_LAYER)
+    if not staged.current().tables:
+        source.copy_into(draft := staged.current().draft())
+        draft.publish()
+    staging = Staging.of_version(staged.current())
+    start = ensure_warehouse(staging, catalog.location(WAREHOUSE_LAYER))
+    return _described_fact(load_increment(source[schemas.EXTRACT_RECORDS], staged, start).tables)
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Build one warehouse before and one after all change feeds, and list the items that differ."""
+    dest = dest or result_folder(spark, "diff")
+    old = Staging.open(spark, data_dir)
+    changes = order_changes.last_updates(old[schemas.ORDER_UPDATES])
+    new = old.replacing(ORDERS, order_changes.updated_orders(old[ORDERS], changes))
+    for dimension, feed in schemas.DIMENSION_FEEDS.items():
+        new = upserts.with_feed(new, dimension, old[feed])
+    sides = {f"{dest}/old": old, f"{dest}/new": new}
+    built = concurrently(spark, lambda at: build_warehouse(sides[at], at).tables, sides)
+    return comparison.compare_warehouses(*built, f"{dest}/differences")
+
+
+def serving_comparison(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Measure what the fact's arrangement and the stored aggregate gain, and that answers agree."""
+    catalog = Catalog(spark, dest or result_folder(spark, "catalog"))
+    built = ensure_warehouse(Staging.open(spark, data_dir), catalog.location(WAREHOUSE_LAYER))
+    return comparison.compare_serving(built.tables, catalog.location("serving"))
 
 
 def order_status_history(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Store the periods that each order spent in each status."""
     rows = history.status_periods(Staging.open(spark, data_dir)[schemas.ORDER_UPDATES])
-    return Store(spark, dest or scratch_folder(spark, "history")).put("order_status_history", rows)
+    return Store(spark, dest or result_folder(spark, "history")).put("order_status_history", rows)
 
 
 def person_address_history(
@@ -276,5 +395,5 @@ def person_address_history(
 ) -> DataFrame:
     """Store where each buyer had orders sent, and when."""
     rows = history.address_periods(Staging.open(spark, data_dir))
-    store = Store(spark, dest or scratch_folder(spark, "history"))
+    store = Store(spark, dest or result_folder(spark, "history"))
     return store.put("person_address_history", rows)

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import absent_from
 from ordermart.operators.numbering import number_rows
+from ordermart.sources.buckets import Keys, Layout
 from ordermart.sources.store import Draft, Store, Version
 
 KEY_MAP = "key_map"
 
 
+def next_key_note(key: str) -> str:
+    return f"next_{key}"
+
+
 def next_key(version: Version, table: str, key: str) -> int:
     """The smallest key above all that a stored table has ever held, deleted rows included."""
-    if f"next_{key}" in version.notes:
-        return version.notes[f"next_{key}"]
+    if next_key_note(key) in version.notes:
+        return version.notes[next_key_note(key)]
     if table not in version:
         return 1
     return (version.read(table).agg(F.max(key)).collect()[0][0] or 0) + 1
@@ -24,7 +28,7 @@ def next_key(version: Version, table: str, key: str) -> int:
 def with_new_keys(draft: Draft, table: str, key: str, rows: DataFrame) -> DataFrame:
     """Put unused keys of ``table`` in front of ``rows``, and note them as used in the draft."""
     numbered = number_rows(rows, key, start=next_key(draft, table, key))
-    draft.notes[f"next_{key}"] = numbered.next_number
+    draft.notes[next_key_note(key)] = numbered.next_number
     return numbered.rows
 
 
@@ -37,10 +41,12 @@ def register_ids(ids: DataFrame, key: str, load_no: int, dest: str) -> DataFrame
     current = Store(ids.sparkSession, dest).current()
     unseen = ids.dropna().distinct()
     if KEY_MAP in current:
-        unseen = absent_from(unseen, current.read(KEY_MAP), ids.columns)
+        known = current.lookup(KEY_MAP, Keys(ids, ids.columns[0]))
+        unseen = unseen.join(known, ids.columns, "left_anti")
     draft = current.draft()
     keyed = with_new_keys(draft, KEY_MAP, key, unseen)
     if draft.notes == current.notes:
         return current.read(KEY_MAP)
-    draft.append(KEY_MAP, keyed.select(*ids.columns, F.lit(load_no).alias("load_no"), key))
+    added = keyed.select(*ids.columns, F.lit(load_no).alias("load_no"), key)
+    draft.append(KEY_MAP, added, Layout(ids.columns[0]))
     return draft.publish().read(KEY_MAP)

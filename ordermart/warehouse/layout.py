@@ -1,125 +1,104 @@
-"""Copies of the fact arranged so that selective queries skip most of it.
+"""How the warehouse's files are arranged, so that selective queries skip most of them.
 
-This is what indexes do for a database. A folder per month or hash bucket rules out most files
-unopened, and sorting lets Parquet's minimum and maximum values rule out the rest. Rows are spread
-by ranges that end in the row's own key, so a dominant status or seller fills many files rather
-than one task. Folder names are derived values: real columns stay in the files, unchanged.
+This is what indexes do for a database. The fact itself has a folder per hash bucket of orders, and
+its files are sorted by status and date, so that Parquet's minimum and maximum values rule out most
+pages. For access by another id, a table can have copies that are bucketed by that column. Copies
+belong to the same version as their table and change in the same step, so they are never stale.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.orders import month_of
-from ordermart.schemas import DIM_CUSTOMER, FACT
+from ordermart.schemas import DIM_CUSTOMER, FACT, KEYED_DIMENSIONS, Table
 from ordermart.session import concurrently
-from ordermart.sources.store import Draft, Store
-from ordermart.warehouse.star import StoredStar
-
-BY_DATE = "fact_by_date"
-CUSTOMERS_BY_PERSON = "customers_by_person"
-LOOKUP_COLUMNS = {
-    "seller": "seller_id",
-    "product": "product_id",
-    "person": "customer_unique_id",
-    "customer": "customer_id",
-}
-DEFAULT_LOOKUPS = ("seller", "product", "person")
-MIN_BUCKETS = 16
-ROWS_PER_BUCKET = 50_000_000
-
-
-class Layouts:
-    """The arranged copies in one store. They show the fact as it was when they were written."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.store = Store(spark, location)
-
-    def arrange_by_date(self, fact: DataFrame) -> None:
-        """Rewrite the fact by purchase month, then status, then day."""
-        draft = self.store.current().draft()
-        order = ["order_status", "date_key", *FACT.natural_key]
-        _write_sorted(draft, BY_DATE, fact, "purchase_month", month_of(), order)
-        draft.publish()
-
-    def items_between(self, status: str, first: date, last: date) -> DataFrame:
-        """The items of one status purchased from ``first`` to ``last``, both included."""
-        return (
-            self.store.read(BY_DATE)
-            .where(F.col("purchase_month").between(first.replace(day=1), last))
-            .where((F.col("order_status") == status) & F.col("date_key").between(first, last))
-            .drop("purchase_month")
-        )
-
-    def arrange_by_key(
-        self,
-        fact: DataFrame,
-        customers: DataFrame,
-        lookups: Sequence[str] = DEFAULT_LOOKUPS,
-        buckets: int | None = None,
-    ) -> None:
-        """Write one copy of the fact per kind of lookup, and the customers by person.
-
-        Unless given, the number of buckets grows with the fact, so that a lookup's cost does not.
-        """
-        buckets = buckets or max(MIN_BUCKETS, fact.count() // ROWS_PER_BUCKET)
-        draft = self.store.current().draft()
-        copies = {f"fact_by_{kind}": (fact, LOOKUP_COLUMNS[kind], FACT) for kind in lookups}
-        copies[CUSTOMERS_BY_PERSON] = (customers, LOOKUP_COLUMNS["person"], DIM_CUSTOMER)
-
-        def write(name: str) -> None:
-            rows, column, table = copies[name]
-            bucket = _bucket(F.col(column), buckets)
-            _write_sorted(draft, name, rows, "bucket", bucket, [column, *table.natural_key])
-            draft.notes[f"{name}_buckets"] = buckets
-
-        concurrently(self.store.spark, write, copies)
-        draft.publish()
-
-    def items_of(self, kind: str, wanted_id: str) -> DataFrame:
-        """The whole item history of one seller, product, person or customer."""
-        return self._find(f"fact_by_{kind}", LOOKUP_COLUMNS[kind], wanted_id)
-
-    def customers_of(self, person: str) -> DataFrame:
-        """All customer rows of one person."""
-        return self._find(CUSTOMERS_BY_PERSON, LOOKUP_COLUMNS["person"], person)
-
-    def _find(self, name: str, column: str, wanted_id: str) -> DataFrame:
-        version = self.store.current()
-        rows = version.read(name)
-        bucket = _bucket(F.lit(wanted_id), version.notes[f"{name}_buckets"])
-        return rows.where((F.col("bucket") == bucket) & (F.col(column) == wanted_id)).drop("bucket")
-
-
-def arrange_warehouse(star: StoredStar, dest: str, buckets: int | None = None) -> Layouts:
-    """Write every arranged copy of a published warehouse's fact."""
-    fact = star.items(*FACT.columns, *LOOKUP_COLUMNS.values())
-    layouts = Layouts(fact.sparkSession, dest)
-    layouts.arrange_by_date(fact)
-    resolved = layouts.store.read(BY_DATE).drop("purchase_month")
-    customers = star.warehouse.read(DIM_CUSTOMER.name)
-    layouts.arrange_by_key(resolved, customers, list(LOOKUP_COLUMNS), buckets)
-    return layouts
-
-
-def busiest_id(fact: DataFrame, kind: str) -> str | None:
-    """The seller, product or person with the most items; the smallest id among equals."""
-    column = LOOKUP_COLUMNS[kind]
-    counts = fact.where(F.isnotnull(column)).groupBy(column).count()
-    top = counts.orderBy(F.desc("count"), column).head()
-    return top[column] if top else None
-
-
-def _bucket(value: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
-
-
-def _write_sorted(
-    draft: Draft, name: str, rows: DataFrame, folder: str, value: Column, order: Sequence[str]
-) -> None:
-    spread = rows.withColumn(folder, value).repartitionByRange(folder, *order)
-    draft.write(name, spread.sortWithinPartitions(folder, *order), partition_by=[folder])
+from ordermart.sources.buckets import Keys, Layout
+from ordermart.sources.store import Draft, Store, Version
+
+# Each dimension's key leads to its fact rows and back to its own row, and a person to customers.
+LOOKUP_COPIES = (
+    *((table, dimension.key[0]) for dimension in KEYED_DIMENSIONS for table in (FACT, dimension)),
+    (DIM_CUSTOMER, "customer_unique_id"),
+)
+MONTHLY_EXTRACT = "items_by_month"
+
+
+def copy_name(table: Table, column: str) -> str:
+    return f"{table.name}_by_{column}"
+
+
+def has_lookup_copies(warehouse: Version) -> bool:
+    return all(copy_name(*copy) in warehouse for copy in LOOKUP_COPIES)
+
+
+def write_lookup_copies(draft: Draft) -> None:
+    """Add the copies for lookups by customer, person, product and seller to a warehouse."""
+
+    def write(copy: tuple[Table, str]) -> None:
+        table, column = copy
+        rows = draft.read(table.name)
+        draft.write(copy_name(table, column), rows, Layout(column), rows.count())
+
+    concurrently(draft.store.spark, write, LOOKUP_COPIES)
+
+
+def find_rows(warehouse: Version, table: Table, keys: Keys) -> DataFrame:
+    """The rows that have one of the keys, from the copy for their column if there is one."""
+    copy = copy_name(table, keys.column)
+    return warehouse.lookup(copy if copy in warehouse else table.name, keys)
+
+
+def append_rows(draft: Draft, table: Table, rows: DataFrame, n_rows: int) -> DataFrame:
+    """Append rows to a warehouse table and its copies, and return them as stored."""
+    written = draft.append(table.name, rows, table.layout, n_rows)
+    concurrently(
+        draft.store.spark,
+        lambda column: draft.append(copy_name(table, column), written, n_rows=n_rows),
+        _copied_by(draft, table),
+    )
+    return written
+
+
+def merge_rows(draft: Draft, table: Table, rows: DataFrame, old_rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in the place of ``old_rows`` in a table and its copies; return them as stored.
+
+    A copy's own column is part of its merge key. A row that moves to another bucket is so deleted
+    in its old one, and each bucket can still be read by itself.
+    """
+    written = draft.merge(table.name, rows, table.natural_key, clear=old_rows)
+
+    def merge_copy(column: str) -> None:
+        draft.merge(copy_name(table, column), written, [column, *table.natural_key], clear=old_rows)
+
+    concurrently(draft.store.spark, merge_copy, _copied_by(draft, table))
+    return written
+
+
+def _copied_by(warehouse: Version, table: Table) -> list[str]:
+    return [column for column in table.columns if copy_name(table, column) in warehouse]
+
+
+def extract_by_month(items: DataFrame, dest: str) -> Version:
+    """Store fact rows with a folder per purchase month, sorted by status and day.
+
+    This is a flat extract for readers that work through date ranges; it shows one moment.
+    """
+    draft = Store(items.sparkSession, dest).current().draft()
+    spread = items.withColumn("purchase_month", month_of()).hint("rebalance", "purchase_month")
+    in_order = spread.sortWithinPartitions("purchase_month", *FACT.layout.sort_by)
+    draft.write(MONTHLY_EXTRACT, in_order, partition_by=["purchase_month"])
+    return draft.publish()
+
+
+def extracted_between(extract: Version, status: str, first: date, last: date) -> DataFrame:
+    """The extracted items of one status purchased from ``first`` to ``last``, both included."""
+    return (
+        extract.read(MONTHLY_EXTRACT)
+        .where(F.col("purchase_month").between(first.replace(day=1), last))
+        .where((F.col("order_status") == status) & F.col("date_key").between(first, last))
+        .drop("purchase_month")
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import enforce
-from ordermart.schemas import ORDERS
-from ordermart.sources.store import Draft, Store, Version
+from ordermart.schemas import FACT, ORDERS
+from ordermart.sources.buckets import Keys
+from ordermart.sources.staging import Staging
+from ordermart.sources.store import DestinationInUseError, Draft, Store, Version
 
 # The update in force for each order that ever had one. It outlives a deleted order, so that an
 # older update arriving later can't bring the order back.
@@ -32,11 +34,36 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
     )
 
 
+def with_applied_updates(staging: Staging, version: Version) -> Staging:
+    """The staging layer, with its orders as the updates that ``version`` holds have left them."""
+    if APPLIED_UPDATES not in version:
+        return staging
+    return staging.taking(
+        [ORDERS],
+        Staging(
+            staging.spark,
+            lambda table: updated_orders(staging[table], version.read(APPLIED_UPDATES)),
+            finder=lambda table, ids: updated_orders(
+                staging.lookup(table, ids), version.lookup(APPLIED_UPDATES, ids)
+            ),
+        ),
+    )
+
+
+def updated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders after ``changes``, one update per order."""
+    untouched = orders.join(changes, "order_id", "left_anti")
+    return untouched.unionByName(surviving_orders(changes).select(*ORDERS.columns))
+
+
 def accept_updates(draft: Draft, updates: DataFrame) -> DataFrame:
-    """Record and return each order's last update, if it is newer than the one in force."""
-    newer = last_updates(updates)
+    """Record and return each order's last update, if it is newer than the one in force.
+
+    If none is, the draft stays as it was.
+    """
+    newer, tables_before = last_updates(updates), dict(draft.tables)
     if APPLIED_UPDATES in draft:
-        in_force = draft.lookup(APPLIED_UPDATES, updates, ORDERS.key).selectExpr(
+        in_force = draft.lookup(APPLIED_UPDATES, Keys(updates, "order_id")).selectExpr(
             "order_id", f"{_SEQUENCE} AS in_force"
         )
         newer = (
@@ -44,13 +71,22 @@ def accept_updates(draft: Draft, updates: DataFrame) -> DataFrame:
             .where(f"in_force IS NULL OR {_SEQUENCE} > in_force")
             .drop("in_force")
         )
-    return draft.merge(APPLIED_UPDATES, newer, ORDERS.key)
+    accepted = draft.merge(APPLIED_UPDATES, newer, ORDERS.key)
+    if accepted.isEmpty():
+        draft.tables = tables_before
+    return accepted
 
 
 def write_orders(draft: Draft, orders: DataFrame) -> DataFrame:
-    """Put the starting orders, untouched by any update, into a draft."""
+    """Put the starting orders, untouched by any update, into a draft.
+
+    A store has one record of applied updates, so this refuses one that holds or may come to hold
+    updates for the sake of other tables.
+    """
+    if APPLIED_UPDATES in draft or FACT.name in draft:
+        raise DestinationInUseError(f"{draft.store.folder.location} has its own orders already")
     untouched = orders.selectExpr(*ORDERS.columns, "bigint(NULL) AS last_update_id")
-    stored = draft.write(ORDERS.name, untouched)
+    stored = draft.write(ORDERS.name, untouched, ORDERS.layout, orders.count())
     enforce(ORDERS, stored)
     return stored
 
@@ -64,7 +100,7 @@ def apply_changes(draft: Draft, changes: DataFrame) -> DataFrame:
 
 def store_orders(orders: DataFrame, dest: str) -> Version:
     """Publish the orders table that later changes are merged into."""
-    draft = Store(orders.sparkSession, dest).current().draft(keep=())
+    draft = Store(orders.sparkSession, dest).current().draft()
     write_orders(draft, orders)
     return draft.publish()
 
@@ -74,8 +110,8 @@ def merge_orders(updates: DataFrame, dest: str) -> Version:
     current = Store(updates.sparkSession, dest).current()
     draft = current.draft()
     changes = accept_updates(draft, updates)
-    if changes.isEmpty():
+    if draft.tables == current.tables:
         return current
-    written = apply_changes(draft, changes)
-    enforce(ORDERS, draft.read(ORDERS.name), changed=written)
+    apply_changes(draft, changes)
+    enforce(ORDERS, draft.lookup(ORDERS.name, Keys(changes, "order_id")))
     return draft.publish()

@@ -2,74 +2,118 @@
 
 It is stale until refreshed. A refresh is checked and then switched to at once; those who opened
 the old rows keep them, and a refresh that fails leaves them in force.
+
+Each stored row also counts its ``priced_items``. With that, sales can be taken out of it again
+exactly, down to whether the revenue that is left is zero or null, and so a change of a few orders
+is applied without reading any other.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.orders import day_of, month_of
+from ordermart.functions.money import total
 from ordermart.operators.constraints import enforce_unique
-from ordermart.operators.joins import join_groups
-from ordermart.reports.revenue import monthly_category_revenue
-from ordermart.schemas import ORDER_ITEMS, ORDERS
-from ordermart.session import scratch_table, small_table
+from ordermart.operators.joins import join_groups, matching
+from ordermart.schemas import CUSTOMERS, DIM_PRODUCT, FACT, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from ordermart.session import concurrently, scratch_table, temporary_scratch
+from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Draft, Store
+from ordermart.sources.store import Draft, Store, Version
+from ordermart.warehouse.matching import narrowed_to_items
 from ordermart.warehouse.order_changes import accept_updates, apply_changes
-from ordermart.warehouse.star import LiveStar, Star
-
-log = logging.getLogger(__name__)
+from ordermart.warehouse.star import LiveStar, Star, StoredStar
 
 SNAPSHOT = "mv_monthly_category_revenue"
 SNAPSHOT_KEY = ["month", "category_english"]
+# The staging tables in which `refresh_changed_months` looks rows up.
+LOOKED_UP_TABLES = (ORDER_ITEMS, CUSTOMERS, PRODUCTS, SELLERS)
+_SOURCE_NOTE = "snapshot_source"
 
 
 def read_snapshot(spark: SparkSession, dest: str) -> DataFrame:
     """The aggregate as last published. Nothing is recomputed."""
-    return Store(spark, dest).read(SNAPSHOT)
+    return snapshot_of(Store(spark, dest).current())
+
+
+def snapshot_of(version: Version) -> DataFrame:
+    """The aggregate in one version: month, category, revenue and items sold."""
+    return version.read(SNAPSHOT).drop("priced_items")
+
+
+def snapshot_rows(star: Star) -> DataFrame:
+    """What the sales of a star contribute to the aggregate."""
+    measures = {"revenue": F.col("price"), "items_sold": F.lit(1)}
+    priced = F.isnotnull("price").cast("int")
+    return star.sales().totals(*SNAPSHOT_KEY, **measures, priced_items=priced)
 
 
 def refresh_snapshot(star: Star, dest: str) -> DataFrame:
     """Create or recompute the aggregate, leaving other tables at ``dest`` as they are."""
-    rows = monthly_category_revenue(star, ordered=False)
+    rows = snapshot_rows(star)
     draft = Store(rows.sparkSession, dest).current().draft()
-    draft.write(SNAPSHOT, rows)
-    return _publish(draft)
+    enforce_unique(SNAPSHOT, draft.write(SNAPSHOT, rows), SNAPSHOT_KEY)
+    draft.notes[_SOURCE_NOTE] = _source(star.warehouse) if isinstance(star, StoredStar) else None
+    return snapshot_of(draft.publish())
+
+
+def adjust_snapshot(draft: Draft, added: DataFrame, removed: DataFrame | None = None) -> None:
+    """Add and take out `snapshot_rows`, rewriting only the months that they touch."""
+    if SNAPSHOT not in draft:
+        draft.write(SNAPSHOT, added)
+        return
+    if removed is not None:
+        negated = (-F.col(name) for name in removed.columns[len(SNAPSHOT_KEY) :])
+        added = added.union(removed.select(*SNAPSHOT_KEY, *negated))
+    effect = scratch_table(added, "effect")
+    sums = matching(draft.read(SNAPSHOT), effect, ["month"]).union(effect).groupBy(*SNAPSHOT_KEY)
+    revenue = F.when(_summed("priced_items") > 0, total("revenue")).alias("revenue")
+    months = sums.agg(revenue, _summed("items_sold"), _summed("priced_items"))
+    written = draft.merge(SNAPSHOT, months.where("items_sold > 0"), ["month"], clear=effect)
+    enforce_unique(SNAPSHOT, written, SNAPSHOT_KEY)
+
+
+def follow_fact(draft: Draft, before: Version, removed: Star, added: Star) -> None:
+    """Bring a warehouse's aggregate in step with its fact, which has changed since ``before``.
+
+    If the aggregate was in step then, the change is applied to it. Otherwise it is recomputed.
+    """
+    if SNAPSHOT not in before or before.notes.get(_SOURCE_NOTE) != _source(before):
+        rows = draft.write(SNAPSHOT, snapshot_rows(StoredStar(draft)))
+        enforce_unique(SNAPSHOT, rows, SNAPSHOT_KEY)
+    elif _source(draft) != _source(before):
+        adjust_snapshot(draft, snapshot_rows(added), snapshot_rows(removed))
+    draft.notes[_SOURCE_NOTE] = _source(draft)
 
 
 def refresh_changed_months(staging: Staging, updates: DataFrame, dest: str) -> DataFrame:
-    """Merge order updates and recompute only the months that the changed orders left or entered.
+    """Merge order updates, and restate the months that the changed orders left or entered.
 
-    ``dest`` holds the orders table beside the aggregate, and both advance in one step.
+    ``dest`` holds the orders table beside the aggregate, and both advance in one step. Only the
+    items of the changed orders are read: they are counted out as they were, and in as they are.
     """
     current = Store(staging.spark, dest).current()
     draft = current.draft()
-    changes = accept_updates(draft, updates)
-    if changes.isEmpty():
-        return current.read(SNAPSHOT)
+    with temporary_scratch():
+        changes = accept_updates(draft, updates)
+        changed = Keys(changes, "order_id")
+        if changed.is_empty:
+            return snapshot_of(current)
+        items = scratch_table(staging.lookup(ORDER_ITEMS, changed), "items")
 
-    month = month_of(day_of("order_purchase_timestamp")).alias("month")
-    left = current.lookup(ORDERS.name, changes, ORDERS.key).select(month)
-    entered = apply_changes(draft, changes).select(month)
-    touched = left.union(entered).distinct().collect()
-    log.info("Recomputing %d months", len(touched))
-    months = small_table(staging.spark, touched, "month date")
+        def sales(orders: DataFrame) -> DataFrame:
+            tables = narrowed_to_items(staging.replacing(ORDERS, orders), items)
+            return snapshot_rows(LiveStar(tables))
 
-    in_months = join_groups(draft.read(ORDERS.name).select("*", month), months, ["month"], "semi")
-    orders = scratch_table(in_months, "orders")
-    items = staging[ORDER_ITEMS].join(orders, "order_id", "left_semi")
-    star = LiveStar(staging.replacing(ORDERS, orders).replacing(ORDER_ITEMS, items))
-    draft.merge(SNAPSHOT, monthly_category_revenue(star, ordered=False), ["month"], clear=months)
-    return _publish(draft)
+        sides = apply_changes(draft, changes), current.lookup(ORDERS.name, changed)
+        adjust_snapshot(draft, *concurrently(staging.spark, sales, sides))
+    return snapshot_of(draft.publish())
 
 
 def compare_with_live(snapshot: DataFrame, star: Star) -> DataFrame:
     """Each live row beside its stored one; stale if that is missing or counts other items."""
-    live = monthly_category_revenue(star, ordered=False).withColumnsRenamed(
+    live = snapshot_rows(star).withColumnsRenamed(
         {"revenue": "live_revenue", "items_sold": "live_items_sold"}
     )
     return join_groups(live, snapshot, SNAPSHOT_KEY, "left").select(
@@ -82,6 +126,10 @@ def compare_with_live(snapshot: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def _publish(draft: Draft) -> DataFrame:
-    enforce_unique(SNAPSHOT, draft.read(SNAPSHOT), SNAPSHOT_KEY)
-    return draft.publish().read(SNAPSHOT)
+def _summed(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
+def _source(warehouse: Version) -> list[str]:
+    """The stored parts that decide the aggregate."""
+    return [part for table in (FACT, DIM_PRODUCT) for part in warehouse.tables[table.name].parts]

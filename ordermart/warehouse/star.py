@@ -155,9 +155,13 @@ class LiveStar(Star):
 
 @dataclass(frozen=True, eq=False)
 class StoredStar(Star):
-    """The star as stored. A dimension is joined only if one of its attributes is asked for."""
+    """The star as stored. A dimension is joined only if one of its attributes is asked for.
+
+    ``fact`` puts other rows, such as a few changed ones, in the place of the stored fact.
+    """
 
     warehouse: Version
+    fact: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> StoredStar:
@@ -179,7 +183,7 @@ class StoredStar(Star):
         return super()._subtotals(by, amounts)
 
     def _items(self, wanted: Sequence[str]) -> DataFrame:
-        fact = self._chosen(self.warehouse.read(FACT.name))
+        fact = self._chosen(self.warehouse.read(FACT.name) if self.fact is None else self.fact)
         return self._join(self._join(fact, DIM_SELLER, wanted), DIM_PRODUCT, wanted)
 
     def _join(self, rows: DataFrame, dimension: Table, wanted: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Some tests add up what the stages of a job have read.
+            "spark.ui.retainedStages": "3000",
             # Clocks here used to skip midnight, so any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
@@ -34,7 +36,6 @@ def spark() -> Iterator[SparkSession]:
 def folders(tmp_path_factory) -> dict[str, str]:
     root = tmp_path_factory.mktemp("shops")
     return {
-        "supplied": supplied("sf0.01"),
         "small": write_tables(root / "small", shops.small_shop()),
         "messy": write_tables(root / "messy", shops.messy_shop(seed=1)),
         "empty": write_tables(root / "empty", {}),
@@ -43,7 +44,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="session", params=["supplied", "messy"])
 def data_dir(request, folders) -> str:
-    return folders[request.param]
+    return supplied("sf0.01") if request.param == "supplied" else folders[request.param]
 
 
 @pytest.fixture(scope="session")

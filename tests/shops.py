@@ -204,6 +204,10 @@ class _MessyShop:
             schemas.CATEGORY_TREE: loose(schemas.CATEGORY_TREE, 10),
             schemas.ORDER_UPDATES: with_copies(updates),
             schemas.EXTRACT_RECORDS: self.extract_records(),
+            **{
+                feed: with_copies([self.row(feed, update_id=n) for n in range(25)])
+                for feed in schemas.DIMENSION_FEEDS.values()
+            },
         }
 
 

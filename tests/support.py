@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +28,18 @@ SOURCE_TABLES = (
     *schemas.STAGING_TABLES,
     schemas.EXTRACT_RECORDS,
     schemas.ORDER_UPDATES,
+    *schemas.DIMENSION_FEEDS.values(),
     schemas.ZIP_POINTS,
     schemas.CATEGORY_TREE,
 )
+# The types that DuckDB and Spark name differently.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def supplied(scale: str) -> str:
-    """The folder of the supplied tables at one scale."""
+    """The folder of the supplied tables at one scale. Without them the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the supplied tables")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -106,9 +112,10 @@ def assert_rows(actual: DataFrame | list, expected: Iterable[Sequence], ordered:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool | None = None):
-    """The result has the statement's columns and rows, in its order if it ends by sorting."""
+    """The result has the statement's columns, types and rows, in its order if it sorts last."""
     cursor = duck(data_dir).cursor().execute(sql)
-    assert result.columns == [column[0] for column in cursor.description]
+    stated = [(name, str(kind).lower()) for name, kind, *_ in cursor.description]
+    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in stated], stated
     if ordered is None:
         ordered = sql.rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
     assert_rows(result, cursor.fetchall(), ordered)

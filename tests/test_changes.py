@@ -7,14 +7,27 @@ import pytest
 from ordermart import LiveStar, Store, StoredStar, build_warehouse
 from ordermart.ingest.deliveries import APPEND_REPORT
 from ordermart.ingest.jobs import append_payments
+from ordermart.quality.checks import CheckedTables, quality_report
 from ordermart.reports.revenue import monthly_category_revenue
-from ordermart.schemas import DIM_PRODUCT, FACT, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
+from ordermart.schemas import (
+    CUSTOMER_UPDATES,
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT,
+    ORDER_ITEMS,
+    ORDER_UPDATES,
+    ORDERS,
+    PRODUCTS,
+)
 from ordermart.session import small_table
-from ordermart.warehouse import increments, snapshot
-from ordermart.warehouse.build import WarehouseBuild
+from ordermart.sources import buckets
+from ordermart.warehouse import increments, snapshot, upserts
+from ordermart.warehouse.build import check_warehouse
 from ordermart.warehouse.jobs import dim_product_upsert, orders_upsert
 from ordermart.warehouse.keys import register_ids
 from ordermart.warehouse.order_changes import merge_orders, store_orders
+from tests.shops import row
 from tests.support import assert_rows, column, failing, frame, rows_of
 
 
@@ -56,9 +69,10 @@ def test_a_crashed_merge_changes_nothing_and_can_be_rerun(spark, small, dest):
     assert merge_orders(updates, dest).read(ORDERS.name).count() == 9
 
 
-@pytest.mark.parametrize("few_items", [increments.MAX_BROADCAST_ITEMS, 0])
-def test_fact_merge_keeps_keys_and_writes_only_changes(spark, small, dest, monkeypatch, few_items):
-    monkeypatch.setattr(increments, "MAX_BROADCAST_ITEMS", few_items)
+@pytest.mark.parametrize("limits", [(256, 0), (0, 256), (0, 0)], ids=["list", "broadcast", "join"])
+def test_fact_merge_keeps_keys_and_writes_only_changes(spark, small, dest, monkeypatch, limits):
+    monkeypatch.setattr(buckets, "MAX_LISTED_KEYS", limits[0])
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_KEYS", limits[1])
     without_o3 = small.replacing(ORDERS, small[ORDERS].where("order_id <> 'o3'"))
     start = build_warehouse(without_o3, dest)
     updates = feed(
@@ -91,24 +105,53 @@ def test_fact_merge_keeps_keys_and_writes_only_changes(spark, small, dest, monke
     assert Store(spark, dest).current().number == merged.tables.number
 
 
+def test_a_rebuild_and_the_checks_keep_merged_changes(spark, small, dest):
+    updates = update(1, "o1", order_status="canceled"), update(2, "o2", is_deleted=True)
+    increments.merge_fact_changes(build_warehouse(small, dest), small, feed(spark, *updates))
+    rebuilt = build_warehouse(small, dest)
+    statuses = dict(rows_of(rebuilt.or_raise().read(FACT.name).select("order_id", "order_status")))
+    assert statuses["o1"] == "canceled" and "o2" not in statuses
+    assert quality_report(CheckedTables.stored(small, rebuilt.tables)).collect() == []
+    assert increments.merge_fact_changes(rebuilt, small, feed(spark, update(0, "o2"))) is rebuilt
+
+
+def test_a_correction_that_names_the_person_lets_a_refused_warehouse_through(spark, small, dest):
+    nameless = small[CUSTOMERS].replace("u3", None, "customer_unique_id")
+    refused = build_warehouse(small.replacing(CUSTOMERS, nameless), dest)
+
+    def corrected(start, *values):
+        load = frame(spark, CUSTOMER_UPDATES, [row(CUSTOMER_UPDATES, 1, *values)])
+        return start.changed_by(
+            lambda draft: upserts.merge_load(draft, small, DIM_CUSTOMER, load, "update_id")
+        )
+
+    still_refused = corrected(refused, "c1", "u8")
+    assert not still_refused.published and Store(spark, dest).current().tables == {}
+    assert corrected(still_refused, "c4", "u3").or_raise().read(FACT.name).count() == 10
+
+
 def test_product_merge_keeps_keys_and_repeats_without_effect(spark, small, dest):
-    start = WarehouseBuild(small, dest).finish([DIM_PRODUCT]).or_raise().read(DIM_PRODUCT.name)
+    start = build_warehouse(small, dest)
     records = [("p1", "ferramentas", 1), ("p2", "jogos", 2), ("p2", None, 3), ("p9", "novo", 4)]
     delivered = small_table(
         spark, records, "product_id string, product_category_name string, record_id bigint"
     ).unionByName(frame(spark, PRODUCTS, []), allowMissingColumns=True)
 
-    merged = increments.merge_products(small, delivered, dest)
+    def merge(draft):
+        return upserts.merge_load(draft, small, DIM_PRODUCT, delivered, "record_id")
+
+    result = start.changed_by(merge)
+    merged = upserts.with_merge_actions(DIM_PRODUCT, start.tables, result.or_raise())
     changed = merged.where("merge_action <> 'kept'")
     assert_rows(
         changed.select("product_id", "category_english", "merge_action"),
         [("p2", "unknown", "updated"), ("p9", "novo", "inserted")],
     )
-    old_keys = rows_of(start.select("product_key", "product_id"))
+    old_keys = rows_of(start.tables.read(DIM_PRODUCT.name).select("product_key", "product_id"))
     assert_rows(merged.select("product_key", "product_id"), [*old_keys, (8, "p9")])
+    assert FACT.name in result.tables and check_warehouse(result.tables) == []
 
-    again = increments.merge_products(small, delivered, dest)
-    assert set(column(again, "merge_action")) == {"kept"}
+    assert result.changed_by(merge) is result
     assert Store(spark, dest).current().number == 2
 
 

@@ -151,7 +151,7 @@ def test_pagerank_is_within_tolerance_of_the_exact_solution(spark):
 def test_violations_count_the_rows_that_break_each_constraint(spark):
     keys = [("a", 1), ("a", 1), ("a", 1), ("a", 2), (None, 1), ("b", None), ("c", None)]
     rows = frame(spark, PAYMENTS, [dict(zip(PAYMENTS.key, key)) for key in keys])
-    assert find_violations(PAYMENTS, rows) == [
+    assert find_violations({PAYMENTS: rows}) == [
         Violation(PAYMENTS.name, "required(order_id)", 1),
         Violation(PAYMENTS.name, "required(payment_sequential)", 2),
         Violation(PAYMENTS.name, "unique(order_id, payment_sequential)", 2),

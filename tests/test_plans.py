@@ -7,6 +7,7 @@ import pytest
 from ordermart import LiveStar, Staging, StoredStar
 from ordermart.ingest.records import check_records
 from ordermart.operators.joins import join_groups
+from ordermart.operators.numbering import number_rows
 from ordermart.plans.full_run import STANDARD_REPORTS
 from ordermart.quality.audits import dropped_items
 from ordermart.reports import customers, products, revenue
@@ -20,9 +21,9 @@ from ordermart.schemas import (
     STAGING_TABLES,
 )
 from ordermart.session import session_settings
-from ordermart.warehouse.dimensions import keyed_dimension
+from ordermart.warehouse.dimensions import dimension_rows
 from ordermart.warehouse.fact import fact_rows
-from ordermart.warehouse.increments import narrowed_to_items
+from ordermart.warehouse.matching import narrowed_to_items
 from tests.support import executed_plan, frame
 
 ROWS = 30_000
@@ -66,6 +67,10 @@ def lopsided(spark):
     return Staging.of_frames(spark, frames)
 
 
+def keyed_dimension(staging, table):
+    return number_rows(dimension_rows(staging, table), table.key[0]).rows
+
+
 def split_join_keys(result):
     return set(re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", executed_plan(result)))
 

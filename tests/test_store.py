@@ -1,13 +1,25 @@
 """Publishing, appending and merging in a store."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from ordermart import Catalog, Store
-from ordermart.session import shared_folder, small_table
+from ordermart.session import (
+    Iteration,
+    concurrently,
+    scratch_table,
+    shared_folder,
+    small_table,
+    temporary_scratch,
+)
+from ordermart.sources import buckets
 from ordermart.sources import store as store_module
+from ordermart.sources.buckets import Keys, Layout
+from ordermart.sources.compaction import compact_store
 from ordermart.sources.store import UnknownTableError
 from tests.support import assert_rows, failing, rows_of
 
@@ -60,13 +72,14 @@ def test_rows_with_other_columns_are_refused(spark, dest):
         draft.append("numbers", spark.range(3).selectExpr("int(id) AS id"))
 
 
-def test_merges_appends_and_deletes_survive_folding(spark, dest, monkeypatch):
+@pytest.mark.parametrize("layout", [None, Layout("key")])
+def test_merges_appends_and_deletes_survive_folding(spark, dest, monkeypatch, layout):
     monkeypatch.setattr(store_module, "MAX_PARTS", 4)
     generator = random.Random(5)
     keys = [None, *"abcdef"]
     expected = [(f"base{n}", n) for n in range(5000)] + [(key, 0) for key in keys]
     draft = Store(spark, dest).current().draft()
-    draft.write("rows", small_table(spark, expected, COLUMNS))
+    draft.write("rows", small_table(spark, expected, COLUMNS), layout)
     first_write = draft.tables["rows"].parts[0]
 
     for step in range(1, 11):
@@ -80,7 +93,7 @@ def test_merges_appends_and_deletes_survive_folding(spark, dest, monkeypatch):
             expected = [row for row in expected if row[0] not in {cleared, *dict(new)}]
         expected += new
         assert_rows(draft.read("rows"), expected)
-        found = draft.lookup("rows", small_table(spark, zip(keys[:4]), "key string"), ["key"])
+        found = draft.lookup("rows", Keys(small_table(spark, zip(keys[:4]), "key string"), "key"))
         assert_rows(found, [row for row in expected if row[0] in keys[:4]])
 
     assert len(draft.tables["rows"].parts) <= 4
@@ -96,7 +109,56 @@ def test_only_superseded_folders_are_listed_as_unused(spark, dest):
         store.put("changing", spark.range(size))
     store.current().draft().write("changing", spark.range(4))
     [oldest] = store.version(2).tables["changing"].parts
-    assert store.unused_folders(keep_versions=2) == [f"{dest}/{oldest}"]
+    assert store.unused_parts(keep_versions=2) == [oldest]
+
+
+@pytest.mark.parametrize(("n_keys", "max_broadcast"), [(2, 0), (400, 1000), (400, 0)])
+def test_large_changes_are_bucketed_too(spark, dest, monkeypatch, n_keys, max_broadcast):
+    monkeypatch.setattr(store_module, "MAX_UNBUCKETED_BYTES", 5000)
+    monkeypatch.setattr(buckets, "MAX_BROADCAST_KEYS", max_broadcast)
+
+    def rows(start, stop, value):
+        return spark.range(start, stop).selectExpr("string(nullif(id, 0)) key", f"{value} value")
+
+    draft = Store(spark, dest).current().draft()
+    draft.append("rows", rows(0, 4000, 1), Layout("key"))
+    draft.merge("rows", rows(1, 3000, 2), ["key"], clear=rows(2000, 3500, 0))
+    table = Store(spark, dest).version(draft.publish().number).tables["rows"]
+    assert table == draft.tables["rows"] and list(table.buckets.values()) == [4, 4]
+    found = draft.lookup("rows", Keys(rows(0, n_keys, 0).union(rows(3499, 3501, 0)), "key"))
+    assert_rows(found, [(None, 1), *((str(n), 2) for n in range(1, n_keys)), ("3500", 1)])
+
+
+def test_compaction_keeps_rows_layout_and_readers_and_frees_only_its_own_files(spark, dest):
+    store, numbers = Store(spark, dest), spark.range(3000)
+    store.put("other", spark.range(1))
+    other = store.put("other", spark.range(2))
+    draft = store.current().draft()
+    for load in range(3):
+        draft.append("numbers", numbers.where(f"id % 3 = {load}"), Layout("id"))
+    draft.merge("numbers", numbers.limit(0), ["id"], clear=spark.range(10))
+    reader = draft.publish().read("numbers")
+    of_earlier_run = Path(dest, "other", "000001-0123456789ab")
+    of_earlier_run.mkdir()
+
+    report = {row.table_name: row for row in compact_store(store, keep_versions=2).collect()}
+    assert report["numbers"].files_after < report["numbers"].files_before
+    assert report["other"].bytes_after == report["other"].bytes_before
+    assert list(store.current().tables["numbers"].buckets.values()) == [4]
+    for rows in (reader, store.read("numbers")):
+        assert_rows(rows, zip(range(10, 3000)))
+    assert store.expire(keep_versions=1) == [str(of_earlier_run)] and of_earlier_run.exists()
+    assert len([*Path(dest, "numbers").iterdir()]) == 1 and other.count() == 2
+
+
+def test_scratch_tables_go_with_their_block_or_step(spark):
+    with temporary_scratch():
+        [inside] = concurrently(spark, scratch_table, [spark.range(3)])
+    steps = Iteration("numbers")
+    first = steps.advance(spark.range(3))
+    second = steps.advance(first.where("id > 0"))
+    tables = (inside, first, second)
+    assert [Path(urlparse(t.inputFiles()[0]).path).exists() for t in tables] == [False, False, True]
 
 
 def test_catalog_opens_tables_by_layer_and_name(spark, dest):

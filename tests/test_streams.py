@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordermart import Staging, Store, StoredStar
+from ordermart import Calendar, Staging, Store, StoredStar
 from ordermart.ingest.records import QUARANTINE
 from ordermart.plans.streams import STREAMS, start_stream
 from ordermart.schemas import FACT, ORDER_ITEMS, ORDER_UPDATES, ORDERS, REVIEWS
@@ -89,6 +89,12 @@ def test_items_reach_the_fact_once_and_the_rest_are_counted(arrivals):
     arrivals.assert_equals(attributes, "fact_attributes")
     assert_gapless(fact, "fact_key")
     assert stored.notes["unmatched_items"] == arrivals.staging[ORDER_ITEMS].count() - fact.count()
+    assert stored.notes["off_calendar_items"] == fact.where(~Calendar().contains()).count() > 0
+
+    arrivals.land("fact", WAVES)
+    arrivals.catch_up("fact")
+    again = arrivals.store.current()
+    assert again.notes["duplicate_items"] > 0 and again.read(FACT.name).count() == fact.count()
 
 
 @pytest.mark.parametrize(
@@ -101,7 +107,7 @@ def test_items_reach_the_fact_once_and_the_rest_are_counted(arrivals):
     ],
 )
 def test_stream_ends_equal_to_its_batch_result(arrivals, name, table, statement):
-    arrivals.assert_equals(arrivals.replay(name).read(table), statement)
+    arrivals.assert_equals(arrivals.replay(name).read(table).drop("priced_items"), statement)
 
 
 def test_each_update_is_counted_once(arrivals):
@@ -133,7 +139,13 @@ def test_reviews_meet_their_order_whichever_comes_first(arrivals):
         for pair in sql_rows(arrivals.data_dir, expand(pairs))
         if pair[3] and pair[4] and timedelta(0) <= pair[4] - pair[3] <= timedelta(days=60)
     ]
-    assert_rows(arrivals.replay("review_matches").read(review_matches.MATCHES), expected)
+    stored = arrivals.replay("review_matches")
+    assert_rows(stored.read(review_matches.MATCHES), expected)
+    still_waiting = """SELECT order_id, review_id, review_score, review_answer_timestamp
+        FROM raw_order_reviews WHERE review_answer_timestamp IS NOT NULL AND order_id NOT IN (
+            SELECT order_id FROM raw_orders WHERE order_purchase_timestamp IS NOT NULL)"""
+    waiting = stored.read(review_matches.WAITING_REVIEWS)
+    assert_matches_sql(waiting, arrivals.data_dir, still_waiting)
 
 
 def test_a_running_stream_publishes_each_batch_and_folds_its_parts(arrivals, monkeypatch):

@@ -1,16 +1,28 @@
 """Building, gating, resuming, checking and arranging the warehouse."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart import Calendar, LiveStar, Staging, Store, StoredStar, build_warehouse
+from ordermart import Calendar, Catalog, LiveStar, Staging, Store, StoredStar, build_warehouse
 from ordermart.operators.constraints import ConstraintError
 from ordermart.quality.audits import control_totals
 from ordermart.quality.checks import CheckedTables, quality_report
-from ordermart.schemas import CUSTOMERS, DIMENSIONS, FACT, ORDER_ITEMS, SELLERS
-from ordermart.warehouse import layout
+from ordermart.schemas import (
+    CUSTOMERS,
+    DIMENSION_FEEDS,
+    DIMENSIONS,
+    FACT,
+    ORDER_ITEMS,
+    ORDER_UPDATES,
+    SELLERS,
+    WAREHOUSE_TABLES,
+)
+from ordermart.session import scratch_table
+from ordermart.sources.store import DestinationInUseError
+from ordermart.warehouse import increments, jobs, layout, lookups
 from ordermart.warehouse.build import WarehouseBuild
 from tests import shops
 from tests.support import assert_rows, column, executed_plan, failing, rows_of, write_tables
@@ -48,11 +60,34 @@ def test_a_crashed_build_resumes_with_its_dimensions(spark, small, dest):
     assert_rows(control_totals(StoredStar(resumed)), rows_of(control_totals(LiveStar(small))))
 
 
-def test_a_build_refused_for_its_calendar_redoes_only_the_calendar(small, dest):
-    refused = build_warehouse(small, dest, Calendar(last=date(2017, 12, 31)))
-    corrected = build_warehouse(small, dest).or_raise()
-    redone = {name for name, at in corrected.tables.items() if at != refused.tables.tables[name]}
-    assert not refused.published and redone == {"dim_date"}
+def test_every_attempt_after_a_refusal_is_a_full_build(spark, folders, dest):
+    attempts = jobs.warehouse_publish_gate(spark, folders["messy"], dest, [date(2018, 12, 31)] * 3)
+    assert column(attempts, "published") == [False] * 3
+    assert [len([*Path(dest, table.name).iterdir()]) for table in WAREHOUSE_TABLES] == [3] * 5
+
+
+def test_a_fresh_build_does_not_resume_a_stopped_one(small, dest):
+    stopped = WarehouseBuild(small, dest)
+    stopped.store_dimensions()
+    built = build_warehouse(small, dest, fresh=True).or_raise()
+    assert all(built.tables[name] != table for name, table in stopped.draft.tables.items())
+
+
+def test_single_table_jobs_fill_one_warehouse_and_never_unpublish_it(spark, folders, dest):
+    store = Catalog(spark, dest).store("warehouse")
+    for job in (jobs.dim_geography, jobs.dim_customer, jobs.dim_product, jobs.dim_seller):
+        job(spark, folders["small"], store.folder.location)
+    dimensions = store.current().tables
+    assert jobs.fact_order_items(spark, folders["small"], store.folder.location).count() == 10
+    whole = store.current()
+    assert len(dimensions) == 4
+    assert all(whole.tables[name] == dimensions[name] for name in dimensions)
+
+    with pytest.raises(DestinationInUseError):
+        jobs.dim_seller(spark, folders["small"], store.folder.location)
+    assert jobs.ad_hoc_query(spark, folders["empty"], dest).count() > 0
+    assert column(jobs.serving_comparison(spark, folders["empty"], dest), "items_sold")[0] > 0
+    assert store.current().number == whole.number
 
 
 def test_a_stopped_build_is_not_resumed_over_changed_staging(spark, tmp_path, dest):
@@ -128,39 +163,46 @@ def test_a_weight_counts_like_copies_and_only_when_asked_for(small, small_wareho
 
 @pytest.fixture(scope="module")
 def arranged(spark, folders, tmp_path_factory):
-    root = tmp_path_factory.mktemp("arranged")
-    star = StoredStar(build_warehouse(Staging.open(spark, folders["messy"]), f"{root}/star").tables)
-    fact = star.items(*FACT.columns, *layout.LOOKUP_COLUMNS.values())
-    return fact, layout.arrange_warehouse(star, f"{root}/layout", buckets=4)
+    """The messy shop with its lookup copies, after changes to orders and to all dimensions."""
+    staging = Staging.open(spark, folders["messy"])
+    built = build_warehouse(staging, str(tmp_path_factory.mktemp("arranged")), lookups=True)
+    merged = increments.merge_fact_changes(built, staging, staging[ORDER_UPDATES])
+    feeds = {dimension: staging[feed] for dimension, feed in DIMENSION_FEEDS.items()}
+    return increments.retry_waiting_items(merged, staging, feeds).tables
 
 
-def test_arranging_loses_and_changes_no_row(arranged):
-    fact, layouts = arranged
-    for name in (layout.BY_DATE, *(f"fact_by_{kind}" for kind in layout.LOOKUP_COLUMNS)):
-        assert_rows(layouts.store.read(name).select(*fact.columns), rows_of(fact))
+@pytest.fixture(scope="module")
+def described(arranged):
+    return scratch_table(StoredStar(arranged).items(*FACT.columns, *lookups.ID_COLUMNS))
 
 
-def test_a_date_range_reads_only_its_months(arranged):
-    fact, layouts = arranged
-    found = layouts.items_between("delivered", date(2017, 10, 15), date(2017, 11, 1))
-    wanted = "order_status = 'delivered' AND date_key BETWEEN '2017-10-15' AND '2017-11-01'"
-    assert_rows(found.select(*fact.columns), rows_of(fact.where(wanted)))
-    folders_read, pushed = executed_plan(found).split("PartitionFilters")[1].split("PushedFilters")
-    assert ">= 2017-10-01" in folders_read and "<= 2017-11-01" in folders_read
-    assert "EqualTo(order_status,delivered)" in pushed
+def test_every_copy_follows_its_table_through_merges_and_appends(arranged):
+    for table, by in layout.LOOKUP_COPIES:
+        assert len(arranged.tables[table.name].parts) > 1
+        assert_rows(arranged.read(layout.copy_name(table, by)), rows_of(arranged.read(table.name)))
 
 
-@pytest.mark.parametrize(("kind", "wanted"), [("seller", "s0"), ("product", ""), ("person", "u0")])
-def test_a_lookup_reads_only_its_bucket(arranged, kind, wanted):
-    fact, layouts = arranged
-    found = layouts.items_of(kind, wanted).select(*fact.columns)
-    assert "(bucket#" in executed_plan(found).split("PartitionFilters")[1].split("PushedFilters")[0]
-    expected = rows_of(fact.where(F.col(layout.LOOKUP_COLUMNS[kind]) == wanted))
+@pytest.mark.parametrize(
+    ("kind", "wanted"), [("seller", "s0"), ("product", ""), ("person", "u0"), ("customer", "c0")]
+)
+def test_a_lookup_equals_a_filter_on_the_current_fact(arranged, described, kind, wanted):
+    expected = rows_of(described.where(F.col(lookups.LOOKUP_IDS[kind][1]) == wanted))
     assert expected
-    assert_rows(found, expected)
+    assert_rows(lookups.items_of(arranged, kind, wanted), expected)
+
+
+def test_customers_are_found_by_person_and_null_finds_none(arranged):
+    expected = rows_of(arranged.read("dim_customer").where("customer_unique_id = 'u0'"))
+    assert_rows(lookups.dimension_rows(arranged, "person", "u0"), expected)
+    assert lookups.items_of(arranged, "person", None).collect() == []
 
 
-def test_customers_are_found_by_person(spark, folders, arranged):
-    staged = Staging.open(spark, folders["messy"])[CUSTOMERS].where("customer_unique_id = 'u0'")
-    found = arranged[1].customers_of("u0")
-    assert sorted(column(found, "customer_id")) == sorted(column(staged, "customer_id"))
+def test_a_date_range_reads_only_its_months_of_an_extract(described, dest):
+    extract = layout.extract_by_month(described, dest)
+    assert_rows(extract.read(layout.MONTHLY_EXTRACT).drop("purchase_month"), rows_of(described))
+    found = layout.extracted_between(extract, "delivered", date(2017, 10, 15), date(2017, 11, 1))
+    wanted = "order_status = 'delivered' AND date_key BETWEEN '2017-10-15' AND '2017-11-01'"
+    assert_rows(found, rows_of(described.where(wanted)))
+    folders_read, pushed = executed_plan(found).split("PartitionFilters")[1].split("PushedFilters")
+    assert ">= 2017-10-01" in folders_read and "<= 2017-11-01" in folders_read
+    assert "EqualTo(order_status,delivered)" in pushed
