@@ -22,7 +22,7 @@ from ordermart.llm.exact_copies import drop_exact_copies
 from ordermart.llm.jobs import VOCABULARY_FILE, read_table, toxicity_model
 from ordermart.llm.simhash import drop_near_copies
 from ordermart.llm.toxicity import drop_toxic
-from ordermart.session import build_session, scratch_folder
+from ordermart.session import build_session, result_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
     Each stage's result is written as Parquet, and the next stage reads it from there. They go into
     ``destination``, which must not hold an earlier run, or else into the cluster's shared folder.
     """
-    destination = destination or scratch_folder(spark, "corpus")
+    destination = destination or result_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
         result, folder = stage(spark, docs, sf_dir), f"{destination}/{number}_{name}"
