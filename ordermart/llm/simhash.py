@@ -78,9 +78,8 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
 
 def _verdicts(docs: DataFrame, simhash: SimHash) -> DataFrame:
     fingerprint = sliced_udf(docs.sparkSession, simhash.fingerprints, "long")(text_bytes())
-    prints = scratch_table(
-        docs.select(document_key().alias("document"), fingerprint.alias("fingerprint")), "prints"
-    )
+    rows = docs.select(document_key().alias("document"), fingerprint.alias("fingerprint"))
+    prints = scratch_table(rows.distinct(), "prints")
     roots = component_roots(fingerprint_links(prints.select("fingerprint"), simhash))
     members = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").selectExpr(
         "document", "fingerprint", "coalesce(root, fingerprint) AS root"
