@@ -7,6 +7,7 @@ tokens fetch its few candidate rules by a join, and only those run their regular
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_groups
-from ordermart.session import scratch_table, small_table
+from ordermart.session import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -38,7 +39,10 @@ class Rule(NamedTuple):
 
 
 def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
-    return small_table(spark, rules, "verdict string, host string, path string, priority int")
+    """A short list of rules as a table. Read a long list with Spark instead."""
+    listed = json.dumps([dict(zip(Rule._fields, rule, strict=True)) for rule in rules])
+    kind = "array<struct<verdict: string, host: string, path: string, priority: int>>"
+    return spark.tvf.inline(F.from_json(F.lit(listed), kind))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> DataFrame:
