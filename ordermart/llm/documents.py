@@ -77,7 +77,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)").dropna()
     per_id = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    lot = F.xxhash64("doc_id")
+    # Only about twice the sample takes part in the final choice, which one task makes.
+    shortlist = per_id.where(lot / 2.0**64 + 0.5 <= 2 * (max_examples + 50) / (per_id.count() + 1))
+    drawn = shortlist.orderBy(lot, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text")
     return texts.join(F.broadcast(scratch_table(drawn, "examples")), "doc_id")
 
