@@ -1,8 +1,8 @@
 """The operators with their production settings, applied to the tables in a folder.
 
-Each job takes ``(spark, data_dir)`` and returns one row per input row. Where an operator makes
-something large, such as tokens or a cleaned text, the job reports its size and SHA-256 digest, by
-which two runs or two systems can be compared.
+Each job takes ``(spark, data_dir)`` and covers its whole table. Where an operator makes tokens or a
+cleaned text, the job reports their size and SHA-256 digest, by which two runs or two systems can be
+compared.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import bpe, importance, toxicity
+from ordermart.llm.chat import prefix_examples
 from ordermart.llm.decontamination import mark_contaminated
 from ordermart.llm.documents import labelled_sample, whole_text
 from ordermart.llm.exact_copies import mark_exact_copies
@@ -128,6 +129,11 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", F.col("selected").alias("kept"), "log_weight", "draw")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training example for each assistant turn of the conversations."""
+    return prefix_examples(read_table(spark, data_dir, "conversations"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.load(spark, VOCABULARY_FILE)

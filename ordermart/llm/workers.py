@@ -65,12 +65,11 @@ def sliced_udf(
     spark_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0], limit):
                 yield pa.array(compute(*(column[part] for column in columns)), arrow_type)
 
-    function = F.arrow_udf(apply, spark_type, F.ArrowUDFType.SCALAR_ITER)
     # The results are repeatable. The mark stops Spark from computing them again for a filter.
-    return function.asNondeterministic()
+    return F.arrow_udf(apply, spark_type).asNondeterministic()

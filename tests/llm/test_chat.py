@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import chat
+from ordermart.llm.__main__ import main
 from ordermart.llm.chat import TURN_END, TURN_START, conversation_digests, prefix_examples
 from ordermart.operators.ordering import MAX_GROUP_ROWS_SETTING
 from ordermart.session import session_settings, small_table
 from tests.llm.corpus import ODD_TEXTS, supplied_table
-from tests.support import assert_rows, executed_plan, rows_of
+from tests.support import assert_rows, executed_plan, rows_of, supplied
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -96,3 +97,9 @@ def test_supplied_conversations_read_back(spark):
 
 def test_no_turns_give_no_examples(spark):
     assert conversation_digests(prefix_examples(small_table(spark, [], TURNS))).collect() == []
+
+
+def test_the_command_line_writes_an_example_per_reply(spark, dest):
+    main(["chat_examples", supplied("sf0.001"), dest])
+    replies = supplied_table(spark, "conversations").where("role = 'assistant'")
+    assert spark.read.parquet(dest).count() == replies.count()
