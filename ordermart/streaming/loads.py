@@ -24,7 +24,7 @@ from ordermart.schemas import (
 from ordermart.session import concurrently, scratch_table, temporary_scratch
 from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Draft, Version
+from ordermart.sources.store import Draft, Store, Version
 from ordermart.streaming.runner import start_into_store
 from ordermart.warehouse.build import WarehouseBuild
 from ordermart.warehouse.dimensions import DEFAULT_CALENDAR, Calendar
@@ -105,9 +105,10 @@ def admit_new_parents(warehouse: Version, staging: Staging, landed: DataFrame) -
         new = firsts.join(known, list(source.key), "left_anti").select(*source.columns)
         if target is ORDERS:
             draft.append(ORDERS.name, new)
-        elif (change := merge_dimension(draft, target, staging.replacing(source, new))) is not None:
-            if change.violations:
-                raise ConstraintError(change.violations)
+            return
+        change = merge_dimension(draft, target, staging.replacing(source, new))
+        if change and change.violations:
+            raise ConstraintError(change.violations)
 
     with temporary_scratch():
         concurrently(staging.spark, admit, [ORDERS, *KEYED_DIMENSIONS])
@@ -122,10 +123,10 @@ def stream_checked_items(
     Within a batch, records count in order of ``record_id``. A record that is unmatched, outside the
     calendar or a duplicate goes to ``refused_items`` with that outcome, and changes nothing else.
     """
-    sources = staging.arranged_for(dest, [ORDERS, PAYMENTS, REVIEWS])
+    own = [ORDERS] if ORDERS.name in Store(staging.spark, dest).current() else []
+    sources = staging.arranged_for(dest, {ORDERS, PAYMENTS, REVIEWS}.difference(own))
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        own = [ORDERS] if ORDERS.name in draft else []
         items = scratch_table(valid_records(batch, ORDER_ITEMS), "items")
         judged = _insert(draft, sources.taking(own, Staging.of_version(draft)), items)
         inserted = judged.where(F.col("outcome") == INSERTED)
