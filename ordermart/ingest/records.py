@@ -25,6 +25,7 @@ QUARANTINE = "quarantine"
 ACCEPTED = "accepted"
 # The reasons for which a record can't even be split into its table's columns.
 SHAPE_REASONS = ("unknown_table", "bad_header", "malformed")
+_RAW_TEXTS = ("header_text", "record_text")
 
 
 def cell(table: Table, column: str) -> str:
@@ -124,8 +125,16 @@ def _first_null_key(table: Table) -> str:
 def checked_once(
     records: DataFrame, tables: Sequence[Table] = STAGING_TABLES
 ) -> Iterator[DataFrame]:
-    """`check_records`, cached for a block that reads the result several times."""
-    checked = check_records(records, tables).persist()
+    """`check_records`, cached for a block that reads the result several times.
+
+    Only refused records keep their raw text. Records for several tables are cached in order of
+    outcome and target, so that each reader skips the cached batches of all the others.
+    """
+    raw = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in _RAW_TEXTS}
+    checked = check_records(records, tables).withColumns(raw)
+    if len(tables) > 1:
+        checked = checked.sortWithinPartitions("reason", "target_table")
+    checked.persist()
     try:
         yield checked
     finally:
