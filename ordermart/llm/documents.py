@@ -52,18 +52,19 @@ def annotate(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``document`` key in ``chosen``.
+    """One row of ``docs`` for each of the distinct ``document`` keys in ``chosen``.
 
     Among rows that agree in id and text, the other columns decide, so the choice is repeatable.
     """
     key, place = spare_name(), spare_name()
     others = [_quoted(name) for name in docs.columns if name.lower() != "text"]
     same_document = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
+    # An inner join shares the window's shuffle. Spark would move a semi-join below the window.
     return (
         docs.withColumn(key, document_key())
         .withColumn(place, F.row_number().over(same_document))
         .where(F.col(place) == 1)
-        .join(chosen.select(F.col("document").alias(key)), key, "left_semi")
+        .join(chosen.select(F.col("document").alias(key)), key)
         .drop(key, place)
     )
 
