@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Odd multipliers with well-mixed bits: the golden ratio as a 64-bit and a 32-bit fraction.
-_GOLDEN_64, _GOLDEN_32 = 0x9E3779B97F4A7C15, 0x9E3779B1
+# The golden ratio as a 64-bit fraction: an odd multiplier with well-mixed bits, as is its top half.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 class Joined(NamedTuple):
@@ -109,23 +109,24 @@ def lower_case() -> np.ndarray:
     return np.frombuffer(lowered.encode("utf-32-le"), "<u4") * in_words
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 32-bit hash of every run of ``width`` values, built by doubling the width."""
-    hashes, covered = values.astype(np.uint32), 1
+def window_hashes(values: np.ndarray, width: int, kind: type = np.uint32) -> np.ndarray:
+    """An unsigned hash of every run of ``width`` values, built by doubling the width."""
+    hashes, covered, bits = values.astype(kind), 1, np.iinfo(kind).bits
+    multiplier = kind(_GOLDEN >> (64 - bits))
     while True:
-        hashes *= np.uint32(_GOLDEN_32)
-        hashes ^= hashes >> 15
+        hashes *= multiplier
+        hashes ^= hashes >> (bits // 2)
         if covered == width:
             return hashes
         step = min(covered, width - covered)
-        hashes = hashes[:-step] * np.uint32(_GOLDEN_32) + hashes[step:]
+        hashes = hashes[:-step] * multiplier + hashes[step:]
         covered += step
 
 
 def scramble(hashes: np.ndarray, salt: int = 0) -> np.ndarray:
     """Spread 64-bit values over all bits, differently for each salt."""
-    mixed = (hashes + np.uint64(salt)) * np.uint64(_GOLDEN_64)
-    return (mixed ^ (mixed >> 32)) * np.uint64(_GOLDEN_64)
+    mixed = (hashes + np.uint64(salt)) * np.uint64(_GOLDEN)
+    return (mixed ^ (mixed >> 32)) * np.uint64(_GOLDEN)
 
 
 class SliceHasher:
@@ -133,8 +134,8 @@ class SliceHasher:
 
     def __init__(self, values: np.ndarray):
         size = len(values)
-        powers = np.full(size, _GOLDEN_64, np.uint64).cumprod()
-        self._inverse_powers = np.full(size, pow(_GOLDEN_64, -1, 1 << 64), np.uint64).cumprod()
+        powers = np.full(size, _GOLDEN, np.uint64).cumprod()
+        self._inverse_powers = np.full(size, pow(_GOLDEN, -1, 1 << 64), np.uint64).cumprod()
         self._sums = np.zeros(size + 1, np.uint64)
         np.cumsum(powers * values, out=self._sums[1:])
 

@@ -2,7 +2,8 @@
 
 No machine holds a suffix array of the corpus. Its suffixes are dealt out by the content of their
 first bytes (see `segments`), so that those which can match meet in the same shard. Each shard sorts
-its suffixes in small blocks and reports the repeats. There are as many shards as the corpus needs.
+its suffixes in small blocks and reports the repeats. There are as many shards as the corpus needs
+(see `shards`).
 
 Two kinds of skew are taken out before the shuffle. Copies of a segment are folded into one, and
 the different segments around a very common phrase are scattered window by window.
@@ -10,56 +11,31 @@ the different segments around a very common phrase are scattered window by windo
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermart.llm.arrays import (
-    binary_array,
-    binary_parts,
-    changes,
-    list_array,
-    offsets,
-    runs,
-    struct_array,
-)
+from ordermart.llm.arrays import binary_array, binary_parts, list_array, offsets, struct_array
 from ordermart.llm.documents import document_key, spare_name, text_bytes, with_fields
-from ordermart.llm.segments import LAST_ID, OWNER, cut, fold, merge_ranges, repeated_spans, scatter
-from ordermart.llm.workers import SLICE_BYTES, ship_library, sliced_udf, slices
+from ordermart.llm.segments import LAST_ID, OWNER, merge_ranges
+from ordermart.llm.shards import PARCEL, Sharding, Shards
+from ordermart.llm.workers import ship_library, sliced_udf
 from ordermart.session import scratch_table, session_settings
 
-_PARCEL = "shard int, count int, numbers binary, text binary"
+_PARCEL = from_arrow_schema(PARCEL)
 _SPAN = "doc_id long, variant long, start long, end long"
 _RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BLOCKS_PER_SHARD = 64
 _SAMPLED_SHARE = 0.02
-# Bounds a broadcast at 4 MB. An anchor that is left out only costs balance, never a match.
+# Bounds a broadcast at 8 MB. An anchor that is left out only costs balance, never a match.
 _MAX_CROWDED_ANCHORS = 1 << 20
 
 
-@dataclass(frozen=True)
-class Sharding:
-    """Sizes in bytes of text, which bound the memory of a task and never change a result.
-
-    ``batch_bytes`` are cut, folded and compressed together. A shard sorts the suffixes of about
-    ``shard_bytes``. An anchor is crowded if its windows would exceed ``crowded_bytes``.
-    """
-
-    batch_bytes: int = 4 << 20
-    shard_bytes: int = 16 << 20
-    crowded_bytes: int = 1 << 18
-
-
 def remove_repeated_passages(
     docs: DataFrame, length: int = 50, sharding: Sharding = Sharding()
 ) -> DataFrame:
@@ -104,149 +80,34 @@ def _find_spans(texts: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     spark = texts.sparkSession
     ship_library(spark)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(
-        math.ceil(total_bytes / sharding.shard_bytes), spark.sparkContext.defaultParallelism
+    shards = Shards.for_corpus(total_bytes, spark.sparkContext.defaultParallelism, length, sharding)
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, shards))
+    first_spread, *later_spreads = shards.spreads()
+    # What is folded depends on the order of the rows, so a retried task must see the same order.
+    parcels = texts.sortWithinPartitions(*OWNER).mapInArrow(
+        lambda batches: shards.deal(batches, crowded.value, first_spread), _PARCEL
     )
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, length, sharding))
-    deal = partial(_deal, length=length, sharding=sharding, n_shards=n_shards, crowded=crowded)
-    shards = texts.mapInArrow(deal, _PARCEL).repartitionById(n_shards, "shard")
-    spans = shards.mapInArrow(partial(_search_shard, length=length, sharding=sharding), _SPAN)
+    for spread in later_spreads:
+        arrived = parcels.repartitionById(shards.count, "shard")
+        parcels = arrived.mapInArrow(partial(shards.relay, spread=spread), _PARCEL)
+    spans = parcels.repartitionById(shards.count, "shard").mapInArrow(shards.search, _SPAN)
     # Once the spans are stored, the segments' shuffle files can make room for those of the texts.
     with session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
         return scratch_table(spans, "spans")
 
 
-def _crowded_anchors(texts: DataFrame, length: int, sharding: Sharding) -> np.ndarray:
+def _crowded_anchors(texts: DataFrame, shards: Shards) -> np.ndarray:
     """The anchors that would overload a shard. An estimate will do: it only steers the routing."""
-
-    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in _segments(batches, length, sharding):
-            distinct = segments.group_by(["anchor", "text"], use_threads=False).aggregate([])
-            windows = pc.subtract(pc.binary_length(distinct["text"]), length - 1)
-            anchors = distinct["anchor"].cast(pa.int64())
-            yield from pa.table({"anchor": anchors, "windows": windows}).to_batches()
-
     heaviest = (
         texts.sample(_SAMPLED_SHARE, seed=0)
-        .mapInArrow(count_windows, "anchor long, windows long")
+        .mapInArrow(shards.weigh_anchors, "anchor long, windows long")
         .groupBy("anchor")
         .agg(F.sum("windows").alias("windows"))
-        .where(F.col("windows") > sharding.crowded_bytes * _SAMPLED_SHARE)
+        .where(F.col("windows") > shards.sizes.crowded_bytes * _SAMPLED_SHARE)
         .orderBy(F.desc("windows"))
         .limit(_MAX_CROWDED_ANCHORS)
     )
-    return np.array([row.anchor for row in heaviest.collect()], np.uint32)
-
-
-def _segments(
-    batches: Iterator[pa.RecordBatch], length: int, sharding: Sharding
-) -> Iterator[pa.Table]:
-    """The segments of about ``batch_bytes`` of text at a time, even of a far longer document."""
-    step = min(SLICE_BYTES, sharding.batch_bytes)
-    for batch in batches:
-        for part in slices(batch["text"], sharding.batch_bytes):
-            docs = batch[part]
-            data, bounds = binary_parts(docs["text"])
-            origins, at_once = range(0, len(data), step), sharding.batch_bytes // step
-            for first in range(0, len(origins), at_once):
-                yield pa.concat_tables(
-                    cut(data[at : at + step + length - 1], bounds - at, docs, length)
-                    for at in origins[first : first + at_once]
-                )
-
-
-def _deal(
-    batches: Iterator[pa.RecordBatch],
-    length: int,
-    sharding: Sharding,
-    n_shards: int,
-    crowded: Broadcast,
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of segments for each shard. Spans that folding settles ride along to any shard."""
-    schema = pa.schema(
-        {"shard": pa.int32(), "count": pa.int32(), "numbers": pa.binary(), "text": pa.binary()}
-    )
-    for segments in _segments(batches, length, sharding):
-        segments, settled = fold(segments)
-        segments, scattered = scatter(segments, crowded.value, length)
-        scattered, also_settled = fold(scattered)
-        segments = pa.concat_tables([segments, scattered])
-        blocks, shards = np.divmod(segments["anchor"].to_numpy(), n_shards)
-        segments = segments.drop("anchor").append_column("block", [blocks % _BLOCKS_PER_SHARD])
-        parcels = [_pack(shard, rows) for shard, rows in _grouped(segments, shards)]
-        if len(spans := pa.concat_tables([settled, also_settled])):
-            parcels.append(_pack(spans["doc_id"][0].as_py() % n_shards, spans))
-        yield pa.RecordBatch.from_pylist(parcels, schema)
-
-
-def _search_shard(
-    batches: Iterator[pa.RecordBatch], length: int, sharding: Sharding
-) -> Iterator[pa.RecordBatch]:
-    """Sort arriving segments into blocks, a few parcels at a time, then search each block."""
-    blocks: defaultdict[int, list[pa.Table]] = defaultdict(list)
-    limits = defaultdict(lambda: sharding.shard_bytes)
-    for rows in _arrivals(batches, 2 * sharding.batch_bytes):
-        if "text" not in rows.column_names:
-            yield from rows.to_batches()
-            continue
-        for number, segments in _grouped(rows.drop("block"), rows["block"].to_numpy()):
-            blocks[number].append(segments)
-            # A segment that is everywhere arrives once from every batch, so folding goes on here.
-            if sum(held.nbytes for held in blocks[number]) > limits[number]:
-                segments, settled = fold(pa.concat_tables(blocks[number]))
-                yield from settled.to_batches()
-                blocks[number] = [segments]
-                limits[number] = max(limits[number], 2 * segments.nbytes)
-    while blocks:
-        yield from repeated_spans(pa.concat_tables(blocks.popitem()[1]), length).to_batches()
-
-
-def _arrivals(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Unpacked spans as they come, and segments in tables of about ``limit`` bytes."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        for at in range(len(batch)):
-            rows = _unpack(batch[at : at + 1].to_pylist()[0])
-            if "text" not in rows.column_names:
-                yield rows
-                continue
-            held.append(rows)
-            held_bytes += rows.nbytes
-            if held_bytes > limit:
-                yield pa.concat_tables(held)
-                held, held_bytes = [], 0
-    if held:
-        yield pa.concat_tables(held)
-
-
-def _grouped(rows: pa.Table, keys: np.ndarray) -> Iterator[tuple[int, pa.Table]]:
-    rows, order = rows.combine_chunks(), np.argsort(keys, kind="stable")
-    for start, size in zip(*runs(changes(keys[order]))):
-        yield int(keys[order[start]]), rows.take(order[start : start + size])
-
-
-def _pack(shard: int, rows: pa.Table) -> dict:
-    """Segments or spans as one compressed row, a third of the size that Spark would shuffle."""
-    text = None
-    if "text" in rows.column_names:
-        data, bounds = binary_parts(rows["text"].combine_chunks())
-        rows = rows.drop("text").append_column("size", [np.diff(bounds)])
-        text = pa.compress(data, "zstd", asbytes=True)
-    numbers = np.stack([column.to_numpy() for column in rows.columns], axis=1, dtype=np.int64)
-    # Byte by byte, small or slowly rising numbers are long runs.
-    packed = pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
-    return {"shard": shard, "count": len(rows), "numbers": packed, "text": text}
-
-
-def _unpack(parcel: dict) -> pa.Table:
-    names = [*OWNER, "start", *(["end"] if parcel["text"] is None else ["block", "size"])]
-    raw = pa.decompress(parcel["numbers"], parcel["count"] * len(names) * 8, "zstd")
-    numbers = np.frombuffer(raw, np.uint8).reshape(-1, parcel["count"]).T.copy().view(np.int64)
-    columns = dict(zip(names, numbers.T, strict=True))
-    if parcel["text"] is not None:
-        bounds = offsets(columns.pop("size"))
-        columns["text"] = binary_array(pa.decompress(parcel["text"], bounds[-1], "zstd"), bounds)
-    return pa.table(columns)
+    return np.array([row.anchor for row in heaviest.collect()], np.int64)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -31,15 +31,16 @@ OWNER = ["doc_id", "variant"]
 LAST_ID = (1 << 63) - 1
 
 
-def cut(data: np.ndarray, bounds: np.ndarray, docs: pa.Table, length: int) -> pa.Table:
+def cut(
+    data: np.ndarray, bounds: np.ndarray, docs: pa.RecordBatch, length: int, anchor_bytes: int
+) -> pa.Table:
     """The segments of all windows that lie within ``data`` and within one document.
 
     Row ``i`` of ``docs`` owns bytes ``bounds[i:i + 2]``, which may reach beyond ``data`` on both
     sides. No segment has more than ``length`` windows, so any two of them overlap.
     """
-    # Shorter anchors make longer segments and so a smaller shuffle, but more of them are frequent.
-    anchor_bytes = max(length // 4, min(length, 8))
-    anchors = _sliding_minimum(window_hashes(data, anchor_bytes), length - anchor_bytes + 1)
+    hashes = window_hashes(data, anchor_bytes, np.uint64)
+    anchors = _sliding_minimum(hashes, length - anchor_bytes + 1)
     opens = changes(anchors)
     edges = np.concatenate([bounds[:-1], bounds[1:] - length + 1])
     opens[edges[(edges >= 0) & (edges < len(opens))]] = True
@@ -55,8 +56,7 @@ def cut(data: np.ndarray, bounds: np.ndarray, docs: pa.Table, length: int) -> pa
         {
             **{name: docs[name].take(owners) for name in OWNER},
             "start": starts - bounds[owners],
-            # A minimum leans towards zero, so it is hashed once more.
-            "anchor": window_hashes(anchors[starts], 1),
+            "anchor": anchors[starts].view(np.int64),
             "text": _gather(data, starts, counts + length - 1),
         }
     )
@@ -75,7 +75,7 @@ def scatter(segments: pa.Table, anchors: np.ndarray, length: int) -> tuple[pa.Ta
     windows = {
         **{name: np.repeat(crowded[name].to_numpy(), counts) for name in OWNER},
         "start": ranges(crowded["start"].to_numpy(), counts),
-        "anchor": window_hashes(data, length)[starts],
+        "anchor": window_hashes(data, length, np.uint64)[starts].view(np.int64),
         "text": _gather(data, starts, np.full(len(starts), length)),
     }
     return segments.filter(~is_crowded), pa.table(windows)

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 
 from ordermart.llm import jobs, repeated_passages
 from ordermart.llm.arrays import offsets, ranges
-from ordermart.llm.repeated_passages import Sharding, remove_repeated_passages
+from ordermart.llm.repeated_passages import remove_repeated_passages
+from ordermart.llm.shards import Sharding, Shards
 from ordermart.llm.suffix_sort import SEPARATOR, suffix_array
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied_table
 from tests.support import assert_rows, supplied
@@ -77,11 +78,12 @@ def test_cuts_equal_brute_force(spark, rows, length):
     assert_rows(cuts(documents(spark, rows), length), plain_cuts(rows, length))
 
 
-def test_small_shards_and_scattered_anchors_change_nothing(spark, rows, monkeypatch):
+def test_small_shards_relays_and_scattered_anchors_change_nothing(spark, rows, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_SAMPLED_SHARE", 1.0)
-    docs, sharding = documents(spark, rows), Sharding(1500, 2000, crowded_bytes=60)
+    docs, sharding = documents(spark, rows), Sharding(1500, 2000, crowded_bytes=60, max_fan_out=4)
     texts = docs.dropna().selectExpr("doc_id", "0L AS variant", "binary(text) AS text")
-    assert len(repeated_passages._crowded_anchors(texts, 50, sharding)) > 5
+    shards = Shards.for_corpus(sum(len(text or "") for _, text in rows), 1, 50, sharding)
+    assert len(shards.spreads()) == 3 and len(repeated_passages._crowded_anchors(texts, shards)) > 5
     assert_rows(cuts(docs, 50, sharding), plain_cuts(rows, 50))
 
 
