@@ -21,8 +21,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Some tests add up what the stages of a job have read.
-            "spark.ui.retainedStages": "3000",
             # Clocks here used to skip midnight, so any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

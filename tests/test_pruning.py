@@ -27,8 +27,9 @@ def records_read(spark, group):
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stage_ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    assert stage_ids
-    return sum(stages.lastStageAttempt(stage).inputRecords() for stage in stage_ids)
+    ran = [one for one in map(tracker.getStageInfo, stage_ids) if one and one.numCompletedTasks]
+    assert ran
+    return sum(stages.lastStageAttempt(one.stageId).inputRecords() for one in ran)
 
 
 @contextmanager
