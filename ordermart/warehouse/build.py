@@ -86,7 +86,8 @@ class WarehouseBuild:
 
     A build that was stopped before its verdict is resumed, with its tables and their keys, if the
     staged data, the calendar and the warehouse being replaced are all unchanged. After a verdict,
-    either way, and with ``fresh``, everything is built anew.
+    either way, and with ``fresh``, everything is built anew. With ``adopt_dimensions``, those that
+    are published at ``dest`` and still wait for their first fact are taken over, keys and all.
     """
 
     def __init__(
@@ -95,14 +96,17 @@ class WarehouseBuild:
         dest: str,
         calendar: Calendar = DEFAULT_CALENDAR,
         fresh: bool = False,
+        adopt_dimensions: bool = False,
     ):
         self.calendar = calendar
         self.store = Store(staging.spark, dest)
         self.replaced = self.store.current()
         self.staging = with_applied_updates(staging, self.replaced)
         self.draft = self.replaced.draft()
-        self._complete: set[Table] = set()
-        inputs = f"{staging.fingerprint() or uuid.uuid4()} {calendar} {self.draft.number}"
+        adopts = adopt_dimensions and FACT.name not in self.replaced
+        self._complete = {table for table in DIMENSIONS if adopts and table.name in self.replaced}
+        staged = staging.fingerprint() or uuid.uuid4()
+        inputs = f"{staged} {calendar} {self.draft.number} {len(self._complete)}"
         self._inputs = hashlib.sha256(inputs.encode()).hexdigest()[:16]
         self._progress = self._open_attempt()
         if fresh:
@@ -117,10 +121,6 @@ class WarehouseBuild:
                 "merge into them or rebuild the whole warehouse"
             )
 
-    def adopt_dimensions(self) -> None:
-        """Take over, keys and all, whichever dimensions are published at the destination."""
-        self._complete.update(table for table in DIMENSIONS if table.name in self.replaced)
-
     def store_dimensions(self) -> None:
         """Complete the four dimensions, which fixes the keys that the fact will use."""
         concurrently(self.staging.spark, self._completed, DIMENSIONS)
@@ -200,9 +200,8 @@ def build_warehouse(
 
 def ensure_warehouse(staging: Staging, dest: str, lookups: bool = False) -> BuildResult:
     """The warehouse at ``dest``. A missing fact is built, on any dimensions found there."""
-    build = WarehouseBuild(staging, dest)
+    build = WarehouseBuild(staging, dest, adopt_dimensions=True)
     if FACT.name not in build.replaced:
-        build.adopt_dimensions()
         return build.finish(lookups)
     if lookups and not layout.has_lookup_copies(build.replaced):
         layout.write_lookup_copies(build.draft)

@@ -147,10 +147,9 @@ def fact_order_items(spark: SparkSession, data_dir: str, dest: str | None = None
 
     Dimensions that wait at ``dest`` for their first fact keep their keys.
     """
-    build = WarehouseBuild(Staging.open(spark, data_dir), dest or result_folder(spark, "star"))
-    if FACT.name not in build.replaced:
-        build.adopt_dimensions()
-    return StoredStar(build.finish().tables).items(*FACT.columns, *_NATURAL_IDS)
+    staging, dest = Staging.open(spark, data_dir), dest or result_folder(spark, "star")
+    built = WarehouseBuild(staging, dest, adopt_dimensions=True).finish()
+    return StoredStar(built.tables).items(*FACT.columns, *_NATURAL_IDS)
 
 
 def warehouse_rebuild(
