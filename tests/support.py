@@ -74,12 +74,11 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[Mapping]]) -> str
 
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each source table in a folder."""
+    """DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()
-    for table in SOURCE_TABLES:
-        path = Path(data_dir, f"{table.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
