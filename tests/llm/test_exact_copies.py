@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from ordermart.llm import jobs
@@ -16,7 +15,7 @@ from ordermart.llm.exact_copies import (
 )
 from ordermart.specs import spec
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, column, executed_plan, supplied
+from tests.support import assert_matches_sql, assert_rows, column, executed_plan, supplied
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +72,6 @@ def test_recipes_use_no_python_and_cut_each_text_once(spark, rows):
 
 def test_job_equals_its_statement(spark):
     folder = supplied("sf0.01")
-    database = duckdb.connect()
-    database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
     result = jobs.exact_copy_groups(spark, folder)
-    assert_rows(result, database.execute(spec("exact_copy_groups")).fetchall())
+    assert_matches_sql(result, folder, spec("exact_copy_groups"))
     assert not all(column(result, "kept"))

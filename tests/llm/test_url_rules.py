@@ -3,13 +3,11 @@
 import random
 import re
 
-import duckdb
-
 from ordermart.llm import jobs
 from ordermart.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls, rule_index, rule_table
 from ordermart.session import small_table
 from ordermart.specs import spec
-from tests.support import assert_rows, executed_plan, supplied
+from tests.support import assert_matches_sql, assert_rows, executed_plan, supplied
 
 PAGES = "page_id long, url string"
 BY_HAND = [
@@ -105,7 +103,5 @@ def test_odd_pages_and_clashing_columns(spark):
 
 
 def test_job_equals_its_statement(spark):
-    folder, database = supplied("sf0.01"), duckdb.connect()
-    database.execute(f"CREATE VIEW pages AS FROM '{folder}/pages.parquet'")
-    expected = database.execute(spec("url_verdicts")).fetchall()
-    assert_rows(jobs.url_verdicts(spark, folder), expected)
+    folder = supplied("sf0.01")
+    assert_matches_sql(jobs.url_verdicts(spark, folder), folder, spec("url_verdicts"))
