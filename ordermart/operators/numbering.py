@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import scratch_table
+from ordermart.session import scratch_table, temporary_scratch
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_BITS = 33
@@ -51,12 +51,13 @@ def with_ntiles(rows: DataFrame, sort_keys: Mapping[str, Column], buckets: int)
     three times, so pass it materialized.
     """
     stacked = rows.select(F.posexplode(F.array(*sort_keys.values())).alias("ranking", "key"))
-    ranked, end = number_rows(stacked.orderBy("ranking", "key"), "position", start=0)
-    size = end // len(sort_keys)
-    smaller, larger_buckets = divmod(size, buckets)
-    starts = [bucket * smaller + min(bucket, larger_buckets) for bucket in range(1, buckets)]
-    wanted = [index * size + at for index in range(len(sort_keys)) for at in starts if at < size]
-    openings = ranked.where(F.col("position").isin(wanted)).collect()
+    with temporary_scratch():
+        ranked, end = number_rows(stacked.orderBy("ranking", "key"), "position", start=0)
+        size = end // len(sort_keys)
+        smaller, larger_buckets = divmod(size, buckets)
+        starts = [bucket * smaller + min(bucket, larger_buckets) for bucket in range(1, buckets)]
+        wanted = [n * size + at for n in range(len(sort_keys)) for at in starts if at < size]
+        openings = ranked.where(F.col("position").isin(wanted)).collect()
     key_type = stacked.schema["key"].dataType.toNullable()
 
     def bucket(ranking: int, key: Column) -> Column:
