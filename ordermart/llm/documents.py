@@ -59,9 +59,9 @@ def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     key, place = spare_name(), spare_name()
     others = [_quoted(name) for name in docs.columns if name.lower() != "text"]
     same_document = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
-    # An inner join shares the window's shuffle. Spark would move a semi-join below the window.
+    # The join shares the window's shuffle only if both keys agree even in which fields may be null.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(chosen.schema["document"].dataType))
         .withColumn(place, F.row_number().over(same_document))
         .where(F.col(place) == 1)
         .join(chosen.select(F.col("document").alias(key)), key)

@@ -13,6 +13,7 @@ from ordermart.llm.exact_copies import (
     mark_exact_copies,
     recipes,
 )
+from ordermart.session import session_settings
 from ordermart.specs import spec
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, assert_rows, column, executed_plan, supplied
@@ -47,6 +48,12 @@ def test_one_row_stays_per_text(spark, rows):
     assert_rows(kept, [(keep_id, text) for text, (keep_id, _) in groups(rows).items()])
 
 
+def test_dropping_copies_shuffles_the_rows_once(spark, rows):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(drop_exact_copies(documents(spark, rows)))
+    assert "Window" in plan and "Exchange" not in plan.split("Window")[0]
+
+
 def test_bytes_that_are_not_utf8_still_tell_texts_apart(spark):
     docs = spark.sql("SELECT * FROM VALUES (1, X'61FE'), (2, X'61FF'), (3, X'61FF') t(doc_id, raw)")
     marked = mark_exact_copies(docs.selectExpr("doc_id", "string(raw) AS text"))
