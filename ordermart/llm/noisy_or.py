@@ -12,6 +12,7 @@ import numpy as np
 
 _STEPS = 400
 _FIRST_STEP_SIZE = 0.5
+DROPOUT = 0.4
 
 
 class Bags(NamedTuple):
@@ -53,16 +54,25 @@ class NoisyOr(NamedTuple):
         return 0 - np.expm1(-each), 0 - np.expm1(-whole)
 
 
-def fit(bags: Bags, labels: np.ndarray, n_features: int, penalty: float) -> NoisyOr:
+def fit(
+    bags: Bags, labels: np.ndarray, n_features: int, penalty: float, dropout: float = DROPOUT
+) -> NoisyOr:
     """Maximise the likelihood of the labels, less ``penalty`` times the sum of the weights.
 
     Weights are kept at or above zero, so adding harmless words can't hide an offence. The steps are
-    those of Adam (Kingma and Ba 2015), on all bags at once, and so involve no randomness.
+    those of Adam (Kingma and Ba 2015), on all bags at once.
+
+    One well-known instance explains its whole bag, so a rare feature that has only been seen in
+    such company would learn nothing. Each step therefore hides a share ``dropout`` of the instances
+    that have features in positive bags. Their seed is fixed, so the fit is repeatable.
     """
-    log_sizes = bags.log_sizes()
+    log_sizes, all_copies, lots = bags.log_sizes(), bags.copies, np.random.default_rng(0)
+    may_hide = labels[bags.owners] & (np.bincount(bags.instances, minlength=len(bags.owners)) > 0)
     point = np.append(np.zeros(n_features), [-3.0, -1.0])
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, _STEPS + 1):
+        hidden = may_hide & (lots.random(len(may_hide)) < dropout)
+        bags = bags._replace(copies=np.where(hidden, 0, all_copies))
         each, whole = NoisyOr(point[:-2], *point[-2:]).hazards(bags, log_sizes)
         by_bag = np.where(labels, -1 / np.expm1(np.clip(whole, 1e-12, 50)), 1)
         by_logit = by_bag[bags.owners] * bags.copies * -np.expm1(-each)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import jobs
 from ordermart.llm.documents import labelled_sample
-from ordermart.llm.noisy_or import Bags, NoisyOr
+from ordermart.llm.noisy_or import Bags, NoisyOr, fit
 from ordermart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from ordermart.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied_table
@@ -41,6 +41,19 @@ def test_a_bag_is_the_noisy_or_of_its_instances():
     assert whole == pytest.approx([1 - (1 - each[0]) * (1 - each[1]) ** 2, 0, each[2]])
 
 
+def test_a_feature_seen_only_beside_a_commoner_one_is_learned():
+    # Each of 300 bags has two instances. In the 30 positive ones, the first has feature 0; in six
+    # of those, the second has feature 1.
+    instances = np.append(2 * np.arange(30), 2 * np.arange(6) + 1)
+    bags = Bags(300, np.arange(600) // 2, np.ones(600), instances, instances % 2)
+    alone = Bags(1, *map(np.array, ([0, 0], [1.0, 1.0], [0], [1])))
+
+    def score(**settings):
+        return fit(bags, np.arange(300) < 30, 2, 0.2, **settings).probabilities(alone)[1][0]
+
+    assert score(dropout=0) < 0.7 <= score() == score()
+
+
 def test_document_labels_suffice_to_locate_the_offending_sentence(spark, model):
     generator = random.Random(9)
     rows = [(doc_id, example(generator, doc_id % 2)) for doc_id in range(60)]
