@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import scratch_table
+
 
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -38,6 +41,33 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(matching(stored.select(*keys), batch, keys), list(keys), "left_anti")
 
 
+def with_known_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows whose value in each named column occurs in that column of its parent table.
+
+    A join with a parent that is too large to broadcast would shuffle all the rows only to drop a
+    few. So the ids that such a parent lacks are found first, from the distinct ids in use, and
+    stored. Spark then knows their size: it broadcasts them if they are few and shuffles if not.
+    """
+    kept = rows.where(reduce(and_, map(F.isnotnull, parents)))
+    for column, parent in parents.items():
+        used, known = rows.select(column), parent.select(column)
+        if _exceeds_broadcast_limit(known) and _exceeds_broadcast_limit(used):
+            unknown = used.dropna().distinct().join(known, column, "left_anti")
+            unknown = scratch_table(unknown.hint("rebalance"), "unknown-ids")
+            kept = join_groups(kept, unknown, [column], "left_anti")
+        else:
+            kept = join_groups(kept, known, [column], "left_semi")
+    return kept
+
+
+def _exceeds_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether the session has a limit for broadcasts, and Spark estimates ``rows`` above it."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0 or rows.isStreaming:
+        return False
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -70,7 +70,9 @@ class CheckedTables(NamedTuple):
     def preview(cls, staging: Staging) -> CheckedTables:
         """What a build would write, to judge fresh staging before paying for one."""
         surrogates = {"fact_key", "customer_key", "product_key", "seller_key"}
-        fact = LiveStar(staging).items(*(name for name in FACT.columns if name not in surrogates))
+        columns = [name for name in FACT.columns if name not in surrogates]
+        # An attribute of each joins sellers and products as a build does: a repeated id fans out.
+        fact = LiveStar(staging).items(*columns, "seller_state", "product_category_name")
         return cls(staging[ORDER_ITEMS], fact, product_rows(staging), customer_rows(staging))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from ordermart.functions.money import total
 from ordermart.functions.orders import delay_days, is_sale, month_of
-from ordermart.operators.joins import join_groups
+from ordermart.operators.joins import join_groups, with_known_parents
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -36,6 +36,7 @@ from ordermart.warehouse.dimensions import PRODUCT_MEASURES, with_category
 from ordermart.warehouse.fact import order_values
 
 _AMOUNT_COLUMNS = ("price", "freight_value")
+_PRODUCT_COLUMNS = frozenset({*PRODUCTS.columns, *DIM_PRODUCT.columns})
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,21 +123,26 @@ class LiveStar(Star):
         return reduced.select("order_id", *columns, *measures)
 
     def _subtotals(self, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
-        of_product = {*PRODUCTS.columns, *DIM_PRODUCT.columns}
-        if of_product.issuperset(by):
-            sold = self._items_of_known_sellers().join(self._orders(by), "order_id")
+        if _PRODUCT_COLUMNS.issuperset(by):
+            items = self.staging[ORDER_ITEMS].where("product_id IS NOT NULL")
+            items = with_known_parents(items, {"seller_id": self.staging[SELLERS]})
+            sold = items.join(self._orders(by), "order_id")
             per_product = _reduce(sold, ["product_id"], _summed(amounts))
             return per_product.join(self._products(by), "product_id")
-        if {*of_product, *SELLERS.columns, *ORDER_ITEMS.columns}.isdisjoint(by):
+        if {*_PRODUCT_COLUMNS, *SELLERS.columns, *ORDER_ITEMS.columns}.isdisjoint(by):
             return self.orders(*by, **_summed(amounts))
         return super()._subtotals(by, amounts)
 
-    def _items_of_known_sellers(self) -> DataFrame:
-        items = self.staging[ORDER_ITEMS].where("product_id IS NOT NULL")
-        return items.join(self.staging[SELLERS], "seller_id")
-
     def _items(self, wanted: Sequence[str]) -> DataFrame:
-        return join_groups(self._items_of_known_sellers(), self._products(wanted), ["product_id"])
+        """Items of known sellers and products. Either is joined only if an attribute is wanted."""
+        parents = {"seller_id": self.staging[SELLERS], "product_id": self._products(wanted)}
+        described = [key for key in parents if {*parents[key].columns} & ({*wanted} - {key})]
+        items = self.staging[ORDER_ITEMS].where("seller_id IS NOT NULL AND product_id IS NOT NULL")
+        if tested := {key: parent for key, parent in parents.items() if key not in described}:
+            items = with_known_parents(items, tested)
+        for key in described:
+            items = join_groups(items, parents[key], [key])
+        return items
 
     def _products(self, wanted: Sequence[str]) -> DataFrame:
         products = self.staging[PRODUCTS].withColumnsRenamed(

@@ -20,11 +20,11 @@ from ordermart.schemas import (
     SELLERS,
     STAGING_TABLES,
 )
-from ordermart.session import session_settings
+from ordermart.session import scratch_table, session_settings
 from ordermart.warehouse.dimensions import dimension_rows
 from ordermart.warehouse.fact import fact_rows
 from ordermart.warehouse.matching import narrowed_to_items
-from tests.support import executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, rows_of
 
 ROWS = 30_000
 
@@ -91,6 +91,24 @@ def test_every_join_on_a_hot_key_is_split(lopsided, nothing_is_small, query):
     assert split_join_keys(query(lopsided)) == hot_keys
 
 
+def test_items_are_not_shuffled_only_to_find_their_seller_and_product(spark, lopsided):
+    def stored(rows):
+        return scratch_table(rows.coalesce(1))
+
+    staging = lopsided.replacing(ORDER_ITEMS, stored(lopsided[ORDER_ITEMS]))
+    for table, gone in ((SELLERS, "seller_id LIKE '%777'"), (PRODUCTS, "product_id LIKE '%555'")):
+        staging = staging.replacing(table, stored(lopsided[table].where(f"NOT {gone}")))
+    joined = staging[ORDER_ITEMS].join(staging[SELLERS], "seller_id")
+    expected = rows_of(joined.join(staging[PRODUCTS], "product_id").select(*ORDER_ITEMS.key))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        items = LiveStar(staging).items(*ORDER_ITEMS.key)
+        plan = executed_plan(items)
+    shuffles = re.findall(r"hashpartitioning\((?:coalesce\()?(?:_group_)?(\w+)#", plan)
+    assert set(shuffles) == {"order_id", "customer_id"}
+    assert len(expected) < ROWS
+    assert_rows(items, expected)
+
+
 def test_joining_an_aggregate_back_splits_its_hot_group(lopsided, nothing_is_small):
     items = lopsided[ORDER_ITEMS]
     sized = join_groups(items, items.groupBy("order_id").count(), ["order_id"])
