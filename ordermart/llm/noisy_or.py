@@ -12,7 +12,7 @@ import numpy as np
 
 _STEPS = 400
 _FIRST_STEP_SIZE = 0.5
-DROPOUT = 0.4
+_MAX_DROPOUT = 0.4
 
 
 class Bags(NamedTuple):
@@ -54,17 +54,29 @@ class NoisyOr(NamedTuple):
         return 0 - np.expm1(-each), 0 - np.expm1(-whole)
 
 
-def fit(
-    bags: Bags, labels: np.ndarray, n_features: int, penalty: float, dropout: float = DROPOUT
-) -> NoisyOr:
+def fit(bags: Bags, labels: np.ndarray, n_features: int, penalty: float) -> NoisyOr:
     """Maximise the likelihood of the labels, less ``penalty`` times the sum of the weights.
 
-    Weights are kept at or above zero, so adding harmless words can't hide an offence. The steps are
-    those of Adam (Kingma and Ba 2015), on all bags at once.
+    Weights are kept at or above zero, so adding harmless words can't hide an offence.
 
     One well-known instance explains its whole bag, so a rare feature that has only been seen in
-    such company would learn nothing. Each step therefore hides a share ``dropout`` of the instances
-    that have features in positive bags. Their seed is fixed, so the fit is repeatable.
+    such company learns nothing. A second fit therefore hides instances at random. It hides no more
+    than the share of positive bags in which the first fit finds several positive instances: where
+    those come alone, their company is innocent and must not take the blame.
+    """
+    plain = _descend(bags, labels, n_features, penalty, dropout=0)
+    n_positive = np.bincount(bags.owners, plain.probabilities(bags)[0] > 0.5, bags.n_bags)[labels]
+    dropout = min((n_positive > 1).sum() / max(len(n_positive), 1), _MAX_DROPOUT)
+    return _descend(bags, labels, n_features, penalty, dropout) if dropout else plain
+
+
+def _descend(
+    bags: Bags, labels: np.ndarray, n_features: int, penalty: float, dropout: float
+) -> NoisyOr:
+    """The steps of Adam (Kingma and Ba 2015), on all bags at once.
+
+    Each step hides a share ``dropout`` of the instances that have features in positive bags. Their
+    seed is fixed, so the fit is repeatable.
     """
     log_sizes, all_copies, lots = bags.log_sizes(), bags.copies, np.random.default_rng(0)
     may_hide = labels[bags.owners] & (np.bincount(bags.instances, minlength=len(bags.owners)) > 0)

@@ -41,17 +41,16 @@ def test_a_bag_is_the_noisy_or_of_its_instances():
     assert whole == pytest.approx([1 - (1 - each[0]) * (1 - each[1]) ** 2, 0, each[2]])
 
 
-def test_a_feature_seen_only_beside_a_commoner_one_is_learned():
-    # Each of 300 bags has two instances. In the 30 positive ones, the first has feature 0; in six
-    # of those, the second has feature 1.
-    instances = np.append(2 * np.arange(30), 2 * np.arange(6) + 1)
-    bags = Bags(300, np.arange(600) // 2, np.ones(600), instances, instances % 2)
+@pytest.mark.parametrize("n_doubled", [0, 15], ids=["offences come alone", "or together"])
+def test_a_feature_beside_a_commoner_one_is_learned_if_offences_come_together(n_doubled):
+    # Each of 300 bags has two instances. In the 30 positive ones, the first has feature 0. The
+    # second has feature 1 in six of them, and feature 0 in `n_doubled` others.
+    instances = np.append(2 * np.arange(6 + n_doubled) + 1, 2 * np.arange(30))
+    features = (np.arange(len(instances)) < 6).astype(int)
+    bags = Bags(300, np.arange(600) // 2, np.ones(600), instances, features)
     alone = Bags(1, *map(np.array, ([0, 0], [1.0, 1.0], [0], [1])))
-
-    def score(**settings):
-        return fit(bags, np.arange(300) < 30, 2, 0.2, **settings).probabilities(alone)[1][0]
-
-    assert score(dropout=0) < 0.7 <= score() == score()
+    [score] = fit(bags, np.arange(300) < 30, 2, 0.2).probabilities(alone)[1]
+    assert (score >= 0.7) == (n_doubled > 0)
 
 
 def test_document_labels_suffice_to_locate_the_offending_sentence(spark, model):
