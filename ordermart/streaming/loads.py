@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ from ordermart.warehouse.increments import (
     UNMATCHED,
     insert_items,
 )
+from ordermart.warehouse.matching import stored_orders
 from ordermart.warehouse.upserts import latest_rows, merge_dimension, usable_rows
 
 log = logging.getLogger(__name__)
@@ -78,9 +82,11 @@ def stream_fact(
     notes ``unmatched_items``, ``duplicate_items`` and ``off_calendar_items`` count them all.
     """
     sources = staging.arranged_for(dest, [ORDERS, PAYMENTS, REVIEWS])
+    fingerprint = staging.fingerprint() or uuid.uuid4().hex
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        _insert(draft, sources, batch, keep_off_calendar=True)
+        all_orders = partial(stored_orders, sources, draft, fingerprint)
+        _insert(draft, sources, batch, keep_off_calendar=True, all_orders=all_orders)
 
     return start_into_store(items, dest, load, every)
 
@@ -148,10 +154,14 @@ def insert_outcomes(warehouse: Version) -> DataFrame:
 
 
 def _insert(
-    draft: Draft, sources: Staging, items: DataFrame, keep_off_calendar: bool = False
+    draft: Draft,
+    sources: Staging,
+    items: DataFrame,
+    keep_off_calendar: bool = False,
+    all_orders: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Insert a batch, store its refused items, count its outcomes, and return them per item."""
-    judged, counts, violations = insert_items(draft, sources, items, keep_off_calendar)
+    judged, counts, violations = insert_items(draft, sources, items, keep_off_calendar, all_orders)
     for violation in violations:
         if not keep_off_calendar or violation.constraint != _OFF_CALENDAR_RULE:
             raise ConstraintError(violations)

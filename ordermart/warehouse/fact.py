@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import total
 from ordermart.functions.orders import order_dates
+from ordermart.operators.joins import join_groups
 from ordermart.schemas import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -59,7 +60,23 @@ def latest_reviews(reviews: DataFrame, *extra: str) -> DataFrame:
 
 def order_values(staging: Staging, payments: bool = True, reviews: bool = True) -> DataFrame:
     """Staged orders with their dates, late flag and, if wanted, payment total and review score."""
-    orders = staging[ORDERS].withColumns(order_dates())
+    return _with_details(staging[ORDERS].withColumns(order_dates()), staging, payments, reviews)
+
+
+def keyed_orders(staging: Staging, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """`order_values` with the ``customer_key`` from a customer dimension.
+
+    Customers are joined first, so that the short key and not the long id goes through the
+    shuffles by order.
+    """
+    orders = staging[ORDERS].where("order_id IS NOT NULL").withColumns(order_dates())
+    keys = customers.select(*DIM_CUSTOMER.key, *DIM_CUSTOMER.natural_key)
+    return _with_details(orders.join(keys, "customer_id", how), staging)
+
+
+def _with_details(
+    orders: DataFrame, staging: Staging, payments: bool = True, reviews: bool = True
+) -> DataFrame:
     if payments:
         orders = orders.join(payment_totals(staging[PAYMENTS]), "order_id", "left")
     if reviews:

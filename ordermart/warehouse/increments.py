@@ -6,14 +6,14 @@ the rows that change. That holds for staging too if it is a loaded layer or `Sta
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import Violation
-from ordermart.operators.joins import join_groups
+from ordermart.operators.joins import join_few, join_groups, sieved, union_all, with_sieve
 from ordermart.schemas import DIM_DATE, FACT, ORDER_ITEMS, WAITING_ITEMS, Table
 from ordermart.session import concurrently, scratch_table
 from ordermart.sources.buckets import Keys
@@ -83,7 +83,11 @@ def fact_merge_actions(before: Version, after: Version) -> DataFrame:
 
 
 def insert_items(
-    draft: Draft, staging: Staging, items: DataFrame, keep_off_calendar: bool = False
+    draft: Draft,
+    staging: Staging,
+    items: DataFrame,
+    keep_off_calendar: bool = False,
+    all_orders: Callable[[], DataFrame] | None = None,
 ) -> Insertion:
     """Append the items that the fact's constraints admit. No stored row changes.
 
@@ -91,24 +95,17 @@ def insert_items(
     an earlier inserted item has its order and position, else 'inserted'. Items count as arriving
     in order of ``record_id`` if they have one, and otherwise in any order.
     """
-    batch = ItemBatch(staging, draft, items)
+    batch = ItemBatch(staging, draft, items, all_orders)
     days = draft.read(DIM_DATE.name).selectExpr("date_key", "true AS on_calendar")
     known = batch.matched().join(days, "date_key", "left")
-    if FACT.name in draft:
-        known = known.join(batch.stored().select(*_GRAIN, "fact_key"), _GRAIN, "left")
-    off_calendar = F.isnotnull("date_key") & F.isnull("on_calendar")
-    refusal = (
-        F.when(F.isnotnull("missing"), UNMATCHED)
-        .when(off_calendar & F.lit(not keep_off_calendar), OFF_CALENDAR)
-        .when(F.isnotnull("fact_key") if FACT.name in draft else F.lit(False), DUPLICATE)
-    )
+    if WAITING_ITEMS.name not in draft:
+        known = known.drop("customer_id")
+    off_calendar = F.isnotnull("date_key") & F.isnull("on_calendar") & F.lit(not keep_off_calendar)
+    refusal = F.when(F.isnotnull("missing"), UNMATCHED).when(off_calendar, OFF_CALENDAR)
     is_numbered = "record_id" in items.columns
     arrival = F.col("record_id") if is_numbered else F.monotonically_increasing_id()
     known = scratch_table(known.withColumns({"outcome": refusal, "arrival": arrival}), "items")
-    firsts = known.where("outcome IS NULL").groupBy(*_GRAIN).agg(F.min("arrival").alias("first"))
-    outcome = f"coalesce(outcome, if(arrival = first, '{INSERTED}', '{DUPLICATE}'))"
-    judged = join_groups(known, firsts, _GRAIN, "left").withColumn("outcome", F.expr(outcome))
-    judged = scratch_table(judged, "outcomes")
+    judged = _refuse_duplicates(known, batch.stored() if FACT.name in draft else None)
 
     counts = dict(judged.groupBy("outcome").count().collect())
     if INSERTED not in counts and FACT.name in draft:
@@ -119,6 +116,34 @@ def insert_items(
     return Insertion(judged, counts, batch.violations(written))
 
 
+def _refuse_duplicates(known: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Give each item that has no outcome yet either 'duplicate' or 'inserted'.
+
+    Hashes tell which items may share their order and position with another row. Only those are
+    shuffled and compared.
+    """
+    hashed = F.xxhash64(*_GRAIN).alias("grain")
+    sides = {True: known} if stored is None else {True: known, False: stored}
+    hashes = union_all(rows.select(hashed, F.lit(new).alias("new")) for new, rows in sides.items())
+    shared = hashes.groupBy("grain").agg(F.expr("count(*) > 1 AND bool_or(new) AS is_shared"))
+    shared = scratch_table(shared.where("is_shared"), "shared")
+    if shared.isEmpty():
+        return known.fillna(INSERTED, "outcome")
+
+    flagged = with_sieve(known.select("*", hashed), shared, ["grain"], "contested")
+    rivals = flagged.where("contested")
+    if stored is not None:
+        taken = sieved(stored.select(*_GRAIN, "fact_key", hashed), shared, ["grain"]).drop("grain")
+        refusal = F.coalesce("outcome", F.when(F.isnotnull("fact_key"), DUPLICATE))
+        rivals = rivals.join(taken, _GRAIN, "left").withColumn("outcome", refusal)
+    firsts = rivals.where("outcome IS NULL").groupBy(*_GRAIN).agg(F.min("arrival").alias("first"))
+    outcome = f"coalesce(outcome, if(arrival = first, '{INSERTED}', '{DUPLICATE}'))"
+    rivals = join_groups(rivals, firsts, _GRAIN, "left").withColumn("outcome", F.expr(outcome))
+    alone = flagged.where("NOT contested").fillna(INSERTED, "outcome")
+    judged = union_all(rows.select(*known.columns) for rows in (alone, rivals))
+    return scratch_table(judged, "outcomes")
+
+
 def store_waiting_items(draft: Draft, staging: Staging) -> None:
     """Store the staged items that the fact lacks, unless that was done before.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import Violation, find_violations
+from ordermart.operators.joins import join_groups, sieved
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -26,9 +28,9 @@ from ordermart.schemas import (
 from ordermart.session import scratch_table
 from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
-from ordermart.sources.store import Version
-from ordermart.warehouse.fact import order_values
-from ordermart.warehouse.order_changes import with_applied_updates
+from ordermart.sources.store import Store, Version
+from ordermart.warehouse.fact import keyed_orders
+from ordermart.warehouse.order_changes import APPLIED_UPDATES, with_applied_updates
 
 # For each table that the fact draws on: the table whose rows lead to it, and by which id.
 _REACHED_FROM = {
@@ -37,44 +39,79 @@ _REACHED_FROM = {
     **dict.fromkeys([PRODUCTS, DIM_PRODUCT], (ORDER_ITEMS, "product_id")),
     **dict.fromkeys([SELLERS, DIM_SELLER], (ORDER_ITEMS, "seller_id")),
 }
+_KEYED_ORDERS = "keyed_orders"
 _MISSING = """nullif(concat_ws(',',
     if(has_order, if(customer_key IS NULL, 'customer', NULL), 'order'),
     if(product_key IS NULL, 'product', NULL),
     if(seller_key IS NULL, 'seller', NULL)), '')"""
 
 
-def narrowed_to_items(tables: Staging, items: DataFrame) -> Staging:
+def narrowed_to_items(tables: Staging, items: DataFrame, order_ids: Keys | None = None) -> Staging:
     """The tables with only some items, and if those are few, only the rows that they lead to.
 
     Their ids pick the buckets to read and filter the rows as they are scanned, so nothing large is
-    shuffled. Many items, as in a backfill, are joined like a full build.
+    shuffled. The ids of many items, as in a backfill, only sieve the tables, which lets some other
+    rows pass. ``order_ids`` are those of the items, if the caller has them already.
     """
-    whole = tables.replacing(ORDER_ITEMS, items)
+    whole, order_ids = tables.replacing(ORDER_ITEMS, items), order_ids or Keys(items, "order_id")
 
     @cache
     def keys(source: Table, column: str) -> Keys:
-        return Keys(read(source), column)
+        return order_ids if column == order_ids.column else Keys(read(source), column)
 
     @cache
     def orders() -> DataFrame:
-        return scratch_table(whole.lookup(ORDERS, keys(*_REACHED_FROM[ORDERS])), "orders")
+        return scratch_table(whole.lookup(ORDERS, order_ids), "orders")
 
     def read(table: Table) -> DataFrame:
         if table not in _REACHED_FROM:
             return whole[table]
-        return orders() if table is ORDERS else whole.lookup(table, keys(*_REACHED_FROM[table]))
+        source, column = _REACHED_FROM[table]
+        if not order_ids.is_small:
+            return sieved(whole[table], read(source), [column])
+        return orders() if table is ORDERS else whole.lookup(table, keys(source, column))
 
-    return Staging(tables.spark, read) if keys(ORDER_ITEMS, "order_id").is_small else whole
+    return Staging(tables.spark, read)
+
+
+def stored_orders(staging: Staging, warehouse: Version, fingerprint: str) -> DataFrame:
+    """All orders with their fact values, kept beside a warehouse for one large batch after another.
+
+    They are worked out anew when the ``fingerprint`` of ``staging``, the warehouse's customers or
+    its order updates have changed.
+    """
+    used = [warehouse.tables.get(name) for name in (DIM_CUSTOMER.name, APPLIED_UPDATES)]
+    inputs = [fingerprint, *(part for table in used if table for part in table.parts)]
+    kept = Store(staging.spark, warehouse.store.folder.path("_orders")).current()
+    if kept.notes.get("inputs") != inputs:
+        customers = warehouse.read(DIM_CUSTOMER.name)
+        orders = keyed_orders(with_applied_updates(staging, warehouse), customers, "left")
+        values = (name for name in FACT.columns if name in orders.columns)
+        draft = kept.draft(keep=())
+        draft.write(_KEYED_ORDERS, orders.select("customer_id", *values))
+        draft.notes["inputs"] = inputs
+        kept = draft.publish()
+    return kept.read(_KEYED_ORDERS)
 
 
 class ItemBatch:
-    """Items on their way into the fact of ``warehouse``, under the order updates that it holds."""
+    """Items on their way into the fact of ``warehouse``, under the order updates that it holds.
+
+    A large batch takes its orders from ``all_orders``, if given, which leads to `stored_orders`.
+    """
 
-    def __init__(self, staging: Staging, warehouse: Version, items: DataFrame):
+    def __init__(
+        self,
+        staging: Staging,
+        warehouse: Version,
+        items: DataFrame,
+        all_orders: Callable[[], DataFrame] | None = None,
+    ):
         sources = with_applied_updates(staging, warehouse)
-        tables = sources.taking([*DIMENSIONS, FACT], Staging.of_version(warehouse))
-        self._items = items
-        self._tables = narrowed_to_items(tables, items)
+        self._whole = sources.taking([*DIMENSIONS, FACT], Staging.of_version(warehouse))
+        self._items, self._all_orders = items, all_orders
+        self._order_ids = Keys(items, "order_id")
+        self._tables = narrowed_to_items(self._whole, items, self._order_ids)
 
     def matched(self) -> DataFrame:
         """Each item with its fact values, its ``customer_id`` and any ``missing`` parents."""
@@ -83,9 +120,13 @@ class ItemBatch:
             keys = self._tables[dimension].select(*dimension.key, *dimension.natural_key)
             return rows.join(keys, list(dimension.natural_key), "left")
 
-        orders = with_key(order_values(self._tables), DIM_CUSTOMER)
+        if self._all_orders and not self._order_ids.is_small:
+            orders = sieved(self._all_orders(), self._items, ["order_id"])
+        else:
+            orders = keyed_orders(self._tables, self._tables[DIM_CUSTOMER], "left")
         items = with_key(with_key(self._items, DIM_SELLER), DIM_PRODUCT)
-        joined = items.join(orders.withColumn("has_order", F.lit(True)), "order_id", "left")
+        orders = orders.withColumn("has_order", F.lit(True))
+        joined = join_groups(items, orders, ["order_id"], "left")
         columns = dict.fromkeys([*self._items.columns, "customer_id", *FACT.columns[1:]])
         return joined.selectExpr(*columns, f"{_MISSING} AS missing")
 
@@ -95,5 +136,10 @@ class ItemBatch:
 
     def violations(self, written: DataFrame) -> list[Violation]:
         """Check the rows that were written for these items, with all stored ones of their grain."""
+        if not self._order_ids.is_small:
+            # If all rows of their orders are sound, no shuffle has to single these out.
+            parents = {one: self._whole[one] for one in DIMENSIONS}
+            if not find_violations({FACT: self.stored()}, parents):
+                return []
         same_grain = self.stored().join(written, list(FACT.natural_key), "left_semi")
         return find_violations({FACT: same_grain}, {one: self._tables[one] for one in DIMENSIONS})
