@@ -114,3 +114,16 @@ def test_large_batches_share_their_orders_until_these_change(spark, shop, tmp_pa
     scores = stored.read(FACT.name).groupBy("order_item_id", "review_score").count()
     assert_rows(scores, [(0, 5, ITEMS // 3), (1, 5, ITEMS // 3), (2, 4, ITEMS // 3)])
     assert_gapless(stored.read(FACT.name), "fact_key")
+
+
+def test_a_table_is_stored_and_read_past_a_merge_without_shuffling_it(
+    spark, shop, dest, monkeypatch
+):
+    monkeypatch.setattr("ordermart.sources.store.MAX_UNBUCKETED_BYTES", 5000)
+    draft, items = Store(spark, dest).current().draft(), shop[ORDER_ITEMS]
+    with measuring(spark) as moved:
+        shop.copy_into(draft, [ORDER_ITEMS])
+        draft.merge(ORDER_ITEMS.name, items.limit(0), ORDER_ITEMS.key, items.where("price < 5"))
+        left = rows_of(draft.read(ORDER_ITEMS.name))
+    assert_rows(items.where("price >= 5"), left)
+    assert moved["shuffled_rows"] < ITEMS / 2
