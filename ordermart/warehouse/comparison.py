@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero
 from ordermart.functions.orders import is_sale
+from ordermart.operators.joins import with_sieve
 from ordermart.reports.revenue import delivered_category_revenue, monthly_category_revenue
-from ordermart.schemas import FACT, TOTAL
-from ordermart.session import scratch_table, small_table, temporary_scratch
+from ordermart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT, TOTAL, Table
+from ordermart.session import concurrently, scratch_table, small_table, temporary_scratch
 from ordermart.sources.store import Store, Version
-from ordermart.warehouse.lookups import ID_COLUMNS
 from ordermart.warehouse.snapshot import SNAPSHOT, refresh_snapshot, snapshot_of
 from ordermart.warehouse.star import StoredStar
 
 DIFFERENCES = "warehouse_differences"
 SERVING_RUNS = "serving_runs"
 _NOT_COMPARED = {*FACT.natural_key, "fact_key", "customer_key", "product_key", "seller_key"}
-_COMPARED = sorted(
-    {*FACT.columns, *ID_COLUMNS, "customer_state", "category_english", "seller_state"}
-    - _NOT_COMPARED
-)
+_COMPARED = [name for name in FACT.columns if name not in _NOT_COMPARED]
+# For each dimension, the names under which its columns are compared.
+_COMPARED_THROUGH = {
+    DIM_CUSTOMER: {
+        "customer_id": "customer_id",
+        "customer_unique_id": "customer_unique_id",
+        "customer_state": "state",
+    },
+    DIM_PRODUCT: {"product_id": "product_id", "category_english": "category_english"},
+    DIM_SELLER: {"seller_id": "seller_id", "seller_state": "state"},
+}
 _RUN_COLUMNS = """comparison string, variant string, result_rows bigint, items_sold bigint,
     revenue decimal(20,2), differing_rows bigint, seconds double, plan string"""
 
@@ -37,32 +44,74 @@ def compare_warehouses(old: Version, new: Version, dest: str) -> DataFrame:
     An item is 'added', 'removed' or 'changed', in the ``changed_columns`` of its own or of its
     customer, product or seller. Null equals null, and surrogate keys never count. Its
     ``revenue_change`` is what it adds to sales in ``new``, less what it did in ``old``.
+
+    The facts are paired as they are stored. Attributes are compared once for each pair of keys
+    that items have, so no item is widened by them.
     """
+    spark, keys = old.store.spark, [dimension.key[0] for dimension in _COMPARED_THROUGH]
 
     def side(warehouse: Version, name: str) -> DataFrame:
-        return (
-            StoredStar(warehouse)
-            .items(*FACT.natural_key, *_COMPARED)
-            .select(
-                *FACT.natural_key,
-                F.struct(*_COMPARED).alias(name),
-                F.when(is_sale(), F.col("price")).alias(f"{name}_revenue"),
-            )
-        )
+        prefixed = {column: f"{name}_{column}" for column in ("fact_key", *keys, *_COMPARED)}
+        fact = warehouse.read(FACT.name).withColumn(f"{name}_is_sale", is_sale())
+        return fact.withColumnsRenamed(prefixed)
+
+    def values(name: str) -> Column:
+        fields = (F.col(f"{name}_{column}").alias(column) for column in _COMPARED)
+        return F.when(F.isnotnull(f"{name}_fact_key"), F.struct(*fields))
 
-    def if_changed(name: str) -> Column:
-        return F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name)
+    def revenue(name: str) -> Column:
+        return or_zero(F.when(F.col(f"{name}_is_sale"), F.col(f"{name}_price")))
 
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    names = F.concat_ws(",", *map(if_changed, _COMPARED))
     pairs = side(old, "old").join(side(new, "new"), list(FACT.natural_key), "full")
-    differences = pairs.where("old IS DISTINCT FROM new").select(
+    pairs = pairs.withColumns({"old": values("old"), "new": values("new")}).select(
         *FACT.natural_key,
+        *(name for key in keys for name in _both(key)),
         kind.alias("change_type"),
-        F.when(kind == "changed", names).alias("changed_columns"),
-        (or_zero("new_revenue") - or_zero("old_revenue")).cast(TOTAL).alias("revenue_change"),
+        _changed_names(_COMPARED).alias("names"),
+        (revenue("new") - revenue("old")).cast(TOTAL).alias("revenue_change"),
     )
-    return Store(old.store.spark, dest).put(DIFFERENCES, differences)
+    with temporary_scratch():
+        items = pairs = scratch_table(pairs, "pairs")
+        unequal = concurrently(
+            spark, lambda dimension: _unequal_keys(pairs, old, new, dimension), _COMPARED_THROUGH
+        )
+        for key, changes in zip(keys, unequal):
+            items = with_sieve(items, changes, _both(key), f"near_{key}")
+        differs = "change_type <> 'changed' OR size(names) > 0"
+        items = items.where(" OR ".join([differs, *(f"near_{key}" for key in keys)]))
+        for key, changes in zip(keys, unequal):
+            names = F.expr("concat(names, coalesce(more, array()))")
+            items = items.join(changes, _both(key), "left").withColumn("names", names).drop("more")
+        differences = items.where(differs).selectExpr(
+            *FACT.natural_key,
+            "change_type",
+            "if(change_type = 'changed', array_join(sort_array(names), ','), NULL) changed_columns",
+            "revenue_change",
+        )
+        return Store(spark, dest).put(DIFFERENCES, differences)
+
+
+def _both(key: str) -> list[str]:
+    return [f"old_{key}", f"new_{key}"]
+
+
+def _changed_names(names: Iterable[str]) -> Column:
+    """Those of the named fields in which the structs ``old`` and ``new`` differ."""
+    changed = (f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in names)
+    return F.expr(f"array_compact(array({', '.join(changed)}))")
+
+
+def _unequal_keys(pairs: DataFrame, old: Version, new: Version, dimension: Table) -> DataFrame:
+    """The old and new keys of paired items that lead to unequal rows, and the ``more`` names."""
+    key, compared = dimension.key[0], _COMPARED_THROUGH[dimension]
+    attributes = F.struct(*(F.col(column).alias(name) for name, column in compared.items()))
+    used = pairs.select(*_both(key)).dropna().distinct()
+    for side, warehouse in (("old", old), ("new", new)):
+        rows = warehouse.read(dimension.name).withColumnRenamed(key, f"{side}_{key}")
+        used = used.join(rows.select(f"{side}_{key}", attributes.alias(side)), f"{side}_{key}")
+    unequal = used.where("old IS DISTINCT FROM new")
+    return scratch_table(unequal.select(*_both(key), _changed_names(compared).alias("more")))
 
 
 class _Run(NamedTuple):

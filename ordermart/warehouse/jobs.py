@@ -368,7 +368,7 @@ def warehouse_diff(spark: SparkSession, data_dir: str, dest: str | None = None)
     dest = dest or result_folder(spark, "diff")
     old = Staging.open(spark, data_dir)
     changes = order_changes.last_updates(old[schemas.ORDER_UPDATES])
-    new = old.replacing(ORDERS, order_changes.updated_orders(old[ORDERS], changes))
+    new = old.replacing(ORDERS, order_changes.updated_orders(old[ORDERS], changes, sieve=True))
     for dimension, feed in schemas.DIMENSION_FEEDS.items():
         new = upserts.with_feed(new, dimension, old[feed])
     sides = {f"{dest}/old": old, f"{dest}/new": new}

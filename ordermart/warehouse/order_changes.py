@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import enforce
+from ordermart.operators.joins import join_few
 from ordermart.schemas import FACT, ORDERS
 from ordermart.sources.buckets import Keys
 from ordermart.sources.staging import Staging
@@ -50,9 +51,15 @@ def with_applied_updates(staging: Staging, version: Version) -> Staging:
     )
 
 
-def updated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after ``changes``, one update per order."""
-    untouched = orders.join(changes, "order_id", "left_anti")
+def updated_orders(orders: DataFrame, changes: DataFrame, sieve: bool = False) -> DataFrame:
+    """The orders after ``changes``, one update per order.
+
+    With ``sieve`` the orders are read twice, and in return the untouched ones are not shuffled.
+    """
+    if sieve:
+        untouched = join_few(orders, changes.select("order_id"), ORDERS.key, "left_anti")
+    else:
+        untouched = orders.join(changes, "order_id", "left_anti")
     return untouched.unionByName(surviving_orders(changes).select(*ORDERS.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.constraints import Violation, find_violations
+from ordermart.operators.joins import join_few
 from ordermart.schemas import DIMENSION_SOURCES, Table
 from ordermart.session import scratch_table
 from ordermart.sources.buckets import Keys
@@ -72,7 +73,7 @@ def with_feed(staging: Staging, dimension: Table, feed: DataFrame) -> Staging:
     """The staging layer, with a dimension's source table as its change feed leaves it."""
     source = DIMENSION_SOURCES[dimension]
     latest = latest_rows(usable_rows(feed, dimension), source, "update_id").drop("update_id")
-    untouched = staging[source].join(latest, list(source.key), "left_anti")
+    untouched = join_few(staging[source], latest.select(*source.key), source.key, "left_anti")
     return staging.replacing(source, untouched.unionByName(latest))
 
 

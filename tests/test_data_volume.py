@@ -127,3 +127,15 @@ def test_a_table_is_stored_and_read_past_a_merge_without_shuffling_it(
         left = rows_of(draft.read(ORDER_ITEMS.name))
     assert_rows(items.where("price >= 5"), left)
     assert moved["shuffled_rows"] < ITEMS / 2
+
+
+def test_comparing_warehouses_shuffles_no_attribute_per_item(spark, warehouse, dest):
+    moved_away, sellers = warehouse.draft(), warehouse.read(schemas.DIM_SELLER.name)
+    state = "if(seller_key = 1, 'XX', state) AS state"
+    moved_away.write(schemas.DIM_SELLER.name, sellers.selectExpr(*sellers.columns[:-1], state))
+    with measuring(spark) as moved:
+        differences = compare_warehouses(warehouse, moved_away, dest)
+    sold = rows_of(warehouse.read(FACT.name).where("seller_key = 1").select(*FACT.natural_key))
+    assert sold
+    assert_rows(differences, [(*item, "changed", "seller_state", 0) for item in sold])
+    assert moved["bytes"] < 350 * ITEMS
