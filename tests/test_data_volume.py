@@ -139,3 +139,13 @@ def test_comparing_warehouses_shuffles_no_attribute_per_item(spark, warehouse, d
     assert sold
     assert_rows(differences, [(*item, "changed", "seller_state", 0) for item in sold])
     assert moved["bytes"] < 350 * ITEMS
+
+
+def test_lookup_copies_are_written_without_a_shuffle(spark, warehouse):
+    draft = warehouse.draft()
+    with measuring(spark) as moved:
+        layout.write_lookup_copies(draft)
+    keys = buckets.Keys(spark.range(40, 1001, 40).toDF("seller_key"), "seller_key")
+    expected = rows_of(warehouse.read(FACT.name).where("seller_key % 40 = 0"))
+    assert_rows(layout.find_rows(draft, FACT, keys), expected)
+    assert moved["shuffled_rows"] < ITEMS / 100
