@@ -39,15 +39,17 @@ def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
 def find_violations(
     checked: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame] | None = None
 ) -> list[Violation]:
-    """Check every constraint of some tables, scanning each once, and list those that are broken.
+    """Check every constraint of some tables, and list those that are broken.
 
     A foreign key must be found in a checked table or in one of ``parents``, which are not checked
     themselves. Every row states the key values that it holds and those that it needs, and a single
     aggregation finds the values that are held twice, or needed and not held. A null in a required
-    column is a need that nothing meets.
+    column is a need that nothing meets. Only the rules that `_doubtful_rules` cannot clear are
+    counted in this way, so sound tables are scanned once and their keys are not shuffled.
     """
     rules: list[tuple[str, str]] = []
-    statements: dict[str, list[str]] = {}
+    statements: dict[str, list[tuple[int, str]]] = {}
+    doubtful: set[int] = set()
 
     def rule(table: Table, kind: str, columns: Sequence[str]) -> int:
         rules.append((table.name, f"{kind}({', '.join(columns)})"))
@@ -55,7 +57,7 @@ def find_violations(
 
     def state(name: str, number: int, value: str, holds="false", needs="false") -> None:
         statement = f"struct({number} AS rule, {value}, {holds} AS holds, {needs} AS needs)"
-        statements.setdefault(name, []).append(statement)
+        statements.setdefault(name, []).append((number, statement))
 
     for table in checked:
         for column in table.required:
@@ -67,17 +69,26 @@ def find_violations(
             number, value = rule(table, "foreign_key", [column]), _value(table, [column])
             state(table.name, number, value, needs=f"{column} IS NOT NULL")
             state(parent, number, value, holds="true")
+            if table.schema[column].dataType == TEXT:
+                doubtful.add(number)
     if not rules:
         return []
 
     rows_of = {table.name: rows for table, rows in {**(parents or {}), **checked}.items()}
-    stated = (
-        rows_of[name].selectExpr(f"inline(array({', '.join(per_row)}))")
-        for name, per_row in statements.items()
-    )
+
+    def stated(numbers: set[int]) -> DataFrame:
+        return union_all(
+            rows_of[name].selectExpr(f"inline(array({', '.join(per_row)}))")
+            for name, made in statements.items()
+            if (per_row := [statement for number, statement in made if number in numbers])
+        ).where("holds OR needs")
+
+    if screened := set(range(len(rules))) - doubtful:
+        doubtful |= _doubtful_rules(stated(screened))
+    if not doubtful:
+        return []
     faults = (
-        union_all(stated)
-        .where("holds OR needs")
+        stated(doubtful)
         .groupBy("rule", "text", "number")
         .agg(F.count_if("holds").alias("holders"), F.count_if("needs").alias("needers"))
         .where("holders <> 1")
@@ -91,6 +102,19 @@ def find_violations(
     return [violation for violation in found if violation.rows]
 
 
+def _doubtful_rules(stated: DataFrame) -> set[int]:
+    """The rules that may be broken, judged by hashes of texts and by bitmaps of 64 numbers each.
+
+    Equal hashes can cast doubt on a unique key but never hide a repeat. They could hide a missing
+    parent, so foreign keys of text must not be judged here.
+    """
+    bit = "shiftleft(1L, int(coalesce(number, 0) & 63))"
+    held, needed = (f"bit_or(if({role}, {bit}, 0L))" for role in ("holds", "needs"))
+    doubt = f"count_if(holds) > bit_count({held}) OR ({needed} & ~{held}) <> 0 AS doubt"
+    words = stated.groupBy("rule", F.xxhash64("text"), F.shiftright("number", 6)).agg(F.expr(doubt))
+    return {row.rule for row in words.where("doubt").select("rule").distinct().collect()}
+
+
 def _value(table: Table, columns: Sequence[str]) -> str:
     """SQL for a key in the one form that all keys fit: at most one text and one whole number."""
     fields = {"text": "string(NULL)", "number": "bigint(NULL)"}

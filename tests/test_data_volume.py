@@ -149,3 +149,19 @@ def test_lookup_copies_are_written_without_a_shuffle(spark, warehouse):
     expected = rows_of(warehouse.read(FACT.name).where("seller_key % 40 = 0"))
     assert_rows(layout.find_rows(draft, FACT, keys), expected)
     assert moved["shuffled_rows"] < ITEMS / 100
+
+
+def test_checks_shuffle_no_ids_and_still_find_single_faults(spark, warehouse):
+    with measuring(spark) as moved:
+        assert check_warehouse(warehouse) == []
+    assert moved["shuffled_bytes"] < 30 * ITEMS
+
+    parents = {table: warehouse.read(table.name) for table in schemas.DIMENSIONS}
+    parents[schemas.DIM_CUSTOMER] = parents[schemas.DIM_CUSTOMER].where("customer_key <> 63")
+    items = warehouse.read(FACT.name)
+    repeated = items.where("customer_key = 64 AND order_item_id = 0")
+    assert [one[1:] for one in find_violations({FACT: items.union(repeated)}, parents)] == [
+        ("unique(fact_key)", 1),
+        ("unique(order_id, order_item_id)", 1),
+        ("foreign_key(customer_key)", 3),
+    ]
