@@ -8,12 +8,15 @@ whole file to one task as soon as values may span lines.
 from __future__ import annotations
 
 import csv
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import csv_text
-from ordermart.operators.ordering import Ordering, position, running_sum
 from ordermart.schemas import TEXT, Table
 
 # A record longer than this is taken for a quote that was never closed, and fails the load.
@@ -113,18 +116,44 @@ def _stitch_records(lines: DataFrame, path: str) -> DataFrame:
     A line with an odd number of quotes opens or closes a value that spans lines. So a running
     count of such lines tells which record any line belongs to, wherever the file was split.
     """
-    counted = Ordering(["file"], ["split", "place"]).add(
-        _located(lines).drop("path"), line=position(), odd_lines=running_sum(F.col("odd"))
-    )
+    counted = _with_running_counts(_located(lines).drop("path", "place"))
     inside_record = F.expr("odd = 1 OR odd_lines % 2 = 1")
     by_record = counted.where(inside_record).groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
     sizes = by_record.agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
     if not sizes.where(F.col("bytes") > MAX_RECORD_BYTES).isEmpty():
         raise CsvFormatError(f"{path}: a quote is not closed within {MAX_RECORD_BYTES} bytes")
 
-    pieces = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
     joined = by_record.agg(F.array_join(pieces, "\n").alias("value")).select("value")
-    return counted.where(~inside_record & (F.col("line") > 1)).select("value").union(joined)
+    after_header = F.expr("split > 0 OR line > 1")
+    return counted.where(~inside_record & after_header).select("value").union(joined)
+
+
+def _with_running_counts(located: DataFrame) -> DataFrame:
+    """Add each ``line``'s number in its split, and the ``odd_lines`` of its file up to it.
+
+    One task reads a split, in order. Given one figure per split, the odd lines before it, the
+    tasks count on from there, and no line is shuffled.
+    """
+    odd_before, in_file = {}, Counter()
+    for file, split, odd in sorted(located.groupBy("file", "split").sum("odd").collect()):
+        odd_before[file, split] = in_file[file]
+        in_file[file] += odd
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_so_far, odd_so_far = Counter(), dict(odd_before)
+        for batch in batches:
+            line, odd_lines = np.zeros((2, batch.num_rows), np.int64)
+            splits = batch.select(["file", "split"]).to_pandas().groupby(["file", "split"])
+            for split, at in splits.indices.items():
+                line[at] = lines_so_far[split] + np.arange(1, len(at) + 1)
+                odd_lines[at] = odd_so_far[split] + batch["odd"].to_numpy()[at].cumsum()
+                lines_so_far[split], odd_so_far[split] = line[at[-1]], odd_lines[at[-1]]
+            numbered = batch.append_column("line", pa.array(line))
+            yield numbered.append_column("odd_lines", pa.array(odd_lines))
+
+    schema = located.selectExpr("*", "bigint(NULL) AS line", "bigint(NULL) AS odd_lines").schema
+    return located.mapInArrow(count_on, schema.toNullable())
 
 
 def _split_records(records: DataFrame, names: list[str], path: str) -> DataFrame:

@@ -165,3 +165,18 @@ def test_checks_shuffle_no_ids_and_still_find_single_faults(spark, warehouse):
         ("unique(order_id, order_item_id)", 1),
         ("foreign_key(customer_key)", 3),
     ]
+
+
+def test_only_the_lines_of_multi_line_records_are_shuffled(spark, dest):
+    # The comments are made up for the test; one in a hundred spans three lines.
+    comment = "if(id % 100 = 0, 'a\\nb\\nc', 'fine') AS review_comment_message"
+    reviews = spark.range(ITEMS, numPartitions=2).selectExpr("string(id) AS review_id", comment)
+    write_csv(reviews, dest)
+    pieces = {
+        "spark.sql.files.maxPartitionBytes": "20k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "101",
+    }
+    with session_settings(spark, pieces), measuring(spark) as moved:
+        loaded = rows_of(read_csv(spark, dest, REVIEWS).select(*reviews.columns))
+    assert_rows(reviews, loaded)
+    assert moved["shuffled_rows"] < ITEMS / 10
