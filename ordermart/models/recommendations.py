@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.models.training import DEFAULT_CUTOFF, publish_with_metrics
-from ordermart.operators.joins import join_groups, matching
+from ordermart.operators.joins import join_few, join_groups, matching, sieved
 from ordermart.operators.ordering import Ordering, group_sum, position
 from ordermart.reports.customers import PERSON
 from ordermart.session import concurrently, scratch_table
@@ -24,6 +24,8 @@ from ordermart.warehouse.star import Star
 RECOMMENDATIONS = "recommendations"
 DEFAULT_LOYALTY = 0.3
 _PAGE = 16
+# A visit to a page unfolds into its products, so tasks are sized by rows and not by shuffled bytes.
+_VISITS_PER_TASK = 50_000
 
 
 def product_shelves(history: DataFrame) -> DataFrame:
@@ -59,6 +61,7 @@ def recommend(
 
     Buyers are not scored against all products. On each shelf, the best products for a buyer who
     owns n of it are among its first ``count`` + n, so reading that far gives the exact answer.
+    Each buyer's visits meet in one task before they unfold, so candidates are never shuffled.
     """
     owned = history.selectExpr(PERSON, "explode(array(category_english, NULL)) AS shelf")
     owned = owned.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned"))
@@ -71,17 +74,27 @@ def recommend(
         f"explode(sequence(0, (owned + {count - 1}) DIV {_PAGE})) AS page",
     )
     visits = scratch_table(visits, "visits")
-    # Nearly everyone reads only first pages. Stored alone, those are small enough to broadcast.
-    pages = scratch_table(matching(shelves, visits, ["shelf", "page"]), "pages")
-    score = f"{loyalty}D * taste * shelf_share + {1 - loyalty}D * overall_share AS score"
-    candidates = (
-        join_groups(visits, pages, ["shelf", "page"])
-        .selectExpr(PERSON, "depth", "taste", "inline(products)")
-        .where("place <= depth")
-        .selectExpr(PERSON, "product_id", score, "false AS is_owned")
+    # Nearly everyone reads only first pages, one per shelf, which are broadcast. Visits to later
+    # pages take their products along, and so does a purchase that could be among the candidates.
+    first_pages = shelves.where("page = 0").withColumnRenamed("products", "leaders")
+    deep_visits = visits.where("page > 0")
+    deep_pages = scratch_table(matching(shelves, deep_visits, ["shelf", "page"]), "pages")
+    listed = first_pages.union(deep_pages).selectExpr("inline(leaders)")
+    bought = sieved(history, listed, ["product_id"]).selectExpr(PERSON, "product_id AS bought")
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    gathered = (
+        join_groups(deep_visits, deep_pages, ["shelf", "page"])
+        .unionByName(visits.where("page = 0"), allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+        .repartition(max(visits.count() // _VISITS_PER_TASK, cores), PERSON)
     )
+    score = f"{loyalty}D * taste * shelf_share + {1 - loyalty}D * overall_share AS score"
+    product, is_owned = "coalesce(bought, product_id) AS product_id", "bought IS NOT NULL"
     scores = (
-        candidates.union(history.selectExpr(PERSON, "product_id", "0D", "true"))
+        join_groups(gathered, F.broadcast(first_pages), ["shelf", "page"], "left")
+        .selectExpr(PERSON, "depth", "taste", "bought", "inline_outer(coalesce(products, leaders))")
+        .where(f"{is_owned} OR place <= depth")
+        .selectExpr(PERSON, product, score, f"{is_owned} AS is_owned")
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
         .where("NOT is_owned")
@@ -115,7 +128,8 @@ def recommend_and_judge(
     most_bought = recommend(matching(history, later, [PERSON]), shelves, count, loyalty=0.0)
 
     def buyers_of(products: DataFrame) -> int:
-        bought = later.join(products, [PERSON, "product_id"], "left_semi")
+        purchase = [PERSON, "product_id"]
+        bought = join_few(products, later.select(*purchase), purchase, "left_semi")
         return bought.select(PERSON).distinct().count()
 
     judged, hits, baseline_hits = concurrently(

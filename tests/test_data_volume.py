@@ -180,3 +180,13 @@ def test_only_the_lines_of_multi_line_records_are_shuffled(spark, dest):
         loaded = rows_of(read_csv(spark, dest, REVIEWS).select(*reviews.columns))
     assert_rows(reviews, loaded)
     assert moved["shuffled_rows"] < ITEMS / 10
+
+
+def test_candidate_products_are_not_shuffled(spark, shop):
+    bought = ("order_id customer_unique_id", "product_id", "left(product_id, 1) category_english")
+    history = scratch_table(shop[ORDER_ITEMS].selectExpr(*bought).distinct())
+    shelves = recommendations.product_shelves(history)
+    with measuring(spark) as moved:
+        suggested = scratch_table(recommendations.recommend(history, shelves))
+    assert suggested.count() == 10 * ITEMS // 3
+    assert moved["shuffled_rows"] < 8 * ITEMS
