@@ -190,3 +190,15 @@ def test_candidate_products_are_not_shuffled(spark, shop):
         suggested = scratch_table(recommendations.recommend(history, shelves))
     assert suggested.count() == 10 * ITEMS // 3
     assert moved["shuffled_rows"] < 8 * ITEMS
+
+
+def test_only_compaction_shuffles_a_fact_that_grows_by_loads(spark, warehouse, dest):
+    draft, items = Store(spark, dest).current().draft(), warehouse.read(FACT.name)
+    with measuring(spark) as moved:
+        for load in range(3):
+            draft.append(FACT.name, items.where(f"fact_key % 3 = {load}"), FACT.layout, ITEMS // 3)
+        draft.compact(FACT.name)
+    [n_buckets] = draft.tables[FACT.name].buckets.values()
+    assert len(draft.read(FACT.name).inputFiles()) == n_buckets
+    assert_gapless(draft.read(FACT.name), "fact_key")
+    assert moved["shuffled_rows"] < 1.1 * ITEMS
