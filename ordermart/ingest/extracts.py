@@ -66,7 +66,10 @@ def load_staging(
     draft = Store(spark, dest).current().draft(keep=())
 
     def load(table: Table) -> DataFrame:
-        return draft.write(table.name, read_csv(spark, extracts[table], table), table.layout)
+        # The lines are near enough to the rows to size the buckets, which saves a trial write.
+        rows = read_csv(spark, extracts[table], table)
+        lines = table.layout and spark.read.text(extracts[table], lineSep="\n").count()
+        return draft.write(table.name, rows, table.layout, lines)
 
     stored = dict(zip(STAGING_TABLES, concurrently(spark, load, STAGING_TABLES)))
     if violations := find_violations(stored):

@@ -202,3 +202,11 @@ def test_only_compaction_shuffles_a_fact_that_grows_by_loads(spark, warehouse, d
     assert len(draft.read(FACT.name).inputFiles()) == n_buckets
     assert_gapless(draft.read(FACT.name), "fact_key")
     assert moved["shuffled_rows"] < 1.1 * ITEMS
+
+
+def test_a_load_writes_each_row_once(spark, shop, tmp_path, dest):
+    for table in STAGING_TABLES:
+        write_csv(shop[table], f"{tmp_path}/{table.name}.csv")
+    with measuring(spark) as moved:
+        load_staging(spark, str(tmp_path), dest)
+    assert moved["written_rows"] == sum(shop[table].count() for table in STAGING_TABLES)
