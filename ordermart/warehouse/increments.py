@@ -150,7 +150,9 @@ def store_waiting_items(draft: Draft, staging: Staging) -> None:
     Finding them compares the two whole tables, once. From then on every change keeps them current.
     """
     if WAITING_ITEMS.name not in draft:
-        absent = staging[ORDER_ITEMS].join(draft.read(FACT.name), _GRAIN, "left_anti")
+        items = staging[ORDER_ITEMS]
+        lacking = items.select(*_GRAIN).join(draft.read(FACT.name), _GRAIN, "left_anti")
+        absent = join_few(items, scratch_table(lacking.distinct(), "lacking"), _GRAIN, "left_semi")
         waiting = ItemBatch(staging, draft, scratch_table(absent, "items")).matched()
         waiting = waiting.select(*WAITING_ITEMS.columns)
         draft.write(WAITING_ITEMS.name, waiting, WAITING_ITEMS.layout)

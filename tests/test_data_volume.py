@@ -210,3 +210,13 @@ def test_a_load_writes_each_row_once(spark, shop, tmp_path, dest):
     with measuring(spark) as moved:
         load_staging(spark, str(tmp_path), dest)
     assert moved["written_rows"] == sum(shop[table].count() for table in STAGING_TABLES)
+
+
+def test_waiting_items_are_found_by_their_keys_alone(spark, shop, warehouse):
+    stray = frame(spark, ORDER_ITEMS, [{"order_id": "lost", "order_item_id": 1}, {"price": 1}])
+    staging, draft = shop.replacing(ORDER_ITEMS, shop[ORDER_ITEMS].union(stray)), warehouse.draft()
+    with measuring(spark) as moved:
+        increments.store_waiting_items(draft, staging)
+    waiting = draft.read(schemas.WAITING_ITEMS.name)
+    assert_rows(waiting.select(*FACT.natural_key), [("lost", 1), (None, None)])
+    assert moved["shuffled_bytes"] < 110 * ITEMS
