@@ -78,7 +78,7 @@ def fact_merge_actions(before: Version, after: Version) -> DataFrame:
         .when(F.isnotnull("update_id"), "updated")
         .otherwise("kept")
     )
-    marked = fact.join(applied, "order_id", "left")
+    marked = join_few(fact, applied, ["order_id"], "left")
     return marked.select(*FACT.columns, action.alias("merge_action"))
 
 

@@ -220,3 +220,14 @@ def test_waiting_items_are_found_by_their_keys_alone(spark, shop, warehouse):
     waiting = draft.read(schemas.WAITING_ITEMS.name)
     assert_rows(waiting.select(*FACT.natural_key), [("lost", 1), (None, None)])
     assert moved["shuffled_bytes"] < 110 * ITEMS
+
+
+def test_merge_actions_shuffle_only_the_changed_orders(spark, shop, warehouse):
+    changed = rows_of(shop[ORDERS].select("order_id").limit(20))
+    updates = [{"update_id": n, "order_id": one} for n, (one,) in enumerate(changed)]
+    after = warehouse.draft()
+    accept_updates(after, frame(spark, schemas.ORDER_UPDATES, updates))
+    with measuring(spark) as moved:
+        actions = scratch_table(increments.fact_merge_actions(warehouse, after))
+    assert_rows(actions.groupBy("merge_action").count(), [("kept", ITEMS - 60), ("updated", 60)])
+    assert moved["shuffled_rows"] < ITEMS / 10
