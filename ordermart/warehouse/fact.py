@@ -95,10 +95,10 @@ def fact_rows(staging: Staging, dimension: Callable[[Table], DataFrame]) -> Data
     def keys(table: Table) -> DataFrame:
         return dimension(table).select(*table.key, *table.natural_key)
 
-    orders = order_values(staging).join(keys(DIM_CUSTOMER), "customer_id")
+    orders = keyed_orders(staging, dimension(DIM_CUSTOMER))
     items = (
         staging[ORDER_ITEMS]
         .join(keys(DIM_SELLER), "seller_id")
         .join(keys(DIM_PRODUCT), "product_id")
     )
-    return items.join(orders, "order_id").select(*FACT.columns[1:])
+    return join_groups(items, orders, ["order_id"]).select(*FACT.columns[1:])

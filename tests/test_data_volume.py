@@ -231,3 +231,10 @@ def test_merge_actions_shuffle_only_the_changed_orders(spark, shop, warehouse):
         actions = scratch_table(increments.fact_merge_actions(warehouse, after))
     assert_rows(actions.groupBy("merge_action").count(), [("kept", ITEMS - 60), ("updated", 60)])
     assert moved["shuffled_rows"] < ITEMS / 10
+
+
+def test_a_build_moves_few_bytes_for_each_item(spark, shop, dest):
+    with measuring(spark) as moved:
+        built = build_warehouse(shop, dest).or_raise()
+    assert built.read(FACT.name).count() == ITEMS
+    assert moved["bytes"] < 540 * ITEMS
