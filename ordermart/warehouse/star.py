@@ -24,6 +24,7 @@ from ordermart.schemas import (
     DIM_PRODUCT,
     DIM_SELLER,
     FACT,
+    KEYED_DIMENSIONS,
     ORDER_ITEMS,
     PRODUCTS,
     SELLERS,
@@ -174,7 +175,12 @@ class StoredStar(Star):
         return cls(Store(spark, location).current())
 
     def items(self, *columns: str) -> DataFrame:
-        return self._join(self._items(columns), DIM_CUSTOMER, columns).select(*columns)
+        # The largest dimension comes first, while rows are narrow and an order's lie together.
+        # The smallest is the likeliest to be broadcast, and then its text is never shuffled.
+        rows = self._items(())
+        for dimension in KEYED_DIMENSIONS:
+            rows = self._join(rows, dimension, columns)
+        return rows.select(*columns)
 
     def orders(self, *columns: str, using: Sequence[str] = (), **measures: Column) -> DataFrame:
         items = self._items([*columns, *using])

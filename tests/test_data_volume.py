@@ -238,3 +238,12 @@ def test_a_build_moves_few_bytes_for_each_item(spark, shop, dest):
         built = build_warehouse(shop, dest).or_raise()
     assert built.read(FACT.name).count() == ITEMS
     assert moved["bytes"] < 540 * ITEMS
+
+
+def test_ids_are_read_back_from_the_largest_dimension_first(spark, warehouse):
+    items = StoredStar(warehouse).items("fact_key", "customer_id", "product_id", "seller_id")
+    plan = items._jdf.queryExecution().optimizedPlan().toString()
+    last_to_first = [line for line in plan.splitlines() if "Join Inner" in line]
+    for key, join in zip(("seller_key", "product_key", "customer_key"), last_to_first, strict=True):
+        assert key in join
+    assert items.count() == ITEMS
