@@ -247,3 +247,13 @@ def test_ids_are_read_back_from_the_largest_dimension_first(spark, warehouse):
     for key, join in zip(("seller_key", "product_key", "customer_key"), last_to_first, strict=True):
         assert key in join
     assert items.count() == ITEMS
+
+
+def test_a_resumed_build_moves_few_bytes_for_each_item(spark, shop, dest):
+    stopped = WarehouseBuild(shop, dest)
+    stopped.store_dimensions()
+    with measuring(spark) as moved:
+        built = build_warehouse(shop, dest).or_raise()
+    assert all(built.tables[name] == table for name, table in stopped.draft.tables.items())
+    assert built.read(FACT.name).count() == ITEMS
+    assert moved["bytes"] < 470 * ITEMS
