@@ -9,7 +9,7 @@ from ordermart.functions.money import or_zero, total
 from ordermart.functions.orders import day_of, month_of
 from ordermart.ingest import records as landed
 from ordermart.operators.constraints import orphans
-from ordermart.operators.joins import union_all
+from ordermart.operators.joins import join_groups, union_all
 from ordermart.schemas import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -187,10 +187,15 @@ def control_totals(star: Star) -> DataFrame:
 
 def monthly_control_totals(fact: DataFrame) -> DataFrame:
     """Counts and sums per month, which show if a fact row is lost, doubled or renumbered."""
-    return fact.groupBy(month_of().alias("month")).agg(
+    months = fact.groupBy(month_of().alias("month"))
+    sums = months.agg(
         F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("order_count"),
         total("price").alias("price_total"),
         total("freight_value").alias("freight_total"),
         F.sum(F.col("fact_key").cast("decimal(38,0)")).alias("key_total"),
     )
+    # In one aggregation with these, every order would carry sums of its own through the shuffle.
+    orders = months.agg(F.count_distinct("order_id").alias("order_count"))
+    return join_groups(sums, orders, ["month"]).select(
+        "month", "fact_rows", "order_count", "price_total", "freight_total", "key_total"
+    )

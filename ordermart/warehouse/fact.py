@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import total
 from ordermart.functions.orders import order_dates
-from ordermart.operators.joins import join_groups
+from ordermart.operators.joins import fits_broadcast, has_hot_key, join_groups, with_sieve
 from ordermart.schemas import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -35,6 +35,7 @@ _LATEST_REVIEW_FIRST = f"""
     review_score IS NULL AS without_score,
     review_score
 """
+_RANKING_COLUMNS = ("review_creation_date", "review_answer_timestamp", "review_id")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -58,6 +59,19 @@ def latest_reviews(reviews: DataFrame, *extra: str) -> DataFrame:
     return per_order.select("order_id", *kept)
 
 
+def _ranked_only_among_rivals(reviews: DataFrame) -> DataFrame:
+    """The reviews, without the id and times of those that are surely their order's only one.
+
+    Every order keeps its latest score, and a sole review is half as long in the shuffle by order.
+    Hashes tell which reviews may have a rival; a chance match only keeps needless values.
+    """
+    hashed = F.hash("order_id").alias("order_hash")
+    shared = reviews.groupBy(hashed).count().where("count > 1")
+    flagged = with_sieve(reviews.select("*", hashed), shared, ["order_hash"], "contested")
+    ranks = {name: F.when(F.col("contested"), F.col(name)) for name in _RANKING_COLUMNS}
+    return flagged.withColumns(ranks)
+
+
 def order_values(staging: Staging, payments: bool = True, reviews: bool = True) -> DataFrame:
     """Staged orders with their dates, late flag and, if wanted, payment total and review score."""
     return _with_details(staging[ORDERS].withColumns(order_dates()), staging, payments, reviews)
@@ -89,16 +103,23 @@ def fact_rows(staging: Staging, dimension: Callable[[Table], DataFrame]) -> Data
 
     Items whose order, customer, product or seller is unknown drop out; the quality checks count
     them. Everything that is known per order is joined at that grain first, so items, the largest
-    table, meet it in a single join.
+    table, meet it in a single join. Items go to where their orders lie by then. Only for an order
+    so large that it may have to be split over tasks are the orders shuffled once more.
     """
 
     def keys(table: Table) -> DataFrame:
         return dimension(table).select(*table.key, *table.natural_key)
 
+    # For few items, the passes that look for rival reviews and large orders would not pay.
+    is_small = fits_broadcast(staging[ORDER_ITEMS])
+    if not is_small:
+        staging = staging.replacing(REVIEWS, _ranked_only_among_rivals(staging[REVIEWS]))
     orders = keyed_orders(staging, dimension(DIM_CUSTOMER))
     items = (
         staging[ORDER_ITEMS]
         .join(keys(DIM_SELLER), "seller_id")
         .join(keys(DIM_PRODUCT), "product_id")
     )
-    return join_groups(items, orders, ["order_id"]).select(*FACT.columns[1:])
+    if is_small or has_hot_key(staging[ORDER_ITEMS], "order_id"):
+        return join_groups(items, orders, ["order_id"]).select(*FACT.columns[1:])
+    return items.join(orders, "order_id").select(*FACT.columns[1:])

@@ -1,5 +1,6 @@
 """How much the large jobs shuffle and write when no table is small enough to broadcast."""
 
+import re
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -11,9 +12,11 @@ from ordermart.ingest.extracts import load_staging
 from ordermart.models import recommendations
 from ordermart.operators import joins
 from ordermart.operators.constraints import find_violations
+from ordermart.quality import audits
 from ordermart.schemas import FACT, ORDER_ITEMS, ORDERS, REVIEWS, STAGING_TABLES
 from ordermart.session import scratch_table, session_settings
 from ordermart.sources import buckets
+from ordermart.sources.compaction import compact_store
 from ordermart.sources.csv_files import read_csv, write_csv
 from ordermart.streaming import loads
 from ordermart.streaming.runner import read_landing
@@ -257,3 +260,67 @@ def test_a_resumed_build_moves_few_bytes_for_each_item(spark, shop, dest):
     assert all(built.tables[name] == table for name, table in stopped.draft.tables.items())
     assert built.read(FACT.name).count() == ITEMS
     assert moved["bytes"] < 470 * ITEMS
+
+
+def loaded_in_thirds(store, items):
+    draft = store.current().draft()
+    for load in range(3):
+        draft.append(FACT.name, items.where(f"fact_key % 3 = {load}"), FACT.layout, ITEMS // 3)
+    return draft
+
+
+def test_appended_loads_are_read_past_a_merge_without_shuffling_them(spark, warehouse, dest):
+    items = warehouse.read(FACT.name)
+    draft = loaded_in_thirds(Store(spark, dest), items)
+    changed = items.where("price = 0").replace("delivered", "canceled")
+    draft.merge(FACT.name, changed, FACT.natural_key, clear=items.where("price = 1"))
+    with measuring(spark) as moved:
+        left = rows_of(draft.read(FACT.name))
+    assert_rows(items.where("price > 1").union(changed), left)
+    assert moved["shuffled_rows"] < ITEMS / 10
+
+
+def test_compaction_sorts_a_bounded_share_in_each_task(spark, warehouse, dest, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.store._ROWS_PER_GATHERER", ITEMS // 4, raising=False)
+    store, items = Store(spark, dest), warehouse.read(FACT.name)
+    loaded_in_thirds(store, items).publish()
+    compact_store(store)
+    files = store.read(FACT.name).inputFiles()
+    assert [len(files)] == list(store.current().tables[FACT.name].buckets.values())
+    assert len({re.search(r"/part-(\d+)", file)[1] for file in files}) > 2
+    assert_rows(store.read(FACT.name), rows_of(items))
+
+
+def test_monthly_totals_shuffle_no_sums_per_order(spark, warehouse):
+    with measuring(spark) as moved:
+        totals = rows_of(audits.monthly_control_totals(warehouse.read(FACT.name)))
+    assert totals == [(None, ITEMS, ITEMS // 3, ITEMS * 99 // 2, None, ITEMS * (ITEMS + 1) // 2)]
+    assert moved["shuffled_bytes"] < 42 * ITEMS // 3
+
+
+def test_orders_of_even_size_are_shuffled_by_their_id_once(spark, shop, warehouse):
+    with measuring(spark) as moved:
+        rows = scratch_table(fact.fact_rows(shop, lambda table: warehouse.read(table.name)))
+    assert rows.count() == ITEMS
+    assert moved["shuffled_bytes"] < 268 * ITEMS
+
+
+def test_rival_reviews_are_still_ranked_by_time_and_id(spark, shop, warehouse):
+    orders = [one for (one,) in rows_of(shop[ORDERS].select("order_id").limit(4))]
+    early, late = "2018-01-01", "2018-01-02"
+    names = ("order_id", "review_id", "review_creation_date", "review_answer_timestamp")
+    scores = {
+        (orders[0], "a", early, early): 1,
+        (orders[1], "b", early, late): 1,
+        (orders[1], "c", late, early): 2,
+        (orders[2], "d", early, early): 1,
+        (orders[2], "e", early, late): 3,
+        (orders[3], "f", early, early): 4,
+        (orders[3], "g", early, early): 1,
+    }
+    reviews = [dict(zip(names, review), review_score=score) for review, score in scores.items()]
+    staging = shop.replacing(REVIEWS, frame(spark, REVIEWS, reviews))
+    with measuring(spark):
+        rows = scratch_table(fact.fact_rows(staging, lambda table: warehouse.read(table.name)))
+    scored = rows.select("order_id", "review_score").dropna().distinct()
+    assert_rows(scored, zip(orders, [1, 2, 3, 4]))
