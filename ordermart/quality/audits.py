@@ -168,20 +168,21 @@ def control_totals(star: Star) -> DataFrame:
     Two builds of the same staging agree on these figures whichever surrogate keys they chose,
     unless an item was lost, doubled or tied to the wrong customer, product or seller.
     """
-    distinct = {
-        "orders": "order_id",
-        "products": "product_id",
-        "sellers": "seller_id",
-        "persons": "customer_unique_id",
-    }
-    return (
-        star.items("customer_state", "price", *distinct.values())
-        .groupBy(F.col("customer_state").alias("state"))
-        .agg(
-            F.count("*").alias("fact_rows"),
-            *(F.count_distinct(column).alias(name) for name, column in distinct.items()),
-            total("price").alias("price_total"),
-        )
+    star, state = star.linked(), F.col("customer_state").alias("state")
+    items = star.items("customer_state", "price", "order_id", "customer_unique_id")
+    totals = items.groupBy(state).agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("persons"),
+        total("price").alias("price_total"),
+    )
+    for name, column in {"products": "product_id", "sellers": "seller_id"}.items():
+        # Shuffled by the id alone, its rows for all states stay together and compress well.
+        sold = star.combinations("customer_state", column).repartition(column)
+        counts = sold.groupBy(state).agg(F.count_distinct(column).alias(name))
+        totals = join_groups(totals, counts, ["state"])
+    return totals.select(
+        "state", "fact_rows", "orders", "products", "sellers", "persons", "price_total"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from ordermart.functions.money import total
 from ordermart.functions.orders import delay_days, is_sale, month_of
-from ordermart.operators.joins import join_groups, with_known_parents
+from ordermart.operators.joins import join_groups, once_per_parent, with_known_parents
 from ordermart.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -58,6 +58,10 @@ class Star(ABC):
         """The same star without canceled, unavailable and status-less orders."""
         return self.where(is_sale())
 
+    def linked(self) -> Self:
+        """The same star as joins with its products and sellers leave it, whatever is asked for."""
+        return self
+
     @abstractmethod
     def items(self, *columns: str) -> DataFrame:
         """The given columns, one row per fact row."""
@@ -71,6 +75,10 @@ class Star(ABC):
         no more than a single item does.
         """
 
+    def combinations(self, *columns: str) -> DataFrame:
+        """Each combination of the columns' values that a fact row has, at least once."""
+        return self.items(*columns).distinct()
+
     def totals(self, *by: str, **amounts: Column) -> DataFrame:
         """Sums of ``amounts``, expressions of price and freight, per combination of ``by``."""
         parts = self._subtotals(by, amounts)
@@ -174,6 +182,10 @@ class StoredStar(Star):
     def open(cls, spark: SparkSession, location: str) -> StoredStar:
         return cls(Store(spark, location).current())
 
+    def linked(self) -> Self:
+        parents = {one.key[0]: self.warehouse.read(one.name) for one in (DIM_PRODUCT, DIM_SELLER)}
+        return replace(self, fact=once_per_parent(self._fact(), parents))
+
     def items(self, *columns: str) -> DataFrame:
         # The largest dimension comes first, while rows are narrow and an order's lie together.
         # The smallest is the likeliest to be broadcast, and then its text is never shuffled.
@@ -188,21 +200,41 @@ class StoredStar(Star):
         reduced = self._join(_reduce(items, grain, measures), DIM_CUSTOMER, columns)
         return reduced.select("order_id", *columns, *measures)
 
+    def combinations(self, *columns: str) -> DataFrame:
+        # Repeats are dropped while products and sellers are still short keys.
+        rows = self._join(self._items(()), DIM_CUSTOMER, columns)
+        described = [one for one in (DIM_PRODUCT, DIM_SELLER) if _describes(one, columns)]
+        at_hand = (name for name in columns if name in rows.columns)
+        rows = rows.select(*dict.fromkeys([*at_hand, *(one.key[0] for one in described)]))
+        rows = rows.distinct()
+        for dimension in described:
+            rows = self._join(rows, dimension, columns)
+        return rows.select(*columns)
+
     def _subtotals(self, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
         if set(by) <= set(DIM_PRODUCT.columns):
             per_product = _reduce(self._items(()), DIM_PRODUCT.key, _summed(amounts))
             return self._join(per_product, DIM_PRODUCT, by)
         return super()._subtotals(by, amounts)
 
+    def _fact(self) -> DataFrame:
+        return self.warehouse.read(FACT.name) if self.fact is None else self.fact
+
     def _items(self, wanted: Sequence[str]) -> DataFrame:
-        fact = self._chosen(self.warehouse.read(FACT.name) if self.fact is None else self.fact)
+        fact = self._chosen(self._fact())
         return self._join(self._join(fact, DIM_SELLER, wanted), DIM_PRODUCT, wanted)
 
     def _join(self, rows: DataFrame, dimension: Table, wanted: Sequence[str]) -> DataFrame:
-        owner = dimension.name.removeprefix("dim_")
-        prefixed = {"city": f"{owner}_city", "state": f"{owner}_state"}
-        attributes = {prefixed.get(name, name) for name in dimension.columns[1:]}
-        if attributes.isdisjoint(wanted):
+        if not _describes(dimension, wanted):
             return rows
-        described = self.warehouse.read(dimension.name).withColumnsRenamed(prefixed)
+        described = self.warehouse.read(dimension.name).withColumnsRenamed(_prefixed(dimension))
         return rows.join(described, list(dimension.key))
+
+
+def _prefixed(dimension: Table) -> dict[str, str]:
+    owner = dimension.name.removeprefix("dim_")
+    return {"city": f"{owner}_city", "state": f"{owner}_state"}
+
+
+def _describes(dimension: Table, wanted: Sequence[str]) -> bool:
+    return any(_prefixed(dimension).get(name, name) in wanted for name in dimension.columns[1:])

@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart import Staging, Store, StoredStar, build_warehouse, schemas
 from ordermart.ingest.extracts import load_staging
@@ -324,3 +325,27 @@ def test_rival_reviews_are_still_ranked_by_time_and_id(spark, shop, warehouse):
         rows = scratch_table(fact.fact_rows(staging, lambda table: warehouse.read(table.name)))
     scored = rows.select("order_id", "review_score").dropna().distinct()
     assert_rows(scored, zip(orders, [1, 2, 3, 4]))
+
+
+def test_control_totals_shuffle_no_product_or_seller_id_per_item(spark, shop, warehouse):
+    with measuring(spark) as moved:
+        totals = rows_of(audits.control_totals(StoredStar(warehouse)))
+    products = shop[ORDER_ITEMS].select("product_id").distinct().count()
+    assert totals == [(None, ITEMS, ITEMS // 3, products, 1000, ITEMS // 3, ITEMS * 99 // 2)]
+    assert moved["bytes"] < 190 * ITEMS
+
+
+def test_control_totals_show_faulty_dimensions_as_plain_joins_do(warehouse):
+    faulty = warehouse.draft()
+    for table in schemas.KEYED_DIMENSIONS:
+        rows, key, name = warehouse.read(table.name), table.key[0], table.natural_key[0]
+        rows = rows.withColumn(name, F.expr(f"nullif(left({name}, 2), '00')"))
+        if table is schemas.DIM_CUSTOMER:
+            rows = rows.withColumn("state", F.expr(f"string(nullif({key} % 40, 0))"))
+        unevenly = rows.where(f"{key} % 7 > 0").union(rows.where(f"{key} % 11 = 0"))
+        faulty.write(table.name, unevenly)
+    ids = ("order_id", "product_id", "seller_id", "customer_unique_id")
+    joined = StoredStar(faulty).items("customer_state", "price", *ids).groupBy("customer_state")
+    expected = rows_of(joined.agg(F.count("*"), *map(F.count_distinct, ids), F.sum("price")))
+    assert len(expected) == 40
+    assert_rows(audits.control_totals(StoredStar(faulty)), expected)
